@@ -84,14 +84,15 @@ def nearest_stocked(readings: DataFrame, station_info: DataFrame, radius_m: floa
 
     def nearest(searches: DataFrame, among: DataFrame) -> DataFrame:
         choice = F.struct(
-            "distance_m",
+            "micrometres",
             F.col("first.station_id").alias("alternative_id"),
+            "distance_m",
             F.col("first.low").alias("alternative_bikes"),
         )
         offers = searches.join(among, "site").join(stocked, ["other_site", "data_hour"])
         return offers.groupBy(*search).agg(F.min(choice).alias("choice"))
 
-    rank = F.rank().over(Window.partitionBy("site").orderBy("distance_m"))
+    rank = F.rank().over(Window.partitionBy("site").orderBy("micrometres"))
     closest = links.withColumn("rank", rank).where(F.col("rank") <= CLOSEST_SITES)
     searches = empty.select(*search).distinct()
     found_close = materialize(nearest(searches, closest), "nearest")
@@ -133,6 +134,10 @@ def rebalancing_pairs(
     )
     candidates = waiting.join(links, "site").join(spare, ["other_site", "data_hour"])
     further = graphs.greedy_matching(
-        candidates.select(*columns), "data_hour", "station_id", "donor_id", "distance_m"
+        candidates.select(*columns, "micrometres"),
+        group="data_hour",
+        left="station_id",
+        right="donor_id",
+        cost="micrometres",
     )
-    return on_site.select(*columns).unionByName(further)
+    return on_site.select(*columns).unionByName(further.select(*columns))

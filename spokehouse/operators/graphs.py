@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse.sources.scratch import materialize
 
@@ -87,6 +88,8 @@ def greedy_matching(
 
 def _walk_groups(candidates: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     _, left, right = order
+    # Times come in with the session's zone but must go back in UTC.
+    result_schema = to_arrow_schema(candidates.schema)
 
     def walk(table):
         table = table.sort_by([(name, "ascending") for name in order])
@@ -96,6 +99,6 @@ def _walk_groups(candidates: DataFrame, group: str, order: Sequence[str]) -> Dat
                 paired_left.add(one)
                 paired_right.add(other)
                 kept.append(row)
-        return table.take(kept)
+        return table.take(kept).cast(result_schema)
 
     return candidates.groupBy(group).applyInArrow(walk, candidates.schema)

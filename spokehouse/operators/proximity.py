@@ -23,6 +23,8 @@ def site_links(sites: DataFrame, radius_m: float) -> DataFrame:
 
     Sites meet only in the grid cubes around them. A crowded cube is cut into shares by a hash, so
     that its comparisons are spread over many tasks.
+
+    Order links by ``micrometres``, in which distances that differ only by floating-point error tie.
     """
     side = 2 * (geo.chord_m(radius_m) + MARGIN_M)
     point = geo.point_in_space(F.col("site"))
@@ -37,9 +39,11 @@ def site_links(sites: DataFrame, radius_m: float) -> DataFrame:
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )
     distance = geo.distance_m(F.col("site"), F.col("other_site"))
-    pairs = probes.join(targets, ["cube", "share"])
-    return pairs.select("site", "other_site", distance.alias("distance_m")).where(
-        F.col("distance_m") <= radius_m
+    return (
+        probes.join(targets, ["cube", "share"])
+        .select("site", "other_site", distance.alias("distance_m"))
+        .where(F.col("distance_m") <= radius_m)
+        .withColumn("micrometres", F.rint(F.col("distance_m") * 1e6))
     )
 
 

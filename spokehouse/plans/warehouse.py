@@ -43,6 +43,7 @@ class Warehouse:
             schemas.BRONZE_WEATHER,
             partition_by=("ingest_date",),
         )
+        self.bronze_static = f"{root}/bronze/static"
 
         by_station = ("station_id",)
         self.silver_station_status = day_table(

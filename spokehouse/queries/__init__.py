@@ -4,3 +4,24 @@
 that writes tables does so in a new folder below ``spark.checkpoint.dir`` and returns what it reads
 back. Where a result can be stated in SQL, that statement lies in ``sql/`` under the query's name.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokehouse.queries import analyses, bronze, documents, models, predictions, quality, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries by name: the public functions of this package's subject modules."""
+    return {
+        name: function
+        for module in (documents, bronze, models, quality, analyses, predictions, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -96,5 +96,5 @@ def static_feeds_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the daily feeds, make a flat table of each, and list the columns that were found."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.raw_static.land(inputs.table(spark, data_dir, "static_polls"))
-    tables = static_feeds.build_feed_tables(warehouse.raw_static.read(), f"{warehouse.root}/bronze/static")
+    tables = static_feeds.build_feed_tables(warehouse.raw_static.read(), warehouse.bronze_static)
     return static_feeds.column_catalog(spark, tables)

@@ -7,7 +7,7 @@ nearest AS (
     JOIN hours stocked ON stocked.station_id = other_id AND stocked.data_hour = empty.data_hour
     WHERE empty.low = 0 AND stocked.low >= 1
     QUALIFY row_number() OVER (PARTITION BY empty.station_id, empty.data_hour
-                               ORDER BY distance_m, other_id) = 1
+                               ORDER BY round(distance_m, 6), other_id) = 1
 )
 SELECT station_id, data_hour, alternative_id, distance_m, alternative_bikes
 FROM hours LEFT JOIN nearest USING (station_id, data_hour)

@@ -4,4 +4,4 @@ FROM {{station_hours}} empty
 JOIN {{station_distances}} USING (station_id)
 JOIN {{station_hours}} donor ON donor.station_id = other_id AND donor.data_hour = empty.data_hour
 WHERE empty.low = 0 AND donor.low >= 15
-ORDER BY distance_m, empty.station_id, donor_id
+ORDER BY round(distance_m, 6), empty.station_id, donor_id

@@ -23,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in store.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it is there."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Record that something has happened by making an empty file at ``path``."""
     store, location = _locate(spark, path)

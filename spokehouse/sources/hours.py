@@ -1,14 +1,14 @@
-"""Ranges of landing hours, and scans that touch only the folders of those hours."""
+"""Ranges of landing hours, and the folders that hold them."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import DAY_KEYS, HOUR_KEYS
@@ -101,44 +101,35 @@ class HourRange:
 ALL_HOURS = (HourRange(),)
 
 
-def consecutive_ranges(hours: Sequence[datetime]) -> list[HourRange]:
-    """The fewest ranges that hold exactly ``hours``."""
-    ranges: list[HourRange] = []
-    for hour in sorted({_hour_of(hour) for hour in hours}):
-        start = ranges.pop().start if ranges and ranges[-1].end == hour else hour
-        ranges.append(HourRange(start, hour + ONE_HOUR))
-    return ranges
-
-
-def scan_hours(
-    spark: SparkSession,
-    reader: DataFrameReader,
-    root: str,
-    ranges: Sequence[HourRange],
-    keys: Sequence[str] = HOUR_KEYS,
-    above: str = "",
-) -> DataFrame:
-    """Read the given landing hours of ``root`` with a ``reader`` that declares its schema.
-
-    A filter alone would still list every folder ever written, so bounded ranges are turned into
-    paths. ``above`` is a glob for the folder levels above ``year=``. Files that hold the keys as
-    columns, and tables whose files are listed in a stream's log, are filtered instead. A missing
-    folder reads as no rows.
+def merged(ranges: Iterable[HourRange]) -> list[HourRange]:
+    """The fewest ranges that hold the same hours as the bounded ``ranges``."""
+    result: list[HourRange] = []
+    for start, end in sorted((as_utc(hours.start), as_utc(hours.end)) for hours in ranges):
+        if result and start <= result[-1].end:
+            earlier = result.pop()
+            start, end = earlier.start, max(earlier.end, end)
+        result.append(HourRange(start, end))
+    return result
+
+
+def in_any(ranges: Sequence[HourRange], keys: Sequence[str] = HOUR_KEYS) -> Column:
+    """Whether the folder ``keys`` of a row lie in one of ``ranges``."""
+    return reduce(operator.or_, (hours.holds_folder(keys) for hours in ranges), F.lit(False))
+
+
+def hour_paths(
+    spark: SparkSession, root: str, ranges: Sequence[HourRange], above: str = ""
+) -> list[str]:
+    """The existing folders below ``root`` that a scan of ``ranges`` has to list.
+
+    A filter alone would list every folder ever written before it prunes them, so bounded ranges
+    are turned into paths. ``above`` is a glob for the folder levels above ``year=``.
     """
-    by_path = (
-        all(hours.bounded for hours in ranges)
-        and filesystem.matching(spark, f"{root}/{above}year=*")
-        and not filesystem.exists(spark, f"{root}/_spark_metadata")
-    )
-    if by_path:
-        folders = sorted({folder for hours in ranges for folder in hours.folders()})
-        paths = [
-            path
-            for folder in folders
-            for path in filesystem.matching(spark, f"{root}/{above}{folder}")
-        ]
-        rows = reader.option("basePath", root).load(paths)
-    else:
-        rows = reader.load([root] if filesystem.exists(spark, root) else [])
-    wanted = [hours.holds_folder(keys) for hours in ranges]
-    return rows.where(reduce(operator.or_, wanted, F.lit(False)))
+    folders = {"year=*"}
+    if all(hours.bounded for hours in ranges):
+        folders = {folder for hours in merged(ranges) for folder in hours.folders()}
+    return [
+        path
+        for folder in sorted(folders)
+        for path in filesystem.matching(spark, f"{root}/{above}{folder}")
+    ]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from spokehouse.sources import filesystem
 from spokehouse.sources.tables import DerivedKeyTable
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def _merge_id_of(side_copy: str) -> str:
@@ -27,7 +27,7 @@ def _merge_id_of(side_copy: str) -> str:
 
 
 class Merger:
-    """Merges changes into ``table`` with ``combine(stored, changes)``.
+    """Merges changes into ``table``; ``combine`` reduces stored rows and changes to new rows.
 
     ``log`` is where side copies and marks are kept. A stream keeps it beside its checkpoint, so
     that the marks and the batch numbers they stand for have the same lifetime.
@@ -52,7 +52,8 @@ class Merger:
         self.finish_stopped()
         if folders and not self._is_applied(merge_id):
             side_copy = f"{self.log}/pending/{merge_id}.{uuid.uuid4().hex}"
-            self.combine(self.table.read_folders(folders), changes).write.parquet(side_copy)
+            stored = self.table.read_folders(folders)
+            self.combine(stored.unionByName(changes)).write.parquet(side_copy)
             if also:
                 for folder in folders - self.table.folders_of(self._read(side_copy)):
                     filesystem.mark(self.spark, f"{side_copy}/_emptied/{folder}")

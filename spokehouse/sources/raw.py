@@ -12,14 +12,15 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from spokehouse.functions.clock import HOUR_KEYS, folder_keys
 from spokehouse.schemas import POLL, TEXT, TIME, WHOLE, record
-from spokehouse.sources.hours import ALL_HOURS, HourRange, scan_hours
-from spokehouse.sources.tables import arrange_for_files
+from spokehouse.sources import filesystem
+from spokehouse.sources.hours import ALL_HOURS, HourRange, hour_paths, in_any
+from spokehouse.sources.tables import arrange_for_files, no_rows
 
 FILE_ENTRY = record(path=TEXT, modificationTime=TIME, length=WHOLE, content=BinaryType())
 
@@ -43,7 +44,7 @@ class _LandingFolders:
 
     def files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The path, size and folder keys of each stored file. No file is opened."""
-        return self._scan(self._reader("binaryFile", FILE_ENTRY), ranges).drop("content")
+        return self._scan("binaryFile", FILE_ENTRY, ranges).drop("content")
 
     def _with_folders(self, polls: DataFrame) -> DataFrame:
         # Feed names come from outside, so they are escaped to be safe on any file system.
@@ -53,16 +54,19 @@ class _LandingFolders:
     def _schema(self, content: StructType) -> StructType:
         return record(content, **dict.fromkeys(self.keys, TEXT))
 
-    def _reader(self, file_format: str, content: StructType) -> DataFrameReader:
-        return self.spark.read.format(file_format).schema(self._schema(content))
-
-    def _scan(self, reader: DataFrameReader, ranges: Sequence[HourRange]) -> DataFrame:
-        above = "feed=*/" if self.by_feed else ""
-        return self._unescape(
-            scan_hours(self.spark, reader, self.path, ranges, self.time_keys, above)
-        )
+    def _scan(
+        self, file_format: str, content: StructType, ranges: Sequence[HourRange], **options
+    ) -> DataFrame:
+        schema = self._schema(content)
+        paths = hour_paths(self.spark, self.path, ranges, "feed=*/" if self.by_feed else "")
+        if not paths:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.load(paths, file_format, schema, basePath=self.path, **options)
+        return self._unescape(rows.where(in_any(ranges, self.time_keys)))
 
     def _stream(self, file_format: str, content: StructType, **options) -> DataFrame:
+        # A stream may start before the first document lands, but not on a missing folder.
+        filesystem.make_folder(self.spark, self.path)
         reader = self.spark.readStream.format(file_format).schema(self._schema(content))
         return self._unescape(reader.options(**options).load(self.path))
 
@@ -87,7 +91,7 @@ class RawArea(_LandingFolders):
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The documents that landed in ``ranges``."""
-        return self._scan(self._reader("parquet", self.CONTENT), ranges)
+        return self._scan("parquet", self.CONTENT, ranges)
 
     def stream(self, **options) -> DataFrame:
         """The documents as a stream, which picks up each new file once."""
@@ -105,8 +109,8 @@ class DocumentFiles(_LandingFolders):
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS, name_glob: str = "*") -> DataFrame:
         """The documents that landed in ``ranges`` and whose file name matches ``name_glob``."""
-        reader = self._reader("binaryFile", FILE_ENTRY).option("pathGlobFilter", name_glob)
-        return self._payloads(self._scan(reader, ranges))
+        files = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=name_glob)
+        return self._payloads(files)
 
     def stream(self, **options) -> DataFrame:
         """The documents as a stream, which picks up each new file once."""

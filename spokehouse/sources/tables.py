@@ -13,7 +13,7 @@ from spokehouse.functions.clock import HOUR_KEYS, utc_date
 from spokehouse.functions.values import named
 from spokehouse.schemas import DATE
 from spokehouse.sources import filesystem
-from spokehouse.sources.hours import HourRange, scan_hours
+from spokehouse.sources.hours import HourRange, hour_paths, in_any
 
 STORED_DAY = "stored_day"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -82,6 +82,11 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.schema)
 
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self._declared(self._reader().option("basePath", self.path).load(paths))
+
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(named, self.schema.names))
 
@@ -100,8 +105,16 @@ class HourTable(Table):
     partition_by: tuple[str, ...] = HOUR_KEYS
 
     def read_hours(self, ranges: Sequence[HourRange]) -> DataFrame:
-        """The rows that landed in ``ranges``; other folders are not even listed."""
-        return self._declared(scan_hours(self.spark, self._reader(), self.path, ranges))
+        """The rows that landed in ``ranges``; other folders are not even listed.
+
+        Files that hold the keys as columns, and those listed in a stream's log, are filtered.
+        """
+        in_folders = filesystem.matching(self.spark, f"{self.path}/year=*")
+        if in_folders and not filesystem.exists(self.spark, f"{self.path}/_spark_metadata"):
+            rows = self._read_paths(hour_paths(self.spark, self.path, ranges))
+        else:
+            rows = self.read()
+        return rows.where(in_any(ranges))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -124,10 +137,7 @@ class DerivedKeyTable(Table):
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of the named folders; other folders are not even listed."""
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        stored = [path for path in paths if filesystem.exists(self.spark, path)]
-        if not stored:
-            return no_rows(self.spark, self.schema)
-        return self._declared(self._reader().option("basePath", self.path).load(stored))
+        return self._read_paths([path for path in paths if filesystem.exists(self.spark, path)])
 
     def clear(self, folders: Collection[str]) -> None:
         """Overwrite the named lowest-level folders with no rows."""

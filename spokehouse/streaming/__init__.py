@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 None of them has a watermark, because a report belongs to its own hour however late it lands.
-State that is bounded by the number of stations or hours lives in Spark's state store. State that
-grows with the stream lives in tables divided by day, of which a batch reads only the days it
-touches. Every job gives the same tables whatever the batch boundaries and restarts.
+So state that grows with the data is not kept in Spark's state store, which could never drop it,
+but in the stored tables, of which a batch reads only the folders it touches. Every job gives the
+same tables whatever the batch boundaries and restarts.
 """

@@ -65,7 +65,4 @@ class AlertTracker(StreamJob):
         return self.table.read().select(*ALERT.names)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return _one_per_alert(stored.unionByName(new))
-
-        self._merge(self.table, combine, _one_per_alert(batch), "alerts", batch_id)
+        self._merge(self.table, _one_per_alert, _one_per_alert(batch), "alerts", batch_id)

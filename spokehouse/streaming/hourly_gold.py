@@ -32,11 +32,8 @@ class _HourlyGold(StreamJob):
         )
 
     def _add_readings(self, bronze: DataFrame, batch_id: int) -> set[str]:
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return gold.add_up(stored.unionByName(new))
-
         totals = gold.hourly_totals(silver.station_readings(bronze))
-        return self._merge(self.totals, combine, totals, "gold", batch_id)
+        return self._merge(self.totals, gold.add_up, totals, "gold", batch_id)
 
     def _restate(self, days: set[str], weather: DataFrame) -> None:
         availability = gold.hourly_availability(self.totals.read_folders(days))

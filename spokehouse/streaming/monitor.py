@@ -66,7 +66,7 @@ class QualityMonitor(StreamJob):
         ]
 
     def _upsert(self, updated: DataFrame, batch_id: int) -> None:
-        def more_rows_win(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return top_row(stored.unionByName(new), ["window_start"], ["row_count"])
+        def more_rows_win(versions: DataFrame) -> DataFrame:
+            return top_row(versions, ["window_start"], ["row_count"])
 
         self._merge(self.rates, more_rows_win, updated, "rates", batch_id)

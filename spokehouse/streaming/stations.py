@@ -71,19 +71,15 @@ class LatestStatus(StreamJob):
         self.table = bucket_table(spark, f"{root}/latest_status", schema, "station_id")
 
     def start(self, bronze: DataFrame) -> list[StreamingQuery]:
-        """Start on a stream of bronze station rows. The state is one row per station."""
-        readings = dated(silver.station_readings(bronze)).select(*self.STATUS.names, F.lit(1).alias("polls"))
-        current = top_row(readings, ["station_id"], self.STATUS.names[1:], polls=F.sum("polls"))
-
-        def more_polls_win(stored: DataFrame, updated: DataFrame) -> DataFrame:
-            return top_row(stored.unionByName(updated), ["station_id"], ["polls"])
+        """Start on a stream of bronze station rows."""
+        statuses = dated(silver.station_readings(bronze)).select(*self.STATUS.names)
+        return [self._for_each_batch(statuses.withColumn("polls", F.lit(1)), "latest", self._handle)]
 
-        def upsert(updated: DataFrame, batch_id: int) -> None:
-            # The batch claims a sort order on a column it no longer has, which Spark cannot
-            # cache. A shuffle of these few rows drops that claim.
-            self._merge(self.table, more_polls_win, updated.hint("rebalance"), "latest", batch_id)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._merge(self.table, self._newest, self._newest(batch), "latest", batch_id)
 
-        return [self._for_each_batch(current, "latest", upsert, mode="update")]
+    def _newest(self, statuses: DataFrame) -> DataFrame:
+        return top_row(statuses, ["station_id"], self.STATUS.names[1:], polls=F.sum("polls"))
 
 
 class Outages(StreamJob):
@@ -132,9 +128,9 @@ class Outages(StreamJob):
         batch_days = spans.select(period_number("started_at", DAY).alias("day")).distinct()
         return self.table.folders_of(covered.join(batch_days, "day", "left_semi"))
 
-    def _join_up(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+    def _join_up(self, spans: DataFrame) -> DataFrame:
         numbered = with_session_start(
-            stored.unionByName(spans), ["station_id"], "started_at", "last_seen_at", self.MAX_GAP
+            spans, ["station_id"], "started_at", "last_seen_at", self.MAX_GAP
         )
         return numbered.groupBy("station_id", F.col("session_start").alias("started_at")).agg(
             F.max("last_seen_at").alias("last_seen_at"), F.sum("polls").alias("polls")

@@ -27,9 +27,8 @@ def lifetimes(alerts: DataFrame, max_gap: int = 4 * HOUR) -> DataFrame:
         F.sum("polls").alias("polls"),
         F.max("wording")["summary"].alias("summary"),
     )
-    mentions = posted.select(
-        "alert_id", "landing_hour", "last_updated", F.explode_outer("station_ids").alias("station_id")
-    ).distinct()
+    station = F.explode_outer("station_ids").alias("station_id")
+    mentions = posted.select("alert_id", "landing_hour", "last_updated", station).distinct()
     variety = (
         mentions.join(hours.select(*spell, "landing_hour"), ["alert_id", "landing_hour"])
         .groupBy(*spell)

@@ -26,8 +26,8 @@ def fill_hourly_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
     number = period_number("data_hour", HOUR)
     silent = F.lead(number).over(Window.partitionBy("station_id").orderBy("data_hour")) - number - 1
     hours = station_hours(readings).withColumn("carried", F.least(silent, F.lit(max_hours)))
-    filled = hours.withColumn("hours_stale", F.explode(F.sequence(F.lit(0), F.col("carried").cast("int"))))
-    return filled.select(
+    ages = F.sequence(F.lit(0), F.col("carried").cast("int"))
+    return hours.withColumn("hours_stale", F.explode(ages)).select(
         "station_id",
         shifted("data_hour", F.col("hours_stale") * HOUR).alias("data_hour"),
         "avg_bikes",
@@ -46,7 +46,7 @@ def time_weighted(readings: DataFrame, max_hold: int = 2 * HOUR) -> DataFrame:
         "station_id",
         "bikes",
         since.alias("start"),
-        F.least(F.unix_seconds("next.reported_at"), since + max_hold).alias("end"),
+        F.least(F.unix_seconds("next_reported_at"), since + max_hold).alias("end"),
     )
     parts = spans.withColumn(
         "day", F.explode(F.sequence(F.floor(start / DAY), F.floor((end - 1) / DAY)))
@@ -106,7 +106,10 @@ def most_often_empty(readings: DataFrame, top: int = 10) -> DataFrame:
     days = (
         station_hours(readings)
         .groupBy(utc_date("data_hour").alias("data_date"), "station_id")
-        .agg(F.count_if(F.col("low") == 0).alias("empty_hours"), F.count("*").alias("observed_hours"))
+        .agg(
+            F.count_if(F.col("low") == 0).alias("empty_hours"),
+            F.count("*").alias("observed_hours"),
+        )
     )
     worst_first = Window.partitionBy("data_date").orderBy(
         F.desc("empty_hours"), "observed_hours", "station_id"

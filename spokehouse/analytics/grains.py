@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.expectations import PLAUSIBLE_TEMPERATURE
 from spokehouse.functions.clock import hour_start
 from spokehouse.operators.ranking import top_row
-from spokehouse.plans.quality import PLAUSIBLE_TEMPERATURE
 
 
 def dated(readings: DataFrame) -> DataFrame:
@@ -59,13 +59,16 @@ def plausible_weather_hours(weather: DataFrame) -> DataFrame:
     return hours.withColumn("wet", (F.col("rain_1h") > 0) | (F.col("snow_1h") > 0))
 
 
-def current_listings(station_info: DataFrame) -> DataFrame:
-    """The last loaded row of each station's latest daily list."""
-    listed = station_info.where(F.col("station_id").isNotNull())
-    return top_row(listed, ["station_id"], ["snapshot_date", "info_id"])
+def _listed(station_info: DataFrame, details: tuple[str, ...]) -> DataFrame:
+    identified = station_info.where(F.col("station_id").isNotNull())
+    return identified.select("station_id", "snapshot_date", "info_id", *details)
 
 
-def daily_listings(station_info: DataFrame) -> DataFrame:
-    """The last loaded row of each station and daily list."""
-    listed = station_info.where(F.col("station_id").isNotNull())
-    return top_row(listed, ["station_id", "snapshot_date"], ["info_id"])
+def current_listings(station_info: DataFrame, *details: str) -> DataFrame:
+    """The named ``details`` from the last loaded row of each station's latest daily list."""
+    return top_row(_listed(station_info, details), ["station_id"], ["snapshot_date", "info_id"])
+
+
+def daily_listings(station_info: DataFrame, *details: str) -> DataFrame:
+    """The named ``details`` from the last loaded row of each station and daily list."""
+    return top_row(_listed(station_info, details), ["station_id", "snapshot_date"], ["info_id"])

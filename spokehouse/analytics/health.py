@@ -12,11 +12,13 @@ from spokehouse.functions.clock import (
     hour_start,
     landing_day,
     landing_hour,
+    period_number,
     seconds_between,
+    shifted,
     utc_date,
 )
 from spokehouse.operators.gold import MEASURES
-from spokehouse.operators.sequences import every_hour
+from spokehouse.operators.sequences import every_hour, with_neighbours
 from spokehouse.sources.scratch import materialize
 
 
@@ -73,6 +75,26 @@ def completeness(readings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def poll_gaps(polls: DataFrame, interval: int = 60) -> DataFrame:
+    """The stretches in which a feed that is due every ``interval`` seconds was not polled.
+
+    A gap lies between two polls, so a feed that has stopped for good shows none.
+    """
+    slot = F.timestamp_seconds(period_number("fetched_at", interval) * interval)
+    slots = polls.select("feed", slot.alias("due")).distinct()
+    missed = F.floor(seconds_between("due", "next_due") / interval) - 1
+    return (
+        with_neighbours(slots, ["feed"], "due")
+        .where(missed > 0)
+        .select(
+            "feed",
+            shifted("due", interval).alias("first_missed"),
+            F.col("next_due").alias("resumed_at"),
+            missed.alias("missed_polls"),
+        )
+    )
+
+
 def freshness(readings: DataFrame, tolerance: int = HOUR) -> DataFrame:
     """How old each station's reports were when they landed, to find silence and wrong clocks."""
     lag = F.col("lag")

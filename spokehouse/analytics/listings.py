@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.grains import current_listings, daily_listings, station_hours
@@ -17,7 +17,7 @@ def history(station_info: DataFrame) -> DataFrame:
     details = F.struct(*STATION_DETAILS.names)
     changed = ~details.eqNullSafe(F.lag(details).over(by_date))
     versions = (
-        daily_listings(station_info)
+        daily_listings(station_info, *STATION_DETAILS.names)
         .withColumn("changed", changed.cast("int"))
         .withColumn("version", F.sum("changed").over(by_date).cast("int"))
         .groupBy("station_id", "version", *STATION_DETAILS.names)
@@ -44,13 +44,14 @@ def capacity_mismatch(readings: DataFrame, station_info: DataFrame) -> DataFrame
     parts = ("bikes_available", "bikes_disabled", "docks_available", "docks_disabled")
     totals = (
         readings.where(F.col("station_id").isNotNull())
-        .groupBy("station_id", landing_day().alias("landing_day"), sum(map(F.col, parts)).alias("total"))
+        .withColumns({"landing_day": landing_day(), "total": sum(map(F.col, parts))})
+        .groupBy("station_id", "landing_day", "total")
         .agg(F.count("*").alias("rows"))
     )
-    listed = daily_listings(station_info.select("station_id", "snapshot_date", "info_id", "capacity"))
+    listed = daily_listings(station_info, "capacity")
     capacities = listed.select("station_id", F.col("snapshot_date").alias("landing_day"), capacity)
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows).otherwise(0))
 
     return (
@@ -67,9 +68,7 @@ def capacity_mismatch(readings: DataFrame, station_info: DataFrame) -> DataFrame
 
 def region_occupancy(readings: DataFrame, station_info: DataFrame) -> DataFrame:
     """How full the stations are per region and day, with subtotals for each and overall."""
-    sized = current_listings(
-        station_info.select("station_id", "snapshot_date", "info_id", "region_id", "capacity")
-    ).where(F.col("capacity") > 0)
+    sized = current_listings(station_info, "region_id", "capacity").where(F.col("capacity") > 0)
     days = (
         station_hours(readings)
         .groupBy("station_id", utc_date("data_hour").alias("data_date"))

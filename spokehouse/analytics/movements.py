@@ -12,8 +12,8 @@ from spokehouse.operators.sequences import runs, with_neighbours
 
 def _steps(readings: DataFrame, max_seconds: int) -> DataFrame:
     linked = with_neighbours(reports(readings), ["station_id"], "reported_at")
-    recent = seconds_between("previous.reported_at", "reported_at") <= max_seconds
-    return linked.where(recent).withColumn("change", F.col("bikes") - F.col("previous.bikes"))
+    recent = seconds_between("previous_reported_at", "reported_at") <= max_seconds
+    return linked.where(recent).withColumn("change", F.col("bikes") - F.col("previous_bikes"))
 
 
 def hourly_flows(readings: DataFrame, max_step: int = 2 * HOUR) -> DataFrame:
@@ -36,7 +36,7 @@ def hourly_flows(readings: DataFrame, max_step: int = 2 * HOUR) -> DataFrame:
 
 def rebalancing_events(readings: DataFrame, min_bikes: int = 10, max_step: int = 1800) -> DataFrame:
     """Jumps of at least ``min_bikes`` that still hold at the next report: the mark of a truck."""
-    change, lasting = F.col("change"), F.col("next.bikes") - F.col("previous.bikes")
+    change, lasting = F.col("change"), F.col("next_bikes") - F.col("previous_bikes")
     direction = (
         F.when((change >= min_bikes) & (lasting >= min_bikes), "delivery")
         .when((change <= -min_bikes) & (lasting <= -min_bikes), "pickup")
@@ -46,8 +46,8 @@ def rebalancing_events(readings: DataFrame, min_bikes: int = 10, max_step: int =
         .select(
             "station_id",
             "reported_at",
-            F.col("previous.reported_at").alias("previous_at"),
-            F.col("previous.bikes").alias("bikes_before"),
+            F.col("previous_reported_at").alias("previous_at"),
+            F.col("previous_bikes").alias("bikes_before"),
             F.col("bikes").alias("bikes_after"),
             direction.alias("direction"),
         )

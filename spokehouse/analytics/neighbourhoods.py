@@ -16,7 +16,7 @@ CLOSEST_SITES = 8
 def positioned_stations(station_info: DataFrame) -> DataFrame:
     """Each station with its current ``site`` and capacity. (0, 0) stands for no position."""
     lat, lon = F.col("lat"), F.col("lon")
-    current = current_listings(station_info.drop("name", "region_id"))
+    current = current_listings(station_info, "lat", "lon", "capacity")
     placed = current.where(lat.isNotNull() & lon.isNotNull() & ((lat != 0) | (lon != 0)))
     # Adding zero turns -0.0 into 0.0, so that equal positions also hash alike.
     site = F.struct((lat + 0.0).alias("lat"), (lon + 0.0).alias("lon"))
@@ -41,7 +41,8 @@ def walk_clusters(station_info: DataFrame, walk_m: float = 300) -> DataFrame:
         stations.join(neighbours, "site")
         .withColumn("node", own_cell)
         .join(components, "node", "left")
-        .select("station_id", "neighbours", "capacity", F.coalesce("component", "node").alias("component")),
+        .withColumn("component", F.coalesce("component", "node"))
+        .select("station_id", "neighbours", "capacity", "component"),
         "members",
     )
     clusters = members.groupBy("component").agg(
@@ -67,7 +68,9 @@ def _lows_and_links(
     )
 
 
-def nearest_stocked(readings: DataFrame, station_info: DataFrame, radius_m: float = 1000) -> DataFrame:
+def nearest_stocked(
+    readings: DataFrame, station_info: DataFrame, radius_m: float = 1000
+) -> DataFrame:
     """For each hour in which a station ran empty, the nearest one that had bikes throughout.
 
     Distances are worked out once and not per hour. The closest few sites are tried first, and
@@ -80,6 +83,7 @@ def nearest_stocked(readings: DataFrame, station_info: DataFrame, radius_m: floa
         .groupBy("data_hour", F.col("site").alias("other_site"))
         .agg(F.min(F.struct("station_id", "low")).alias("first"))
     )
+    stocked = materialize(stocked, "stocked")
     search = ["site", "data_hour"]
 
     def nearest(searches: DataFrame, among: DataFrame) -> DataFrame:
@@ -115,7 +119,9 @@ def rebalancing_pairs(
     """
     lows, links = _lows_and_links(readings, station_info, radius_m)
     queue = F.row_number().over(Window.partitionBy("data_hour", "site").orderBy("station_id"))
-    empty = lows.where(F.col("low") == 0).select("data_hour", "site", "station_id", queue.alias("turn"))
+    empty = lows.where(F.col("low") == 0).select(
+        "data_hour", "site", "station_id", queue.alias("turn")
+    )
     donors = lows.where(F.col("low") >= min_donor_bikes).select(
         "data_hour",
         "site",

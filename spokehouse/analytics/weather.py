@@ -10,7 +10,9 @@ from spokehouse.functions.clock import HOUR, period_number, seconds_between, shi
 from spokehouse.operators.gold import MEASURES
 
 
-def with_latest_weather(readings: DataFrame, weather: DataFrame, max_age: int = 2 * HOUR) -> DataFrame:
+def with_latest_weather(
+    readings: DataFrame, weather: DataFrame, max_age: int = 2 * HOUR
+) -> DataFrame:
     """Each report with the last observation at or before it, if that is at most ``max_age`` old.
 
     Every observation is filed under the hours it can serve, with the time at which the next one
@@ -53,9 +55,9 @@ def impact(hourly: DataFrame, band_degrees: int = 5) -> DataFrame:
     """Availability per weather condition and temperature band, from the hourly gold rows."""
     bikes = F.col("avg_bikes_available")
     band = (F.floor(F.col("temperature") / band_degrees) * band_degrees).cast("int")
-    usable = F.col("station_id").isNotNull() & bikes.isNotNull() & grains.has_plausible_temperature()
     return (
-        hourly.where(usable)
+        hourly.where(F.col("station_id").isNotNull() & bikes.isNotNull())
+        .where(grains.has_plausible_temperature())
         .groupBy("weather_main", band.alias("temp_band"))
         .agg(
             F.count("*").alias("station_hours"),
@@ -76,9 +78,10 @@ def _correlation(one: str, other: str) -> Column:
 
 def correlations(readings: DataFrame, weather: DataFrame, min_hours: int = 24) -> DataFrame:
     """Per station, how closely its hourly mean of bikes follows temperature and rain."""
-    hours = grains.station_hours(readings).join(grains.plausible_weather_hours(weather), "data_hour")
     return (
-        hours.groupBy("station_id")
+        grains.station_hours(readings)
+        .join(grains.plausible_weather_hours(weather), "data_hour")
+        .groupBy("station_id")
         .agg(
             F.count("*").alias("hours"),
             _correlation("avg_bikes", "temperature").alias("temperature_corr"),

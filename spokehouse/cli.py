@@ -9,13 +9,16 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse import queries, schemas
 from spokehouse.feeds import DYNAMIC_FEEDS
 from spokehouse.plans import bronze, build, static_feeds
+from spokehouse.plans.incremental_gold import IncrementalGold
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import cluster_session, local_session
 from spokehouse.sources.hours import HourRange
+from spokehouse.sources.raw import DocumentFiles
 from spokehouse.streaming.hourly_gold import GoldFromDocuments
 from spokehouse.streaming.job import run_to_end
 
@@ -26,6 +29,10 @@ def _hours(options: Options) -> list[HourRange]:
     return [HourRange(options.start, options.end)]
 
 
+def _files(warehouse: Warehouse, options: Options) -> DocumentFiles:
+    return DocumentFiles(warehouse.spark, options.files, by_feed=False, name_glob=options.names)
+
+
 def _load_status(loads: Sequence[bronze.HourLoad]) -> int:
     return int(any(load.status == "failed" for load in loads))
 
@@ -45,14 +52,24 @@ def land(warehouse: Warehouse, options: Options) -> int:
 
 def compact(warehouse: Warehouse, options: Options) -> int:
     """Compact landed snapshots into bronze. Exits with 1 if an hour failed."""
-    return _load_status(bronze.compact_hours(warehouse, _hours(options), options.feeds))
+    loads = bronze.compact_hours(warehouse, _hours(options), options.feeds)
+    return _load_status(bronze.repair_failed_hours(warehouse, loads) if options.repair else loads)
+
+
+def compact_files(warehouse: Warehouse, options: Options) -> int:
+    """Compact the hour folders of JSON files that a poller wrote for one feed."""
+    documents = _files(warehouse, options).read(_hours(options))
+    named = documents.withColumn("feed", F.lit(options.feed))
+    return _load_status(bronze.compact_documents(warehouse, named))
 
 
 def load_weather(warehouse: Warehouse, options: Options) -> int:
     """Append landed weather to bronze. Exits with 1 if an hour failed."""
+    area = _files(warehouse, options) if options.files else warehouse.raw_weather
     if options.run_time:
-        return _load_status(bronze.load_weather_on_schedule(warehouse, options.run_time))
-    return _load_status(bronze.load_weather_hours(warehouse, _hours(options), options.ingest_date))
+        return _load_status(bronze.load_weather_on_schedule(warehouse, area, options.run_time))
+    answers = area.read(_hours(options))
+    return _load_status(bronze.append_weather(warehouse, answers, options.ingest_date))
 
 
 def static_tables(warehouse: Warehouse, options: Options) -> int:
@@ -67,6 +84,13 @@ def build_models(warehouse: Warehouse, options: Options) -> int:
     return _report_status(build.build_warehouse(warehouse, options.day, options.run_id), options)
 
 
+def build_day(warehouse: Warehouse, options: Options) -> int:
+    """Take one day into silver, and restate only the gold days that it touches."""
+    build.build_warehouse(warehouse, options.day, stop_after_silver=True)
+    IncrementalGold(warehouse).take_in(options.day)
+    return 0
+
+
 def refresh(warehouse: Warehouse, options: Options) -> int:
     """Take newly fetched documents through every layer."""
     feeds = warehouse.spark.read.schema(schemas.FEED_POLL).parquet(options.feed_polls)
@@ -122,9 +146,18 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("compact", compact)
     add_range(sub)
     sub.add_argument("--feeds", nargs="+", choices=DYNAMIC_FEEDS, default=DYNAMIC_FEEDS)
+    sub.add_argument("--repair", action="store_true", help="load failed hours from what is valid")
+
+    sub = command("compact-files", compact_files)
+    add_range(sub)
+    sub.add_argument("feed", choices=DYNAMIC_FEEDS)
+    sub.add_argument("files", help="the folder that holds the feed's year= folders")
+    sub.add_argument("--names", default="*", help="a glob for the names of the files")
 
     sub = command("load-weather", load_weather)
     add_range(sub)
+    sub.add_argument("--files", help="read a poller's year= folders instead of the raw area")
+    sub.add_argument("--names", default="*", help="a glob for the names of those files")
     sub.add_argument("--ingest-date", type=date.fromisoformat, help="default: the landing day")
     sub.add_argument("--run-time", type=datetime.fromisoformat, help="load only this run's hour")
 
@@ -140,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (building, refreshing, command("check", check)):
         sub.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
+    command("build-day", build_day).add_argument("day", type=date.fromisoformat)
+
     sub = command("stream", stream)
     sub.add_argument("--interval", help="such as '1 minute'; default: work off the backlog and end")
 

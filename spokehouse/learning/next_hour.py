@@ -67,7 +67,8 @@ def _earlier(*keys: str) -> WindowSpec:
 
 def _usual(value: Column, window: WindowSpec, prior: Column | float) -> Column:
     """The mean of earlier values, with ``prior`` counted as one more so that it always exists."""
-    return (F.coalesce(F.sum(value).over(window), F.lit(0.0)) + prior) / (F.count("*").over(window) + 1)
+    total = F.coalesce(F.sum(value).over(window), F.lit(0.0))
+    return (total + prior) / (F.count("*").over(window) + 1)
 
 
 def examples(readings: DataFrame, weather: DataFrame, utc_offset_hours: int = -5) -> DataFrame:
@@ -77,12 +78,15 @@ def examples(readings: DataFrame, weather: DataFrame, utc_offset_hours: int = -5
     hour's mean lies from it.
     """
     bikes = F.col("bikes_available")
-    hours = grains.with_usable_count(readings).groupBy(
-        "station_id", hour_start("reported_at").alias("data_hour")
-    ).agg(
-        F.avg(bikes).alias("actual_bikes"),
-        F.min(bikes).alias("low"),
-        F.max(F.struct("reported_at", bikes))["bikes_available"].cast("double").alias("last_count"),
+    last_report = F.max(F.struct("reported_at", bikes))
+    hours = (
+        grains.with_usable_count(readings)
+        .groupBy("station_id", hour_start("reported_at").alias("data_hour"))
+        .agg(
+            F.avg(bikes).alias("actual_bikes"),
+            F.min(bikes).alias("low"),
+            last_report["bikes_available"].cast("double").alias("last_count"),
+        )
     )
     series = Window.partitionBy("station_id").orderBy("data_hour")
     closing, empty = F.col("closing"), F.col("ran_empty").cast("double")
@@ -160,7 +164,7 @@ def _predict(
 
 
 def forecast_bikes(readings: DataFrame, weather: DataFrame, cutoff: datetime) -> Scored:
-    """Learn the hourly change from the hours before ``cutoff`` and predict the mean of later ones."""
+    """Learn the hourly change from the hours before ``cutoff``, and predict the later means."""
     outcome = ("station_id", "data_hour", "previous_bikes", "actual_bikes")
     rows = examples(readings, weather).select(
         *outcome, "closing", F.col("change").alias("label"), *FORECAST_FEATURES

@@ -1,7 +1,7 @@
 """One least-squares model per station of how the weather changes the movement of its bikes.
 
 All stations are fitted by one aggregation: the covariances of each are merged across tasks, and
-the three normal equations are then solved in closed form on the resulting row.
+the three normal equations are then solved by Cramer's rule on the resulting row.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def fit_per_station(readings: DataFrame, weather: DataFrame, min_hours: int = 48
 
     The fit is null for a station whose predictors do not vary independently.
     """
-    hours = station_hours(readings).join(plausible_weather_hours(weather), "data_hour").select(
+    observed = station_hours(readings).join(plausible_weather_hours(weather), "data_hour")
+    hours = observed.select(
         "station_id",
         "temperature",
         F.col("wet").cast("double"),
@@ -63,10 +64,8 @@ def fit_per_station(readings: DataFrame, weather: DataFrame, min_hours: int = 48
     determinant = _determinant(_normal_matrix())
     first, second, third = (_covariance(name, name) for name in PREDICTORS)
     unique = F.col("temperature_varies") & (determinant > MIN_INDEPENDENCE * first * second * third)
-    slopes = {
-        f"{name}_coef": F.when(unique, F.try_divide(_determinant(_normal_matrix(name)), determinant))
-        for name in PREDICTORS
-    }
+    divisor = F.when(unique, determinant)
+    slopes = {f"{name}_coef": _determinant(_normal_matrix(name)) / divisor for name in PREDICTORS}
     level = sum(F.col(f"{name}_coef") * F.col(f"mean_{name}") for name in PREDICTORS)
     explained = sum(F.col(f"{name}_coef") * _covariance(name, TARGET) for name in PREDICTORS)
     return (

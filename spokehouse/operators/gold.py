@@ -73,10 +73,10 @@ def last_reading_per_hour(weather: DataFrame) -> DataFrame:
     Joining these instead of all readings keeps station and hour unique. Between copies of one
     observation the later load wins, and after that the values decide.
     """
-    candidates = weather.where(F.col("dt").isNotNull()).select(
-        hour_start("data_date").alias("data_hour"), "data_date", "ingest_date", *HOURLY_WEATHER.names
-    )
-    return top_row(candidates, ["data_hour"], ["data_date", "ingest_date", *HOURLY_WEATHER.names])
+    precedence = ["data_date", "ingest_date", *HOURLY_WEATHER.names]
+    observed = weather.where(F.col("dt").isNotNull())
+    candidates = observed.select(hour_start("data_date").alias("data_hour"), *precedence)
+    return top_row(candidates, ["data_hour"], precedence)
 
 
 def daily_summary(hourly: DataFrame) -> DataFrame:

@@ -68,14 +68,14 @@ def greedy_matching(
     one is first thinned out: a candidate that is the best of both its ends is certain to be
     accepted, so all of those are taken at once and their rivals removed, until the rest fits.
     """
-    order = [cost, left, right]
+    columns, order = candidates.columns, [cost, left, right]
     accepted = []
     while True:
         candidates = materialize(candidates, "candidates")
         oversized = candidates.groupBy(group).count().where(F.col("count") > max_per_task)
         if oversized.isEmpty():
             accepted.append(_walk_groups(candidates, group, order))
-            return reduce(DataFrame.unionByName, accepted)
+            return reduce(DataFrame.unionByName, accepted).select(*columns)
         certain = candidates
         for end in (left, right):
             best = candidates.groupBy(group, end).agg(F.min(F.struct(*order)).alias("best"))

@@ -31,7 +31,9 @@ def site_links(sites: DataFrame, radius_m: float) -> DataFrame:
     placed = sites.select("site", geo.cube_of(point, side).alias("cube"))
     crowding = placed.groupBy("cube").agg(F.ceil(F.count("*") / SITES_PER_SHARE).alias("shares"))
     targets = placed.join(crowding, "cube").select(
-        "cube", F.pmod(F.xxhash64("site"), "shares").alias("share"), F.col("site").alias("other_site")
+        "cube",
+        F.pmod(F.xxhash64("site"), "shares").alias("share"),
+        F.col("site").alias("other_site"),
     )
     probes = (
         sites.select("site", F.explode(geo.cubes_around(point, side)).alias("cube"))
@@ -75,11 +77,12 @@ def weight_in_reach(sites: DataFrame, radius_m: float) -> DataFrame:
         F.struct(*(F.max(point[axis]).alias(axis) for axis in geo.AXES)).alias("high"),
         F.sum("weight").alias("weight"),
     )
-    near = located.select("site", "point", F.explode(geo.cubes_around(point, side)).alias("cube")).join(
-        boxes.withColumn("cube", geo.cube_of(F.col("low"), side)), "cube"
-    )
+    low, high = F.col("low"), F.col("high")
+    probes = located.select("site", "point", F.explode(geo.cubes_around(point, side)).alias("cube"))
+    near = probes.join(boxes.withColumn("cube", geo.cube_of(low, side)), "cube")
 
-    offsets = [(F.col("low")[axis] - point[axis], point[axis] - F.col("high")[axis]) for axis in geo.AXES]
+    # Per axis, how far the point lies before and after the cell's box; negative if it does not.
+    offsets = [(low[axis] - point[axis], point[axis] - high[axis]) for axis in geo.AXES]
     nearest = _length([F.greatest(before, after, F.lit(0.0)) for before, after in offsets])
     farthest = _length([F.least(before, after) for before, after in offsets])
     wholly_in = farthest <= reach - MARGIN_M

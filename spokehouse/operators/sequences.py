@@ -12,30 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import HOUR, seconds_between, utc_date
+from spokehouse.functions.clock import DAY, HOUR, period_number, seconds_between
 
 
 def with_neighbours(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add ``previous`` and ``next``: the adjacent events of the series, or null at its ends.
+    """Add ``previous_<name>`` and ``next_<name>`` for each column but the keys.
 
-    Both are structs of all columns but the keys. ``time`` must be unique within a series.
+    They hold the adjacent events of the series and are null at its ends. Each day borrows the
+    last event before it and the first one after it. ``time`` must be unique within a series.
     """
-    event = F.struct(*(name for name in events.columns if name not in keys))
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    linked = (
-        events.withColumn("_day", utc_date(time))
-        .withColumns({"previous": F.lag(event).over(in_day), "next": F.lead(event).over(in_day)})
-        .drop("_day")
+    names = [name for name in events.columns if name not in keys]
+    daily = events.withColumn("_day", period_number(time, DAY))
+    ends = daily.groupBy(*keys, "_day").agg(
+        F.struct(*(F.min_by(name, time).alias(name) for name in names)).alias("first"),
+        F.struct(*(F.max_by(name, time).alias(name) for name in names)).alias("last"),
+    )
+    across_days = Window.partitionBy(*keys).orderBy("_day")
+    outside = F.array(F.lag("last").over(across_days), F.lead("first").over(across_days))
+    borrowed = ends.withColumn("outside", outside).select(
+        *keys, "_day", F.inline(F.array_compact("outside"))
     )
-    on_edge = F.col("previous").isNull() | F.col("next").isNull()
-    across_days = Window.partitionBy(*keys).orderBy(time)
-    edges = linked.where(on_edge).withColumns(
+
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    both = daily.withColumn("_own", F.lit(True)).unionByName(borrowed, allowMissingColumns=True)
+    linked = both.withColumns(
         {
-            "previous": F.coalesce("previous", F.lag(event).over(across_days)),
-            "next": F.coalesce("next", F.lead(event).over(across_days)),
+            **{f"previous_{name}": F.lag(name).over(in_day) for name in names},
+            **{f"next_{name}": F.lead(name).over(in_day) for name in names},
         }
     )
-    return linked.where(~on_edge).unionByName(edges)
+    return linked.where("_own").drop("_day", "_own")
 
 
 def runs(events: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
@@ -44,43 +50,44 @@ def runs(events: DataFrame, keys: Sequence[str], time: str, state: str) -> DataF
     ``started_at`` is the time of its first event, ``ended_at`` that of the first event after it,
     if there is one, and ``events`` its length. ``time`` must be unique within a series.
     """
-    day = Window.partitionBy(*keys, "_day")
-    in_day = day.orderBy(time)
-    numbered = events.withColumn("_day", utc_date(time)).withColumns(
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = events.withColumn("_day", period_number(time, DAY)).withColumns(
         {
             "place": F.row_number().over(in_day),
-            "past_last": F.count("*").over(day) + 1,
+            "past_last": F.count("*").over(whole_day) + 1,
             "turns": ~F.col(state).eqNullSafe(F.lag(state).over(in_day)),
         }
     )
     pieces = numbered.where("turns").select(
         *keys,
         state,
+        "place",
         F.col(time).alias("started_at"),
         F.lead(time).over(in_day).alias("ended_at"),
         (F.coalesce(F.lead("place").over(in_day), "past_last") - F.col("place")).alias("events"),
-        ((F.col("place") == 1) | F.lead(time).over(in_day).isNull()).alias("on_edge"),
     )
 
-    # The last piece of a day has no end yet. It ends where the next day starts, and the two are
-    # one run if their states agree.
-    across_days = Window.partitionBy(*keys).orderBy("started_at")
-    continues = F.lag("ended_at").over(across_days).isNull() & F.col(state).eqNullSafe(
-        F.lag(state).over(across_days)
-    )
-    edges = pieces.where("on_edge").withColumns(
-        {
-            "run_start": F.when(~continues, F.col("started_at")),
-            "ended_at": F.coalesce("ended_at", F.lead("started_at").over(across_days)),
-        }
-    )
-    joined_up = (
-        edges.withColumn("run_start", F.max("run_start").over(across_days))
-        .groupBy(*keys, state, "run_start")
+    # A piece in the middle of a day is a whole run and gets a lane of its own. The first and last
+    # pieces of all days share a lane, in which a day's last piece ends where the next day starts,
+    # or goes on there if their states agree.
+    is_whole = (F.col("place") > 1) & F.col("ended_at").isNotNull()
+    in_lane = Window.partitionBy(*keys, "lane").orderBy("started_at")
+    same_state = F.lag(state).over(in_lane).eqNullSafe(F.col(state))
+    goes_on = same_state & F.lag("ended_at").over(in_lane).isNull()
+    return (
+        pieces.withColumn("lane", F.when(is_whole, F.col("started_at")))
+        .withColumns(
+            {
+                "run_start": F.when(~goes_on, F.col("started_at")),
+                "ended_at": F.coalesce("ended_at", F.lead("started_at").over(in_lane)),
+            }
+        )
+        .withColumn("run_start", F.max("run_start").over(in_lane))
+        .groupBy(*keys, "lane", state, "run_start")
         .agg(F.max_by("ended_at", "started_at").alias("ended_at"), F.sum("events").alias("events"))
-        .withColumnRenamed("run_start", "started_at")
+        .select(*keys, state, F.col("run_start").alias("started_at"), "ended_at", "events")
     )
-    return pieces.where(~F.col("on_edge")).drop("on_edge").unionByName(joined_up)
 
 
 def with_session_start(

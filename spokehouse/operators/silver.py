@@ -19,13 +19,10 @@ STATION_COUNTS = (
 # Most stations have no scooters and leave these counts out, which means none.
 SCOOTER_COUNTS = ("scooters_available", "scooters_unavailable")
 
-# Silver weather columns and the bronze fields they are taken from unchanged.
+# Silver weather columns and the bronze fields they are renamed from.
 WEATHER_FIELDS = {
-    "dt": "dt",
     "city_id": "id",
     "city_name": "name",
-    "timezone": "timezone",
-    "visibility": "visibility",
     "temperature": "main.temp",
     "feels_like_temperature": "main.feels_like",
     "pressure": "main.pressure",
@@ -52,13 +49,12 @@ def station_readings(bronze: DataFrame) -> DataFrame:
     columns = {
         "data_date": midnight(landing_day()),
         "reported_at": F.timestamp_seconds("last_reported"),
-        "station_id": F.col("station_id"),
         **_landing_numbers(),
         **{name: F.col(f"num_{name}") for name in STATION_COUNTS},
         **{name: F.coalesce(f"num_{name}", F.lit(0)) for name in SCOOTER_COUNTS},
         **{name: flag(F.col(name)) for name in STATION_FLAGS.names},
     }
-    return bronze.select(*(columns[name].alias(name) for name in SILVER_STATION_STATUS.names))
+    return bronze.withColumns(columns).select(*SILVER_STATION_STATUS.names)
 
 
 def weather_readings(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -79,4 +75,4 @@ def weather_readings(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
             for period in ("1h", "3h")
         },
     }
-    return bronze.select(*(columns[name].alias(name) for name in SILVER_WEATHER.names), *keep)
+    return bronze.withColumns(columns).select(*SILVER_WEATHER.names, *keep)

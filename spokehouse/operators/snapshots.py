@@ -5,7 +5,7 @@ The functions take *documents*, that is polls with folder keys, as the raw area
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,12 @@ def listed_records(documents: DataFrame, member: str, shape: StructType) -> Data
     The documents must be valid. Those whose list is missing, null or empty give no rows.
     """
     records = json_text.parse_member(F.col("payload"), ("data", member), ArrayType(shape))
-    return documents.select("*", F.posexplode(records).alias("list_index", "record")).drop("payload")
+    return _one_row_each(documents, records)
+
+
+def _one_row_each(documents: DataFrame, records: Column) -> DataFrame:
+    kept = [name for name in documents.columns if name != "payload"]
+    return documents.select(*kept, F.posexplode(records).alias("list_index", "record"))
 
 
 def station_rows(documents: DataFrame) -> DataFrame:
@@ -56,8 +61,7 @@ def alert_rows(documents: DataFrame, shape: StructType = ALERT_RECORD) -> DataFr
 
 def find_alert_shape(documents: DataFrame) -> StructType:
     """The usual members of an alert plus every other member that valid ``documents`` use."""
-    path = f"$.data.{RECORD_LISTS[SYSTEM_ALERTS]}"
-    alerts = F.explode(json_text.elements_of(F.try_parse_json("payload"), path))
+    alerts = F.explode(_untyped_list(RECORD_LISTS[SYSTEM_ALERTS]))
     objects = documents.select(alerts.alias("alert")).where(
         json_text.kind_of(F.col("alert")) == "object"
     )
@@ -65,34 +69,44 @@ def find_alert_shape(documents: DataFrame) -> StructType:
     return flatten.extend(ALERT_RECORD, flatten.shape_from_text(found))
 
 
-def _record_list(document: Column) -> Column:
-    member = F.when(F.col("feed") == STATION_STATUS, RECORD_LISTS[STATION_STATUS]).otherwise(
-        RECORD_LISTS[SYSTEM_ALERTS]
-    )
-    return json_text.elements_of(document, F.concat(F.lit("$.data."), member))
+def _by_feed(of_member: Callable[[str], Column]) -> Column:
+    """``of_member`` of the list of records: stations, or alerts in any other feed."""
+    stations, alerts = (of_member(RECORD_LISTS[feed]) for feed in (STATION_STATUS, SYSTEM_ALERTS))
+    return F.when(F.col("feed") == STATION_STATUS, stations).otherwise(alerts)
+
+
+def _untyped_list(member: str) -> Column:
+    return json_text.elements_of(F.try_parse_json("payload"), f"$.data.{member}")
+
+
+def _list_length(member: str) -> Column:
+    # Reading the records as objects without members skips over them. Only a list that cannot be
+    # read that way is built in full.
+    skipped = json_text.parse_member(F.col("payload"), ("data", member), ArrayType(StructType()))
+    return F.coalesce(F.array_size(skipped), F.array_size(_untyped_list(member))).cast("long")
 
 
 def untyped_records(documents: DataFrame) -> DataFrame:
-    """One row per record of the valid documents, as a variant ``record`` with its ``list_index``."""
-    records = _record_list(json_text.parse_untyped(F.col("payload")))
-    return documents.select("*", F.posexplode(records).alias("list_index", "record")).drop("payload")
+    """One row per record of the valid documents: a variant ``record`` and its ``list_index``."""
+    records = F.when(json_text.is_json_object(F.col("payload")), _by_feed(_untyped_list))
+    return _one_row_each(documents, records)
 
 
 def with_verdict(documents: DataFrame) -> DataFrame:
     """Add the number of ``records`` and a ``verdict``: invalid, no_data, no_list, empty or ok."""
-    document, size = F.col("_document"), F.col("_size")
+    valid, length = F.col("_valid"), F.col("_length")
     verdict = (
-        F.when(document.isNull(), "invalid")
-        .when(json_text.members_of(document, "$.data").isNull(), "no_data")
-        .when(size.isNull(), "no_list")
-        .when(size == 0, "empty")
-        .otherwise("ok")
+        F.when(~valid, "invalid")
+        .when(length > 0, "ok")
+        .when(length == 0, "empty")
+        .when(json_text.members_of(F.try_parse_json("payload"), "$.data").isNull(), "no_data")
+        .otherwise("no_list")
     )
     return (
-        documents.withColumn("_document", json_text.parse_untyped(F.col("payload")))
-        .withColumn("_size", F.array_size(_record_list(document)).cast("long"))
-        .withColumns({"verdict": verdict, "records": F.coalesce(size, F.lit(0))})
-        .drop("_document", "_size")
+        documents.withColumn("_valid", json_text.is_json_object(F.col("payload")))
+        .withColumn("_length", F.when(valid, _by_feed(_list_length)))
+        .withColumns({"verdict": verdict, "records": F.coalesce(length, F.lit(0))})
+        .drop("_valid", "_length")
     )
 
 

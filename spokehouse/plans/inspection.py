@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.feeds import DYNAMIC_FEEDS
 from spokehouse.operators import discovery, snapshots
 from spokehouse.operators.sequences import every_hour
 from spokehouse.schemas import FEED_POLL, LOAD_AUDIT
+from spokehouse.sources.quarantine import set_aside
 from spokehouse.sources.raw import DocumentFiles, RawArea
 from spokehouse.sources.scratch import materialize
 from spokehouse.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
-
-def set_aside(rejected: DataFrame, path: str, what: str) -> None:
-    """Add ``rejected`` rows to the table at ``path``, and log how many there were."""
-    seen = Observation()
-    rejected.observe(seen, F.count("*").alias("rows")).write.mode("append").parquet(path)
-    if seen.get["rows"]:
-        log.warning("%d %s, set aside in %s", seen.get["rows"], what, path)
-
 
 def plan_requests(
     polls: DataFrame, manifest: Callable[[DataFrame], DataFrame], folder: str, language: str = "en"

@@ -13,8 +13,8 @@ from spokehouse.functions import json_text
 from spokehouse.functions.clock import DAY_KEYS
 from spokehouse.functions.values import named
 from spokehouse.operators import flatten, snapshots
-from spokehouse.plans.inspection import set_aside
 from spokehouse.schemas import TEXT, WHOLE, record
+from spokehouse.sources.quarantine import set_aside
 from spokehouse.sources.tables import Table, no_rows
 
 ORIGIN = ("poll_id", "fetched_at", *DAY_KEYS)
@@ -40,10 +40,10 @@ def feed_rows(documents: DataFrame, shape: StructType) -> DataFrame:
     A feed whose ``data`` is just one list of objects, such as stations or prices, has a row per
     element. Any other feed has a row per document, in which lists stay lists.
     """
-    only: StructField | None = shape[0] if len(shape) == 1 else None
-    if only and isinstance(only.dataType, ArrayType) and isinstance(only.dataType.elementType, StructType):
-        records = snapshots.listed_records(documents, only.name, only.dataType.elementType)
-        return flatten.flatten(records, "record", keep=("list_index", *ORIGIN))
+    match shape.fields:
+        case [StructField(name=member, dataType=ArrayType(elementType=StructType() as element))]:
+            records = snapshots.listed_records(documents, member, element)
+            return flatten.flatten(records, "record", keep=("list_index", *ORIGIN))
     data = json_text.parse_member(F.col("payload"), ("data",), shape)
     records = documents.withColumn("record", data).where(F.col("record").isNotNull())
     return flatten.flatten(records, "record", keep=ORIGIN)

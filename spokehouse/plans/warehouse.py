@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.functions.clock import DAY_KEYS
 from spokehouse.sources.raw import RawArea
 from spokehouse.sources.scratch import scratch_folder
-from spokehouse.sources.tables import HourTable, Table, day_table
+from spokehouse.sources.tables import DerivedKeyTable, HourTable, Table, day_table
 
 
 class Warehouse:
@@ -45,24 +46,23 @@ class Warehouse:
         )
         self.bronze_static = f"{root}/bronze/static"
 
-        by_station = ("station_id",)
-        self.silver_station_status = day_table(
-            spark,
-            f"{root}/silver/station_status",
-            schemas.SILVER_STATION_STATUS,
-            "data_date",
-            by_station,
+        def model(name: str, schema: StructType, day_of: str, cluster_by: str) -> DerivedKeyTable:
+            return day_table(spark, f"{root}/{name}", schema, day_of, (cluster_by,))
+
+        self.silver_station_status = model(
+            "silver/station_status", schemas.SILVER_STATION_STATUS, "data_date", "station_id"
         )
-        self.silver_weather = day_table(
-            spark, f"{root}/silver/weather", schemas.SILVER_WEATHER, "data_date", ("weather_main",)
+        self.silver_weather = model(
+            "silver/weather", schemas.SILVER_WEATHER, "data_date", "weather_main"
         )
-        self.gold_station_weather_hourly = day_table(
-            spark, f"{root}/gold/station_weather_hourly", schemas.GOLD_HOURLY, "data_hour", by_station
+        self.gold_station_weather_hourly = model(
+            "gold/station_weather_hourly", schemas.GOLD_HOURLY, "data_hour", "station_id"
         )
-        self.gold_daily_station_summary = day_table(
-            spark, f"{root}/gold/daily_station_summary", schemas.GOLD_DAILY, "data_date", by_station
+        self.gold_daily_station_summary = model(
+            "gold/daily_station_summary", schemas.GOLD_DAILY, "data_date", "station_id"
         )
 
+        self.quarantine = f"{root}/quarantine"
         self.load_audit = Table(spark, f"{root}/reports/load_audit", schemas.LOAD_AUDIT)
         self.quality_report = Table(spark, f"{root}/reports/quality", schemas.QUALITY_REPORT)
 

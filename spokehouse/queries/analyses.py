@@ -41,7 +41,7 @@ def availability_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def system_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes, docks and renting stations of the whole system per hour, with the weather."""
-    return availability.system_totals(inputs.readings(spark, data_dir), inputs.weather(spark, data_dir))
+    return availability.system_totals(*inputs.history(spark, data_dir))
 
 
 def station_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,18 +77,17 @@ def rebalancing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reports_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station report with the most recent weather known at that moment."""
-    return weather.with_latest_weather(inputs.readings(spark, data_dir), inputs.weather(spark, data_dir))
+    return weather.with_latest_weather(*inputs.history(spark, data_dir))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability compared across weather conditions and temperature bands."""
-    readings = inputs.readings(spark, data_dir)
-    return weather.impact(gold.station_weather_hourly(readings, inputs.weather(spark, data_dir)))
+    return weather.impact(gold.station_weather_hourly(*inputs.history(spark, data_dir)))
 
 
 def station_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each station's hourly availability follows temperature and rain."""
-    return weather.correlations(inputs.readings(spark, data_dir), inputs.weather(spark, data_dir))
+    return weather.correlations(*inputs.history(spark, data_dir))
 
 
 def alert_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

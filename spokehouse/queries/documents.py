@@ -19,13 +19,15 @@ from spokehouse.sources.scratch import scratch_folder
 def dynamic_feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request path and landing name of each listed feed that is polled every minute."""
     polls = inputs.polls(spark, data_dir, "discovery_polls")
-    return inspection.plan_requests(polls, discovery.dynamic_manifest, scratch_folder(spark, "requests"))
+    folder = scratch_folder(spark, "requests")
+    return inspection.plan_requests(polls, discovery.dynamic_manifest, folder)
 
 
 def static_feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request path and landing name of every other listed feed; those are polled daily."""
     polls = inputs.polls(spark, data_dir, "discovery_polls")
-    return inspection.plan_requests(polls, discovery.static_manifest, scratch_folder(spark, "requests"))
+    folder = scratch_folder(spark, "requests")
+    return inspection.plan_requests(polls, discovery.static_manifest, folder)
 
 
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def snapshot_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per fast feed and hour, whether compaction writes, skips or fails, and on how many records."""
+    """Per fast feed and hour, whether compaction writes, skips or fails, with the counts."""
     documents = inputs.feed_documents(spark, data_dir)
     return inspection.audit_compaction(documents, scratch_folder(spark, "audit"))
 

@@ -37,6 +37,11 @@ def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.weather_readings(table(spark, data_dir, "weather_obs"))
 
 
+def history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The station readings and the weather readings."""
+    return readings(spark, data_dir), weather(spark, data_dir)
+
+
 def warehouse_on_history(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse that reads the dataset's history as its bronze tables."""
     dataset = Dataset(spark, data_dir)

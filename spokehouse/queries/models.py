@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics import listings
+from spokehouse.expectations import HOURLY_KEY
 from spokehouse.functions.clock import landing_day
 from spokehouse.operators import gold, silver
 from spokehouse.plans import build, merges, models, quality
+from spokehouse.plans.incremental_gold import IncrementalGold
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries import inputs
 from spokehouse.sources.hours import HourRange
@@ -82,15 +84,11 @@ def gold_daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_hourly_single_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table with only the last weather reading of each hour, so that its key holds."""
-    warehouse = Warehouse.in_scratch(spark)
-    table = warehouse.gold_station_weather_hourly
-    weather = silver.weather_readings(inputs.table(spark, data_dir, "weather_obs"), ("ingest_date",))
-    table.replace(
-        gold.station_weather_hourly(
-            inputs.readings(spark, data_dir), gold.last_reading_per_hour(weather)
-        )
-    )
-    quality.require(table.read(), quality.HOURLY_KEY)
+    table = Warehouse.in_scratch(spark).gold_station_weather_hourly
+    bronze = inputs.table(spark, data_dir, "weather_obs")
+    weather = gold.last_reading_per_hour(silver.weather_readings(bronze, keep=("ingest_date",)))
+    table.replace(gold.station_weather_hourly(inputs.readings(spark, data_dir), weather))
+    quality.require(table.read(), HOURLY_KEY)
     return table.read()
 
 
@@ -104,7 +102,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, data_dir: str) -> None:
     feeds = inputs.table(warehouse.spark, data_dir, "feed_polls")
-    build.refresh_warehouse(warehouse, feeds, inputs.table(warehouse.spark, data_dir, "weather_polls"))
+    weather = inputs.table(warehouse.spark, data_dir, "weather_polls")
+    build.refresh_warehouse(warehouse, feeds, weather)
 
 
 def raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +137,25 @@ def gold_hourly_merge(
     return hourly.table.read()
 
 
+def gold_daily_incremental(
+    spark: SparkSession, data_dir: str, daily_from: date = date(2026, 2, 26)
+) -> DataFrame:
+    """Daily gold from a first build and a run per later day that restates only what it must."""
+    warehouse = inputs.warehouse_on_history(spark, data_dir)
+    models.build_silver_station_status(warehouse, landed_before=HourRange.of_day(daily_from).start)
+    models.build_silver_weather(warehouse, loaded_by=daily_from - timedelta(days=1))
+    incremental = IncrementalGold(warehouse)
+    incremental.rebuild()
+    stations, weather = warehouse.bronze_station_status.read(), warehouse.bronze_weather.read()
+    landing_days = inputs.days_from(stations, landing_day(), daily_from)
+    load_days = inputs.days_from(weather, F.col("ingest_date"), daily_from)
+    for day in sorted({*landing_days, *load_days}):
+        models.build_silver_station_status(warehouse, [day])
+        models.build_silver_weather(warehouse, [day], loaded_by=day)
+        incremental.take_in(day)
+    return warehouse.gold_daily_station_summary.read()
+
+
 def silver_weather_upsert(
     spark: SparkSession, data_dir: str, second_load_from: date = date(2026, 2, 20)
 ) -> DataFrame:

@@ -16,13 +16,15 @@ def availability_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """Each station's mean bikes predicted one hour ahead, for the hours from ``cutoff`` on."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
+    readings, weather = inputs.history(spark, data_dir)
     return next_hour.forecast_bikes(readings, weather, cutoff).rows
 
 
-def stockout_risk(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
+def stockout_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM
+) -> DataFrame:
     """The probability that a station runs out of bikes, for the hours from ``cutoff`` on."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
+    readings, weather = inputs.history(spark, data_dir)
     return next_hour.stockout_risk(readings, weather, cutoff).rows
 
 
@@ -33,5 +35,5 @@ def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_activity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how temperature and wet weather change the movement of its bikes."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
+    readings, weather = inputs.history(spark, data_dir)
     return weather_response.fit_per_station(readings, weather)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics import health, listings, sketches
+from spokehouse.expectations import DECLARED_CHECKS, HOURLY_KEY, declared
+from spokehouse.feeds import DYNAMIC_FEEDS
 from spokehouse.functions.clock import landing_hour
-from spokehouse.operators import checks, gold
+from spokehouse.operators import checks, gold, snapshots
 from spokehouse.operators.checks import AcceptedRange, NotNull, Unique
-from spokehouse.plans import quality
 from spokehouse.queries import inputs
 from spokehouse.sources.scratch import materialize
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every declared check on the bronze, silver and gold tables."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
+    readings, weather = inputs.history(spark, data_dir)
     hourly = materialize(gold.station_weather_hourly(readings, weather), "hourly")
     tables = {
         "bronze_station_status": inputs.table(spark, data_dir, "station_status"),
@@ -26,12 +27,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "gold_station_weather_hourly": hourly,
         "gold_daily_station_summary": gold.daily_summary(hourly),
     }
-    return checks.quality_report(tables, quality.DECLARED_CHECKS)
+    return checks.quality_report(tables, DECLARED_CHECKS)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station readings that lack a required value, with the hour they landed in."""
-    required = quality.declared("silver_station_status", NotNull)
+    required = declared("silver_station_status", NotNull)
     return checks.row_violations(inputs.readings(spark, data_dir), required).select(
         F.col("column_names").alias("column_name"),
         landing_hour().alias("landing_hour"),
@@ -50,7 +51,7 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver value outside its declared range."""
 
     def bad_values(name: str, rows: DataFrame, time: str) -> DataFrame:
-        return checks.out_of_range_values(rows, quality.declared(name, AcceptedRange)).select(
+        return checks.out_of_range_values(rows, declared(name, AcceptedRange)).select(
             F.lit(name).alias("table_name"),
             F.col("column_names").alias("column_name"),
             "station_id",
@@ -65,13 +66,19 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-hours that are in hourly gold more than once, for having several readings."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
-    return quality.HOURLY_KEY.violations(gold.station_weather_hourly(readings, weather))
+    readings, weather = inputs.history(spark, data_dir)
+    return HOURLY_KEY.violations(gold.station_weather_hourly(readings, weather))
 
 
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hours miss stations or weather, or have weather twice; tells what to backfill."""
-    return health.completeness(inputs.readings(spark, data_dir), inputs.weather(spark, data_dir))
+    return health.completeness(*inputs.history(spark, data_dir))
+
+
+def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which a fast feed was not polled at all; no backfill can bring them back."""
+    polls = inputs.table(spark, data_dir, "feed_polls")
+    return health.poll_gaps(snapshots.of_feed(polls, *DYNAMIC_FEEDS))
 
 
 def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ HOUR_FOLDERS = record(DAY_FOLDERS, hour=TEXT)
 POLL = record(poll_id=WHOLE, fetched_at=TIME, payload=TEXT)
 FEED_POLL = record(poll_id=WHOLE, feed=TEXT, fetched_at=TIME, payload=TEXT)
 
+# The least that a landed document has, in either layout of the raw area.
+DOCUMENT = record(record(payload=TEXT), HOUR_FOLDERS)
+FEED_DOCUMENT = record(record(feed=TEXT), DOCUMENT)
+
 # Records inside the feed documents. Flags are text so that both 1 and true load.
 FEED_LINK = record(name=TEXT, url=TEXT)
 STATION_RECORD = record(

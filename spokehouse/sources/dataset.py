@@ -45,10 +45,12 @@ class Dataset:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def polls(self, name: str) -> DataFrame:
-        """A table of polls, reshuffled only if its files are too few to keep every core busy.
+        """A table of polls, reshuffled only if its splits are too few to keep every core busy.
 
         JSON shrinks a hundredfold on disk, so one small file can hold minutes of parsing.
         """
         polls = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return polls.repartition(cores, "poll_id") if len(polls.inputFiles()) < cores else polls
+        if polls.rdd.getNumPartitions() >= cores:
+            return polls
+        return polls.repartition(cores, "poll_id")

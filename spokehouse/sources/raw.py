@@ -24,6 +24,9 @@ from spokehouse.sources.tables import arrange_for_files, no_rows
 
 FILE_ENTRY = record(path=TEXT, modificationTime=TIME, length=WHOLE, content=BinaryType())
 
+# A reader loads up to a row group at once, and thousands of large documents would not fit.
+DOCUMENTS_PER_ROW_GROUP = 256
+
 
 def as_documents(polls: DataFrame) -> DataFrame:
     """Polls with the folder keys of ``fetched_at``, the shape in which the raw area reads back."""
@@ -87,7 +90,8 @@ class RawArea(_LandingFolders):
             "delivery", F.lit(delivery or uuid.uuid4().hex)
         )
         stored = arrange_for_files(documents.select(*self.CONTENT.names, *self.keys), self.keys)
-        stored.write.mode("append").partitionBy(*self.keys).parquet(self.path)
+        writer = stored.write.option("parquet.block.row.count.limit", DOCUMENTS_PER_ROW_GROUP)
+        writer.mode("append").partitionBy(*self.keys).parquet(self.path)
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The documents that landed in ``ranges``."""
@@ -98,8 +102,14 @@ class RawArea(_LandingFolders):
         return self._stream("parquet", self.CONTENT, **options)
 
 
+@dataclass(frozen=True)
 class DocumentFiles(_LandingFolders):
-    """One file per document, written here or by a poller."""
+    """One file per document, written here or by a poller.
+
+    Only files whose name matches ``name_glob`` are documents. Spark does not see empty files.
+    """
+
+    name_glob: str = "*"
 
     def land(self, polls: DataFrame) -> None:
         """Add each poll as a new, uniquely named file; nothing stored before is touched."""
@@ -107,14 +117,15 @@ class DocumentFiles(_LandingFolders):
         writer = documents.write.mode("append").partitionBy(*self.keys)
         writer.option("maxRecordsPerFile", 1).text(self.path)
 
-    def read(self, ranges: Sequence[HourRange] = ALL_HOURS, name_glob: str = "*") -> DataFrame:
-        """The documents that landed in ``ranges`` and whose file name matches ``name_glob``."""
-        files = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=name_glob)
+    def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
+        """The documents that landed in ``ranges``."""
+        files = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=self.name_glob)
         return self._payloads(files)
 
     def stream(self, **options) -> DataFrame:
         """The documents as a stream, which picks up each new file once."""
-        return self._payloads(self._stream("binaryFile", FILE_ENTRY, **options))
+        files = self._stream("binaryFile", FILE_ENTRY, pathGlobFilter=self.name_glob, **options)
+        return self._payloads(files)
 
     def _payloads(self, files: DataFrame) -> DataFrame:
         # Spark's text writer ends each of its files with a line feed that is not in the document.

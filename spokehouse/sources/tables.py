@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,10 @@ class DerivedKeyTable(Table):
         texts = values.select(F.coalesce(F.col("value").cast("string"), F.lit(NULL_FOLDER)))
         return {f"{self.key.name}={text}" for (text,) in texts.collect()}
 
+    def stored_folders(self) -> set[str]:
+        """The top-level folders that exist."""
+        return set(map(basename, filesystem.matching(self.spark, f"{self.path}/{self.key.name}=*")))
+
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of the named folders; other folders are not even listed."""
         paths = [f"{self.path}/{folder}" for folder in sorted(folders)]

@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
 from spokehouse.feeds import STATION_STATUS, WEATHER
-from spokehouse.functions.clock import HOUR_KEYS
 from spokehouse.operators import gold, silver, snapshots, weather_documents
-from spokehouse.schemas import HOUR_FOLDERS, TEXT, WHOLE, record
+from spokehouse.schemas import WHOLE, record
 from spokehouse.sources.scratch import cached
 from spokehouse.sources.tables import Table, day_table
 from spokehouse.streaming.job import StreamJob
@@ -28,7 +27,7 @@ class _HourlyGold(StreamJob):
         super().__init__(spark, root, interval)
         self.totals = day_table(spark, f"{root}/totals", schemas.HOURLY_TOTALS, "data_hour")
         self.table = day_table(
-            spark, f"{root}/station_weather_hourly", schemas.GOLD_HOURLY, "data_hour", ("station_id",)
+            spark, f"{root}/hourly", schemas.GOLD_HOURLY, "data_hour", cluster_by=("station_id",)
         )
 
     def _add_readings(self, bronze: DataFrame, batch_id: int) -> set[str]:
@@ -68,12 +67,12 @@ class GoldFromDocuments(_HourlyGold):
             "data_date",
             subfolders=("batch_id",),
         )
-        invalid = record(record(feed=TEXT, payload=TEXT), HOUR_FOLDERS, batch_id=WHOLE)
+        invalid = record(schemas.FEED_DOCUMENT, batch_id=WHOLE)
         self.invalid = Table(spark, f"{root}/invalid", invalid, ("batch_id",))
 
     def start(self, feed_documents: DataFrame, answers: DataFrame) -> list[StreamingQuery]:
         """Start on the documents of the fast feeds and the weather answers."""
-        columns = ("feed", "payload", *HOUR_KEYS)
+        columns = schemas.FEED_DOCUMENT.names
         stations = snapshots.of_feed(feed_documents, STATION_STATUS).select(*columns)
         lines = weather_documents.split_lines(answers).withColumn("feed", F.lit(WEATHER))
         both = stations.unionByName(lines.select(*columns))

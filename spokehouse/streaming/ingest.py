@@ -13,7 +13,6 @@ from spokehouse import schemas
 from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.functions.clock import DAY_KEYS
 from spokehouse.operators import snapshots, weather_documents
-from spokehouse.schemas import HOUR_FOLDERS, TEXT, record
 from spokehouse.sources.tables import HourTable, Table
 from spokehouse.streaming.job import StreamJob
 
@@ -25,9 +24,7 @@ class SnapshotIngest(StreamJob):
         super().__init__(spark, root, interval)
         self.stations = HourTable(spark, f"{root}/station_status", schemas.BRONZE_STATION_STATUS)
         self.alerts = HourTable(spark, f"{root}/system_alerts", schemas.BRONZE_SYSTEM_ALERTS)
-        self.invalid = Table(
-            spark, f"{root}/invalid", record(record(feed=TEXT, payload=TEXT), HOUR_FOLDERS), DAY_KEYS
-        )
+        self.invalid = Table(spark, f"{root}/invalid", schemas.FEED_DOCUMENT, DAY_KEYS)
 
     def start(self, documents: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of documents. Alerts keep their declared members only."""
@@ -47,9 +44,7 @@ class WeatherIngest(StreamJob):
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         super().__init__(spark, root, interval)
         self.weather = Table(spark, f"{root}/weather", schemas.BRONZE_WEATHER, ("ingest_date",))
-        self.invalid = Table(
-            spark, f"{root}/invalid", record(record(payload=TEXT), HOUR_FOLDERS), DAY_KEYS
-        )
+        self.invalid = Table(spark, f"{root}/invalid", schemas.DOCUMENT, DAY_KEYS)
 
     def start(self, answers: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of answers; each line is judged by itself."""

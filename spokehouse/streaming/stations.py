@@ -72,8 +72,9 @@ class LatestStatus(StreamJob):
 
     def start(self, bronze: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of bronze station rows."""
-        statuses = dated(silver.station_readings(bronze)).select(*self.STATUS.names)
-        return [self._for_each_batch(statuses.withColumn("polls", F.lit(1)), "latest", self._handle)]
+        readings = dated(silver.station_readings(bronze))
+        statuses = readings.select(*self.STATUS.names, F.lit(1).alias("polls"))
+        return [self._for_each_batch(statuses, "latest", self._handle)]
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         self._merge(self.table, self._newest, self._newest(batch), "latest", batch_id)

@@ -12,12 +12,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from spokehouse.schemas import STATION_FLAGS
 from spokehouse.sources.dataset import TABLES
 from tests.building import arrow_table, at, keys, listing, poll_rows, second, snapshot
 
 # The last two sort differently by code point than by UTF-16 unit.
 STATIONS = ["hub", "a", "A", "a ", "", "7", "é", "twin", "far", "ｚ", "\U0001d49c"]
-FLAGS = ["1", "1", "1", "0", "0", "true", "FALSE", "True", "2", "-1", "00", " 1", "1\n", "yes", "", None]
+FLAGS = ["1", "1", "1", "0", "0", "true", "FALSE", "True", "2", "-1", "00"]
+FLAGS += [" 1", "1\n", "yes", "", None]
 STEPS = [1, 600, 1800, 1801, 3600, 3600, 7200, 7201]
 FIRST, LAST = second("02-17 00:00"), second("02-27 23:00")
 LOAD_DAYS = [date(2026, 2, day) for day in (19, 20, 26, 28)]
@@ -73,7 +75,7 @@ def _station_status(rng: random.Random) -> list[dict]:
             # Polls land only twice a day, so most reports are hours old.
             landed = at("02-17 11:00") + timedelta(hours=12 * ((reported - FIRST) // 43200))
             for _ in range(5 if station_id == "hub" else rng.choice([1, 1, 1, 2])):
-                flags = {f"is_{name}": rng.choice(FLAGS) for name in ("installed", "renting", "returning")}
+                flags = {name: rng.choice(FLAGS) for name in STATION_FLAGS.names}
                 late = min(landed + timedelta(days=_sometimes(rng, 0, 1, 3)), at("02-27 23:00"))
                 row = {**_station_record(rng, station_id, reported), **flags, **keys(late)}
                 rows += [row] * _sometimes(rng, 1, 2)
@@ -93,7 +95,7 @@ def _weather_document(rng: random.Random, observed: int) -> dict:
         "cod": 200,
         "name": "Großstadt",
         "dt": _sometimes(rng, observed, None, 86400, observed - 90000),
-        "main": {"temp": _sometimes(rng, rng.randrange(-40, 60) / 4, None, -50.0, 60.0, 60.5, -0.1)},
+        "main": {"temp": _sometimes(rng, rng.randrange(-40, 60) / 4, None, -50, 60, 60.5, -0.1)},
         "wind": _sometimes(rng, {"speed": rng.randrange(3) / 2, "deg": 90}, None),
         "rain": rng.choice([None, None, None, {"1h": 0.5}, {"3h": 2.0}, {"1h": -1.0}]),
         "snow": _sometimes(rng, None, {"1h": 1.25}, {"3h": -0.5}),
@@ -193,7 +195,7 @@ def _static_polls() -> list[dict]:
     return poll_rows(
         (feed, "02-28 00:00", snapshot("stations", station("a", "first"), station("a", "last"))),
         (feed, "02-27 23:59", snapshot("stations", station("a", "older"), station(7, "number"))),
-        (feed, "02-26 05:00", snapshot("stations", station("A", "same day"), station(None, "no id"))),
+        (feed, "02-26 05:00", snapshot("stations", station("A", "same day"), station(None, "x"))),
         (feed, "02-28 00:00", snapshot("stations", station("far", "too old"), station("new", "n"))),
         (feed, "02-28 00:00", snapshot("stations", {"station_id": "new"})),
         (feed, "02-28 09:00", snapshot("stations", station("hub", "broken"))[:-1]),
@@ -239,7 +241,8 @@ def _discovery_polls() -> list[dict]:
     payloads = [listed, listed, listed + "]", '{"data":{"fr":{"feeds":[{"name":"a"}]}}}']
     return poll_rows(
         *(("discovery", "02-28 09:05:07", text) for text in payloads),
-        *(("discovery", "03-01 00:00", text) for text in [listed, *WITHOUT_RECORDS, *NOT_JSON_OBJECTS]),
+        *(("discovery", "03-01 00:00", text) for text in [listed, *WITHOUT_RECORDS]),
+        *(("discovery", "03-01 00:00", text) for text in NOT_JSON_OBJECTS),
     )
 
 

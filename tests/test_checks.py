@@ -2,6 +2,7 @@
 
 import pytest
 
+from spokehouse.expectations import DECLARED_CHECKS
 from spokehouse.operators import checks
 from spokehouse.operators.checks import AcceptedRange, NotNull, Unique, UniqueCombination
 from spokehouse.plans import quality
@@ -32,7 +33,8 @@ def rows(spark):
 def test_violations_and_their_count(rows, check, violations):
     assert as_tuples(check.violations(rows)) == violations
     report = checks.quality_report({"table": rows}, {"table": [check]})
-    assert as_tuples(report) == [("table", check.name, ",".join(check.columns), len(violations), False)]
+    columns = ",".join(check.columns)
+    assert as_tuples(report) == [("table", check.name, columns, len(violations), False)]
 
 
 def test_a_row_is_listed_once_per_broken_check(rows):
@@ -47,4 +49,4 @@ def test_a_guarantee_that_does_not_hold_raises(rows):
 
 
 def test_the_stream_monitor_applies_the_declared_station_checks():
-    assert set(COUNTERS.values()) == set(quality.DECLARED_CHECKS["silver_station_status"])
+    assert set(COUNTERS.values()) == set(DECLARED_CHECKS["silver_station_status"])

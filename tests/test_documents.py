@@ -8,6 +8,7 @@ from spokehouse.functions.clock import DAY_KEYS
 from spokehouse.operators import discovery, flatten, snapshots
 from spokehouse.plans import inspection, static_feeds
 from spokehouse.queries import documents as document_queries
+from spokehouse.queries.statements import statement
 from tests.building import documents, polls, snapshot
 from tests.comparing import as_table, as_tuples, assert_same_rows, run_sql
 
@@ -17,7 +18,8 @@ RANDOM_ENDING = r"_[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\.json"
 @pytest.mark.parametrize("cadence", ["dynamic", "static"])
 def test_manifests_name_every_request_uniquely(spark, data_dir, cadence):
     manifest = getattr(document_queries, f"{cadence}_feed_manifest")(spark, data_dir)
-    assert_same_rows(manifest.drop("object_name"), run_sql(data_dir, f"FROM {{{{{cadence}_requests}}}}"))
+    expected = run_sql(data_dir, statement(f"{cadence}_requests"))
+    assert_same_rows(manifest.drop("object_name"), expected)
 
     pairs = as_tuples(manifest.select("object_stem", "object_name"))
     assert all(name is None for stem, name in pairs if stem is None)
@@ -36,8 +38,9 @@ def test_unreadable_discovery_documents_are_set_aside(spark, tmp_path):
 
 def test_inventory_counts_one_file_per_poll(spark, data_dir):
     inventory = document_queries.landing_file_inventory(spark, data_dir)
-    assert_same_rows(inventory.drop("stored_bytes"), run_sql(data_dir, "FROM {{landed_file_counts}}"))
-    assert all(size >= files for files, size in as_tuples(inventory.select("files", "stored_bytes")))
+    expected = run_sql(data_dir, statement("landed_file_counts"))
+    assert_same_rows(inventory.drop("stored_bytes"), expected)
+    assert inventory.where("stored_bytes < files").isEmpty()
 
 
 def test_triage_quarantines_invalid_payloads_unchanged(spark, tmp_path):
@@ -93,7 +96,8 @@ def test_each_daily_feed_becomes_a_table_of_its_own(spark, tmp_path):
     prices = tables["prices"].read().select("id", "`fee.base`", "list_index", *DAY_KEYS[2:])
     assert as_tuples(prices) == [("a", 1.0, 0, "08"), ("b", None, 1, "08"), ("c", 1.5, 0, "09")]
     assert as_tuples(tables["system"].read().select("name", "languages")) == [("Wheels", ["en"])]
-    assert ("prices", "fee.base", "double", 3, 2) in as_tuples(static_feeds.column_catalog(spark, tables))
+    catalog = static_feeds.column_catalog(spark, tables)
+    assert ("prices", "fee.base", "double", 3, 2) in as_tuples(catalog)
 
 
 def test_the_station_table_holds_every_listed_station(spark, data_dir):

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.learning import next_hour, station_types, weather_response
-from spokehouse.queries import inputs, predictions
+from spokehouse.queries import predictions
+from spokehouse.queries.inputs import history
 from tests import building
 from tests.building import at, observation, status
 from tests.comparing import as_table, as_tuples, assert_same_rows, run_sql
@@ -24,14 +25,11 @@ def history_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def history(spark, data_dir):
-    return inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
-
-
 def test_forecast_beats_the_previous_hour(spark, history_dir):
     scored = next_hour.forecast_bikes(*history(spark, history_dir), CUTOFF)
     rows = as_table(scored.rows).to_pandas()
-    model, naive = ((rows[guess] - rows.actual_bikes).abs().mean() for guess in ("predicted_bikes", "previous_bikes"))
+    model = (rows.predicted_bikes - rows.actual_bikes).abs().mean()
+    naive = (rows.previous_bikes - rows.actual_bikes).abs().mean()
     assert len(rows) >= 1000 and model <= 0.9 * naive
     assert scored.figures == pytest.approx({"model_error": model, "previous_hour_error": naive})
 
@@ -58,8 +56,10 @@ def test_risk_ranks_well_and_is_calibrated(spark, history_dir):
 def test_every_held_out_hour_gets_a_usable_prediction(spark, awkward_dir, query, column, highest):
     rows = query(spark, awkward_dir)
     known = rows.drop(column)
-    assert_same_rows(known, run_sql(awkward_dir, "FROM {{next_hour_examples}}").select(known.columns))
-    assert all(0 <= value <= highest and math.isfinite(value) for (value,) in as_tuples(rows.select(column)))
+    expected = run_sql(awkward_dir, "FROM {{next_hour_examples}}")
+    assert_same_rows(known, expected.select(known.columns))
+    values = as_table(rows)[column].to_pylist()
+    assert all(0 <= value <= highest and math.isfinite(value) for value in values)
 
 
 @pytest.mark.parametrize("predict", [next_hour.forecast_bikes, next_hour.stockout_risk])
@@ -68,7 +68,8 @@ def test_later_data_changes_no_prediction(spark, sample_dir, predict):
     moment = F.lit(at("02-25 12:00"))
     bikes = F.col("bikes_available")
     changed = readings.withColumn(
-        "bikes_available", F.when((F.col("reported_at") >= moment) & (bikes >= 0), 77).otherwise(bikes)
+        "bikes_available",
+        F.when((F.col("reported_at") >= moment) & (bikes >= 0), 77).otherwise(bikes),
     )
 
     def up_to_the_change(scored):
@@ -82,8 +83,9 @@ def test_later_data_changes_no_prediction(spark, sample_dir, predict):
 
 
 def test_without_history_the_last_count_is_predicted(spark):
-    rows = [status("new", "02-24 09:10", 2), status("new", "02-24 09:50", 6), status("new", "02-24 10:00", 9)]
-    scored = next_hour.forecast_bikes(building.readings(spark, rows), building.weather(spark, []), CUTOFF)
+    counts = {"02-24 09:10": 2, "02-24 09:50": 6, "02-24 10:00": 9}
+    readings = building.readings(spark, [status("new", *report) for report in counts.items()])
+    scored = next_hour.forecast_bikes(readings, building.weather(spark, []), CUTOFF)
     assert as_tuples(scored.rows.drop("station_id", "data_hour")) == [(4.0, 9.0, 6.0)]
 
 
@@ -124,7 +126,8 @@ def test_regression_agrees_with_least_squares(spark, data_dir):
     hours = defaultdict(list)
     for station_id, *values in as_tuples(run_sql(data_dir, sql)):
         hours[station_id].append(values)
-    found = {row[0]: row[1:] for row in as_tuples(predictions.weather_activity_regression(spark, data_dir))}
+    fits = predictions.weather_activity_regression(spark, data_dir)
+    found = {row[0]: row[1:] for row in as_tuples(fits)}
 
     assert set(found) == {station_id for station_id in hours if len(hours[station_id]) >= 48}
     for station_id, fit in found.items():
@@ -148,6 +151,11 @@ def test_regression_agrees_with_least_squares(spark, data_dir):
 def test_a_fit_that_is_not_unique_is_null(spark, temperature, rain):
     times = [f"02-0{8 + n // 24} {n % 24:02d}:00" for n in range(48)]
     rows = [status("s", time, bikes) for n, time in enumerate(times) for bikes in (0, n % 3)]
-    observed = [observation(t, temperature(n), rain={"1h": float(rain(n))}) for n, t in enumerate(times)]
-    fits = weather_response.fit_per_station(building.readings(spark, rows), building.weather(spark, observed))
+    observed = [
+        observation(time, temperature(n), rain={"1h": float(rain(n))})
+        for n, time in enumerate(times)
+    ]
+    fits = weather_response.fit_per_station(
+        building.readings(spark, rows), building.weather(spark, observed)
+    )
     assert as_tuples(fits) == [("s", 48, None, None, None, None, None)]

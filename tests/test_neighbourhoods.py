@@ -57,7 +57,7 @@ def positions() -> dict[str, tuple[float, float]]:
 
 @pytest.fixture(scope="module")
 def station_info(spark, positions):
-    rows = [listing(n, name, *place, capacity=2) for n, (name, place) in enumerate(positions.items())]
+    rows = [listing(n, name, *positions[name], capacity=2) for n, name in enumerate(positions)]
     return frame(spark, rows, schemas.STATION_INFO)
 
 
@@ -71,7 +71,8 @@ def lows(positions) -> dict[tuple[int, str], int]:
 
 @pytest.fixture(scope="module")
 def hourly_readings(spark, lows):
-    return readings(spark, [status(name, f"02-08 {hour:02d}:10", low) for (hour, name), low in lows.items()])
+    rows = [status(name, f"02-08 {hour:02d}:10", low) for (hour, name), low in lows.items()]
+    return readings(spark, rows)
 
 
 def offers(positions, lows, at_least: int) -> list[tuple]:
@@ -153,4 +154,4 @@ def test_matching_is_the_same_however_it_is_divided(spark, max_per_task):
 
     found = graphs.greedy_matching(rows, "group", "left", "right", "cost", max_per_task)
     accepted = walk_greedily(candidate[1:] for candidate in candidates)
-    assert sorted(as_tuples(found.select(*schema.names))) == [candidates[place] for place in accepted]
+    assert sorted(as_tuples(found)) == [candidates[place] for place in accepted]

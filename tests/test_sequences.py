@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from itertools import groupby
 
 import pytest
-from pyspark.sql import functions as F
 
 from spokehouse.operators import sequences
 from spokehouse.schemas import BOOL, TEXT, TIME, record
@@ -43,10 +42,8 @@ def test_neighbours(events, series):
         times = [None, *(moment for moment, _ in made), None]
         expected.update((name, *triple) for triple in zip(times, times[1:], times[2:]))
 
-    linked = sequences.with_neighbours(events, ["series"], "moment").select(
-        "series", F.col("previous.moment").alias("before"), "moment", F.col("next.moment").alias("after")
-    )
-    found = as_tuples(linked)
+    linked = sequences.with_neighbours(events, ["series"], "moment")
+    found = as_tuples(linked.select("series", "previous_moment", "moment", "next_moment"))
     assert len(found) == len(expected) and set(found) == expected
 
 
@@ -70,4 +67,5 @@ def test_a_span_inside_a_longer_one_does_not_end_the_session(spark):
     ]
     spans = frame(spark, rows, record(series=TEXT, start=TIME, end=TIME))
     sessions = sequences.with_session_start(spans, ["series"], "start", "end", max_gap=7200)
-    assert sorted(moment.hour for (moment,) in as_tuples(sessions.select("session_start"))) == [0, 0, 0, 15]
+    starts = as_tuples(sessions.select("session_start"))
+    assert sorted(moment.hour for (moment,) in starts) == [0, 0, 0, 15]

@@ -33,7 +33,7 @@ def test_quantiles(spark, data_dir):
             ON bikes, lag_seconds INTO NAME measure VALUE value
         ) GROUP BY ALL
     """
-    exact = {(day, measure): ordered for day, measure, ordered in as_tuples(run_sql(data_dir, values))}
+    exact = {row[:2]: row[2] for row in as_tuples(run_sql(data_dir, values))}
     found = as_tuples(quality.approx_availability_quantiles(spark, data_dir))
 
     assert [row[:3] for row in found] == sorted(
@@ -79,8 +79,11 @@ def test_distinct_counts_beyond_the_size_of_the_sketch(crowd):
 
 def test_heavy_stations(spark, data_dir):
     shares = """
-        SELECT landing_day, station_id, count(*), (sum(count(*)) OVER (PARTITION BY landing_day))::BIGINT
-        FROM {{typed_station_readings}} WHERE station_id IS NOT NULL GROUP BY landing_day, station_id
+        SELECT landing_day, station_id, count(*),
+               (sum(count(*)) OVER (PARTITION BY landing_day))::BIGINT
+        FROM {{typed_station_readings}}
+        WHERE station_id IS NOT NULL
+        GROUP BY landing_day, station_id
     """
     exact = {row[:2]: row[2:] for row in as_tuples(run_sql(data_dir, shares))}
     found = {row[:2]: row[2:] for row in as_tuples(quality.approx_heavy_stations(spark, data_dir))}

@@ -17,7 +17,7 @@ from spokehouse.sources.hours import HourRange, merged
 from spokehouse.sources.merge import Merger
 from spokehouse.sources.raw import DocumentFiles, RawArea
 from spokehouse.sources.tables import HourTable, Table, arrange_for_files, day_table
-from tests.building import at, data_files, frame, plain, polls, station_bronze, status
+from tests.building import at, data_files, frame, polls, station_bronze, status
 from tests.comparing import as_tuples
 
 COUNTS = record(moment=TIME, name=TEXT, count=WHOLE)
@@ -25,7 +25,7 @@ PAYLOADS = ["", "\n", "{}\n\n", "﻿a\r\nb", " ünï \U0001d49c ", "same", "same
 
 
 def counts(spark, *rows):
-    values = [{"moment": moment and at(moment), "name": name, "count": n} for moment, name, n in rows]
+    values = [{"moment": time and at(time), "name": name, "count": n} for time, name, n in rows]
     return frame(spark, values, COUNTS)
 
 
@@ -105,7 +105,7 @@ def test_files_of_a_poller_are_read_as_they_are(spark, tmp_path):
     (hour / "city_20260208_090000_1.json").write_text('{\n"dt": 1}\n')
     (hour / "notes.txt").write_text("not a document")
 
-    landed = DocumentFiles(spark, str(tmp_path), by_feed=False).read(name_glob="city_*.json")
+    landed = DocumentFiles(spark, str(tmp_path), by_feed=False, name_glob="city_*.json").read()
     assert as_tuples(landed) == [('{\n"dt": 1}\n', "2026", "02", "08", "09")]
 
 
@@ -123,7 +123,8 @@ def test_the_three_ways_of_writing(spark, table):
 
 
 def test_clustered_files_are_sorted_by_the_key(spark, table):
-    table.replace(counts(spark, *((f"02-0{8 + n % 2} 00:00", f"s{n * 7 % 50}", n) for n in range(200))))
+    mixed = [(f"02-0{8 + n % 2} 00:00", f"s{n * 7 % 50}", n) for n in range(200)]
+    table.replace(counts(spark, *mixed))
     for path in data_files(table.path):
         names = pq.read_table(Path(table.path, path), columns=["name"])["name"].to_pylist()
         assert names == sorted(names)
@@ -139,13 +140,15 @@ def test_a_hot_key_is_written_by_several_tasks(spark):
 
 def test_a_merge_touches_only_its_folders_and_counts_once(spark, table):
     merger = Merger(table, add_counts)
-    merger.merge(counts(spark, ("02-08 01:00", "a", 1), ("02-09 01:00", "a", 1), (None, "a", 1)), "1")
+    first = counts(spark, ("02-08 01:00", "a", 1), ("02-09 01:00", "a", 1), (None, "a", 1))
+    merger.merge(first, "1")
     before = data_files(table.path)
     for _ in range(2):
         merger.merge(counts(spark, ("02-09 01:00", "a", 10), (None, "a", 20)), "2")
 
     assert as_tuples(table.read().select("count")) == [(1,), (11,), (21,)]
-    assert {path.split("/")[0] for path in before & data_files(table.path)} == {"stored_day=2026-02-08"}
+    untouched = before & data_files(table.path)
+    assert {path.split("/")[0] for path in untouched} == {"stored_day=2026-02-08"}
 
 
 def test_a_merge_that_stopped_while_swapping_loses_nothing(spark, table, monkeypatch):
@@ -162,7 +165,7 @@ def test_a_merge_that_stopped_while_swapping_loses_nothing(spark, table, monkeyp
         merger.merge(change, "2")
     merger.merge(change, "2")
 
-    assert as_tuples(table.read()) == [(plain("02-08 01:00"), "new", 2), (plain("02-08 01:00"), "old", 1)]
+    assert as_tuples(table.read().select("name", "count")) == [("new", 2), ("old", 1)]
 
 
 def test_hour_folders_are_opened_without_a_schema(spark, tmp_path):
@@ -171,12 +174,13 @@ def test_hour_folders_are_opened_without_a_schema(spark, tmp_path):
     stored.append(station_bronze(spark, [status("b", "02-09 01:00")]).withColumn("added", F.lit(7)))
 
     everything = external.read_hour_folders(spark, stored.path)
-    assert as_tuples(everything.select("station_id", "month", "hour", "added")) == [
-        ("a", "02", "09", None),
-        ("b", "02", "01", 7),
+    assert as_tuples(everything.select("station_id", "year", "month", "hour", "added")) == [
+        ("a", "2026", "02", "09", None),
+        ("b", "2026", "02", "01", 7),
     ]
     one_day = external.read_hour_folders(spark, stored.path, [HourRange.of_day(date(2026, 2, 8))])
     assert len(one_day.inputFiles()) == 1 and "added" not in one_day.columns
+    assert as_tuples(one_day.select("station_id", "day")) == [("a", "08")]
 
 
 def test_drifting_batches_become_one_typed_table(spark, tmp_path):

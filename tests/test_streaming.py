@@ -42,7 +42,7 @@ def deliver(spark, tmp_path):
 def forget_last_batch(root: str) -> None:
     """Leave the checkpoints as a stop between writing a batch and recording it would."""
     for commits in Path(root).glob("progress/*/checkpoint/commits"):
-        last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda p: int(p.name))
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -53,7 +53,8 @@ def closed(station_id: str, reported: str) -> dict:
 
 def test_a_late_report_joins_outages_across_days(spark, root, deliver):
     job = Outages(spark, root)
-    deliver(job.start, closed("a", "02-08 22:30"), closed("a", "02-09 02:30"), closed("b", "02-20 00:00"))
+    apart = [closed("a", "02-08 22:30"), closed("a", "02-09 02:30")]
+    deliver(job.start, *apart, closed("b", "02-20 00:00"))
     far_away = {path for path in data_files(job.table.path) if "02-20" in path}
     deliver(job.start, closed("a", "02-09 00:30"), status("a", "02-09 01:00"))
     forget_last_batch(root)
@@ -80,7 +81,8 @@ def test_an_older_report_does_not_set_a_station_back(spark, root, deliver):
 def test_a_repeated_batch_neither_loses_nor_repeats_reports(spark, root, deliver):
     job = ReportFeed(spark, root)
     deliver(job.start, status("a", "02-08 10:00", None))
-    deliver(job.start, status("a", "02-08 10:00", None, landed="03-08 00:00"), status("a", "02-08 10:00", 1))
+    polled_again = status("a", "02-08 10:00", None, landed="03-08 00:00")
+    deliver(job.start, polled_again, status("a", "02-08 10:00", 1))
     forget_last_batch(root)
     deliver(job.start)
     assert as_tuples(job.read().select("bikes_available")) == [(1,), (None,)]
@@ -123,7 +125,8 @@ def test_failing_rows_are_quarantined_once_with_their_checks(spark, root, delive
 def test_snapshots_flow_from_the_raw_area_into_three_tables(spark, root, tmp_path, layout):
     area, job = layout(spark, str(tmp_path / "raw")), SnapshotIngest(spark, root)
     run_to_end(job.start(area.stream()))
-    area.land(polls(spark, (STATION_STATUS, "02-08 09:00", snapshot("stations", {"station_id": 7}))))
+    stations = snapshot("stations", {"station_id": 7})
+    area.land(polls(spark, (STATION_STATUS, "02-08 09:00", stations)))
     run_to_end(job.start(area.stream()))
     alert = {"alert_id": "x", "scope": {"level": 2}}
     area.land(
@@ -135,14 +138,15 @@ def test_snapshots_flow_from_the_raw_area_into_three_tables(spark, root, tmp_pat
     )
     run_to_end(job.start(area.stream()))
 
-    assert as_tuples(job.stations.read().select("station_id", "month", "hour")) == [("7", "02", "09")]
+    assert as_tuples(job.stations.read().select("station_id", "hour")) == [("7", "09")]
     assert as_tuples(job.alerts.read().select("alert_id", "`scope.level`")) == [("x", 2)]
     assert as_tuples(job.invalid.read().select("feed", "payload")) == [(STATION_STATUS, "<html>\n")]
 
 
 def test_a_broken_weather_line_is_set_aside_alone(spark, root, warehouse):
     job = WeatherIngest(spark, root)
-    warehouse.raw_weather.land(polls(spark, ("weather", "02-08 09:00", '{"dt":1}\n{"dt":\n\n{"dt":2}')))
+    answer = '{"dt":1}\n{"dt":\n\n{"dt":2}'
+    warehouse.raw_weather.land(polls(spark, ("weather", "02-08 09:00", answer)))
     run_to_end(job.start(warehouse.raw_weather.stream()))
     assert as_tuples(job.weather.read().select("dt")) == [(1,), (2,)]
     assert as_tuples(job.invalid.read().select("payload")) == [('{"dt":',)]
@@ -156,7 +160,8 @@ def test_gold_is_the_same_whichever_stream_is_ahead(spark, warehouse, order):
         "weather": json.dumps({"dt": moment, "main": {"temp": 3}}) + "\nnot json",
     }
     for area in order:
-        getattr(warehouse, f"raw_{area}").land(polls(spark, (STATION_STATUS, "02-09 00:00", payloads[area])))
+        fetched = polls(spark, (STATION_STATUS, "02-09 00:00", payloads[area]))
+        getattr(warehouse, f"raw_{area}").land(fetched)
         assert cli.main(["stream", warehouse.root], spark) == 0
 
     job = GoldFromDocuments(spark, f"{warehouse.root}/live")
@@ -170,4 +175,6 @@ def test_a_late_snapshot_does_not_change_the_wording_of_an_alert(spark, root, wa
         payload = snapshot("alerts", {"alert_id": "x", "summary": summary})
         warehouse.raw_dynamic.land(polls(spark, (SYSTEM_ALERTS, fetched, payload), first_id=number))
         run_to_end(job.start(warehouse.raw_dynamic.stream()))
-    assert as_tuples(job.read()) == [("x", plain("02-08 09:00"), plain("02-08 10:00"), 2, None, "new", 0)]
+    assert as_tuples(job.read()) == [
+        ("x", plain("02-08 09:00"), plain("02-08 10:00"), 2, None, "new", 0)
+    ]

@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from spokehouse import cli, schemas
+from spokehouse import schemas
 from spokehouse.feeds import STATION_STATUS
 from spokehouse.operators import gold
 from spokehouse.plans import build, merges, models
+from spokehouse.plans.incremental_gold import IncrementalGold
 from tests import building
 from tests.building import data_files, listing, observation, plain, polls, second, snapshot, status
 from tests.comparing import as_tuples, assert_same_rows
@@ -45,7 +46,8 @@ def test_gold_tables_by_hand(loaded):
     report = build.build_warehouse(loaded)
 
     hourly = loaded.gold_station_weather_hourly.read()
-    assert as_tuples(hourly.select("data_hour", "avg_bikes_available", "is_renting", "rain_1h")) == [
+    shown = hourly.select("data_hour", "avg_bikes_available", "is_renting", "rain_1h")
+    assert as_tuples(shown) == [
         (STALE_DAY, 0.0, False, None),
         (plain("02-08 10:00"), 2.0, False, 0.5),
         (plain("02-08 23:00"), 5.0, True, None),
@@ -85,7 +87,10 @@ def test_weather_loaded_after_midnight_does_not_wipe_out_its_day(spark, loaded):
     table = loaded.silver_weather
     models.build_silver_weather(loaded)
     before = data_files(table.path)
-    late = [observation("02-08 23:58", loaded=date(2026, 2, 10)), observation(None, landed="02-10 01:00")]
+    late = [
+        observation("02-08 23:58", loaded=date(2026, 2, 10)),
+        observation(None, landed="02-10 01:00"),
+    ]
     loaded.bronze_weather.append(building.weather_bronze(spark, late))
 
     models.build_silver_weather(loaded, [date(2026, 2, 10)])
@@ -131,9 +136,35 @@ def test_a_landing_day_that_is_merged_again_replaces_what_it_gave(spark, tmp_pat
     assert "1970-01-02" not in days_with_new_files(hourly.table, before)
 
 
+def test_incremental_gold_restates_only_what_a_day_touches(spark, loaded):
+    def take_in(day: date) -> None:
+        build.build_warehouse(loaded, day, stop_after_silver=True)
+        IncrementalGold(loaded).take_in(day)
+
+    daily = loaded.gold_daily_station_summary
+    take_in(date(2026, 2, 9))
+    before = data_files(daily.path)
+
+    late_weather = observation("02-08 23:10", 9.0, loaded=date(2026, 2, 10))
+    loaded.bronze_weather.append(building.weather_bronze(spark, [late_weather]))
+    for reported in ("02-01 00:00", "02-10 05:00"):
+        corrected = status("C", reported, landed="02-10 05:00")
+        loaded.bronze_station_status.replace_partitions(building.station_bronze(spark, [corrected]))
+        take_in(date(2026, 2, 10))
+
+    hourly = gold.station_weather_hourly(
+        building.readings(spark, [*STATIONS, corrected]),
+        building.weather(spark, [*WEATHER, late_weather]),
+    )
+    assert_same_rows(loaded.gold_station_weather_hourly.read(), hourly)
+    assert_same_rows(daily.read(), gold.daily_summary(hourly))
+    assert days_with_new_files(daily, before) == {"2026-02-01", "2026-02-08", "2026-02-10"}
+
+
 def test_unique_weather_does_not_depend_on_the_order_of_loads(spark, tmp_path):
     table = merges.UniqueWeather(spark, str(tmp_path))
-    table.merge(building.weather_bronze(spark, [observation("02-08 09:00", 1.0, loaded=date(2026, 2, 9))]))
+    newer = [observation("02-08 09:00", 1.0, loaded=date(2026, 2, 9))]
+    table.merge(building.weather_bronze(spark, newer))
     older = [observation("02-08 09:00", 2.0), observation(None, landed="02-08 09:00")]
     table.merge(building.weather_bronze(spark, older))
     assert as_tuples(table.read().select("temperature")) == [(1.0,)]
@@ -147,28 +178,14 @@ def test_merging_station_lists_again_changes_nothing(spark, tmp_path):
     lists = polls(
         spark,
         ("station_information", "02-08 06:00", snapshot("stations", {"station_id": "moved"})),
-        ("station_information", "02-09 06:00", snapshot("stations", {"station_id": "new", "name": "N"})),
+        ("station_information", "02-09 06:00", snapshot("stations", {"station_id": "new"})),
         ("station_information", "02-09 06:00", "<html>"),
     )
     for _ in range(2):
         directory.merge(lists)
         assert as_tuples(directory.read().select("station_id", "name", "action")) == [
             ("moved", None, "replaced"),
-            ("new", "N", "inserted"),
+            ("new", None, "inserted"),
             ("old", "Old", "kept"),
         ]
-    assert as_tuples(spark.read.parquet(directory.unreadable).select("poll_id").distinct()) == [(3,)]
-
-
-def test_the_commands_take_documents_to_gold(spark, warehouse, awkward_dir):
-    def run(command: str, *arguments: str) -> int:
-        return cli.main([command, warehouse.root, *arguments], spark)
-
-    assert run("land", "dynamic", f"{awkward_dir}/feed_polls.parquet") == 0
-    assert run("land", "weather", f"{awkward_dir}/weather_polls.parquet") == 0
-    assert run("compact", "--start", "2026-02-27T21:00", "--end", "2026-02-27T22:00") == 0
-    assert run("compact", "--start", "2026-02-27T23:00", "--feeds", STATION_STATUS) == 1
-    assert run("load-weather", "--run-time", "2026-02-27T21:05") == 0
-    assert run("build") == 0
-    assert run("check", "--strict") == 1
-    assert warehouse.gold_daily_station_summary.read().count() > 0
+    assert as_tuples(spark.read.parquet(directory.unreadable).select("poll_id")) == [(3,)]

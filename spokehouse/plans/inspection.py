@@ -22,14 +22,14 @@ def plan_requests(
 ) -> DataFrame:
     """Store a ``manifest`` of the listed feeds in ``folder``, beside the unreadable documents.
 
-    The manifest is read back, so that its random names stay the same from then on.
+    The names are random. So they are written by the task that draws them, with no shuffle that a
+    retried task could feed differently, and are then read back.
     """
     unreadable = discovery.unreadable_documents(polls, language)
     set_aside(unreadable, f"{folder}/unreadable", "discovery documents give no feed list")
     requests = manifest(discovery.listed_feeds(polls, language))
-    table = Table(polls.sparkSession, f"{folder}/manifest", requests.schema)
-    table.replace(requests)
-    return table.read()
+    requests.write.mode("overwrite").parquet(f"{folder}/manifest")
+    return polls.sparkSession.read.schema(requests.schema).parquet(f"{folder}/manifest")
 
 
 def file_inventory(area: RawArea | DocumentFiles) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import utc_date
 from spokehouse.operators import gold, silver
+from spokehouse.plans.runs import side_by_side
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.sources.hours import HourRange
 
@@ -54,6 +56,12 @@ def build_silver_weather(
         table.replace_partitions(readings.join(touched, same_day, "left_semi"))
 
 
+def build_silver(warehouse: Warehouse) -> None:
+    """Rebuild both silver tables."""
+    steps = (build_silver_station_status, build_silver_weather)
+    side_by_side(warehouse.spark, *(partial(step, warehouse) for step in steps))
+
+
 def build_gold_hourly(warehouse: Warehouse) -> None:
     """Rebuild the hourly table from all of silver, so that late reports restate their own hour."""
     warehouse.gold_station_weather_hourly.replace(

@@ -15,7 +15,7 @@ from spokehouse.sources.tables import DerivedKeyTable, HourTable, Table, day_tab
 class Warehouse:
     """The raw area and the bronze, silver and gold tables below one ``root``.
 
-    The two bronze tables that feed silver may lie elsewhere; they are then only read.
+    The two bronze tables that feed silver may lie elsewhere, such as in an existing dataset.
     """
 
     def __init__(
@@ -63,7 +63,10 @@ class Warehouse:
         )
 
         self.quarantine = f"{root}/quarantine"
-        self.load_audit = Table(spark, f"{root}/reports/load_audit", schemas.LOAD_AUDIT)
+        self.runs = f"{root}/runs"
+        # Each load has its own folder, so that loaders on different schedules do not collide.
+        audit = schemas.record(schemas.LOAD_AUDIT, load_id=schemas.TEXT)
+        self.load_audit = Table(spark, f"{root}/reports/load_audit", audit, ("load_id",))
         self.quality_report = Table(spark, f"{root}/reports/quality", schemas.QUALITY_REPORT)
 
     @classmethod

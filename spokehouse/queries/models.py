@@ -64,8 +64,7 @@ def silver_weather_incremental(
 
 def _with_gold_hourly(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.warehouse_on_history(spark, data_dir)
-    models.build_silver_station_status(warehouse)
-    models.build_silver_weather(warehouse)
+    models.build_silver(warehouse)
     models.build_gold_hourly(warehouse)
     return warehouse
 
@@ -118,7 +117,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     warehouse.bronze_station_status.replace(inputs.table(spark, data_dir, "station_status"))
     warehouse.bronze_weather.replace(inputs.table(spark, data_dir, "weather_obs"))
-    build.build_warehouse(warehouse)
+    for step in (models.build_silver, models.build_gold_hourly, models.build_gold_daily):
+        step(warehouse)
     _refresh(warehouse, data_dir)
     return warehouse.gold_daily_station_summary.read()
 

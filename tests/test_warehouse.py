@@ -10,6 +10,7 @@ from spokehouse.feeds import STATION_STATUS
 from spokehouse.operators import gold
 from spokehouse.plans import build, merges, models
 from spokehouse.plans.incremental_gold import IncrementalGold
+from spokehouse.sources.raw import RawArea
 from tests import building
 from tests.building import data_files, listing, observation, plain, polls, second, snapshot, status
 from tests.comparing import as_tuples, assert_same_rows
@@ -123,6 +124,23 @@ def test_refreshes_that_share_an_hour_count_each_document_once(spark, warehouse)
     assert as_tuples(hourly.select("avg_bikes_available")) == [(4.0,), (4.0,)]
 
 
+def test_a_stop_right_after_landing_does_not_land_twice(spark, warehouse, monkeypatch):
+    def land_and_stop(area, *arguments, **options):
+        land(area, *arguments, **options)
+        raise InterruptedError
+
+    land = RawArea.land
+    feeds = polls(spark, (STATION_STATUS, "02-08 09:00", snapshot("stations", {"station_id": "A"})))
+    answers = polls(spark, ("weather", "02-08 09:00", "{}"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RawArea, "land", land_and_stop)
+        build.refresh_warehouse(warehouse, feeds, answers, run_id="night")
+    build.refresh_warehouse(warehouse, feeds, answers, run_id="night")
+
+    assert warehouse.silver_station_status.read().count() == 1
+    assert warehouse.silver_weather.read().count() == 1
+
+
 def test_a_landing_day_that_is_merged_again_replaces_what_it_gave(spark, tmp_path):
     hourly = merges.HourlyAvailability(spark, str(tmp_path))
     hourly.build(building.readings(spark, STATIONS[:5]))
@@ -160,6 +178,10 @@ def test_incremental_gold_restates_only_what_a_day_touches(spark, loaded):
     assert_same_rows(daily.read(), gold.daily_summary(hourly))
     assert days_with_new_files(daily, before) == {"2026-02-01", "2026-02-08", "2026-02-10"}
 
+    assert IncrementalGold(loaded).is_built()
+    models.build_gold_hourly(loaded)
+    assert not IncrementalGold(loaded).is_built(), "the sums may be stale after another job's build"
+
 
 def test_unique_weather_does_not_depend_on_the_order_of_loads(spark, tmp_path):
     table = merges.UniqueWeather(spark, str(tmp_path))

@@ -42,6 +42,14 @@ def _report_status(report: DataFrame, options: Options) -> int:
     return int(options.strict and not report.where("not passed").isEmpty())
 
 
+def _deliver(rows: DataFrame, options: Options) -> int:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(truncate=False)
+    return 0
+
+
 def land(warehouse: Warehouse, options: Options) -> int:
     """Store a Parquet table of polls unchanged in the raw area."""
     schema = schemas.POLL if options.area == "weather" else schemas.FEED_POLL
@@ -111,14 +119,15 @@ def stream(warehouse: Warehouse, options: Options) -> int:
     return 0
 
 
+def sql(warehouse: Warehouse, options: Options) -> int:
+    """Run Spark SQL on the warehouse's tables, and show or store its result."""
+    warehouse.create_views()
+    return _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def query(spark: SparkSession, options: Options) -> int:
     """Run a query on a dataset folder, and show or store its result."""
-    rows = queries.catalog()[options.name](spark, options.data_dir)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=False)
-    return 0
+    return _deliver(queries.catalog()[options.name](spark, options.data_dir), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -178,11 +187,13 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("stream", stream)
     sub.add_argument("--interval", help="such as '1 minute'; default: work off the backlog and end")
 
-    sub = commands.add_parser("query", help=inspect.getdoc(query))
-    sub.add_argument("name", choices=sorted(queries.catalog()), metavar="NAME")
-    sub.add_argument("data_dir")
-    sub.add_argument("--output", help="a new folder for the result, as Parquet")
-    sub.set_defaults(run=query)
+    ad_hoc, named = command("sql", sql), commands.add_parser("query", help=inspect.getdoc(query))
+    ad_hoc.add_argument("statement")
+    named.add_argument("name", choices=sorted(queries.catalog()), metavar="NAME")
+    named.add_argument("data_dir")
+    named.set_defaults(run=query)
+    for sub in (ad_hoc, named):
+        sub.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -69,6 +69,15 @@ class Warehouse:
         self.load_audit = Table(spark, f"{root}/reports/load_audit", audit, ("load_id",))
         self.quality_report = Table(spark, f"{root}/reports/quality", schemas.QUALITY_REPORT)
 
+    def create_views(self) -> None:
+        """Make each table a temporary view under its attribute's name, for use in SQL.
+
+        The views keep the folder keys, such as ``stored_day``; a filter on those prunes folders.
+        """
+        for name, table in vars(self).items():
+            if isinstance(table, Table):
+                table.scan().createOrReplaceTempView(name)
+
     @classmethod
     def in_scratch(cls, spark: SparkSession, **bronze: str) -> Warehouse:
         """A new, empty warehouse in the shared folder."""

@@ -1,4 +1,4 @@
--- Ordered pairs of stations at most a kilometre apart; 0.01 degrees of latitude are more than that.
+-- Ordered pairs of stations at most a kilometre apart, looked for in bands along the globe's axis.
 SELECT * FROM (
     SELECT a.station_id, b.station_id AS other_id,
            2 * 6371000 * asin(sqrt(least(1,
@@ -7,6 +7,7 @@ SELECT * FROM (
            ))) AS distance_m
     FROM {{positioned_stations}} a
     JOIN {{positioned_stations}} b
-      ON b.lat BETWEEN a.lat - 0.01 AND a.lat + 0.01 AND a.station_id <> b.station_id
+      ON sin(radians(b.lat)) BETWEEN sin(radians(a.lat)) - 0.0002 AND sin(radians(a.lat)) + 0.0002
+     AND a.station_id <> b.station_id
 )
 WHERE distance_m <= 1000

@@ -16,6 +16,8 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default timestamp encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Daily runs and stream batches repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression takes longer than a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

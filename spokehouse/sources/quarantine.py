@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spokehouse.sources import filesystem
+from spokehouse.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def set_aside(rejected: DataFrame, path: str, what: str) -> None:
     spark = rejected.sparkSession
     if filesystem.exists(spark, path):
         rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(path))
-    added = Observation()
-    rejected.observe(added, F.count("*").alias("rows")).write.mode("append").parquet(path)
-    if added.get["rows"]:
-        log.warning("%d %s, set aside in %s", added.get["rows"], what, path)
+    with cached(rejected):
+        if added := rejected.count():
+            rejected.write.mode("append").parquet(path)
+            log.warning("%d %s, set aside in %s", added, what, path)

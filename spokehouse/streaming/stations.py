@@ -25,6 +25,12 @@ REPORT = record(
 )
 
 
+def _join_same(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on all columns of a report, with null counts equal to each other."""
+    same = [F.col(f"one.{name}").eqNullSafe(F.col(f"other.{name}")) for name in REPORT.names]
+    return left.alias("one").join(right.alias("other"), same, how)
+
+
 class ReportFeed(StreamJob):
     """Each distinct report once, however much later it is polled again.
 
@@ -54,9 +60,10 @@ class ReportFeed(StreamJob):
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as reports:
             stored = self.table.read_folders(self.table.folders_of(reports))
-            seen = stored.where(F.col("batch_id") < batch_id)
-            same = [reports[name].eqNullSafe(seen[name]) for name in REPORT.names]
-            new = reports.join(seen, same, "left_anti")
+            # A batch is usually far smaller than the days it touches. Narrowing those to its own
+            # reports first lets Spark stream past them instead of shuffling them.
+            seen = _join_same(stored.where(F.col("batch_id") < batch_id), reports, "left_semi")
+            new = _join_same(reports, seen, "left_anti")
             self.table.replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 

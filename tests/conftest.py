@@ -16,7 +16,12 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark():
     """The time zone is far from UTC and not a whole hour off, since no result may depend on it."""
-    settings = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "4"}
+    settings = {
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "4",
+        # On so few rows the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = local_session(cores=os.cpu_count(), memory="6g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -31,7 +31,7 @@ def test_the_commands_take_documents_to_gold(spark, run, warehouse, awkward_dir)
     assert warehouse.gold_daily_station_summary.read().count() > 0
 
 
-def test_the_files_of_a_poller_can_be_loaded_in_place(run, warehouse, tmp_path):
+def test_the_files_of_a_poller_can_be_loaded_in_place(spark, run, tmp_path):
     moment = second("02-08 09:10")
     record = {"station_id": "a", "last_reported": moment, "num_bikes_available": 3}
     landed = {
@@ -47,8 +47,12 @@ def test_the_files_of_a_poller_can_be_loaded_in_place(run, warehouse, tmp_path):
     assert run("compact-files", STATION_STATUS, str(tmp_path / "status")) == 0
     assert run("load-weather", "--files", str(tmp_path / "weather"), "--names", "*.json") == 0
     assert run("build-day", "2026-02-08") == 0
-    hourly = warehouse.gold_station_weather_hourly.read()
-    assert as_tuples(hourly.select("avg_bikes_available", "temperature")) == [(3.0, 4.0)]
+    statement = """
+        SELECT avg_bikes_available, temperature FROM gold_station_weather_hourly
+        WHERE stored_day = '2026-02-08'
+    """
+    assert run("sql", statement, "--output", str(tmp_path / "answer")) == 0
+    assert as_tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(3.0, 4.0)]
 
 
 def test_a_query_result_can_be_stored(spark, awkward_dir, tmp_path):

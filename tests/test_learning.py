@@ -89,6 +89,18 @@ def test_without_history_the_last_count_is_predicted(spark):
     assert as_tuples(scored.rows.drop("station_id", "data_hour")) == [(4.0, 9.0, 6.0)]
 
 
+def test_risk_stays_a_probability_when_outcomes_are_certain_and_weather_is_missing(spark):
+    rows = [
+        status(station_id, f"02-{day} {hour:02d}:00", bikes)
+        for station_id, bikes in (("always empty", 0), ("never empty", 9))
+        for day in (21, 22, 23)
+        for hour in range(24)
+    ]
+    readings, weather = building.readings(spark, rows), building.weather(spark, [])
+    risks = next_hour.stockout_risk(readings, weather, CUTOFF).rows.select("ran_empty", "risk")
+    assert all(abs(risk - ran_empty) < 0.01 for ran_empty, risk in as_tuples(risks))
+
+
 def test_station_types_are_a_settled_and_tight_clustering(spark, history_dir):
     hours = run_sql(history_dir, "FROM {{station_hours}}").to_pandas()
     means = pd.pivot_table(hours, "avg_bikes", "station_id", hours.data_hour.dt.hour).dropna()

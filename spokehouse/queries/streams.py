@@ -14,7 +14,7 @@ from spokehouse.streaming.alerts import AlertTracker
 from spokehouse.streaming.hourly_gold import GoldFromDocuments, GoldFromReadings
 from spokehouse.streaming.ingest import SnapshotIngest, WeatherIngest
 from spokehouse.streaming.monitor import QualityMonitor
-from spokehouse.streaming.replay import History, replay
+from spokehouse.streaming.replay import PROMPTLY, History, replay
 from spokehouse.streaming.stations import LatestStatus, Outages, ReportFeed
 
 
@@ -29,21 +29,21 @@ def _stations_as_landed(spark: SparkSession, data_dir: str) -> History:
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze station table, filled from the snapshots as they arrive."""
-    job = SnapshotIngest(spark, scratch_folder(spark, "snapshot-ingest"))
+    job = SnapshotIngest(spark, scratch_folder(spark, "snapshot-ingest"), PROMPTLY)
     replay(job.start, _polls_as_stored(spark, data_dir, "feed_polls"))
     return job.stations.read()
 
 
 def stream_weather_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze weather table, filled from the answers as they arrive."""
-    job = WeatherIngest(spark, scratch_folder(spark, "weather-ingest"))
+    job = WeatherIngest(spark, scratch_folder(spark, "weather-ingest"), PROMPTLY)
     replay(job.start, _polls_as_stored(spark, data_dir, "weather_polls"))
     return with_flat_names(job.weather.read())
 
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gold kept current from streamed readings; late ones restate their own hour."""
-    job = GoldFromReadings(spark, scratch_folder(spark, "gold-stream"))
+    job = GoldFromReadings(spark, scratch_folder(spark, "gold-stream"), PROMPTLY)
 
     def start(bronze: DataFrame):
         return job.start(bronze, lambda: inputs.weather(spark, data_dir))
@@ -54,7 +54,7 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gold kept current from the raw station and weather documents."""
-    job = GoldFromDocuments(spark, scratch_folder(spark, "raw-to-gold-stream"))
+    job = GoldFromDocuments(spark, scratch_folder(spark, "raw-to-gold-stream"), PROMPTLY)
     replay(
         job.start,
         _polls_as_stored(spark, data_dir, "feed_polls"),
@@ -65,34 +65,34 @@ def stream_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct station report once, out of the stream of repeated polls."""
-    job = ReportFeed(spark, scratch_folder(spark, "report-feed"))
+    job = ReportFeed(spark, scratch_folder(spark, "report-feed"), PROMPTLY)
     replay(job.start, _stations_as_landed(spark, data_dir))
     return job.read()
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every station."""
-    job = LatestStatus(spark, scratch_folder(spark, "latest-status"))
+    job = LatestStatus(spark, scratch_folder(spark, "latest-status"), PROMPTLY)
     replay(job.start, _stations_as_landed(spark, data_dir))
     return job.table.read()
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in which stations were not renting, open ones included."""
-    job = Outages(spark, scratch_folder(spark, "outages"))
+    job = Outages(spark, scratch_folder(spark, "outages"), PROMPTLY)
     replay(job.start, _stations_as_landed(spark, data_dir))
     return job.table.read()
 
 
 def stream_alert_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per alert."""
-    job = AlertTracker(spark, scratch_folder(spark, "alert-tracker"))
+    job = AlertTracker(spark, scratch_folder(spark, "alert-tracker"), PROMPTLY)
     replay(job.start, _polls_as_stored(spark, data_dir, "feed_polls"))
     return job.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rates of the station checks over sliding three-hour windows."""
-    job = QualityMonitor(spark, scratch_folder(spark, "quality-monitor"))
+    job = QualityMonitor(spark, scratch_folder(spark, "quality-monitor"), PROMPTLY)
     replay(job.start, _stations_as_landed(spark, data_dir))
     return job.rates.read()

@@ -41,6 +41,13 @@ def mark(spark: SparkSession, path: str) -> None:
     store.create(location, True).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give the file or folder ``path`` a new, unused path on the same store."""
+    store, location = _locate(spark, path)
+    if not store.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a uniquely named working folder that the caller has made in this run."""
     store, location = _locate(spark, path)

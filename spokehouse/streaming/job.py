@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -58,15 +59,19 @@ class StreamJob:
         return Merger(table, combine, log=f"{self.root}/progress/{name}/merges")
 
 
-def run_to_end(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for ``queries``; if one fails, stop the others and raise its error."""
-    queries = list(queries)
+@contextmanager
+def stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Stop all ``queries`` at the end of a block, also if one of them has failed."""
     try:
-        while any(query.isActive for query in queries):
-            for query in queries:
-                query.awaitTermination(1)
-        for query in queries:
-            query.awaitTermination()
+        yield queries
     finally:
         for query in queries:
             query.stop()
+
+
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait for ``queries``; if one fails, stop the others and raise its error."""
+    with stopping(queries):
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]

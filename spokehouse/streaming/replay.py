@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,8 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.sources import filesystem
 from spokehouse.sources.scratch import scratch_folder
-from spokehouse.streaming.job import run_to_end
+from spokehouse.streaming.job import stopping
+
+# The trigger interval for a job that is being replayed: it should not wait between deliveries.
+PROMPTLY = "100 milliseconds"
 
 
 @dataclass(frozen=True)
@@ -23,25 +26,30 @@ class History:
 
 
 class _Inbox:
-    """A folder that receives a history in equal spans of its arrival order."""
+    """A folder that receives a history in equal spans of its arrival order.
+
+    All deliveries are written in one pass, and each then appears in the inbox as a whole.
+    """
 
     def __init__(self, history: History, deliveries: int) -> None:
-        self.rows = history.rows
-        self.spark = history.rows.sparkSession
-        self.path = scratch_folder(self.spark, "inbox")
-        arrival = history.arrival.cast("double")
-        first, last = self.rows.agg(F.min(arrival), F.max(arrival)).first()
+        rows, arrival = history.rows, history.arrival.cast("double")
+        self.spark, self.schema = rows.sparkSession, rows.schema
+        self.folder = scratch_folder(self.spark, "replay")
+
+        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         span = 1.0 if first is None else last - first + 1
         share = F.floor((arrival - F.lit(first)) / span * deliveries)
-        self.delivery = F.least(share, F.lit(deliveries - 1))
+        numbered = rows.withColumn("due", F.least(share, F.lit(deliveries - 1)))
+        numbered.write.partitionBy("due").parquet(f"{self.folder}/waiting")
+        filesystem.make_folder(self.spark, f"{self.folder}/inbox")
 
     def deliver(self, number: int) -> None:
-        self.rows.where(self.delivery == number).write.mode("append").parquet(self.path)
+        for waiting in filesystem.matching(self.spark, f"{self.folder}/waiting/due={number}"):
+            filesystem.move(self.spark, waiting, f"{self.folder}/inbox/{number}")
 
-    def stream(self, batches: int) -> DataFrame:
-        files = len(self.spark.read.schema(self.rows.schema).parquet(self.path).inputFiles())
-        reader = self.spark.readStream.schema(self.rows.schema)
-        return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(self.path)
+    def stream(self) -> DataFrame:
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.folder}/inbox")
 
 
 def replay(
@@ -49,12 +57,28 @@ def replay(
 ) -> None:
     """Feed ``histories`` to ``start``, which takes one stream for each of them.
 
-    The job gets all deliveries but the last in as many batches and ends. It is then started again
-    from its checkpoint for the last one.
+    The job works off one delivery after the other and is stopped before the last. That one arrives
+    while it is down, and it is then started again from its checkpoint.
     """
     inboxes = [_Inbox(history, deliveries) for history in histories]
-    for numbers in (range(deliveries - 1), [deliveries - 1]):
+
+    def deliver(number: int) -> None:
         for inbox in inboxes:
-            for number in numbers:
-                inbox.deliver(number)
-        run_to_end(start(*(inbox.stream(len(numbers)) for inbox in inboxes)))
+            inbox.deliver(number)
+
+    def run(while_running: range) -> None:
+        with stopping(start(*(inbox.stream() for inbox in inboxes))) as queries:
+            _catch_up(queries)
+            for number in while_running:
+                deliver(number)
+                _catch_up(queries)
+
+    deliver(0)
+    run(while_running=range(1, deliveries - 1))
+    deliver(deliveries - 1)
+    run(while_running=range(0))
+
+
+def _catch_up(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spokehouse import cli, schemas
 from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
@@ -15,6 +16,7 @@ from spokehouse.streaming.hourly_gold import GoldFromDocuments, GoldFromReadings
 from spokehouse.streaming.ingest import SnapshotIngest, WeatherIngest
 from spokehouse.streaming.job import run_to_end
 from spokehouse.streaming.monitor import QualityMonitor
+from spokehouse.streaming.replay import PROMPTLY, History, replay
 from spokehouse.streaming.stations import LatestStatus, Outages, ReportFeed
 from tests import building
 from tests.building import data_files, plain, polls, second, snapshot, status
@@ -51,6 +53,21 @@ def closed(station_id: str, reported: str) -> dict:
     return status(station_id, reported, is_renting="0")
 
 
+def test_a_replay_has_a_batch_per_delivery_and_one_restart(spark, root):
+    job, starts = ReportFeed(spark, root, PROMPTLY), []
+
+    def start(bronze):
+        starts.append(bronze)
+        return job.start(bronze)
+
+    history = building.station_bronze(spark, [status("a", f"02-08 0{n}:00", n) for n in range(6)])
+    replay(start, History(history, F.col("last_reported")))
+    assert len(starts) == 2 and not spark.streams.active
+    assert as_tuples(job.table.read().select("bikes_available", "batch_id")) == [
+        (bikes, bikes // 2) for bikes in range(6)
+    ]
+
+
 def test_a_late_report_joins_outages_across_days(spark, root, deliver):
     job = Outages(spark, root)
     apart = [closed("a", "02-08 22:30"), closed("a", "02-09 02:30")]

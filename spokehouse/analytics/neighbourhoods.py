@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,8 @@ def rebalancing_pairs(
     """Per hour, empty stations paired one to one with well-stocked ones, the closest first.
 
     Stations that share a site are paired off in order of their ids without forming candidates.
+    The others are matched one band of distances at a time. That gives the same pairs as a single
+    walk, but a station that is already paired forms no candidates in the wider bands.
     """
     lows, links = _lows_and_links(readings, station_info, radius_m)
     queue = F.row_number().over(Window.partitionBy("data_hour", "site").orderBy("station_id"))
@@ -133,17 +137,21 @@ def rebalancing_pairs(
     has_empty, has_donor = F.col("station_id").isNotNull(), F.col("donor_id").isNotNull()
     columns = ["data_hour", "station_id", "donor_id", "distance_m", "donor_bikes"]
 
-    on_site = lined_up.where(has_empty & has_donor).withColumn("distance_m", F.lit(0.0))
+    pairs = [lined_up.where(has_empty & has_donor).withColumn("distance_m", F.lit(0.0))]
     waiting = lined_up.where(~has_donor).select("data_hour", "site", "station_id")
     spare = lined_up.where(~has_empty).select(
         "data_hour", F.col("site").alias("other_site"), "donor_id", "donor_bikes"
     )
-    candidates = waiting.join(links, "site").join(spare, ["other_site", "data_hour"])
-    further = graphs.greedy_matching(
-        candidates.select(*columns, "micrometres"),
-        group="data_hour",
-        left="station_id",
-        right="donor_id",
-        cost="micrometres",
-    )
-    return on_site.select(*columns).unionByName(further.select(*columns))
+    for band in proximity.distance_bands(links):
+        candidates = waiting.join(band, "site").join(spare, ["other_site", "data_hour"])
+        matched = graphs.greedy_matching(
+            candidates.select(*columns, "micrometres"),
+            group="data_hour",
+            left="station_id",
+            right="donor_id",
+            cost="micrometres",
+        )
+        pairs.append(materialize(matched, "pairs"))
+        waiting = waiting.join(pairs[-1], ["data_hour", "station_id"], "left_anti")
+        spare = spare.join(pairs[-1], ["data_hour", "donor_id"], "left_anti")
+    return reduce(DataFrame.unionByName, (found.select(*columns) for found in pairs))

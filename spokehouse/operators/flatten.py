@@ -45,8 +45,9 @@ def _readable(kind: DataType, in_list: bool) -> DataType:
         return StructType([StructField(f.name, _readable(f.dataType, in_list)) for f in kind])
     if isinstance(kind, ArrayType):
         return ArrayType(_readable(kind.elementType, in_list=True))
-    if isinstance(kind, DecimalType) and kind.scale > 0:
-        return REAL
+    if isinstance(kind, DecimalType):
+        # Fractions, 3.0 among them, are found as decimals, and so are integers too long for a long.
+        return REAL if kind.scale > 0 or kind.precision < 19 else DecimalType(38, 0)
     return TEXT if isinstance(kind, (NullType, VariantType)) else kind
 
 

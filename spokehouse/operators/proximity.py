@@ -7,6 +7,8 @@ position, as they do when a placeholder is listed, they take part in the search
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from spokehouse.functions import geo
 
 # The grid only proposes candidates, so it is made this much more generous than the true distance.
 MARGIN_M = 0.01
-SITES_PER_SHARE = 1000
+SITES_PER_SHARE = 64
+LINKS_IN_FIRST_BAND = 64
 
 
 def site_links(sites: DataFrame, radius_m: float) -> DataFrame:
@@ -40,15 +43,35 @@ def site_links(sites: DataFrame, radius_m: float) -> DataFrame:
         .join(crowding, "cube")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )
+    # The join's input is far smaller than its output, so adaptive execution would merge its tasks.
+    keys = ["cube", "share"]
+    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distance = geo.distance_m(F.col("site"), F.col("other_site"))
     return (
-        probes.join(targets, ["cube", "share"])
+        probes.repartition(tasks, *keys)
+        .join(targets.repartition(tasks, *keys), keys)
         .select("site", "other_site", distance.alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
         .withColumn("micrometres", F.rint(F.col("distance_m") * 1e6))
     )
 
 
+def distance_bands(links: DataFrame) -> Iterator[DataFrame]:
+    """``links`` in bands of rising distance, for searches that mostly end close by.
+
+    The first band holds about ``LINKS_IN_FIRST_BAND`` per site and each further one eight times
+    as many, so the denser the sites lie, the shorter the first bands are.
+    """
+    total, sites = links.agg(F.count("*"), F.count_if(F.col("site") == F.col("other_site"))).first()
+    shares, size = [], LINKS_IN_FIRST_BAND * sites
+    while size < total:
+        shares.append(size / total)
+        size *= 8
+    limits = links.approxQuantile("micrometres", shares, shares[0] / 4) if shares else []
+    for start, end in pairwise([0, *sorted(set(limits)), math.inf]):
+        yield links.where((F.col("micrometres") >= start) & (F.col("micrometres") < end))
+
+
 def cell_of(site: Column, radius_m: float) -> Column:
     """A grid cell so small that any two positions in it are within ``radius_m`` of each other."""
     return geo.cube_of(geo.point_in_space(site), _cell_side(radius_m))

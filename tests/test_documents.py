@@ -70,6 +70,25 @@ def test_every_alert_member_gets_a_column(spark):
     assert "none" in rows[0]
 
 
+def test_a_wrongly_typed_member_costs_only_itself(spark):
+    records = [
+        {"station_id": "a", "num_bikes_available": "many", "last_reported": 1},
+        {"station_id": "b", "vehicle_types_available": {"not": ["a list"]}, "last_reported": 2},
+        {"station_id": "c", "num_bikes_available": 3, "last_reported": 3},
+    ]
+    landed = documents(spark, ("station_status", "02-08 09:00", snapshot("stations", *records)))
+    columns = ("station_id", "num_bikes_available", "last_reported")
+    rows = snapshots.station_rows(landed).select(*columns)
+    assert as_tuples(rows) == [("a", None, 1), ("b", None, 2), ("c", 3, 3)]
+
+
+def test_found_number_types_do_not_depend_on_the_values_of_the_day(spark):
+    prices = snapshot("plans", {"price": 3.0, "days": 30, "code": 10**22})
+    shapes = static_feeds.find_shapes(documents(spark, ("prices", "02-08 00:00", prices)))
+    plan = shapes["prices"]["plans"].dataType.elementType
+    assert plan.simpleString() == "struct<code:decimal(38,0),days:bigint,price:double>"
+
+
 def test_leaves_are_found_at_any_depth(spark):
     alert = {"leaf": [1, [2]]}
     for _ in range(7):

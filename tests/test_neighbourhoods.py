@@ -126,7 +126,9 @@ def test_nearest_stocked(hourly_readings, station_info, positions, lows):
     assert {(hour.hour, name): other for name, hour, other, *_ in found} == expected
 
 
-def test_rebalancing_pairs(hourly_readings, station_info, positions, lows):
+@pytest.mark.parametrize("first_band", [3, 1000], ids=["in bands", "at once"])
+def test_rebalancing_pairs(hourly_readings, station_info, positions, lows, first_band, monkeypatch):
+    monkeypatch.setattr(proximity, "LINKS_IN_FIRST_BAND", first_band)
     candidates = [offer[1:] for offer in offers(positions, lows, at_least=15)]
     found = as_tuples(neighbourhoods.rebalancing_pairs(hourly_readings, station_info))
     assert sorted((hour.hour, name, donor) for hour, name, donor, *_ in found) == sorted(

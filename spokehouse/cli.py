@@ -25,6 +25,11 @@ from spokehouse.streaming.job import run_to_end
 Options = argparse.Namespace
 
 
+def whole_hour(text: str) -> datetime:
+    """An ISO time at the start of an hour."""
+    return HourRange(start=datetime.fromisoformat(text)).start
+
+
 def _hours(options: Options) -> list[HourRange]:
     return [HourRange(options.start, options.end)]
 
@@ -71,6 +76,12 @@ def compact_files(warehouse: Warehouse, options: Options) -> int:
     return _load_status(bronze.compact_documents(warehouse, named))
 
 
+def import_parquet(warehouse: Warehouse, options: Options) -> int:
+    """Take over hour folders of station rows that another program wrote as Parquet."""
+    bronze.import_station_hours(warehouse, options.folder)
+    return 0
+
+
 def load_weather(warehouse: Warehouse, options: Options) -> int:
     """Append landed weather to bronze. Exits with 1 if an hour failed."""
     area = _files(warehouse, options) if options.files else warehouse.raw_weather
@@ -145,8 +156,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     def add_range(sub: argparse.ArgumentParser) -> None:
-        sub.add_argument("--start", type=datetime.fromisoformat, help="first landing hour, UTC")
-        sub.add_argument("--end", type=datetime.fromisoformat, help="first hour to leave out")
+        sub.add_argument("--start", type=whole_hour, help="first landing hour, UTC")
+        sub.add_argument("--end", type=whole_hour, help="first hour to leave out")
 
     sub = command("land", land)
     sub.add_argument("area", choices=["dynamic", "static", "weather"])
@@ -163,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("files", help="the folder that holds the feed's year= folders")
     sub.add_argument("--names", default="*", help="a glob for the names of the files")
 
+    sub = command("import-parquet", import_parquet)
+    sub.add_argument("folder", help="the folder that holds the year= folders")
+
     sub = command("load-weather", load_weather)
     add_range(sub)
     sub.add_argument("--files", help="read a poller's year= folders instead of the raw area")

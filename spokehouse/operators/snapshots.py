@@ -1,4 +1,4 @@
-"""Snapshots of the minute-by-minute feeds: judging them and taking their records out.
+"""Snapshots of the minute-by-minute feeds: assessing them and taking their records out.
 
 The functions take *documents*, that is polls with folder keys, as the raw area returns them.
 """
@@ -126,10 +126,10 @@ def with_retry_of(polls: DataFrame, same: Sequence[str]) -> DataFrame:
     )
 
 
-def count_by_hour(judged: DataFrame) -> DataFrame:
+def count_by_hour(assessed: DataFrame) -> DataFrame:
     """Documents and records per feed and landing hour, from rows with a verdict."""
     verdict = F.col("verdict")
-    return judged.groupBy("feed", landing_hour().alias("landing_hour")).agg(
+    return assessed.groupBy("feed", landing_hour().alias("landing_hour")).agg(
         F.count("*").alias("documents"),
         F.count_if(verdict == "invalid").alias("invalid_documents"),
         F.count_if(~verdict.isin("invalid", "ok")).alias("empty_documents"),

@@ -50,8 +50,8 @@ def fingerprints(area: RawArea | DocumentFiles) -> DataFrame:
 
 def audit_compaction(documents: DataFrame, path: str) -> DataFrame:
     """Store what compaction does with each feed and hour, hours without any poll included."""
-    judged = snapshots.with_verdict(snapshots.of_feed(documents, *DYNAMIC_FEEDS))
-    counts = materialize(snapshots.count_by_hour(judged), "hour-counts")
+    assessed = snapshots.with_verdict(snapshots.of_feed(documents, *DYNAMIC_FEEDS))
+    counts = materialize(snapshots.count_by_hour(assessed), "hour-counts")
     expected = every_hour(counts, "landing_hour").withColumn(
         "feed", F.explode(F.lit(list(DYNAMIC_FEEDS)))
     )
@@ -62,15 +62,15 @@ def audit_compaction(documents: DataFrame, path: str) -> DataFrame:
 
 
 def triage_snapshots(polls: DataFrame, quarantine: str) -> DataFrame:
-    """Judge each poll, mark retries, and copy the invalid payloads to ``quarantine`` unchanged.
+    """Assess each poll, mark retries, and copy the invalid payloads to ``quarantine`` unchanged.
 
     Payloads are read once; after that only their digests are grouped and joined.
     """
     invalid = F.col("verdict") == "invalid"
-    judged = snapshots.with_verdict(polls).withColumns(
+    assessed = snapshots.with_verdict(polls).withColumns(
         {"digest": F.sha2("payload", 256), "payload": F.when(invalid, F.col("payload"))}
     )
-    judged = materialize(judged, "verdicts")
-    set_aside(judged.where(invalid).select(*FEED_POLL.names), quarantine, "snapshots are invalid")
-    marked = snapshots.with_retry_of(judged, ["feed", "fetched_at", "digest"])
+    assessed = materialize(assessed, "verdicts")
+    set_aside(assessed.where(invalid).select(*FEED_POLL.names), quarantine, "snapshots are invalid")
+    marked = snapshots.with_retry_of(assessed, ["feed", "fetched_at", "digest"])
     return marked.select("poll_id", "feed", "fetched_at", "verdict", "records", "retry_of")

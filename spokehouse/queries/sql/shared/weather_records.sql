@@ -3,14 +3,14 @@ WITH lines AS (
     SELECT make_timestamp(epoch_us(fetched_at)) AS fetched,
            unnest(string_split(payload, chr(10))) AS line
     FROM weather_polls
-), judged AS (
+), assessed AS (
     SELECT fetched,
            CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line::JSON END AS document
     FROM lines
     WHERE regexp_matches(line, '\S')
 ), marked AS (
     SELECT *, bool_or(document IS NULL) OVER (PARTITION BY date_trunc('hour', fetched)) AS hour_failed
-    FROM judged
+    FROM assessed
 )
 SELECT
     unnest(json_transform(document, '{

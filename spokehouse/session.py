@@ -41,7 +41,20 @@ LOCAL_SETTINGS = {
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master, sizing and shared folder come from ``spark-submit``."""
     builder = SparkSession.builder.appName("spokehouse")
-    return builder.config(map={**COMMON_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**COMMON_SETTINGS, **(settings or {})}).getOrCreate()
+    widen_shuffles(spark)
+    return spark
+
+
+def widen_shuffles(spark: SparkSession, partitions: int = 4000) -> None:
+    """Start shuffles with many ``partitions``, unless whoever submitted the job has sized them.
+
+    Adaptive execution merges partitions that are too small, but outside joins it does not split
+    large ones, and the default of 200 is far too few for terabytes.
+    """
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if not any(spark.conf.get(key, None) for key in (initial, "spark.sql.shuffle.partitions")):
+        spark.conf.set(initial, partitions)
 
 
 def local_session(

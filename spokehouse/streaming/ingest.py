@@ -47,7 +47,7 @@ class WeatherIngest(StreamJob):
         self.invalid = Table(spark, f"{root}/invalid", schemas.DOCUMENT, DAY_KEYS)
 
     def start(self, answers: DataFrame) -> list[StreamingQuery]:
-        """Start on a stream of answers; each line is judged by itself."""
+        """Start on a stream of answers; each line is assessed by itself."""
         lines = weather_documents.split_lines(answers)
         rows = weather_documents.weather_rows(snapshots.valid_only(lines))
         return [

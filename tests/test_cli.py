@@ -1,5 +1,6 @@
 """The commands, run the way a scheduler would run them."""
 
+import pandas as pd
 import pytest
 
 from spokehouse import cli
@@ -55,6 +56,37 @@ def test_the_files_of_a_poller_can_be_loaded_in_place(spark, run, tmp_path):
     assert as_tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(3.0, 4.0)]
 
 
+def test_hours_written_with_inferred_types_can_be_imported(run, warehouse, tmp_path):
+    vehicles = [{"count": 2, "vehicle_type_id": "ebike"}]
+    hours = {
+        "day=08/hour=09": [
+            {"station_id": "a", "is_renting": 1, "vehicle_types_available": vehicles},
+            {"station_id": "b", "num_scooters_available": 3},
+        ],
+        "day=08/hour=10": [{"station_id": "c", "is_renting": True, "vehicle_types_available": []}],
+        "day=09/hour=00": [{"station_id": 7, "is_renting": 0, "vehicle_types_available": None}],
+    }
+    for name, records in hours.items():
+        folder = tmp_path / "old/year=2026/month=02" / name
+        folder.mkdir(parents=True)
+        pd.DataFrame(records).to_parquet(folder / "hour.parquet")
+
+    assert run("import-parquet", str(tmp_path / "old")) == 0
+    columns = ["station_id", "hour", "is_renting", "num_scooters_available"]
+    rows = warehouse.bronze_station_status.read().select(*columns, "vehicle_types_available")
+    assert as_tuples(rows) == [
+        ("7", "00", "0", None, None),
+        ("a", "09", "1", None, vehicles),
+        ("b", "09", None, 3, None),
+        ("c", "10", "true", None, []),
+    ]
+
+
+def test_a_range_that_is_not_whole_hours_is_refused(run):
+    with pytest.raises(SystemExit):
+        run("compact", "--start", "2026-02-08T09:30")
+
+
 def test_a_query_result_can_be_stored(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "check_unique", awkward_dir, "--output", output], spark) == 0

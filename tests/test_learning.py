@@ -1,4 +1,4 @@
-"""The models, judged on held-out hours or against NumPy."""
+"""The models, assessed on held-out hours or against NumPy."""
 
 import math
 import os

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from spokehouse.analytics import movements
 from spokehouse.operators import gold
 from spokehouse.queries import analyses, documents, inputs
+from spokehouse.session import widen_shuffles
 from tests.comparing import assert_same_rows
 
 
@@ -31,6 +32,15 @@ def test_documents_are_validated_once(spark, sample_dir):
     assert plan.count("from_json") == 1
 
 
+def test_shuffles_are_widened_only_if_nobody_sized_them(spark):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    sized, unsized = spark.newSession(), spark.newSession()
+    unsized.conf.unset("spark.sql.shuffle.partitions")
+    for session in (sized, unsized):
+        widen_shuffles(session)
+    assert (sized.conf.get(initial, None), unsized.conf.get(initial, None)) == (None, "4000")
+
+
 def test_gold_does_not_depend_on_broadcasting_the_weather(spark, sample_dir):
     expected = gold.station_weather_hourly(*inputs.history(spark, sample_dir))
     assert "BroadcastHashJoin" in executed_plan(expected)

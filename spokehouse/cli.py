@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import queries, schemas
 from spokehouse.feeds import DYNAMIC_FEEDS
-from spokehouse.plans import bronze, build, static_feeds
-from spokehouse.plans.incremental_gold import IncrementalGold
+from spokehouse.plans import bronze, build, incremental_gold, static_feeds
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import cluster_session, local_session
 from spokehouse.sources.hours import HourRange
@@ -104,10 +103,8 @@ def build_models(warehouse: Warehouse, options: Options) -> int:
 
 
 def build_day(warehouse: Warehouse, options: Options) -> int:
-    """Take one day into silver, and restate only the gold days that it touches."""
-    build.build_warehouse(warehouse, options.day, stop_after_silver=True)
-    IncrementalGold(warehouse).take_in(options.day)
-    return 0
+    """Take one day into silver, and restate and check only the gold days that it touches."""
+    return _report_status(incremental_gold.build_day(warehouse, options.day), options)
 
 
 def refresh(warehouse: Warehouse, options: Options) -> int:
@@ -193,11 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("weather_polls")
     for sub in (building, refreshing):
         sub.add_argument("--run-id", help="name the run, so that a restart skips finished steps")
-    for sub in (building, refreshing, command("check", check)):
+    one_day = command("build-day", build_day)
+    one_day.add_argument("day", type=date.fromisoformat)
+    for sub in (building, refreshing, one_day, command("check", check)):
         sub.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
-    command("build-day", build_day).add_argument("day", type=date.fromisoformat)
-
     sub = command("stream", stream)
     sub.add_argument("--interval", help="such as '1 minute'; default: work off the backlog and end")
 

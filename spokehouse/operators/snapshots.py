@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from spokehouse.feeds import DYNAMIC_FEEDS, RECORD_LISTS, STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.functions import json_text
@@ -28,12 +28,17 @@ def valid_only(documents: DataFrame) -> DataFrame:
     return documents.where(json_text.is_json_object(F.col("payload")))
 
 
+def valid_of_feed(documents: DataFrame, feed: str) -> DataFrame:
+    """The valid documents of one feed. The name is tested first, so other feeds are not parsed."""
+    return valid_only(of_feed(documents, feed))
+
+
 def invalid_only(documents: DataFrame) -> DataFrame:
     """The documents that are not valid JSON objects: cut off, HTML, empty and so on."""
     return documents.where(~json_text.is_json_object(F.col("payload")))
 
 
-def listed_records(documents: DataFrame, member: str, shape: StructType) -> DataFrame:
+def listed_records(documents: DataFrame, member: str, shape: DataType) -> DataFrame:
     """One row per element of ``data.<member>``, as ``record`` with its ``list_index``.
 
     The documents must be valid. Those whose list is missing, null or empty give no rows.

@@ -56,10 +56,10 @@ def build_silver_weather(
         table.replace_partitions(readings.join(touched, same_day, "left_semi"))
 
 
-def build_silver(warehouse: Warehouse) -> None:
-    """Rebuild both silver tables."""
+def build_silver(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
+    """Take ``days`` into both silver tables, or rebuild them if none are given."""
     steps = (build_silver_station_status, build_silver_weather)
-    side_by_side(warehouse.spark, *(partial(step, warehouse) for step in steps))
+    side_by_side(warehouse.spark, *(partial(step, warehouse, days) for step in steps))
 
 
 def build_gold_hourly(warehouse: Warehouse) -> None:

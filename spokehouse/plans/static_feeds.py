@@ -37,12 +37,14 @@ def find_shapes(documents: DataFrame) -> dict[str, StructType]:
 def feed_rows(documents: DataFrame, shape: StructType) -> DataFrame:
     """The flat rows of one feed's valid documents.
 
-    A feed whose ``data`` is just one list of objects, such as stations or prices, has a row per
-    element. Any other feed has a row per document, in which lists stay lists.
+    A feed whose ``data`` is just one list, such as stations or prices, has a row per element. Any
+    other feed has a row per document, in which lists stay lists.
     """
     match shape.fields:
-        case [StructField(name=member, dataType=ArrayType(elementType=StructType() as element))]:
+        case [StructField(name=member, dataType=ArrayType(elementType=element))]:
             records = snapshots.listed_records(documents, member, element)
+            if not isinstance(element, StructType):
+                records = records.withColumn("record", F.struct(F.col("record").alias(member)))
             return flatten.flatten(records, "record", keep=("list_index", *ORIGIN))
     data = json_text.parse_member(F.col("payload"), ("data",), shape)
     records = documents.withColumn("record", data).where(F.col("record").isNotNull())
@@ -54,7 +56,7 @@ def build_feed_tables(documents: DataFrame, folder: str) -> dict[str, Table]:
     set_aside(snapshots.invalid_only(documents), f"{folder}/invalid", "daily documents are invalid")
     tables = {}
     for feed, shape in sorted(find_shapes(documents).items()):
-        rows = feed_rows(snapshots.valid_only(snapshots.of_feed(documents, feed)), shape)
+        rows = feed_rows(snapshots.valid_of_feed(documents, feed), shape)
         path = f"{folder}/feed={quote(feed, safe='')}"
         tables[feed] = Table(documents.sparkSession, path, rows.schema, DAY_KEYS)
         tables[feed].replace_partitions(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -69,6 +71,11 @@ class Warehouse:
         self.load_audit = Table(spark, f"{root}/reports/load_audit", audit, ("load_id",))
         self.quality_report = Table(spark, f"{root}/reports/quality", schemas.QUALITY_REPORT)
 
+    def quality_report_of(self, day: date) -> Table:
+        """The results of the checks on what one day's run changed."""
+        path = f"{self.root}/reports/quality_by_day/day={day}"
+        return Table(self.spark, path, schemas.QUALITY_REPORT)
+
     def create_views(self) -> None:
         """Make each table a temporary view under its attribute's name, for use in SQL.
 

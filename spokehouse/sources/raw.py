@@ -24,8 +24,12 @@ from spokehouse.sources.tables import arrange_for_files, no_rows
 
 FILE_ENTRY = record(path=TEXT, modificationTime=TIME, length=WHOLE, content=BinaryType())
 
-# A reader loads up to a row group at once, and thousands of large documents would not fit.
-DOCUMENTS_PER_ROW_GROUP = 256
+BUNDLE_OPTIONS = {
+    # A reader loads up to a row group at once, and thousands of large documents would not fit.
+    "parquet.block.row.count.limit": 256,
+    # Readers share out files by size. A dictionary would hide the parsing that copies still need.
+    "parquet.enable.dictionary#payload": False,
+}
 
 
 def as_documents(polls: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ class RawArea(_LandingFolders):
             "delivery", F.lit(delivery or uuid.uuid4().hex)
         )
         stored = arrange_for_files(documents.select(*self.CONTENT.names, *self.keys), self.keys)
-        writer = stored.write.option("parquet.block.row.count.limit", DOCUMENTS_PER_ROW_GROUP)
+        writer = stored.write.options(**BUNDLE_OPTIONS)
         writer.mode("append").partitionBy(*self.keys).parquet(self.path)
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:

@@ -46,7 +46,7 @@ class AlertTracker(StreamJob):
 
     def start(self, polls: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of polls with their ``poll_id`` and ``fetched_at``."""
-        valid = snapshots.valid_only(snapshots.of_feed(polls, SYSTEM_ALERTS))
+        valid = snapshots.valid_of_feed(polls, SYSTEM_ALERTS)
         records = snapshots.listed_records(valid, RECORD_LISTS[SYSTEM_ALERTS], ALERT_RECORD)
         sightings = records.where(F.col("record.alert_id").isNotNull()).select(
             "record.alert_id",

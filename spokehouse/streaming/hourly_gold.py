@@ -83,11 +83,10 @@ class GoldFromDocuments(_HourlyGold):
         self.invalid.replace_partitions(
             snapshots.invalid_only(batch).withColumn("batch_id", this_batch)
         )
-        valid = snapshots.valid_only(batch)
-        bronze_weather = weather_documents.weather_rows(snapshots.of_feed(valid, WEATHER))
+        bronze_weather = weather_documents.weather_rows(snapshots.valid_of_feed(batch, WEATHER))
         with cached(silver.weather_readings(bronze_weather)) as weather:
             days = self.weather.folders_of(weather)
             self.weather.replace_partitions(weather.withColumn("batch_id", this_batch))
-        stations = snapshots.station_rows(snapshots.of_feed(valid, STATION_STATUS))
+        stations = snapshots.station_rows(snapshots.valid_of_feed(batch, STATION_STATUS))
         days |= self._add_readings(stations, batch_id)
         self._restate(days, self.weather.read_folders(days))

@@ -107,11 +107,15 @@ def test_each_daily_feed_becomes_a_table_of_its_own(spark, tmp_path):
         ("system", "02-08 00:00", '{"data":{"name":"Wheels","languages":["en"]}}'),
         ("system", "02-08 00:00", '{"error":1}'),
         ("silent", "02-08 00:00", '{"data":null}'),
+        ("versions", "02-08 00:00", snapshot("versions", "2.3", "3.0")),
+        ("zones", "02-08 00:00", snapshot("zones")),
     ).drop("hour")
     for _ in range(2):
         tables = static_feeds.build_feed_tables(landed, str(tmp_path))
 
-    assert set(tables) == {"prices", "system"}
+    assert set(tables) == {"prices", "system", "versions", "zones"}
+    assert as_tuples(tables["versions"].read().select("versions")) == [("2.3",), ("3.0",)]
+    assert tables["zones"].read().isEmpty()
     prices = tables["prices"].read().select("id", "`fee.base`", "list_index", *DAY_KEYS[2:])
     assert as_tuples(prices) == [("a", 1.0, 0, "08"), ("b", None, 1, "08"), ("c", 1.5, 0, "09")]
     assert as_tuples(tables["system"].read().select("name", "languages")) == [("Wheels", ["en"])]

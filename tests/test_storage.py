@@ -80,6 +80,15 @@ def test_landing_changes_nothing_and_overwrites_nothing(spark, tmp_path, layout)
     assert sorted(as_tuples(area.read().select(*area.keys, "payload"))) == sorted(expected)
 
 
+def test_packed_documents_can_be_read_in_small_pieces(spark, tmp_path):
+    area = RawArea(spark, str(tmp_path / "raw"))
+    area.land(polls(spark, *[("feed", "02-08 09:00", "the same document")] * 600))
+    (path,) = data_files(area.path)
+    stored = pq.ParquetFile(Path(area.path, path))
+    payloads = stored.metadata.row_group(0).column(stored.schema.names.index("payload"))
+    assert stored.num_row_groups == 3 and not payloads.has_dictionary_page
+
+
 def test_a_range_reads_only_its_own_folders(spark, tmp_path):
     area = RawArea(spark, str(tmp_path / "raw"))
     times = ["01-31 23:00", "02-01 00:00", "02-01 23:30", "02-02 00:00", "02-02 01:00"]
@@ -138,6 +147,19 @@ def test_a_hot_key_is_written_by_several_tasks(spark):
     assert len(set(tasks.toArrow()["task"].to_pylist())) > 1
 
 
+def test_a_shuffle_that_is_lost_halfway_gives_each_row_once(spark):
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.lit(1).alias("day"), (F.col("id") % 3).alias("name"), "id", F.md5(F.hex("id"))
+    )
+    files = arrange_for_files(rows, ["day"], ["name"]).toLocalIterator()
+    read = [next(files).id]
+    # This is what Spark does when it loses an executor; the remaining files are computed again.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    read += [row.id for row in files]
+    assert sorted(read) == list(range(200_000))
+
+
 def test_a_merge_touches_only_its_folders_and_counts_once(spark, table):
     merger = Merger(table, add_counts)
     first = counts(spark, ("02-08 01:00", "a", 1), ("02-09 01:00", "a", 1), (None, "a", 1))

@@ -9,7 +9,7 @@ from spokehouse import schemas
 from spokehouse.feeds import STATION_STATUS
 from spokehouse.operators import gold
 from spokehouse.plans import build, merges, models
-from spokehouse.plans.incremental_gold import IncrementalGold
+from spokehouse.plans.incremental_gold import IncrementalGold, build_day
 from spokehouse.sources.raw import RawArea
 from tests import building
 from tests.building import data_files, listing, observation, plain, polls, second, snapshot, status
@@ -155,21 +155,19 @@ def test_a_landing_day_that_is_merged_again_replaces_what_it_gave(spark, tmp_pat
 
 
 def test_incremental_gold_restates_only_what_a_day_touches(spark, loaded):
-    def take_in(day: date) -> None:
-        build.build_warehouse(loaded, day, stop_after_silver=True)
-        IncrementalGold(loaded).take_in(day)
-
     daily = loaded.gold_daily_station_summary
-    take_in(date(2026, 2, 9))
+    assert build_day(loaded, date(2026, 2, 9)).where("not passed").isEmpty()
     before = data_files(daily.path)
 
-    late_weather = observation("02-08 23:10", 9.0, loaded=date(2026, 2, 10))
+    late_weather = observation("02-08 10:50", 9.0, loaded=date(2026, 2, 10))
     loaded.bronze_weather.append(building.weather_bronze(spark, [late_weather]))
     for reported in ("02-01 00:00", "02-10 05:00"):
         corrected = status("C", reported, landed="02-10 05:00")
         loaded.bronze_station_status.replace_partitions(building.station_bronze(spark, [corrected]))
-        take_in(date(2026, 2, 10))
+        report = build_day(loaded, date(2026, 2, 10))
 
+    failed = report.where("not passed").select("check_name", "failures")
+    assert as_tuples(failed) == [("unique_combination", 1)], "10:00 now has two readings"
     hourly = gold.station_weather_hourly(
         building.readings(spark, [*STATIONS, corrected]),
         building.weather(spark, [*WEATHER, late_weather]),

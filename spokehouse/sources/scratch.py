@@ -9,7 +9,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +38,49 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a checkpoint, and it also tells the optimizer the true size of the
     rows, so that later joins broadcast them only if they really are small.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Nothing reads this step's shuffles again, so they need not wait for garbage collection.
+    before = spark.conf.get(FREE_SHUFFLES_SETTING)
+    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """A ``with`` block's own folder for intermediate tables, which is removed when the block ends.
+
+    A result that must outlive the block is written with ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        filesystem.remove_own_folder(self._spark, self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back, as ``materialize`` does."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        self._tables.append((_store(rows, path), path))
+        return self._tables[-1][0]
+
+    def free(self, kept: DataFrame) -> None:
+        """Remove a table that ``keep`` returned and that a later one has superseded."""
+        for table, path in self._tables:
+            if table is kept:
+                filesystem.remove_own_folder(self._spark, path)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.documents import KEY, keyed, rows_of
+from spokehouse.llm.documents import KEY, join_notes, keyed, packed
 from spokehouse.llm.expressions import indices, let, or_empty
 from spokehouse.sources.scratch import Workspace, materialize
 
@@ -67,7 +67,7 @@ def benchmark_overlap(
     ``min_percent`` of them, are hit. Null and empty texts have no words.
     """
     counted = keyed(docs).select(*KEY, "doc_id", _word_count().alias("n_words"))
-    overlap = counted.join(_hit_documents(docs, benchmark, window), KEY, "left")
+    overlap = join_notes(counted, _hit_documents(docs, benchmark, window), "left")
     return overlap.select(
         "doc_id",
         "n_words",
@@ -83,7 +83,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``benchmark_overlap`` finds clean."""
     hit = _hit_documents(docs, benchmark, window).withColumnRenamed("length", "n_words")
-    return rows_of(docs, hit.where(_contaminated(min_percent)), "left_anti")
+    contaminated = hit.where(_contaminated(min_percent)).select(*KEY)
+    return join_notes(packed(docs), contaminated, "left_anti").select("row.*")
 
 
 def _word_count() -> Column:
@@ -114,7 +115,8 @@ def _hit_documents(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFr
             .groupBy(*KEY)
             .agg(F.collect_set(extended).alias("candidates"))
         )
-        return materialize(_confirmed(keyed(docs).join(space.keep(hits), KEY), windows), "overlap")
+        candidates = join_notes(keyed(docs), space.keep(hits))
+        return materialize(_confirmed(candidates, windows), "overlap")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -36,10 +36,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), "doc_id", "text")
 
 
-def rows_of(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows of ``docs`` whose ``KEY`` is in ``chosen``; with ``left_anti``, the others."""
-    packed = docs.select(*key_columns(), F.struct("*").alias("row"))
-    return packed.join(chosen.select(*KEY), KEY, how).select("row.*")
+def join_notes(rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``rows`` on their ``KEY`` with ``notes``, which has one short row for some documents.
+
+    Notes grow with the corpus, so they are never broadcast. They are hashed within each
+    partition, which spares the texts a sort.
+    """
+    return rows.join(notes.hint("shuffle_hash"), KEY, how)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The ``KEY`` of each row, and the ``row`` as a struct, where its names cannot clash."""
+    return docs.select(*key_columns(), F.struct("*").alias("row"))
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -154,3 +154,35 @@ def word_hashes(words: Words) -> np.ndarray:
 def folded(texts: pa.Array) -> pa.Array:
     """``texts`` in lower case, with punctuation and symbols outside ASCII turned into spaces."""
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\x00-\x7f]+", " ")
+
+
+def packs(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``key`` in batches of about ``size`` bytes of text that split no key."""
+    held: list[pa.RecordBatch] = []
+    held_bytes = 0
+    for batch in slices(batches, max(size // 4, 1)):
+        keys = batch[key].to_numpy()
+        going_on = int(np.count_nonzero(keys == held[-1][key][-1].as_py())) if held else 0
+        if held_bytes >= size and going_on < len(batch):
+            yield pa.concat_batches([*held, batch.slice(0, going_on)])
+            held, held_bytes, batch = [], 0, batch.slice(going_on)
+        held.append(batch)
+        held_bytes += batch["text"].nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Every ``width`` consecutive values folded by ``combine``, which may see a value twice."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of true ``flags``."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]

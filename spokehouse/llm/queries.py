@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.decontamination import benchmark_overlap
 from spokehouse.llm.documents import in_fold, read_table, tokenizer_file
+from spokehouse.llm.jaccard_join import JaccardJoin
 from spokehouse.llm.language_id import fit_languages
 from spokehouse.llm.pseudonyms import KINDS, pseudonymise
 from spokehouse.llm.secret_scan import RULE_KINDS, scan_secrets
+from spokehouse.llm.segmentation import sample_segmentations
+from spokehouse.llm.substring_dedup import remove_repeated_words
+from spokehouse.llm.suffix_dedup import remove_repeated_bytes
 from spokehouse.llm.toxicity import ToxicityModel, fit_toxicity
-from spokehouse.llm.vocabulary import whole_words
+from spokehouse.llm.vocabulary import load_vocabulary, whole_words
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PSEUDONYM_KEY_SETTING = "spark.spokehouse.pseudonym.secret"
@@ -100,3 +104,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words lost to runs of 20 that occurred earlier, and a digest of the rest."""
+    kept = remove_repeated_words(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes lost to strings of 400 that occur twice, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.8 on shingles of five words."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
+def sampled_encodings(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Two distinct sampled encodings of each document, and whether they decode to its text."""
+    vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary)

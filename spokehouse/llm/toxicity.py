@@ -8,6 +8,8 @@ weights can express. A term counts once however often it occurs, so length does
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -75,16 +77,12 @@ def fit_toxicity(
     label = (F.col("toxic").cast("int") != 0).alias("label")
     sample = labelled_sample(docs, labels.select("doc_id", label), max_rows)
     terms = F.arrow_udf(lambda texts: by_slices(term_lists, texts), "array<int>")("text")
-    table = sample.select("doc_id", "label", terms.alias("terms")).toArrow().sort_by("doc_id")
-    lists = table["terms"].combine_chunks()
-    first_of = {}
-    for row, (one, toxic) in enumerate(zip(lists, table["label"].to_pylist())):
-        first_of.setdefault((hash(one.values.to_numpy().tobytes()), toxic), row)
-    rows = pa.array(list(first_of.values()), pa.int64())
-    lists, toxic = lists.take(rows), table["label"].take(rows).to_numpy()
-    hashes, offsets = lists.flatten().to_numpy().view(np.uint32), lists.offsets.to_numpy()
-    known = _telling_terms(hashes, offsets, toxic, max_terms)
-    return ToxicityModel(known, *_descend(*_features(known, hashes, offsets), toxic, len(known), rank))
+    texts, toxic = _distinct_examples(sample.select("doc_id", "label", terms.alias("terms")))
+    known = _telling_terms(texts, toxic, max_terms)
+    features = [_features(known, hashes, [])[0] for hashes in texts]
+    offsets = offsets_of([len(own) for own in features])
+    features = np.concatenate([np.zeros(0, np.int64), *features])
+    return ToxicityModel(known, *_descend(features, offsets, toxic, len(known), rank))
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,19 +95,38 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs.astype(np.uint32), offsets_of(counts)
 
 
-def _features(known: np.ndarray, hashes: np.ndarray, offsets: np.ndarray):
+def _distinct_examples(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The term lists, as views of the collected table, and labels, in the order of their ids."""
+    table, examples = sample.toArrow(), {}
+    rows = zip(table["doc_id"].to_pylist(), table["label"].to_pylist(), table["terms"])
+    for _, toxic, terms in sorted(rows, key=lambda row: row[0]):
+        hashes = terms.values.to_numpy().view(np.uint32)
+        examples.setdefault((blake2b(hashes, digest_size=8).digest(), toxic), hashes)
+    return list(examples.values()), np.array([toxic for _, toxic in examples], bool)
+
+
+def _features(known: np.ndarray, hashes: np.ndarray, offsets) -> tuple[np.ndarray, np.ndarray]:
     """The positions in ``known`` of each text's terms, and their offsets."""
-    found = np.flatnonzero(np.isin(hashes, known, kind="sort") if len(known) else [])
-    return np.searchsorted(known, hashes[found]), np.searchsorted(found, offsets)
+    places = np.searchsorted(known, hashes)
+    found = np.flatnonzero(known.take(places, mode="clip") == hashes) if len(known) else places[:0]
+    return places[found], np.searchsorted(found, offsets)
 
 
-def _telling_terms(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, most: int):
+def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
     """The terms that pass a G-test against the label, corrected for the number of tests."""
-    terms, present = np.unique(hashes, return_counts=True)
-    in_toxic = np.searchsorted(terms, hashes[np.repeat(toxic, np.diff(offsets))])
-    tested = present >= FEWEST_TEXTS_PER_TERM
-    both = np.bincount(in_toxic, minlength=len(terms))[tested]
-    terms, present = terms[tested], present[tested]
+
+    def pooled(some) -> np.ndarray:
+        hashes = np.concatenate([np.zeros(0, np.uint32), *some])
+        hashes.sort()
+        return hashes
+
+    def counts_in(hashes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(hashes, terms, "right") - np.searchsorted(hashes, terms)
+
+    every, gap = pooled(texts), FEWEST_TEXTS_PER_TERM - 1
+    often = run_starts(every)[:-gap] & (every[:-gap] == every[gap:])
+    terms = every[:-gap][often]
+    present, both = counts_in(every), counts_in(pooled(compress(texts, toxic)))
 
     def likelihood(hits, total):
         counts = np.maximum(np.array([hits, total - hits, total], float), 1)

@@ -8,3 +8,15 @@ WEATHER = "weather"
 # The feeds polled every minute, and the member of ``data`` that lists each one's records.
 RECORD_LISTS = {STATION_STATUS: "stations", SYSTEM_ALERTS: "alerts"}
 DYNAMIC_FEEDS = tuple(RECORD_LISTS)
+
+# The member of ``data`` that lists the records of each daily feed, by the feed specification.
+DAILY_RECORD_LISTS = {
+    "station_information": "stations",
+    "system_regions": "regions",
+    "system_pricing_plans": "plans",
+    "system_hours": "rental_hours",
+    "system_calendar": "calendars",
+    "vehicle_types": "vehicle_types",
+    "gbfs_versions": "versions",
+    "system_information": None,
+}

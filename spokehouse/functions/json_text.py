@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
-from spokehouse.schemas import BOOL, record
+from spokehouse.functions.values import let, whole_number_in
+from spokehouse.schemas import BOOL, TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MEMBER = "end of spokehouse probe"
+FAULT_MEMBER = "fault in spokehouse probe"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def is_json_object(text: Column) -> Column:
@@ -42,9 +45,76 @@ def parse_member(text: Column, path: tuple[str, ...], kind: DataType) -> Column:
     return member
 
 
+def parse_list(text: Column, member: str, shape: DataType) -> Column:
+    """A struct: whether ``text`` is a ``valid`` object, and the ``elements`` of ``data.<member>``.
+
+    One parse settles both for a document that fits ``shape``. Any other is read again element by
+    element, and ``mended`` says so: an element that is no object then has null members, a number
+    may come in any notation or in quotes, and a value that cannot be converted is null. The
+    elements are null unless the document is valid and has such a list.
+    """
+    kind = ArrayType(shape)
+    document = record(**{END_MEMBER: BOOL}, data=record(**{member: kind}))
+    schema = record(documents=ArrayType(document), **{FAULT_MEMBER: TEXT})
+    probe = F.concat(F.lit('{"documents":['), text, F.lit(f',{{"{END_MEMBER}":true}}]}}'))
+    parsed = F.from_json(probe, schema, {**STRICT, "columnNameOfCorruptRecord": FAULT_MEMBER})
+
+    def result(valid: Column, elements: Column, mended: Column) -> Column:
+        return F.struct(valid.alias("valid"), elements.alias("elements"), mended.alias("mended"))
+
+    def mend(valid: Column) -> Column:
+        texts = F.when(valid, parse_member(text, ("data", member), ArrayType(TEXT)))
+        elements = F.transform(texts, lambda element: _parse_leniently(element, shape))
+        return result(valid, elements, valid)
+
+    def settle(found: Column) -> Column:
+        first, marks = F.get(found["documents"], 0), found["documents"][END_MEMBER]
+        whole = marks.eqNullSafe(F.array(F.lit(None), F.lit(True))) & first.isNotNull()
+        at_once = result(F.lit(True), first["data"][member], F.lit(False))
+        fits = whole & found[FAULT_MEMBER].isNull()
+        return F.when(fits, at_once).otherwise(let(is_json_object(text), mend))
+
+    return let(parsed, settle)
+
+
+def _parse_leniently(element: Column, shape: DataType) -> Column:
+    if isinstance(shape, (StructType, ArrayType)):
+        element = parse(element, _numbers_as_text(shape))
+    return let(element, lambda value: _converted(value, shape))
+
+
+def _numbers_as_text(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _numbers_as_text(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_numbers_as_text(kind.elementType))
+    return TEXT if isinstance(kind, (LongType, DoubleType)) else kind
+
+
+def _converted(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        # Members are taken by position, since their names may differ by case alone.
+        loose = _numbers_as_text(kind)
+        numbered = value.cast(record(**{f"_{at}": f.dataType for at, f in enumerate(loose)}))
+        members = [_converted(numbered[f"_{at}"], f.dataType) for at, f in enumerate(kind)]
+        return F.when(value.isNotNull(), F.struct(*members).cast(kind))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _converted(element, kind.elementType))
+    return whole_number_in(value) if isinstance(kind, LongType) else value.try_cast(kind)
+
+
+def as_variant(text: Column) -> Column:
+    """JSON of any shape as a variant, or null. Of a repeated key the last one counts.
+
+    Spark refuses repeated keys unless the session allows them, so this sets that.
+    """
+    SparkSession.active().conf.set(REPEATED_KEYS_SETTING, "true")
+    return F.try_parse_json(text)
+
+
 def parse_untyped(text: Column) -> Column:
     """A JSON object of any shape as a variant; null if ``text`` is anything else."""
-    return F.when(is_json_object(text), F.try_parse_json(text))
+    return F.when(is_json_object(text), as_variant(text))
 
 
 def members_of(value: Column, path: str = "$") -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where a lambda reads it per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def flag(text: Column) -> Column:
     """True for ``true`` or a non-zero integer, false for ``false`` or zero, otherwise null.
 
@@ -33,6 +40,11 @@ def whole_number(number: Column) -> Column:
     return F.round(F.nanvl(number, F.lit(None))).cast("long")
 
 
+def whole_number_in(text: Column) -> Column:
+    """The integer nearest to a number in any notation, exactly; null if no long can hold one."""
+    return F.round(text.try_cast("decimal(38,12)")).try_cast("long")
+
+
 def url_path(url: Column | str) -> Column:
     """The undecoded path of an absolute or relative URL; empty if it has none."""
     return F.regexp_extract(url, URL_PATH, 1)

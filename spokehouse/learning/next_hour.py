@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 
 # Larger hourly changes come from trucks or broken counters, and would dominate a squared error.
 USUAL_CHANGE_LIMIT = 10.0
-MIN_TRAINING_ROWS = 50
 
 FORECAST_FEATURES = (
     "daily_change",
@@ -150,12 +149,12 @@ def _predict(
 ) -> tuple[DataFrame, float]:
     """``test`` with a ``prediction`` of ``label``, and the mean label of ``train``.
 
-    With too few rows, or only one outcome, there is nothing to learn and that mean is predicted.
+    With no rows, or only one outcome, there is nothing to learn and that mean is predicted.
     """
-    count, mean, varies = train.agg(
-        F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0)), F.min("label") < F.max("label")
+    mean, varies = train.agg(
+        F.coalesce(F.avg("label"), F.lit(0.0)), F.min("label") < F.max("label")
     ).first()
-    if count < MIN_TRAINING_ROWS or not varies:
+    if not varies:
         return test.withColumn("prediction", F.lit(mean)), mean
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     learner = GeneralizedLinearRegression(family=family, regParam=1e-5, tol=1e-4)

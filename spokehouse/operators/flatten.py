@@ -63,18 +63,24 @@ def extend(declared: StructType, found: DataType) -> StructType:
 
 
 def flatten(
-    rows: DataFrame, column: str, keep: Sequence[str] = (), separator: str = "."
+    rows: DataFrame,
+    column: str,
+    keep: Sequence[str] = (),
+    separator: str = ".",
+    skip_levels: int = 0,
 ) -> DataFrame:
     """One column per leaf of the struct ``column``, followed by the columns in ``keep``.
 
-    Nested names are joined with ``separator`` and lists stay lists. JSON tells ``Type`` from
-    ``type`` but Spark does not, so members are taken by position, and a name that is already in
-    use gets a number.
+    Nested names, less the first ``skip_levels``, are joined with ``separator`` and lists stay
+    lists. JSON tells ``Type`` from ``type`` but Spark does not, so members are taken by position,
+    and a name that is already in use gets a number.
     """
     shape = rows.schema[column].dataType
     taken = {name.lower() for name in keep}
     leaves = [
-        F.col(".".join([column, *places])).alias(_unused_name(separator.join(names), taken))
+        F.col(".".join([column, *places])).alias(
+            _unused_name(separator.join(names[skip_levels:]), taken)
+        )
         for names, places in _leaves(shape)
     ]
     return rows.withColumn(column, F.col(column).cast(_numbered(shape))).select(*leaves, *keep)

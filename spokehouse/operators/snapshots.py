@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from spokehouse.feeds import DYNAMIC_FEEDS, RECORD_LISTS, STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.functions import json_text
@@ -41,9 +41,9 @@ def invalid_only(documents: DataFrame) -> DataFrame:
 def listed_records(documents: DataFrame, member: str, shape: DataType) -> DataFrame:
     """One row per element of ``data.<member>``, as ``record`` with its ``list_index``.
 
-    The documents must be valid. Those whose list is missing, null or empty give no rows.
+    Invalid documents give no rows, nor do those whose list is missing, null or empty.
     """
-    records = json_text.parse_member(F.col("payload"), ("data", member), ArrayType(shape))
+    records = json_text.parse_list(F.col("payload"), member, shape)["elements"]
     return _one_row_each(documents, records)
 
 
@@ -53,13 +53,13 @@ def _one_row_each(documents: DataFrame, records: Column) -> DataFrame:
 
 
 def station_rows(documents: DataFrame) -> DataFrame:
-    """Bronze station rows from valid status documents; unknown members are dropped."""
+    """Bronze station rows from status documents; unknown members are dropped."""
     records = listed_records(documents, RECORD_LISTS[STATION_STATUS], STATION_RECORD)
     return records.select("record.*", *HOUR_KEYS)
 
 
 def alert_rows(documents: DataFrame, shape: StructType = ALERT_RECORD) -> DataFrame:
-    """Bronze alert rows from valid alert documents, with nested members under dotted names."""
+    """Bronze alert rows from alert documents, with nested members under dotted names."""
     records = listed_records(documents, RECORD_LISTS[SYSTEM_ALERTS], shape)
     return flatten.flatten(records, "record", keep=HOUR_KEYS)
 
@@ -81,14 +81,7 @@ def _by_feed(of_member: Callable[[str], Column]) -> Column:
 
 
 def _untyped_list(member: str) -> Column:
-    return json_text.elements_of(F.try_parse_json("payload"), f"$.data.{member}")
-
-
-def _list_length(member: str) -> Column:
-    # Reading the records as objects without members skips over them. Only a list that cannot be
-    # read that way is built in full.
-    skipped = json_text.parse_member(F.col("payload"), ("data", member), ArrayType(StructType()))
-    return F.coalesce(F.array_size(skipped), F.array_size(_untyped_list(member))).cast("long")
+    return json_text.elements_of(json_text.as_variant(F.col("payload")), f"$.data.{member}")
 
 
 def untyped_records(documents: DataFrame) -> DataFrame:
@@ -99,20 +92,34 @@ def untyped_records(documents: DataFrame) -> DataFrame:
 
 def with_verdict(documents: DataFrame) -> DataFrame:
     """Add the number of ``records`` and a ``verdict``: invalid, no_data, no_list, empty or ok."""
-    valid, length = F.col("_valid"), F.col("_length")
+    # Reading the records as objects without members skips over them.
+    listed = _by_feed(lambda member: json_text.parse_list(F.col("payload"), member, StructType()))
+    return _judged(documents.withColumn("listed", listed)).drop("listed")
+
+
+def with_stations(documents: DataFrame) -> DataFrame:
+    """Status documents with their verdict and the ``stations`` that it counts, from one parse.
+
+    The payload stays only where it did not fit the declared types and had to be ``mended``.
+    """
+    listed = json_text.parse_list(F.col("payload"), RECORD_LISTS[STATION_STATUS], STATION_RECORD)
+    mended = F.col("listed.mended") & (F.col("records") > 0)
+    columns = {"stations": F.col("listed.elements"), "payload": F.when(mended, F.col("payload"))}
+    judged = _judged(documents.withColumn("listed", listed))
+    return judged.withColumns({**columns, "mended": mended}).drop("listed")
+
+
+def _judged(documents: DataFrame) -> DataFrame:
+    length = F.array_size("listed.elements").cast("long")
+    data = json_text.members_of(json_text.as_variant(F.col("payload")), "$.data")
     verdict = (
-        F.when(~valid, "invalid")
+        F.when(~F.col("listed.valid"), "invalid")
         .when(length > 0, "ok")
         .when(length == 0, "empty")
-        .when(json_text.members_of(F.try_parse_json("payload"), "$.data").isNull(), "no_data")
+        .when(data.isNull(), "no_data")
         .otherwise("no_list")
     )
-    return (
-        documents.withColumn("_valid", json_text.is_json_object(F.col("payload")))
-        .withColumn("_length", F.when(valid, _by_feed(_list_length)))
-        .withColumns({"verdict": verdict, "records": F.coalesce(length, F.lit(0))})
-        .drop("_valid", "_length")
-    )
+    return documents.withColumns({"verdict": verdict, "records": F.coalesce(length, F.lit(0))})
 
 
 def with_retry_of(polls: DataFrame, same: Sequence[str]) -> DataFrame:

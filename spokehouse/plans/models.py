@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.clock import utc_date
+from spokehouse.functions.clock import DAY
 from spokehouse.operators import gold, silver
 from spokehouse.plans.runs import side_by_side
 from spokehouse.plans.warehouse import Warehouse
@@ -41,19 +43,29 @@ def build_silver_weather(
 
     Bronze is divided by the day of the load and silver by the day of the observation. Writing
     only the loaded rows would let a reading of 23:58 that is loaded after midnight wipe out the
-    rest of its day. So each day that the loads touch is rebuilt from all of bronze.
+    rest of its day. So each day that the loads touch is rebuilt from all loads; the scan is given
+    those days as ranges of ``dt``, by which it skips the files of other days.
     ``loaded_by`` leaves out later loads, as if they had not happened yet.
     """
     table = warehouse.silver_weather
     bronze = warehouse.bronze_weather.read().where(F.col("ingest_date") <= loaded_by)
-    readings = silver.weather_readings(bronze, keep=("ingest_date",))
     if load_days is None or not table.is_built():
-        table.replace(readings)
+        table.replace(silver.weather_readings(bronze))
     elif load_days:
-        loaded = readings.where(F.col("ingest_date").isin(*load_days))
-        touched = loaded.select(utc_date("data_date").alias("touched_day")).distinct()
-        same_day = utc_date("data_date").eqNullSafe(F.col("touched_day"))
-        table.replace_partitions(readings.join(touched, same_day, "left_semi"))
+        loaded = bronze.where(F.col("ingest_date").isin(*load_days))
+        table.replace_partitions(silver.weather_readings(bronze.where(on_days_of(loaded))))
+
+
+def on_days_of(weather: DataFrame) -> Column:
+    """A test of ``dt`` for the days on which ``weather`` was observed, which a scan can apply."""
+    dt = F.col("dt")
+    midnights = {start for (start,) in weather.select(dt - F.pmod(dt, DAY)).distinct().collect()}
+    tests = [dt.isNull()] if None in midnights else []
+    midnights.discard(None)
+    firsts = sorted(start for start in midnights if start - DAY not in midnights)
+    lasts = sorted(start for start in midnights if start + DAY not in midnights)
+    tests += [(dt >= first) & (dt < last + DAY) for first, last in zip(firsts, lasts)]
+    return reduce(or_, tests, F.lit(False))
 
 
 def build_silver(warehouse: Warehouse, days: Collection[date] | None = None) -> None:

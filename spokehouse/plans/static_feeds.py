@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
-from urllib.parse import quote
+from posixpath import basename
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from spokehouse.feeds import DAILY_RECORD_LISTS
 from spokehouse.functions import json_text
 from spokehouse.functions.clock import DAY_KEYS
 from spokehouse.functions.values import named
-from spokehouse.operators import flatten, snapshots
+from spokehouse.operators import flatten, snapshots, widening
 from spokehouse.schemas import TEXT, WHOLE, record
+from spokehouse.sources import filesystem
 from spokehouse.sources.quarantine import set_aside
 from spokehouse.sources.tables import Table, no_rows
 
@@ -34,35 +38,80 @@ def find_shapes(documents: DataFrame) -> dict[str, StructType]:
     return {feed: shape for feed, shape in shapes.items() if isinstance(shape, StructType)}
 
 
-def feed_rows(documents: DataFrame, shape: StructType) -> DataFrame:
-    """The flat rows of one feed's valid documents.
+def record_list(feed: str, shape: StructType) -> str | None:
+    """The member of ``data`` whose elements are a feed's rows; None for a row per document.
 
-    A feed whose ``data`` is just one list, such as stations or prices, has a row per element. Any
-    other feed has a row per document, in which lists stay lists.
+    That is the list which the feed specification names. In an unknown feed it is the first list
+    of objects by name, or a list that is all that ``data`` holds.
     """
-    match shape.fields:
-        case [StructField(name=member, dataType=ArrayType(elementType=element))]:
-            records = snapshots.listed_records(documents, member, element)
-            if not isinstance(element, StructType):
-                records = records.withColumn("record", F.struct(F.col("record").alias(member)))
-            return flatten.flatten(records, "record", keep=("list_index", *ORIGIN))
-    data = json_text.parse_member(F.col("payload"), ("data",), shape)
-    records = documents.withColumn("record", data).where(F.col("record").isNotNull())
-    return flatten.flatten(records, "record", keep=ORIGIN)
+    if feed in DAILY_RECORD_LISTS:
+        return DAILY_RECORD_LISTS[feed]
+    lists = [field for field in shape if isinstance(field.dataType, ArrayType)]
+    of_objects = [field for field in lists if isinstance(field.dataType.elementType, StructType)]
+    return min((field.name for field in (lists if len(shape) == 1 else of_objects)), default=None)
+
+
+def feed_rows(documents: DataFrame, shape: StructType, member: str | None) -> DataFrame:
+    """The flat rows of one feed's valid documents, in which other lists stay lists.
+
+    With a ``member`` there is a row per element of that list, which also carries the other members
+    of ``data`` as ``data.<name>``. Without one there is a row per document.
+    """
+    others = StructType([field for field in shape if field.name != member])
+    documents = documents.withColumn("data", json_text.parse_member(F.col("payload"), ("data",), others))
+    if member is None:
+        return flatten.flatten(documents.where(F.col("data").isNotNull()), "data", keep=ORIGIN)
+    kind = shape[member].dataType if member in shape.names else None
+    element = kind.elementType if isinstance(kind, ArrayType) else TEXT
+    records = snapshots.listed_records(documents, member, element)
+    own = F.col("record") if isinstance(element, StructType) else F.struct(F.col("record").alias(member))
+    whole = F.struct(own.alias("own"), F.struct("data").alias("others"))
+    return flatten.flatten(
+        records.withColumn("record", whole), "record", keep=("list_index", *ORIGIN), skip_levels=1
+    )
 
 
 def build_feed_tables(documents: DataFrame, folder: str) -> dict[str, Table]:
-    """Write one table per feed below ``folder``, replacing the days that ``documents`` cover."""
-    set_aside(snapshots.invalid_only(documents), f"{folder}/invalid", "daily documents are invalid")
+    """Write one table per feed below ``folder``, replacing the days that ``documents`` cover.
+
+    A table keeps the grain of its first run. Its columns only grow and widen, and when they do,
+    the stored days are converted, so that all files have one schema. Documents that cannot be read
+    are copied to ``invalid``.
+    """
+    spark = documents.sparkSession
+    unreadable = documents.where(json_text.parse_untyped(F.col("payload")).isNull())
+    set_aside(unreadable, f"{folder}/invalid", "daily documents are invalid")
     tables = {}
     for feed, shape in sorted(find_shapes(documents).items()):
-        rows = feed_rows(snapshots.valid_of_feed(documents, feed), shape)
         path = f"{folder}/feed={quote(feed, safe='')}"
-        tables[feed] = Table(documents.sparkSession, path, rows.schema, DAY_KEYS)
-        tables[feed].replace_partitions(rows)
+        member = _lasting_choice(spark, f"{path}/_rows", record_list(feed, shape))
+        tables[feed] = _store(path, feed_rows(snapshots.valid_of_feed(documents, feed), shape, member))
     return tables
 
 
+def _lasting_choice(spark: SparkSession, folder: str, member: str | None) -> str | None:
+    """The record list that an earlier run noted in ``folder``; failing that, note ``member``."""
+    for mark in filesystem.matching(spark, f"{folder}/*"):
+        return json.loads(unquote(basename(mark)))
+    filesystem.mark(spark, f"{folder}/{quote(json.dumps(member), safe='')}")
+    return member
+
+
+def _store(path: str, rows: DataFrame) -> Table:
+    spark = rows.sparkSession
+    days = filesystem.matching(spark, f"{path}/year=*/month=*/day=*")
+    found = spark.read.parquet(days[0]).schema if days else StructType()
+    before = Table(spark, path, record(found, **dict.fromkeys(DAY_KEYS, TEXT)), DAY_KEYS)
+    table = Table(spark, path, widening.widened(before.schema, rows.schema) if days else rows.schema, DAY_KEYS)
+    rows = widening.conformed(rows, table.schema)
+    if days and table.schema.simpleString() != before.schema.simpleString():
+        others = before.read().join(rows.select(*DAY_KEYS).distinct(), list(DAY_KEYS), "left_anti")
+        table.replace(rows.union(widening.conformed(others, table.schema)))
+    else:
+        table.replace_partitions(rows)
+    return table
+
+
 def column_catalog(spark: SparkSession, tables: dict[str, Table]) -> DataFrame:
     """One row per stored column of each feed's table, with its type and how often it is filled."""
 

@@ -18,21 +18,21 @@ from spokehouse.sources.scratch import scratch_folder
 
 def dynamic_feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request path and landing name of each listed feed that is polled every minute."""
-    polls = inputs.polls(spark, data_dir, "discovery_polls")
+    polls = inputs.table(spark, data_dir, "discovery_polls")
     folder = scratch_folder(spark, "requests")
     return inspection.plan_requests(polls, discovery.dynamic_manifest, folder)
 
 
 def static_feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request path and landing name of every other listed feed; those are polled daily."""
-    polls = inputs.polls(spark, data_dir, "discovery_polls")
+    polls = inputs.table(spark, data_dir, "discovery_polls")
     folder = scratch_folder(spark, "requests")
     return inspection.plan_requests(polls, discovery.static_manifest, folder)
 
 
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed that was ever offered, in every language, and when it was seen."""
-    return discovery.feed_catalog(inputs.polls(spark, data_dir, "discovery_polls"))
+    return discovery.feed_catalog(inputs.table(spark, data_dir, "discovery_polls"))
 
 
 def land_dynamic_feeds(
@@ -66,13 +66,13 @@ def land_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each fast poll as a file, then count the files per feed and hour from the listing."""
     area = DocumentFiles(spark, scratch_folder(spark, "raw-dynamic"))
-    area.land(inputs.polls(spark, data_dir, "feed_polls"))
+    area.land(inputs.table(spark, data_dir, "feed_polls"))
     return inspection.file_inventory(area)
 
 
 def snapshot_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every snapshot, with the broken ones set aside so that hours can be repaired."""
-    polls = inputs.polls(spark, data_dir, "feed_polls")
+    polls = inputs.table(spark, data_dir, "feed_polls")
     return inspection.triage_snapshots(polls, scratch_folder(spark, "quarantine"))
 
 
@@ -89,7 +89,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every alert as a dotted name and a value, with no schema assumed."""
-    alerts = snapshots.of_feed(inputs.polls(spark, data_dir, "feed_polls"), SYSTEM_ALERTS)
+    alerts = snapshots.of_feed(inputs.table(spark, data_dir, "feed_polls"), SYSTEM_ALERTS)
     records = snapshots.untyped_records(alerts).select("poll_id", "list_index", "record")
     return flatten.leaf_members(records, "record")
 

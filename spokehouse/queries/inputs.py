@@ -17,14 +17,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Dataset(spark, data_dir).table(name)
 
 
-def polls(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of fetched documents, ready for parsing."""
-    return Dataset(spark, data_dir).polls(name)
-
-
 def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls of the fast feeds, with their folder keys."""
-    return as_documents(polls(spark, data_dir, "feed_polls"))
+    return as_documents(table(spark, data_dir, "feed_polls"))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from spokehouse.streaming.stations import LatestStatus, Outages, ReportFeed
 
 
 def _polls_as_stored(spark: SparkSession, data_dir: str, name: str) -> History:
-    return History(as_documents(inputs.polls(spark, data_dir, name)), F.col("poll_id"))
+    return History(as_documents(inputs.table(spark, data_dir, name)), F.col("poll_id"))
 
 
 def _stations_as_landed(spark: SparkSession, data_dir: str) -> History:
@@ -74,7 +74,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every station."""
     job = LatestStatus(spark, scratch_folder(spark, "latest-status"), PROMPTLY)
     replay(job.start, _stations_as_landed(spark, data_dir))
-    return job.table.read()
+    return job.read()
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

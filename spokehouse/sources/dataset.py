@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from spokehouse import schemas
-from spokehouse.sources import filesystem
-
-# By default Spark does not cut files into pieces smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 # In a dataset the alert columns are spelled with underscores, such as ``scope_region``.
 SYSTEM_ALERTS = StructType(
@@ -47,14 +43,3 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """The table ``name``, read with its declared schema."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
-
-    def polls(self, name: str) -> DataFrame:
-        """A table of polls, reshuffled only if it is too small to be split over all cores.
-
-        JSON shrinks a hundredfold on disk, so one small file can hold minutes of parsing.
-        """
-        polls = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.size_in_bytes(self.spark, self.path(name)) >= cores * SMALLEST_SPLIT_BYTES:
-            return polls
-        return polls.repartition(cores, "poll_id")

@@ -23,12 +23,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in store.globStatus(location) or []]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file ``path``, or of all files below it."""
-    store, location = _locate(spark, path)
-    return store.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make the folder ``path`` unless it is there."""
     store, location = _locate(spark, path)

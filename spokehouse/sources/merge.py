@@ -69,6 +69,10 @@ class Merger:
             if not self._is_applied(_merge_id_of(side_copy)):
                 self._apply(side_copy)
 
+    def applied(self) -> list[str]:
+        """The ids of the merges that are done."""
+        return [basename(mark) for mark in filesystem.matching(self.spark, f"{self.log}/applied/*")]
+
     def _apply(self, side_copy: str) -> None:
         self.table.replace_partitions(self._read(side_copy))
         emptied = filesystem.matching(self.spark, f"{side_copy}/_emptied/*")

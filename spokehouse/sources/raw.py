@@ -8,11 +8,14 @@ Both read back as *documents*: a ``payload`` with its folder keys.
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
@@ -24,6 +27,9 @@ from spokehouse.sources.tables import arrange_for_files, no_rows
 
 FILE_ENTRY = record(path=TEXT, modificationTime=TIME, length=WHOLE, content=BinaryType())
 
+# The names that ``DocumentFiles.land`` gives, as opposed to whatever else lies in the folders.
+LANDED_NAMES = "part-*.txt"
+
 BUNDLE_OPTIONS = {
     # A reader loads up to a row group at once, and thousands of large documents would not fit.
     "parquet.block.row.count.limit": 256,
@@ -110,7 +116,8 @@ class RawArea(_LandingFolders):
 class DocumentFiles(_LandingFolders):
     """One file per document, written here or by a poller.
 
-    Only files whose name matches ``name_glob`` are documents. Spark does not see empty files.
+    Only files whose name matches ``name_glob`` are documents. A file of zero bytes is an empty
+    document to ``files`` and ``read``; a stream does not see it.
     """
 
     name_glob: str = "*"
@@ -123,14 +130,40 @@ class DocumentFiles(_LandingFolders):
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The documents that landed in ``ranges``."""
-        files = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=self.name_glob)
-        return self._payloads(files)
+        return self._payloads(self._entries(ranges))
+
+    def files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
+        """The path, size and folder keys of each document's file. No file is opened."""
+        return self._entries(ranges).drop("content")
 
     def stream(self, **options) -> DataFrame:
         """The documents as a stream, which picks up each new file once."""
         files = self._stream("binaryFile", FILE_ENTRY, pathGlobFilter=self.name_glob, **options)
         return self._payloads(files)
 
+    def _entries(self, ranges: Sequence[HourRange]) -> DataFrame:
+        """The scan's rows, and one for each empty file: Spark lists those but scans only the rest."""
+        scanned = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=self.name_glob)
+        paths = pa.array([unquote(path) for path in scanned.inputFiles()], pa.string())
+        listed = self.spark.createDataFrame(pa.table({"path": paths}))
+
+        def place(rows: DataFrame) -> Column:
+            return F.regexp_replace(rows["path"], r"\A[^:/]+:/+", "")
+
+        def folder(key: str) -> Column:
+            return F.url_decode(F.regexp_extract("path", f".*/{key}=([^/]*)/", 1)).alias(key)
+
+        empty = listed.join(scanned, place(listed) == place(scanned), "left_anti").select(
+            "path",
+            F.lit(0).cast("long").alias("length"),
+            F.lit(b"").alias("content"),
+            *map(folder, self.keys),
+        )
+        wanted = in_any(ranges, self.time_keys) & F.substring_index("path", "/", -1).rlike(
+            fnmatch.translate(self.name_glob)
+        )
+        return scanned.unionByName(self._unescape(empty.where(wanted)), allowMissingColumns=True)
+
     def _payloads(self, files: DataFrame) -> DataFrame:
         # Spark's text writer ends each of its files with a line feed that is not in the document.
         added = F.col("path").rlike(r"/part-[^/]*\.txt\z").cast("int")

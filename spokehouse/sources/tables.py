@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from posixpath import basename
+from hashlib import sha256
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,12 @@ from spokehouse.functions.values import named
 from spokehouse.schemas import DATE
 from spokehouse.sources import filesystem
 from spokehouse.sources.hours import HourRange, hour_paths, in_any
+from spokehouse.sources.scratch import Workspace
 
 STORED_DAY = "stored_day"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+BUILT_MARK, OUTDATED_MARK = "_built", "_outdated"
+DEFAULT_BUCKETS = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,19 +35,12 @@ def arrange_for_files(
 ) -> DataFrame:
     """Shuffle ``rows`` so that each folder gets few files and no task gets a whole large folder.
 
-    Without clustering, adaptive execution merges small folders and splits large ones. With it,
-    each file holds one range of the cluster key, so that readers can skip files by statistics.
-    The input partition is the last part of that range, which lets a hot key span several files.
+    Adaptive execution merges small folders and splits large ones, so a hot key spans several
+    tasks, and the input is read once. Each file is sorted by the cluster key, which lets readers
+    skip its row groups and pages by their statistics.
     """
-    if not cluster_by:
-        return rows.hint("rebalance", *partition_by)
-    order = [*partition_by, *cluster_by]
-    return (
-        rows.withColumn("_input_partition", F.spark_partition_id())
-        .repartitionByRange(*order, "_input_partition")
-        .drop("_input_partition")
-        .sortWithinPartitions(*order)
-    )
+    arranged = rows.hint("rebalance", *partition_by)
+    return arranged.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else arranged
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,19 +64,54 @@ class Table:
 
     def is_built(self) -> bool:
         """Whether a write of the whole table has run to its end."""
-        return filesystem.exists(self.spark, f"{self.path}/_SUCCESS")
+        return filesystem.exists(self.spark, f"{self.path}/{BUILT_MARK}")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._overwriter(rows, "static").parquet(self.path)
+        """Make ``rows`` the whole content of the table.
+
+        They are written to the side first, so a job that fails leaves the old content readable.
+        """
+        if self.partition_by:
+            # A folder loses its mark when it is replaced; those that keep it got no new rows.
+            folders = "/".join([self.path, *(f"{key}=*" for key in self.partition_by)])
+            for folder in filesystem.matching(self.spark, folders):
+                filesystem.mark(self.spark, f"{folder}/{OUTDATED_MARK}")
+            self.replace_partitions(rows)
+            outdated = filesystem.matching(self.spark, f"{folders}/{OUTDATED_MARK}")
+            self._empty([dirname(mark) for mark in outdated])
+        else:
+            with Workspace(self.spark, "replacement") as space:
+                self._overwriter(space.keep(rows), "static").parquet(self.path)
+        filesystem.mark(self.spark, f"{self.path}/{BUILT_MARK}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into; with no rows, nothing changes."""
         self._overwriter(rows, "dynamic").parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in new files."""
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, once_as: str | None = None) -> None:
+        """Add ``rows`` in new files; of all calls with the same ``once_as``, only one adds any.
+
+        Such rows are written to the side and then moved in, and a repeat moves what is left.
+        """
+        if once_as is None:
+            self._writer(rows).mode("append").parquet(self.path)
+            return
+        attempts = f"{self.path}/_appends/{sha256(once_as.encode()).hexdigest()}"
+        if not filesystem.matching(self.spark, f"{attempts}/*/{BUILT_MARK}"):
+            attempt = f"{attempts}/{uuid.uuid4().hex}"
+            self._writer(rows).parquet(attempt)
+            filesystem.mark(self.spark, f"{attempt}/{BUILT_MARK}")
+        written = dirname(filesystem.matching(self.spark, f"{attempts}/*/{BUILT_MARK}")[0])
+        files = "/".join([written, *(f"{key}=*" for key in self.partition_by), "part-*"])
+        for file in filesystem.matching(self.spark, files):
+            place = self.path + file.removeprefix(written)
+            filesystem.make_folder(self.spark, dirname(place))
+            filesystem.move(self.spark, file, place)
+
+    def _empty(self, paths: Collection[str]) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        for path in sorted(paths):
+            nothing.write.mode("overwrite").parquet(path)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.schema)
@@ -146,9 +179,7 @@ class DerivedKeyTable(Table):
 
     def clear(self, folders: Collection[str]) -> None:
         """Overwrite the named lowest-level folders with no rows."""
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-        for folder in sorted(folders):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._empty([f"{self.path}/{folder}" for folder in folders])
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(StructType([*self.schema, self.key]))
@@ -178,14 +209,23 @@ def day_table(
 
 
 def bucket_table(
-    spark: SparkSession, path: str, schema: StructType, id_column: str, buckets: int = 16
+    spark: SparkSession, path: str, schema: StructType, id_column: str, buckets: int | None = None
 ) -> DerivedKeyTable:
-    """A table with one row per id, spread over a fixed number of folders by a hash of the id."""
+    """A table with one row per id, spread over folders by a hash of the id.
+
+    The number of ``buckets`` is stored with the table when it is first opened, and cannot change.
+    """
+    stored = [int(basename(mark)) for mark in filesystem.matching(spark, f"{path}/_buckets/*")]
+    if not stored:
+        stored = [buckets or DEFAULT_BUCKETS]
+        filesystem.mark(spark, f"{path}/_buckets/{stored[0]}")
+    if buckets and stored != [buckets]:
+        raise ValueError(f"{path} has {stored[0]} buckets, not {buckets}")
     return DerivedKeyTable(
         spark,
         path,
         schema,
         ("bucket",),
         key=StructField("bucket", IntegerType()),
-        key_value=F.pmod(F.xxhash64(id_column), buckets).cast("int"),
+        key_value=F.pmod(F.xxhash64(id_column), stored[0]).cast("int"),
     )

@@ -13,6 +13,7 @@ from spokehouse.operators.ranking import top_row
 from spokehouse.schemas import ALERT_RECORD, TEXT, TIME, WHOLE, record
 from spokehouse.sources.tables import bucket_table
 from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.state import KeyedState
 
 ALERT = record(
     alert_id=TEXT,
@@ -40,14 +41,23 @@ def _one_per_alert(sightings: DataFrame) -> DataFrame:
 class AlertTracker(StreamJob):
     """When each alert was first and last seen, and what it said last."""
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        interval: str | None = None,
+        buckets: int | None = None,
+        compact_every: int = 30,
+    ) -> None:
         super().__init__(spark, root, interval)
-        self.table = bucket_table(spark, f"{root}/alerts", record(ALERT, ORIGIN), "alert_id")
+        table = bucket_table(spark, f"{root}/alerts", record(ALERT, ORIGIN), "alert_id", buckets)
+        merger = self._merger(table, _one_per_alert, "alerts")
+        self.state = KeyedState(merger, f"{root}/progress/alerts/changes", compact_every)
 
     def start(self, polls: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of polls with their ``poll_id`` and ``fetched_at``."""
-        valid = snapshots.valid_of_feed(polls, SYSTEM_ALERTS)
-        records = snapshots.listed_records(valid, RECORD_LISTS[SYSTEM_ALERTS], ALERT_RECORD)
+        alerts = snapshots.of_feed(polls, SYSTEM_ALERTS)
+        records = snapshots.listed_records(alerts, RECORD_LISTS[SYSTEM_ALERTS], ALERT_RECORD)
         sightings = records.where(F.col("record.alert_id").isNotNull()).select(
             "record.alert_id",
             F.col("fetched_at").alias("first_seen"),
@@ -58,11 +68,8 @@ class AlertTracker(StreamJob):
             F.coalesce(F.array_size("record.station_ids"), F.lit(0)).alias("listed_stations"),
             *ORIGIN.names,
         )
-        return [self._for_each_batch(sightings, "alerts", self._handle)]
+        return [self._for_each_batch(sightings, "alerts", self.state.add)]
 
     def read(self) -> DataFrame:
         """One row per alert seen so far."""
-        return self.table.read().select(*ALERT.names)
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge(self.table, _one_per_alert, _one_per_alert(batch), "alerts", batch_id)
+        return self.state.read().select(*ALERT.names)

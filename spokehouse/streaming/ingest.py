@@ -28,8 +28,8 @@ class SnapshotIngest(StreamJob):
 
     def start(self, documents: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of documents. Alerts keep their declared members only."""
-        stations = snapshots.station_rows(snapshots.valid_of_feed(documents, STATION_STATUS))
-        alerts = snapshots.alert_rows(snapshots.valid_of_feed(documents, SYSTEM_ALERTS))
+        stations = snapshots.station_rows(snapshots.of_feed(documents, STATION_STATUS))
+        alerts = snapshots.alert_rows(snapshots.of_feed(documents, SYSTEM_ALERTS))
         return [
             self._append_to(self.stations, stations, "stations"),
             self._append_to(self.alerts, alerts, "alerts"),

@@ -13,8 +13,9 @@ from spokehouse.operators.ranking import top_row
 from spokehouse.operators.sequences import with_session_start
 from spokehouse.schemas import BOOL, TEXT, TIME, WHOLE, record
 from spokehouse.sources.scratch import cached
-from spokehouse.sources.tables import bucket_table, day_table
+from spokehouse.sources.tables import Table, bucket_table, day_table
 from spokehouse.streaming.job import StreamJob
+from spokehouse.streaming.state import KeyedState
 
 REPORT = record(
     station_id=TEXT,
@@ -72,19 +73,29 @@ class LatestStatus(StreamJob):
 
     STATUS = record(REPORT, is_renting=BOOL)
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        interval: str | None = None,
+        buckets: int | None = None,
+        compact_every: int = 30,
+    ) -> None:
         super().__init__(spark, root, interval)
         schema = record(self.STATUS, polls=WHOLE)
-        self.table = bucket_table(spark, f"{root}/latest_status", schema, "station_id")
+        table = bucket_table(spark, f"{root}/latest_status", schema, "station_id", buckets)
+        merger = self._merger(table, self._newest, "latest")
+        self.state = KeyedState(merger, f"{root}/progress/latest/changes", compact_every)
 
     def start(self, bronze: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of bronze station rows."""
         readings = dated(silver.station_readings(bronze))
         statuses = readings.select(*self.STATUS.names, F.lit(1).alias("polls"))
-        return [self._for_each_batch(statuses, "latest", self._handle)]
+        return [self._for_each_batch(statuses, "latest", self.state.add)]
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge(self.table, self._newest, self._newest(batch), "latest", batch_id)
+    def read(self) -> DataFrame:
+        """One row per station seen so far."""
+        return self.state.read().select(*self.state.table.schema.names)
 
     def _newest(self, statuses: DataFrame) -> DataFrame:
         return top_row(statuses, ["station_id"], self.STATUS.names[1:], polls=F.sum("polls"))
@@ -99,10 +110,13 @@ class Outages(StreamJob):
 
     MAX_GAP = 2 * HOUR
     OUTAGE = record(station_id=TEXT, started_at=TIME, last_seen_at=TIME, polls=WHOLE)
+    REACH = record(started_at=TIME, last_seen_at=TIME)
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
         super().__init__(spark, root, interval)
         self.table = day_table(spark, f"{root}/outages", self.OUTAGE, "started_at")
+        # One row per start day: its first start and last end.
+        self.reach = Table(spark, f"{root}/progress/outages/reach", self.REACH)
 
     def start(self, bronze: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of bronze station rows."""
@@ -118,21 +132,25 @@ class Outages(StreamJob):
         )
         merger = self._merger(self.table, self._join_up, "outages")
         merger.finish_stopped()
+        if not self.reach.is_built():
+            self.reach.replace(self._per_day(self.table.read()))
         with cached(spans.select(*self.OUTAGE.names)) as spans:
-            merger.merge(spans, str(batch_id), also=self._days_in_reach(spans))
+            changed = merger.merge(spans, str(batch_id), also=self._days_in_reach(spans))
+        # A day's reach only grows here. One that is too long costs a read, and loses nothing.
+        current = self.table.read_folders(changed).select(*self.REACH.names)
+        self.reach.replace(self._per_day(self.reach.read().union(current)))
 
-    def _days_in_reach(self, spans: DataFrame) -> set[str]:
-        """The start days of the stored outages that ``spans`` may touch.
-
-        An outage can have started on any earlier day, so the two time columns of the stored
-        table are scanned, and shrunk to one row per day before they meet the batch.
-        """
-        per_day = self.table.read().groupBy(period_number("started_at", DAY)).agg(
+    def _per_day(self, spans: DataFrame) -> DataFrame:
+        days = spans.groupBy(period_number("started_at", DAY)).agg(
             F.min("started_at").alias("started_at"), F.max("last_seen_at").alias("last_seen_at")
         )
+        return days.select(*self.REACH.names)
+
+    def _days_in_reach(self, spans: DataFrame) -> set[str]:
+        """The start days of the stored outages that ``spans`` may touch, however long ago."""
         first = period_number(shifted("started_at", -self.MAX_GAP), DAY)
         last = period_number(shifted("last_seen_at", self.MAX_GAP), DAY)
-        covered = per_day.withColumn("day", F.explode(F.sequence(first, last)))
+        covered = self.reach.read().withColumn("day", F.explode(F.sequence(first, last)))
         batch_days = spans.select(period_number("started_at", DAY).alias("day")).distinct()
         return self.table.folders_of(covered.join(batch_days, "day", "left_semi"))
 

@@ -90,7 +90,7 @@ def test_an_older_report_does_not_set_a_station_back(spark, root, deliver):
     deliver(job.start, status("a", "02-08 10:00", 9))
     forget_last_batch(root)
     deliver(job.start)
-    assert as_tuples(job.table.read().select("reported_at", "bikes_available", "polls")) == [
+    assert as_tuples(job.read().select("reported_at", "bikes_available", "polls")) == [
         (plain("02-09 10:00"), None, 2)
     ]
 

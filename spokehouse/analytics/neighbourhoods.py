@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.grains import current_listings, station_hours
 from spokehouse.operators import graphs, proximity
-from spokehouse.sources.scratch import materialize
-
-# Nearly every empty station finds bikes among this many closest sites; the rest look further.
-CLOSEST_SITES = 8
+from spokehouse.sources.scratch import Workspace, materialize
 
 
 def positioned_stations(station_info: DataFrame) -> DataFrame:
@@ -57,17 +54,10 @@ def walk_clusters(station_info: DataFrame, walk_m: float = 300) -> DataFrame:
     )
 
 
-def _lows_and_links(
-    readings: DataFrame, station_info: DataFrame, radius_m: float
-) -> tuple[DataFrame, DataFrame]:
-    """The lowest count of each positioned station-hour, and the sites in reach of each other."""
-    stations = positioned_stations(station_info)
+def _lows(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The lowest count of each positioned station-hour."""
     lows = station_hours(readings).join(stations, "station_id")
-    links = proximity.site_links(stations.select("site").distinct(), radius_m)
-    return (
-        materialize(lows.select("station_id", "data_hour", "site", "low"), "lows"),
-        materialize(links, "links"),
-    )
+    return lows.select("station_id", "data_hour", "site", "low")
 
 
 def nearest_stocked(
@@ -75,41 +65,39 @@ def nearest_stocked(
 ) -> DataFrame:
     """For each hour in which a station ran empty, the nearest one that had bikes throughout.
 
-    Distances are worked out once and not per hour. The closest few sites are tried first, and
-    only the hours that find nothing there go through the rest of the radius.
+    The search grows in rings, each only from the sites and hours that are still unresolved and
+    only towards stocked sites. Links are reduced to the nearest as they are made, never stored.
     """
-    lows, links = _lows_and_links(readings, station_info, radius_m)
-    empty = lows.where(F.col("low") == 0)
-    stocked = (
-        lows.where(F.col("low") >= 1)
-        .groupBy("data_hour", F.col("site").alias("other_site"))
-        .agg(F.min(F.struct("station_id", "low")).alias("first"))
+    stations, search = positioned_stations(station_info), ["site", "data_hour"]
+    choice = F.struct(
+        "micrometres",
+        F.col("first.station_id").alias("alternative_id"),
+        "distance_m",
+        F.col("first.low").alias("alternative_bikes"),
     )
-    stocked = materialize(stocked, "stocked")
-    search = ["site", "data_hour"]
-
-    def nearest(searches: DataFrame, among: DataFrame) -> DataFrame:
-        choice = F.struct(
-            "micrometres",
-            F.col("first.station_id").alias("alternative_id"),
-            "distance_m",
-            F.col("first.low").alias("alternative_bikes"),
+    with Workspace(readings.sparkSession, "nearest") as space:
+        lows = space.keep(_lows(readings, stations))
+        empty = lows.where(F.col("low") == 0)
+        stocked = space.keep(
+            lows.where(F.col("low") >= 1)
+            .groupBy("data_hour", F.col("site").alias("other_site"))
+            .agg(F.min(F.struct("station_id", "low")).alias("first"))
         )
-        offers = searches.join(among, "site").join(stocked, ["other_site", "data_hour"])
-        return offers.groupBy(*search).agg(F.min(choice).alias("choice"))
-
-    rank = F.rank().over(Window.partitionBy("site").orderBy("micrometres"))
-    closest = links.withColumn("rank", rank).where(F.col("rank") <= CLOSEST_SITES)
-    searches = empty.select(*search).distinct()
-    found_close = materialize(nearest(searches, closest), "nearest")
-    found_far = nearest(searches.join(found_close, search, "left_anti"), links)
-    return empty.join(found_close.unionByName(found_far), search, "left").select(
-        "station_id",
-        "data_hour",
-        "choice.alternative_id",
-        "choice.distance_m",
-        "choice.alternative_bikes",
-    )
+        unresolved, found = empty.select(*search).distinct(), []
+        for ring in proximity.growing_rings(stations.select("site").distinct(), radius_m):
+            if found:
+                found[-1] = space.keep(found[-1])
+                unresolved = space.keep(unresolved.join(found[-1], search, "left_anti"))
+            offers = ring.links(unresolved, stocked, ["data_hour"])
+            found.append(offers.groupBy(*search).agg(F.min(choice).alias("choice")))
+        nearest = empty.join(reduce(DataFrame.unionByName, found), search, "left").select(
+            "station_id",
+            "data_hour",
+            "choice.alternative_id",
+            "choice.distance_m",
+            "choice.alternative_bikes",
+        )
+        return materialize(nearest, "nearest")
 
 
 def rebalancing_pairs(
@@ -118,10 +106,33 @@ def rebalancing_pairs(
     """Per hour, empty stations paired one to one with well-stocked ones, the closest first.
 
     Stations that share a site are paired off in order of their ids without forming candidates.
-    The others are matched one band of distances at a time. That gives the same pairs as a single
-    walk, but a station that is already paired forms no candidates in the wider bands.
+    The others are matched in growing rings. That gives the same pairs as a single walk, but a
+    station that is already paired forms no candidates in the wider rings.
     """
-    lows, links = _lows_and_links(readings, station_info, radius_m)
+    stations = positioned_stations(station_info)
+    has_empty, has_donor = F.col("station_id").isNotNull(), F.col("donor_id").isNotNull()
+    columns = ["data_hour", "station_id", "donor_id", "distance_m", "donor_bikes"]
+    with Workspace(readings.sparkSession, "rebalancing") as space:
+        lined_up = space.keep(_lined_up(space.keep(_lows(readings, stations)), min_donor_bikes))
+        pairs = [lined_up.where(has_empty & has_donor).withColumn("distance_m", F.lit(0.0))]
+        waiting = lined_up.where(~has_donor).select("data_hour", "site", "station_id")
+        spare = lined_up.where(~has_empty).select(
+            "data_hour", F.col("site").alias("other_site"), "donor_id", "donor_bikes"
+        )
+        for ring in proximity.growing_rings(stations.select("site").distinct(), radius_m):
+            if len(pairs) > 1:
+                waiting = space.keep(waiting.join(pairs[-1], ["data_hour", "station_id"], "left_anti"))
+                spare = space.keep(spare.join(pairs[-1], ["data_hour", "donor_id"], "left_anti"))
+            candidates = ring.links(waiting, spare, ["data_hour"]).select(*columns, "micrometres")
+            pairs.append(
+                graphs.greedy_matching(candidates, "data_hour", "station_id", "donor_id", "micrometres")
+            )
+        found = reduce(DataFrame.unionByName, (some.select(*columns) for some in pairs))
+        return materialize(found, "pairs")
+
+
+def _lined_up(lows: DataFrame, min_donor_bikes: int) -> DataFrame:
+    """The empty stations and the donors of each site and hour, side by side in order of their ids."""
     queue = F.row_number().over(Window.partitionBy("data_hour", "site").orderBy("station_id"))
     empty = lows.where(F.col("low") == 0).select(
         "data_hour", "site", "station_id", queue.alias("turn")
@@ -133,25 +144,4 @@ def rebalancing_pairs(
         F.col("low").alias("donor_bikes"),
         queue.alias("turn"),
     )
-    lined_up = materialize(empty.join(donors, ["data_hour", "site", "turn"], "full"), "queues")
-    has_empty, has_donor = F.col("station_id").isNotNull(), F.col("donor_id").isNotNull()
-    columns = ["data_hour", "station_id", "donor_id", "distance_m", "donor_bikes"]
-
-    pairs = [lined_up.where(has_empty & has_donor).withColumn("distance_m", F.lit(0.0))]
-    waiting = lined_up.where(~has_donor).select("data_hour", "site", "station_id")
-    spare = lined_up.where(~has_empty).select(
-        "data_hour", F.col("site").alias("other_site"), "donor_id", "donor_bikes"
-    )
-    for band in proximity.distance_bands(links):
-        candidates = waiting.join(band, "site").join(spare, ["other_site", "data_hour"])
-        matched = graphs.greedy_matching(
-            candidates.select(*columns, "micrometres"),
-            group="data_hour",
-            left="station_id",
-            right="donor_id",
-            cost="micrometres",
-        )
-        pairs.append(materialize(matched, "pairs"))
-        waiting = waiting.join(pairs[-1], ["data_hour", "station_id"], "left_anti")
-        spare = spare.join(pairs[-1], ["data_hour", "donor_id"], "left_anti")
-    return reduce(DataFrame.unionByName, (found.select(*columns) for found in pairs))
+    return empty.join(donors, ["data_hour", "site", "turn"], "full")

@@ -1,7 +1,7 @@
 """Connected components and greedy matching, as passes of joins over a shrinking edge table.
 
 Each pass is written to the shared folder, so plans stay short and a lost executor costs at most
-the pass in progress.
+the pass in progress. A pass is removed once the next one is stored.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import Workspace, materialize
 
 # The most candidates that one task may be handed to match in memory.
 MAX_CANDIDATES_PER_TASK = 500_000
@@ -26,21 +26,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Todor, 2020): every node moves to the lowest-hashed node it can see, which removes a fixed
     share of the nodes on average, so even a long chain needs only a logarithmic number of passes.
     """
-    moves: list[DataFrame] = []
-    edges = materialize(_proper(edges), "edges")
-    while not edges.isEmpty():
-        lowest = [
-            F.struct(F.xxhash64(F.lit(len(moves)), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("node", "neighbour")
-        ]
-        move = edges.groupBy("node").agg(F.min(F.least(*lowest))["node"].alias("component"))
-        contracted = _follow(_follow(edges, "node", move), "neighbour", move)
-        moves.append(move)
-        edges = materialize(_proper(contracted), "edges")
-    if not moves:
-        return edges.select("node", F.col("node").alias("component"))
-    # Composed from the last pass backwards, so that each join is no larger than its own pass.
-    return reduce(lambda later, move: _follow(move, "component", later), reversed(moves))
+    with Workspace(edges.sparkSession, "components") as space:
+        moves: list[DataFrame] = []
+        edges = space.keep(_proper(edges))
+        while not edges.isEmpty():
+            lowest = [
+                F.struct(F.xxhash64(F.lit(len(moves)), end).alias("hash"), F.col(end).alias("node"))
+                for end in ("node", "neighbour")
+            ]
+            move = edges.groupBy("node").agg(F.min(F.least(*lowest))["node"].alias("component"))
+            moves.append(space.keep(move))
+            contracted = _follow(_follow(edges, "node", moves[-1]), "neighbour", moves[-1])
+            before, edges = edges, space.keep(_proper(contracted))
+            space.free(before)
+        if not moves:
+            return edges.select("node", F.col("node").alias("component")).limit(0)
+        # Composed from the last pass backwards, so that each join is no larger than its own pass.
+        composed = reduce(lambda later, move: _follow(move, "component", later), reversed(moves))
+        return materialize(composed, "components")
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -64,29 +67,51 @@ def greedy_matching(
     """The pairs accepted by going through each group's candidates from the cheapest up.
 
     Ties go by ``left`` and then ``right``, and a candidate is accepted unless one of its ends is
-    already paired. A group of at most ``max_per_task`` candidates is walked by one task. A larger
-    one is first thinned out: a candidate that is the best of both its ends is certain to be
-    accepted, so all of those are taken at once and their rivals removed, until the rest fits.
+    already paired. One task walks a group, at once, unless it has over ``max_per_task`` candidates.
+    Only those groups go on: they are split into their connected parts, and a part that is still too
+    large is thinned out. A candidate that is the best of both its ends is certain to be accepted,
+    so all of those are taken and their rivals removed, until the rest fits.
     """
     columns, order = candidates.columns, [cost, left, right]
-    accepted = []
-    while True:
-        candidates = materialize(candidates, "candidates")
-        oversized = candidates.groupBy(group).count().where(F.col("count") > max_per_task)
-        if oversized.isEmpty():
-            accepted.append(_walk_groups(candidates, group, order))
-            return reduce(DataFrame.unionByName, accepted).select(*columns)
-        certain = candidates
-        for end in (left, right):
-            best = candidates.groupBy(group, end).agg(F.min(F.struct(*order)).alias("best"))
-            certain = certain.join(best.select(group, "best.*"), [group, *order], "left_semi")
-        certain = materialize(certain, "pairs")
-        accepted.append(certain)
-        for end in (left, right):
-            candidates = candidates.join(certain.select(group, end), [group, end], "left_anti")
-
-
-def _walk_groups(candidates: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    accepted, is_split = [], False
+    with Workspace(candidates.sparkSession, "matching") as space:
+        candidates = space.keep(candidates.withColumn("_part", F.xxhash64(group)))
+        while True:
+            sizes = candidates.groupBy("_part").count()
+            oversized = space.keep(sizes.where(F.col("count") > max_per_task).select("_part"))
+            walked = _walk_parts(candidates.join(oversized, "_part", "left_anti"), group, order)
+            if oversized.isEmpty():
+                found = reduce(DataFrame.unionByName, accepted, walked)
+                return materialize(found.select(*columns), "matching")
+            accepted.append(space.keep(walked))
+            rest = candidates.join(oversized, "_part", "left_semi")
+            if is_split:
+                accepted.append(space.keep(_best_of_both_ends(rest, group, order)))
+                for end in (left, right):
+                    rest = rest.join(accepted[-1].select(group, end), [group, end], "left_anti")
+            else:
+                rest, is_split = _in_connected_parts(rest, group, left, right), True
+            before, candidates = candidates, space.keep(rest)
+            space.free(before)
+
+
+def _in_connected_parts(candidates: DataFrame, group: str, left: str, right: str) -> DataFrame:
+    # Ends whose hashes collide only join two parts, which are then walked together.
+    one, other = (F.xxhash64(F.lit(end), group, end) for end in (left, right))
+    ways = [F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((one, other), (other, one))]
+    parts = connected_components(candidates.select(F.inline(F.array(*ways))))
+    return _follow(candidates.withColumn("_part", one), "_part", parts)
+
+
+def _best_of_both_ends(candidates: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    certain = candidates
+    for end in order[1:]:
+        best = candidates.groupBy(group, end).agg(F.min(F.struct(*order)).alias("best"))
+        certain = certain.join(best.select(group, "best.*"), [group, *order], "left_semi")
+    return certain
+
+
+def _walk_parts(candidates: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     _, left, right = order
     # Times come in with the session's zone but must go back in UTC.
     result_schema = to_arrow_schema(candidates.schema)
@@ -101,4 +126,4 @@ def _walk_groups(candidates: DataFrame, group: str, order: Sequence[str]) -> Dat
                 kept.append(row)
         return table.take(kept).cast(result_schema)
 
-    return candidates.groupBy(group).applyInArrow(walk, candidates.schema)
+    return candidates.groupBy("_part", group).applyInArrow(walk, candidates.schema)

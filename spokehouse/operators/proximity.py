@@ -7,69 +7,85 @@ position, as they do when a placeholder is listed, they take part in the search
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import geo
+from spokehouse.session import shuffle_width
+from spokehouse.sources.scratch import materialize
 
 # The grid only proposes candidates, so it is made this much more generous than the true distance.
 MARGIN_M = 0.01
 SITES_PER_SHARE = 64
-LINKS_IN_FIRST_BAND = 64
+SITES_IN_FIRST_RING = 128
+RING_GROWTH, MOST_RINGS = 4, 8
 
 
-def site_links(sites: DataFrame, radius_m: float) -> DataFrame:
-    """Each ``site`` with every ``other_site`` within ``radius_m``, itself included.
+def site_links(
+    sites: DataFrame, radius_m: float, others: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each row of ``sites`` with the rows of ``others`` whose ``other_site`` is within ``radius_m``.
 
-    Sites meet only in the grid cubes around them. A crowded cube is cut into shares by a hash, so
-    that its comparisons are spread over many tasks.
+    Only rows that agree in the columns ``by`` are linked. Without ``others``, the sites are linked
+    with each other and themselves. Rows meet only in the grid cubes around them, and a crowded
+    cube is cut into shares by a hash, so that its comparisons are spread over many tasks.
 
     Order links by ``micrometres``, in which distances that differ only by floating-point error tie.
     """
-    side = 2 * (geo.chord_m(radius_m) + MARGIN_M)
-    point = geo.point_in_space(F.col("site"))
-    placed = sites.select("site", geo.cube_of(point, side).alias("cube"))
-    crowding = placed.groupBy("cube").agg(F.ceil(F.count("*") / SITES_PER_SHARE).alias("shares"))
-    targets = placed.join(crowding, "cube").select(
-        "cube",
-        F.pmod(F.xxhash64("site"), "shares").alias("share"),
-        F.col("site").alias("other_site"),
-    )
+    others = sites.select(F.col("site").alias("other_site")) if others is None else others
+    side = _cube_side(radius_m)
+    placed = others.withColumn("cube", geo.cube_of(geo.point_in_space(F.col("other_site")), side))
+    count = F.ceil(F.count_distinct("other_site") / SITES_PER_SHARE)
+    crowding = materialize(placed.groupBy("cube").agg(count.alias("shares")), "cubes")
+    targets = placed.join(crowding, "cube").withColumn("share", F.pmod(F.xxhash64("other_site"), "shares"))
     probes = (
-        sites.select("site", F.explode(geo.cubes_around(point, side)).alias("cube"))
+        sites.withColumn("cube", F.explode(geo.cubes_around(geo.point_in_space(F.col("site")), side)))
         .join(crowding, "cube")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )
     # The join's input is far smaller than its output, so adaptive execution would merge its tasks.
-    keys = ["cube", "share"]
-    tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distance = geo.distance_m(F.col("site"), F.col("other_site"))
+    keys, tasks = [*by, "cube", "share"], shuffle_width(sites.sparkSession)
     return (
         probes.repartition(tasks, *keys)
         .join(targets.repartition(tasks, *keys), keys)
-        .select("site", "other_site", distance.alias("distance_m"))
+        .drop("cube", "share", "shares")
+        .withColumn("distance_m", geo.distance_m(F.col("site"), F.col("other_site")))
         .where(F.col("distance_m") <= radius_m)
         .withColumn("micrometres", F.rint(F.col("distance_m") * 1e6))
     )
 
 
-def distance_bands(links: DataFrame) -> Iterator[DataFrame]:
-    """``links`` in bands of rising distance, for searches that mostly end close by.
+class Ring(NamedTuple):
+    """One step of a search that widens: its radius, and the links that it can vouch for."""
+
+    radius_m: float
+    max_micrometres: float
+
+    def links(self, sites: DataFrame, others: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The links within this ring; with any of them come all that tie with it."""
+        found = site_links(sites, self.radius_m, others, by)
+        return found.where(F.col("micrometres") <= self.max_micrometres)
+
 
-    The first band holds about ``LINKS_IN_FIRST_BAND`` per site and each further one eight times
-    as many, so the denser the sites lie, the shorter the first bands are.
+def growing_rings(sites: DataFrame, radius_m: float) -> list[Ring]:
+    """Rings that end at ``radius_m``, for searches that mostly end close by.
+
+    The first is the widest at which no grid cube holds over ``SITES_IN_FIRST_RING`` of ``sites``.
     """
-    total, sites = links.agg(F.count("*"), F.count_if(F.col("site") == F.col("other_site"))).first()
-    shares, size = [], LINKS_IN_FIRST_BAND * sites
-    while size < total:
-        shares.append(size / total)
-        size *= 8
-    limits = links.approxQuantile("micrometres", shares, shares[0] / 4) if shares else []
-    for start, end in pairwise([0, *sorted(set(limits)), math.inf]):
-        yield links.where((F.col("micrometres") >= start) & (F.col("micrometres") < end))
+    radii = [radius_m / RING_GROWTH**step for step in range(MOST_RINGS)]
+    point = geo.point_in_space(F.col("site"))
+    cubes = F.posexplode(F.array(*(geo.cube_of(point, _cube_side(radius)) for radius in radii)))
+    counts = sites.select(cubes.alias("step", "cube")).groupBy("step", "cube").count()
+    (crowded,) = counts.where(F.col("count") > SITES_IN_FIRST_RING).agg(F.max("step")).first()
+    inner = [] if crowded is None else radii[1 : crowded + 2]
+    return [*(Ring(r, r * 1e6 - 1) for r in reversed(inner)), Ring(radius_m, math.inf)]
+
+
+def _cube_side(radius_m: float) -> float:
+    return 2 * (geo.chord_m(radius_m) + MARGIN_M)
 
 
 def cell_of(site: Column, radius_m: float) -> Column:

@@ -10,6 +10,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -52,9 +55,13 @@ def widen_shuffles(spark: SparkSession, partitions: int = 4000) -> None:
     Adaptive execution merges partitions that are too small, but outside joins it does not split
     large ones, and the default of 200 is far too few for terabytes.
     """
-    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if not any(spark.conf.get(key, None) for key in (initial, "spark.sql.shuffle.partitions")):
-        spark.conf.set(initial, partitions)
+    if not any(spark.conf.get(key, None) for key in (INITIAL_PARTITIONS, SHUFFLE_PARTITIONS)):
+        spark.conf.set(INITIAL_PARTITIONS, partitions)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def local_session(

@@ -116,7 +116,12 @@ def test_crowded_cubes_are_split_without_losing_links(station_info, positions, m
     assert proximity.site_links(sites, 500).count() == expected
 
 
-def test_nearest_stocked(hourly_readings, station_info, positions, lows):
+@pytest.fixture(params=[12, 1000], ids=["in rings", "at once"])
+def first_ring(request, monkeypatch):
+    monkeypatch.setattr(proximity, "SITES_IN_FIRST_RING", request.param)
+
+
+def test_nearest_stocked(hourly_readings, station_info, positions, lows, first_ring):
     expected = {key: None for key, low in lows.items() if low == 0}
     for _, hour, name, other in reversed(offers(positions, lows, at_least=1)):
         expected[hour, name] = other
@@ -126,9 +131,7 @@ def test_nearest_stocked(hourly_readings, station_info, positions, lows):
     assert {(hour.hour, name): other for name, hour, other, *_ in found} == expected
 
 
-@pytest.mark.parametrize("first_band", [3, 1000], ids=["in bands", "at once"])
-def test_rebalancing_pairs(hourly_readings, station_info, positions, lows, first_band, monkeypatch):
-    monkeypatch.setattr(proximity, "LINKS_IN_FIRST_BAND", first_band)
+def test_rebalancing_pairs(hourly_readings, station_info, positions, lows, first_ring):
     candidates = [offer[1:] for offer in offers(positions, lows, at_least=15)]
     found = as_tuples(neighbourhoods.rebalancing_pairs(hourly_readings, station_info))
     assert sorted((hour.hour, name, donor) for hour, name, donor, *_ in found) == sorted(

@@ -13,8 +13,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.values import let
 from spokehouse.llm.documents import KEY, join_notes, keyed, packed
-from spokehouse.llm.expressions import indices, let, or_empty
+from spokehouse.llm.expressions import indices, or_empty
 from spokehouse.sources.scratch import Workspace, materialize
 
 # ASCII letters and digits, and every character outside ASCII.

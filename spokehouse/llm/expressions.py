@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where a lambda reads it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indices(count: Column) -> Column:
     """The numbers from 0 to ``count - 1``; none if ``count`` is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

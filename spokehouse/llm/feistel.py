@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.llm.expressions import let
+from spokehouse.functions.values import let
 
 ROUNDS = 10
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)

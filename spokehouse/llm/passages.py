@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.values import let
 from spokehouse.llm.arrays import (
     ODD_FACTOR,
     mix,
@@ -33,7 +34,7 @@ from spokehouse.llm.arrays import (
     true_runs,
 )
 from spokehouse.llm.documents import KEY, KEY_SCHEMA, join_notes, keyed
-from spokehouse.llm.expressions import indices, let, or_empty
+from spokehouse.llm.expressions import indices, or_empty
 from spokehouse.sources.scratch import Workspace, materialize
 
 FEW_OCCURRENCES = 32

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.expressions import let
+from spokehouse.functions.values import let
 from spokehouse.llm.feistel import Feistel
 
 # The 73,049 days of the years 1900 to 2099, as a product of two numbers.

@@ -10,6 +10,9 @@ No tree holds the whole corpus. Exact filters first say which sets must meet, an
 4. Blocks are cut into tiles of bounded weight, and signature trees join each tile. Tiles of one
    block then meet only for the sets that are not yet connected, so a huge group of near copies
    costs linear work.
+
+Totals are stored before they are joined back to their rows: Spark splits a hot key only in a join
+that shuffles both of its sides afresh.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ class JaccardJoin:
         """
         rows = self._grouped(docs)
         smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-        return rows.join(smallest, "group").select(
+        return rows.join(materialize(smallest, "components"), "group").select(
             "doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id"
         )
 
@@ -83,12 +86,16 @@ class JaccardJoin:
             profiles = self._profiles(docs).withColumn("row", F.monotonically_increasing_id())
             profiles = space.keep(profiles)
             sets = space.keep(profiles.groupBy("digest").agg(F.min("row").alias("node")))
-            suspects = space.keep(self._suspects(docs, profiles, sets))
-            members = space.keep(self._block_members(suspects))
+            suspects = space.keep(self._suspects(profiles, sets))
+            rows = space.keep(profiles.join(sets, "digest").select(*KEY, "doc_id", "size", "node"))
+            space.free(profiles)
+            texts = join_notes(keyed(docs), suspects).select("node", "size", "text")
+            suspects = space.keep(texts.dropDuplicates(["node"]))
+            members = space.keep(self._block_members(suspects, space))
             links = space.keep(self._links(self._tiles(members), suspects))
-            classes = space.keep(connected_components(links))
-            across = space.keep(self._links(self._tile_pairs(members, classes), suspects))
-            rows = profiles.join(sets, "digest").withColumnRenamed("node", "group")
+            classes = connected_components(links)
+            across = space.keep(self._links(self._tile_pairs(members, classes, space), suspects))
+            rows = rows.withColumnRenamed("node", "group")
             for moves in (classes, connected_components(across)):
                 rows = rows.join(moves.withColumnRenamed("node", "group"), "group", "left")
                 rows = rows.select(*KEY, "doc_id", "size", F.coalesce("component", "group").alias("group"))
@@ -125,8 +132,8 @@ class JaccardJoin:
         schema = f"{KEY_SCHEMA}, doc_id long, size int, digest binary, lowest array<long>, may_be_private long"
         return keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(profile, schema)
 
-    def _suspects(self, docs: DataFrame, profiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """The distinct sets that may have a partner, as ``node``, ``size`` and one ``text``."""
+    def _suspects(self, profiles: DataFrame, sets: DataFrame) -> DataFrame:
+        """The distinct sets that may have a partner, as ``node``, ``size`` and one ``KEY``."""
         distinct = profiles.withColumnRenamed("row", "node").where(F.col("size") > 0)
         distinct = distinct.join(sets.hint("shuffle_hash"), "node", "left_semi")
         private = (
@@ -137,15 +144,13 @@ class JaccardJoin:
             .groupBy("node")
             .count()
         )
-        suspects = (
+        return (
             distinct.join(private, "node", "left")
             .where(F.coalesce("count", F.lit(0)) <= F.col("may_be_private"))
             .select(*KEY, "node", "size")
         )
-        texts = join_notes(keyed(docs), suspects)
-        return texts.select("node", "size", "text").dropDuplicates(["node"])
 
-    def _block_members(self, suspects: DataFrame) -> DataFrame:
+    def _block_members(self, suspects: DataFrame, space: Workspace) -> DataFrame:
         """Who is in which ``block``. One of each similar pair in a block is ``indexed`` there.
 
         A shingle's block is named after the lowest node that has it, so that the many shingles
@@ -159,7 +164,7 @@ class JaccardJoin:
 
         shingles = F.arrow_udf(lambda texts: by_slices(shingle_lists, texts), "array<long>")
         tokens = suspects.select("node", "size", F.explode(shingles("text")).alias("token"))
-        shared = (
+        shared = space.keep(
             tokens.groupBy("token")
             .agg(F.count("*").alias("times"), F.min("node").alias("block"))
             .where(F.col("times") > 1)
@@ -168,14 +173,14 @@ class JaccardJoin:
         rank, size = F.col("rank"), F.col("size").cast("long")
         # The smaller set of a pair needs a larger share of its own shingles in common.
         indexed = (100 + self.percent) * rank >= 2 * self.percent * size
-        members = (
+        members = space.keep(
             tokens.join(shared.hint("shuffle_hash"), "token")
             .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
             .where(100 * rank >= self.percent * size)
             .groupBy("node", "size", "block")
             .agg(F.bool_or(indexed).alias("indexed"))
         )
-        blocks = (
+        blocks = space.keep(
             members.groupBy("block")
             .agg(F.count("*").alias("sets"), F.bool_or("indexed").alias("any"), self._tile_count(F.lit(True)).alias("tiles"))
             .where((F.col("sets") > 1) & F.col("any"))
@@ -199,11 +204,11 @@ class JaccardJoin:
             F.lit(True).alias("right"),
         )
 
-    def _tile_pairs(self, members: DataFrame, classes: DataFrame) -> DataFrame:
+    def _tile_pairs(self, members: DataFrame, classes: DataFrame, space: Workspace) -> DataFrame:
         """Cells for the pairs in split blocks of which one set is outside the largest class."""
         split = members.where(F.col("tiles") > 1).join(classes, "node", "left")
         split = split.withColumn("class", F.coalesce("component", "node"))
-        largest = (
+        largest = space.keep(
             split.groupBy("block", "class")
             .count()
             .groupBy("block")
@@ -215,7 +220,7 @@ class JaccardJoin:
             F.struct(F.lit(1).alias("grid"), (outside & ~indexed).alias("left"), (indexed & ~outside).alias("right")),
         )
         placed = split.join(largest, "block").select("block", "node", "size", "class", F.inline(grids))
-        shapes = (
+        shapes = space.keep(
             placed.groupBy("block", "grid")
             .agg(*(self._tile_count(F.col(side)).alias(f"{side}_tiles") for side in ("left", "right")))
             .where((F.col("left_tiles") > 0) & (F.col("right_tiles") > 0))

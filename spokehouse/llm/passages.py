@@ -10,7 +10,8 @@ occurs once are unique and go nowhere. The others go to a shard that the anchor
 - If the distinct passages of a shard are still too many for one task, its windows are compared
   by their digests, across the cluster.
 
-Hashes only choose the way; a collision of anchors costs work but changes no result.
+Hashes only choose the way; a collision of anchors costs work but changes no result. Totals are
+stored before they are joined back to their rows, which lets Spark split a hot key in that join.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def with_repeats(
     """
     with Workspace(docs.sparkSession, "passages") as space:
         anchors = space.keep(_anchors(docs, windows))
-        routes = space.keep(_routes(anchors, windows))
+        routes = space.keep(_routes(anchors, space.keep(_shards(anchors, windows))))
         space.free(anchors)
         passages = space.keep(_passages(docs, routes, windows))
         place = F.struct(*PLACE)
@@ -88,9 +89,10 @@ def with_repeats(
         sizes = distinct.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"))
         crowded = space.keep(sizes.where(F.col("bytes") > max_shard_bytes))
         originals = distinct.select("shard", "origin.*", "count", "text")
+        in_crowds = originals.join(crowded, "shard", "left_semi")
         runs = (
             _searched(originals.join(crowded, "shard", "left_anti"), find, index_bytes)
-            .unionByName(_by_digest(originals.join(crowded, "shard", "left_semi"), windows, keep_first))
+            .unionByName(_by_digest(in_crowds, windows, keep_first, space))
             .unionByName(_copies(passages, distinct, keep_first))
         )
         end = F.col("first") + F.col("count") + (windows.length - 1)
@@ -161,17 +163,21 @@ def _anchors(docs: DataFrame, windows: Windows) -> DataFrame:
     return keyed(docs).select(*KEY, "text").mapInArrow(runs, schema)
 
 
-def _routes(anchors: DataFrame, windows: Windows) -> DataFrame:
-    """Per document, the maximal ``runs`` of windows that go to one shard."""
+def _shards(anchors: DataFrame, windows: Windows) -> DataFrame:
+    """The ``shard`` of each anchor that occurs more than once."""
     stretch = F.floor(F.col("first") / (HOME_STRETCH * windows.length))
     home = F.col("doc_hash").bitwiseAND(~0xFFFF) + stretch % 0x10000
     shard = F.when(F.col("times") <= FEW_OCCURRENCES, F.col("home")).otherwise(F.col("anchor"))
-    shards = (
+    return (
         anchors.groupBy("anchor")
         .agg(F.sum(F.col("twice").cast("int") + 1).alias("times"), F.min(home).alias("home"))
         .where(F.col("times") > 1)
         .select("anchor", shard.alias("shard"))
     )
+
+
+def _routes(anchors: DataFrame, shards: DataFrame) -> DataFrame:
+    """Per document, the maximal ``runs`` of windows that go to one shard."""
     run = F.struct("first", (F.col("first") + F.col("count")).alias("end"), "shard")
     routed = (
         anchors.join(shards.hint("shuffle_hash"), "anchor")
@@ -230,7 +236,7 @@ def _searched(passages: DataFrame, find: Finder, index_bytes: int) -> DataFrame:
     return shards.mapInArrow(search, f"{KEY_SCHEMA}, first int, count int")
 
 
-def _by_digest(passages: DataFrame, windows: Windows, keep_first: bool) -> DataFrame:
+def _by_digest(passages: DataFrame, windows: Windows, keep_first: bool, space: Workspace) -> DataFrame:
     def digests(units: Column) -> Column:
         return F.transform(
             indices(F.col("count")), lambda at: _digest(windows.cut(units, at, F.lit(windows.length)))
@@ -240,7 +246,7 @@ def _by_digest(passages: DataFrame, windows: Windows, keep_first: bool) -> DataF
         *PLACE, F.posexplode(let(windows.units(F.col("text")), digests)).alias("at", "digest")
     )
     each = each.select(*KEY, (F.col("first") + F.col("at")).alias("first"), "digest")
-    repeated = (
+    repeated = space.keep(
         each.groupBy("digest")
         .agg(F.count("*").alias("times"), F.min(F.struct(*PLACE)).alias("origin"))
         .where(F.col("times") > 1)

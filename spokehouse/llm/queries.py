@@ -7,6 +7,8 @@ counts and digests, which are easy to compare between runs; the operators give t
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,3 +136,8 @@ def sampled_encodings(
     """Two distinct sampled encodings of each document, and whether they decode to its text."""
     vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def statement(name: str) -> str:
+    """DuckDB SQL that states the result of the report ``name`` for distinct, non-null ids."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

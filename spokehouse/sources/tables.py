@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from spokehouse.functions.clock import HOUR_KEYS, utc_date
 from spokehouse.functions.values import named
-from spokehouse.schemas import DATE
+from spokehouse.schemas import DATE, TEXT, record
 from spokehouse.sources import filesystem
 from spokehouse.sources.hours import HourRange, hour_paths, in_any
 from spokehouse.sources.scratch import Workspace
@@ -62,6 +62,11 @@ class Table:
         """Every stored row, with the declared columns."""
         return self._declared(self.scan())
 
+    @property
+    def notes(self) -> str:
+        """A folder for marks that say something about the content, and that ``replace`` voids."""
+        return f"{self.path}/_notes"
+
     def is_built(self) -> bool:
         """Whether a write of the whole table has run to its end."""
         return filesystem.exists(self.spark, f"{self.path}/{BUILT_MARK}")
@@ -72,6 +77,7 @@ class Table:
         They are written to the side first, so a job that fails leaves the old content readable.
         """
         if self.partition_by:
+            self._empty(filesystem.matching(self.spark, self.notes))
             # A folder loses its mark when it is replaced; those that keep it got no new rows.
             folders = "/".join([self.path, *(f"{key}=*" for key in self.partition_by)])
             for folder in filesystem.matching(self.spark, folders):
@@ -109,9 +115,10 @@ class Table:
             filesystem.move(self.spark, file, place)
 
     def _empty(self, paths: Collection[str]) -> None:
-        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+        # Divided by a key, a write without rows leaves no data file behind.
+        nothing = no_rows(self.spark, record(key=TEXT, value=TEXT)).write.partitionBy("key")
         for path in sorted(paths):
-            nothing.write.mode("overwrite").parquet(path)
+            nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.schema)

@@ -139,7 +139,16 @@ def test_clustered_files_are_sorted_by_the_key(spark, table):
         assert names == sorted(names)
 
 
-def test_a_hot_key_is_written_by_several_tasks(spark):
+@pytest.fixture
+def small_tasks(spark):
+    """Tasks aim at 4 MB and not 64, so that a few rows are more than one task's share."""
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "4m")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_a_hot_key_is_written_by_several_tasks(spark, small_tasks):
     copies = spark.range(400_000, numPartitions=8).select(
         F.lit(1).alias("day"), F.lit("hub").alias("name"), F.md5(F.col("id").cast("string"))
     )
@@ -147,7 +156,7 @@ def test_a_hot_key_is_written_by_several_tasks(spark):
     assert len(set(tasks.toArrow()["task"].to_pylist())) > 1
 
 
-def test_a_shuffle_that_is_lost_halfway_gives_each_row_once(spark):
+def test_a_shuffle_that_is_lost_halfway_gives_each_row_once(spark, small_tasks):
     rows = spark.range(200_000, numPartitions=8).select(
         F.lit(1).alias("day"), (F.col("id") % 3).alias("name"), "id", F.md5(F.hex("id"))
     )

@@ -51,7 +51,9 @@ def winnow(words: Column, span: int) -> Column:
 
     # A rank has the position in its low bits, so the leftmost of equal hashes is the lowest.
     ranks = F.transform(
-        indices(F.size(words) - gram + 1), lambda at: fingerprint(at).bitwiseAND(~POSITION_MASK) + at
+        indices(
+            F.size(words) - gram + 1
+        ), lambda at: fingerprint(at).bitwiseAND(~POSITION_MASK) + at
     )
     return F.transform(F.array_distinct(let(ranks, lowest)), kept)
 
@@ -138,7 +140,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _test_fingerprints(windows: DataFrame, spans: list[int]) -> DataFrame:
-    """The fingerprint of each window's first ``span`` words, where it lies, and the window's size."""
+    """Each window's size, and the fingerprint of its first ``span`` words with its offset."""
     first = F.lit(None)
     for span in spans:
         kept = let(F.slice("words", 1, span), lambda words: winnow(words, span))[0]

@@ -56,7 +56,7 @@ class DiskQueue:
         self._waiting.setdefault(priority, deque()).append(entry)
 
     def pop(self, enough: float = np.inf) -> np.ndarray:
-        """The oldest blocks of the lowest priority: all of them, or until there are ``enough`` rows."""
+        """The oldest blocks of the lowest priority: all, or until there are ``enough`` rows."""
         priority = self.lowest()
         entries, blocks, rows = self._waiting[priority], [], 0
         while entries and rows < enough:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def indices(count: Column) -> Column:
     """The numbers from 0 to ``count - 1``; none if ``count`` is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(
+        F.array().cast("array<int>")
+    )
 
 
 def or_empty(values: Column) -> Column:

@@ -43,7 +43,9 @@ KEY_PLACES = [
 ]
 NEIGHBOUR_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 # Capitals, and the signs that people write for letters, with the letters they stand for.
-PLAIN_LETTERS = str.maketrans(string.ascii_uppercase + "4@310$57", string.ascii_lowercase + "aaeiosst")
+PLAIN_LETTERS = str.maketrans(
+    string.ascii_uppercase + "4@310$57", string.ascii_lowercase + "aaeiosst"
+)
 YEAR = re.compile(r"(?:19|20)[0-9]{2}")
 DATES = [
     re.compile(rf"{first}(?P<gap>[-/._]?){second}(?P=gap){third}")

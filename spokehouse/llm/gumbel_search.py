@@ -76,7 +76,9 @@ def top_paths(
         for score, part in zip(scores, parts):
             heapq.heappush(queue, (-score, next(order), part))
     threshold = -queue[0][0] if queue else -inf
-    return [Sample(path, log_prob, _log_inclusion(log_prob - threshold)) for path, log_prob in found]
+    return [
+        Sample(path, log_prob, _log_inclusion(log_prob - threshold)) for path, log_prob in found
+    ]
 
 
 def _dive(lattice: Lattice, prefix: np.ndarray, rest: Callable, random: Random) -> np.ndarray:

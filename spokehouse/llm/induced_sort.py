@@ -108,7 +108,9 @@ class _Level:
             # Equal names are equal substrings; only the first different ones need comparing.
             common = seeds[block[:, POSITION] + block[:, COMMON]] - positions
             paired = np.flatnonzero(partners != NOBODY)
-            common[paired] += self._common_prefix(*((ends + common)[paired] for ends in (positions, partners)))
+            common[paired] += self._common_prefix(
+                *((ends + common)[paired] for ends in (positions, partners))
+            )
             yield np.column_stack([positions, partners, common])
 
     def _suffixes_of_distinct(self) -> Iterator[np.ndarray]:
@@ -159,7 +161,9 @@ class _Level:
         with DiskQueue(QUEUE_BLOCKS * self.block_rows) as stack:
             for number, block in enumerate(blocks):
                 turned = block[: None if number else 0 : -1]
-                stack.push(-number, np.column_stack([turned[:, c] for c in (PARTNER, POSITION, COMMON)]))
+                stack.push(
+                    -number, np.column_stack([turned[:, c] for c in (PARTNER, POSITION, COMMON)])
+                )
             yield _tuples(block[-1:, POSITION])
             while stack.lowest() is not None:
                 yield stack.pop()
@@ -183,7 +187,9 @@ class _Level:
             groups = np.searchsorted(starts, key(block[:, POSITION]), "right") - 1
             order = np.argsort(groups.astype(np.min_scalar_type(len(starts))), kind="stable")
             cuts = np.flatnonzero(run_starts(groups[order]))
-            for group, part in zip(groups[order[cuts]], np.split(block.take(order, axis=0), cuts[1:])):
+            for group, part in zip(
+                groups[order[cuts]], np.split(block.take(order, axis=0), cuts[1:])
+            ):
                 queue.push(group, part)
 
         with DiskQueue(QUEUE_BLOCKS * self.block_rows) as queue:
@@ -241,7 +247,9 @@ class _Level:
             open_pairs = open_pairs[equal]
             if enough is not None:
                 open_pairs = open_pairs[common[open_pairs] < enough[open_pairs]]
-            width = min(2 * width, WIDEST_COMPARISON, 16 * self.block_rows // max(len(open_pairs), 1) + 8)
+            width = min(
+                2 * width, WIDEST_COMPARISON, 16 * self.block_rows // max(len(open_pairs), 1) + 8
+            )
         return common
 
 

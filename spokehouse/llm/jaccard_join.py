@@ -98,11 +98,13 @@ class JaccardJoin:
             rows = rows.withColumnRenamed("node", "group")
             for moves in (classes, connected_components(across)):
                 rows = rows.join(moves.withColumnRenamed("node", "group"), "group", "left")
-                rows = rows.select(*KEY, "doc_id", "size", F.coalesce("component", "group").alias("group"))
+                rows = rows.select(
+                    *KEY, "doc_id", "size", F.coalesce("component", "group").alias("group")
+                )
             return materialize(rows, "near-duplicates")
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
-        """Per row, its set's ``digest``, ``lowest`` shingles and how many of those may be private."""
+        """Per row, its set's ``digest``, ``lowest`` shingles and how many may be private."""
         words, percent = self.words, self.percent
 
         def margin(size: np.ndarray) -> np.ndarray:
@@ -129,8 +131,13 @@ class JaccardJoin:
                     }
                 )
 
-        schema = f"{KEY_SCHEMA}, doc_id long, size int, digest binary, lowest array<long>, may_be_private long"
-        return keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(profile, schema)
+        schema = (
+            f"{KEY_SCHEMA}, doc_id long, size int, digest binary, lowest array<long>, "
+            "may_be_private long"
+        )
+        return keyed(docs).withColumn(
+            "doc_id", F.col("doc_id").cast("long")
+        ).mapInArrow(profile, schema)
 
     def _suspects(self, profiles: DataFrame, sets: DataFrame) -> DataFrame:
         """The distinct sets that may have a partner, as ``node``, ``size`` and one ``KEY``."""
@@ -182,7 +189,11 @@ class JaccardJoin:
         )
         blocks = space.keep(
             members.groupBy("block")
-            .agg(F.count("*").alias("sets"), F.bool_or("indexed").alias("any"), self._tile_count(F.lit(True)).alias("tiles"))
+            .agg(
+                F.count("*").alias("sets"),
+                F.bool_or("indexed").alias("any"),
+                self._tile_count(F.lit(True)).alias("tiles"),
+            )
             .where((F.col("sets") > 1) & F.col("any"))
         )
         return members.join(blocks.select("block", "tiles"), "block")
@@ -216,13 +227,28 @@ class JaccardJoin:
         )
         outside, indexed = F.col("class") != F.col("largest"), F.col("indexed")
         grids = F.array(
-            F.struct(F.lit(0).alias("grid"), (outside & indexed).alias("left"), F.lit(True).alias("right")),
-            F.struct(F.lit(1).alias("grid"), (outside & ~indexed).alias("left"), (indexed & ~outside).alias("right")),
+            F.struct(
+                F.lit(0).alias("grid"),
+                (outside & indexed).alias("left"),
+                F.lit(True).alias("right"),
+            ),
+            F.struct(
+                F.lit(1).alias("grid"),
+                (outside & ~indexed).alias("left"),
+                (indexed & ~outside).alias("right"),
+            ),
+        )
+        placed = split.join(largest, "block").select(
+            "block", "node", "size", "class", F.inline(grids)
         )
-        placed = split.join(largest, "block").select("block", "node", "size", "class", F.inline(grids))
         shapes = space.keep(
             placed.groupBy("block", "grid")
-            .agg(*(self._tile_count(F.col(side)).alias(f"{side}_tiles") for side in ("left", "right")))
+            .agg(
+                *(
+                    self._tile_count(F.col(side)).alias(f"{side}_tiles")
+                    for side in ("left", "right")
+                )
+            )
             .where((F.col("left_tiles") > 0) & (F.col("right_tiles") > 0))
         )
 
@@ -247,13 +273,17 @@ class JaccardJoin:
             for pack in packs(batches, "cell", 1 << 19):
                 tokens, offsets = shingle_sets(pack["text"], words)
                 cell, classes, left, right = (
-                    pack[name].to_numpy(zero_copy_only=False) for name in ("cell", "class", "left", "right")
+                    pack[name].to_numpy(zero_copy_only=False) for name in (
+                        "cell", "class", "left", "right"
+                    )
                 )
                 bounds, links = np.append(np.flatnonzero(run_starts(cell)), len(cell)), []
                 for start, end in zip(bounds, bounds[1:]):
                     own = offsets[start : end + 1]
                     sides = np.flatnonzero(left[start:end]), np.flatnonzero(right[start:end])
-                    found = spanning_links(tokens[own[0] : own[-1]], own - own[0], sides, classes[start:end], percent)
+                    found = spanning_links(
+                        tokens[own[0] : own[-1]], own - own[0], sides, classes[start:end], percent
+                    )
                     links += [(start + one, start + other) for one, other in found]
                 ends = classes[np.array(links, np.int64).reshape(-1, 2)]
                 yield pa.record_batch({"node": ends.ravel(), "neighbour": ends[:, ::-1].ravel()})

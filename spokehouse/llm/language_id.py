@@ -62,7 +62,9 @@ class LanguageModel:
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
             best = pa.array(self.languages).take(chances.argmax(axis=1))
             score = pc.if_else(lettered, chances.max(axis=1), 0.0)
-            fields = [pc.if_else(lettered, best, UNDETERMINED), score, pc.greater_equal(score, min_score)]
+            fields = [
+                pc.if_else(lettered, best, UNDETERMINED), score, pc.greater_equal(score, min_score)
+            ]
             return pa.StructArray.from_arrays(fields, ["lang", "score", "accepted"])
 
         if not self.languages:
@@ -81,7 +83,7 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, max_rows: int = 5000, dimensions: int = 16) -> LanguageModel:
-    """Fit a model on the driver, from at most ``max_rows`` of the documents that have a ``lang``."""
+    """Fit a model on the driver, from at most ``max_rows`` documents that have a ``lang``."""
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(docs, labels, max_rows).toArrow().sort_by("doc_id")
     languages, targets = np.unique(sample["label"].to_pylist(), return_inverse=True)
@@ -107,7 +109,9 @@ def subword_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     following = eights(letters)[starts]
     buckets = np.empty((len(starts), len(GRAM_LENGTHS)), np.int64)
     for column, length in enumerate(GRAM_LENGTHS):
-        buckets[:, column] = (following & LOW_BYTES[length]) * ODD_FACTOR >> np.uint64(64 - BUCKET_BITS)
+        buckets[:, column] = (
+            following & LOW_BYTES[length]
+        ) * ODD_FACTOR >> np.uint64(64 - BUCKET_BITS)
     return buckets.ravel(), np.searchsorted(starts, offsets) * len(GRAM_LENGTHS)
 
 

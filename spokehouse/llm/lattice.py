@@ -44,7 +44,9 @@ class Lattice:
         self.word_starts = np.flatnonzero(opens)
         self.word_offsets = np.searchsorted(self.word_starts, self.byte_offsets)
         words = binary_array(data, self.word_starts).dictionary_encode()
-        self.entries = self._build(*flat_bytes(words.dictionary), vocabulary)[words.indices.to_numpy()]
+        self.entries = self._build(
+            *flat_bytes(words.dictionary), vocabulary
+        )[words.indices.to_numpy()]
 
     def _build(self, data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Make the edges of the distinct words, and return each word's first node."""
@@ -121,7 +123,7 @@ class Lattice:
 
 
 def _matches(data: np.ndarray, place: np.ndarray, remaining: np.ndarray, vocabulary: Vocabulary):
-    """The nodes, length and pieces of all edges, by length; a character without a piece goes by bytes."""
+    """The nodes, length and pieces of all edges, by length. Unknown characters go by bytes."""
     found, has_character = [], np.zeros(len(place), bool)
     nodes, state, length = np.arange(1, len(place)), np.zeros(len(place) - 1, np.int64), 0
     first_bytes = data[place[1:]]

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 LANES = 256
 LANE = np.dtype("<u2")
@@ -39,16 +40,16 @@ COMPARISON = pa.struct(
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of ``text``, a kilobyte of binary."""
-    return _per_row(lambda own: _sum(_paragraphs(own)).tobytes(), "binary", pa.binary(), text)
+    return _per_row(lambda own: _sum(_paragraphs(own)).tobytes(), pa.binary(), text)
 
 
 def updated(stored: Column, inserted: Column, deleted: Column) -> Column:
-    """A ``stored`` fingerprint with the paragraphs of one text added and those of another removed."""
+    """A ``stored`` fingerprint with one text's paragraphs added and another's removed."""
 
     def update(old: bytes | None, new: bytes | None, gone: bytes | None) -> bytes:
         return (_lanes(old) + _sum(_paragraphs(new)) - _sum(_paragraphs(gone))).tobytes()
 
-    return _per_row(update, "binary", pa.binary(), stored, inserted, deleted)
+    return _per_row(update, pa.binary(), stored, inserted, deleted)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -57,7 +58,9 @@ def likeness(one: Column, other: Column) -> Column:
     It is 1 only for equal fingerprints, and otherwise has a standard error of about 0.06 unless a
     text repeats one paragraph over 30,000 times. Null counts as the zero fingerprint.
     """
-    return _per_row(lambda a, b: _likeness(_lanes(a), _lanes(b)), "double", pa.float64(), one, other)
+    return _per_row(
+        lambda a, b: _likeness(_lanes(a), _lanes(b)), pa.float64(), one, other
+    )
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -80,15 +83,17 @@ def compare_revision(text: Column, revised: Column, other: Column) -> Column:
         near = _likeness(old, now), _likeness(old, _sum(_paragraphs(unrelated)))
         return old.tobytes(), now.tobytes(), *near
 
-    result = "struct<fingerprint binary, revised_fingerprint binary, near_revised double, near_other double>"
-    return _per_row(compare, result, COMPARISON, text, revised, other)
+    return _per_row(compare, COMPARISON, text, revised, other)
 
 
-def _per_row(function, result: str, arrow_type: pa.DataType, *columns: Column) -> Column:
+def _per_row(function, arrow_type: pa.DataType, *columns: Column) -> Column:
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array([function(*(one.as_py() for one in row)) for row in zip(*arrays)], arrow_type)
+        return pa.array(
+            [function(*(one.as_py() for one in row)) for row in zip(*arrays)], arrow_type
+        )
 
-    return F.arrow_udf(apply, result)(*(column.cast("binary") for column in columns))
+    udf = F.arrow_udf(apply, from_arrow_type(arrow_type))
+    return udf(*(column.cast("binary") for column in columns))
 
 
 def _paragraphs(text: bytes | None) -> Iterable[bytes]:

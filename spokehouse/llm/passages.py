@@ -83,7 +83,11 @@ def with_repeats(
         place = F.struct(*PLACE)
         distinct = space.keep(
             passages.groupBy("shard", "digest", "count")
-            .agg(F.first("text").alias("text"), F.min(place).alias("origin"), F.max(place).alias("last"))
+            .agg(
+                F.first("text").alias("text"),
+                F.min(place).alias("origin"),
+                F.max(place).alias("last"),
+            )
             .withColumn("copied", F.col("origin") != F.col("last"))
         )
         sizes = distinct.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"))
@@ -97,7 +101,9 @@ def with_repeats(
         )
         end = F.col("first") + F.col("count") + (windows.length - 1)
         span = F.struct(F.col("first").alias("start"), end.alias("end"))
-        repeats = materialize(runs.groupBy(*KEY).agg(F.collect_set(span).alias("repeats")), "repeats")
+        repeats = materialize(
+            runs.groupBy(*KEY).agg(F.collect_set(span).alias("repeats")), "repeats"
+        )
     rows = join_notes(keyed(docs), repeats, "left")
     return rows.select(
         F.col("doc_id").cast("long"), "text", or_empty(F.col("repeats")).alias("repeats")
@@ -121,7 +127,9 @@ def covered(repeats: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, pa.Arra
     inside = np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
     bounds = [pa.array(edge - apart[text], pa.int32()) for edge in (starts, ends)]
     firsts = pa.array(np.searchsorted(text, np.arange(len(offsets))), pa.int32())
-    return inside, pa.ListArray.from_arrays(firsts, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+    return inside, pa.ListArray.from_arrays(
+        firsts, pa.StructArray.from_arrays(bounds, ["start", "end"])
+    )
 
 
 def _anchors(docs: DataFrame, windows: Windows) -> DataFrame:
@@ -134,7 +142,9 @@ def _anchors(docs: DataFrame, windows: Windows) -> DataFrame:
             numbers, offsets = values(batch["text"])
             if len(numbers) < length:
                 continue
-            grams = mix(sliding(numbers, gram, lambda a, b: (a ^ a >> np.uint64(29)) * ODD_FACTOR + b))
+            grams = mix(
+                sliding(numbers, gram, lambda a, b: (a ^ a >> np.uint64(29)) * ODD_FACTOR + b)
+            )
             ranks = grams & ~low_half | np.arange(len(grams), dtype=np.uint64)
             lowest = sliding(ranks, length - gram + 1, np.minimum)
             # Runs are cut where the choice moves, and where a text's windows begin and end.
@@ -236,10 +246,14 @@ def _searched(passages: DataFrame, find: Finder, index_bytes: int) -> DataFrame:
     return shards.mapInArrow(search, f"{KEY_SCHEMA}, first int, count int")
 
 
-def _by_digest(passages: DataFrame, windows: Windows, keep_first: bool, space: Workspace) -> DataFrame:
+def _by_digest(
+    passages: DataFrame, windows: Windows, keep_first: bool, space: Workspace
+) -> DataFrame:
     def digests(units: Column) -> Column:
         return F.transform(
-            indices(F.col("count")), lambda at: _digest(windows.cut(units, at, F.lit(windows.length)))
+            indices(F.col("count")), lambda at: _digest(
+                windows.cut(units, at, F.lit(windows.length))
+            )
         )
 
     each = passages.repartition(*PLACE).select(
@@ -251,12 +265,16 @@ def _by_digest(passages: DataFrame, windows: Windows, keep_first: bool, space: W
         .agg(F.count("*").alias("times"), F.min(F.struct(*PLACE)).alias("origin"))
         .where(F.col("times") > 1)
     )
-    return _but_origin(each.join(repeated, "digest"), keep_first).select(*PLACE, F.lit(1).alias("count"))
+    return _but_origin(each.join(repeated, "digest"), keep_first).select(
+        *PLACE, F.lit(1).alias("count")
+    )
 
 
 def _copies(passages: DataFrame, distinct: DataFrame, keep_first: bool) -> DataFrame:
     copied = distinct.where("copied").select("digest", "origin")
-    return _but_origin(passages.join(copied.hint("shuffle_hash"), "digest"), keep_first).select(*PLACE, "count")
+    return _but_origin(
+        passages.join(copied.hint("shuffle_hash"), "digest"), keep_first
+    ).select(*PLACE, "count")
 
 
 def _but_origin(occurrences: DataFrame, keep_first: bool) -> DataFrame:

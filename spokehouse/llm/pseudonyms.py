@@ -44,7 +44,9 @@ def _in_layout(value: Column, change: Callable[[Column], Column]) -> Column:
     changed = let(F.regexp_replace(value, "[^0-9A-Z]", ""), change)
     return let(
         changed,
-        lambda new: F.when(new.isNotNull(), _interleave(F.split(value, "[0-9A-Z]"), F.split(new, ""))),
+        lambda new: F.when(
+            new.isNotNull(), _interleave(F.split(value, "[0-9A-Z]"), F.split(new, ""))
+        ),
     )
 
 
@@ -55,7 +57,9 @@ def _email(value: Column, cipher: Feistel) -> Column:
 
 def _with_luhn_digit(payload: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)
+        return F.when(
+            place % 2 == 0, F.translate(digit, "0123456789", "0246813579")
+        ).otherwise(digit)
 
     digits = F.transform(F.split(F.reverse(payload), ""), weighted)
     total = F.aggregate(digits, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
@@ -136,7 +140,11 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
 
 KINDS = (
-    Kind("email", r"(?<![.%+_-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
+    Kind(
+        "email",
+        r"(?<![.%+_-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+        _email,
+    ),
     Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,6} [A-Z\d]{1,4})", _iban),
     Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
@@ -183,6 +191,6 @@ def pseudonymised(text: Column, key: str, restore: bool = False) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
-    """``doc_id``, the new ``text`` and what was ``replaced`` for each row; see ``pseudonymised``."""
+    """``doc_id``, the new ``text`` and what was ``replaced``, per row, by ``pseudonymised``."""
     result = pseudonymised(F.col("text"), key, restore).alias("result")
     return docs.select("doc_id", result).select("doc_id", "result.text", "result.replaced")

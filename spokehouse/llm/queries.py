@@ -65,7 +65,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
     docs = read_table(spark, data_dir, "documents")
     score = toxicity_model(spark, docs, data_dir).score(F.col("text"))
-    scored = docs.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), score.alias("score"))
+    scored = docs.select(
+        "doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -90,7 +92,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(*LANGUAGE_TEST_FOLD)
     guess = fit_languages(docs.where(~held_out)).predict(F.col("text"))
     return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
-        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.accepted"
+        "doc_id", "held_out", F.col(
+            "guess.lang"
+        ).alias("lang_pred"), "guess.score", "guess.accepted"
     )
 
 
@@ -109,7 +113,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words lost to runs of 20 that occurred earlier, and a digest of the rest."""
+    """Per document, the words lost to runs of 20 seen earlier, and a digest of the rest."""
     kept = remove_repeated_words(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 

@@ -57,7 +57,9 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(text.cast("string"))
 
 
-def segment(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int) -> dict[str, pa.Array]:
+def segment(
+    texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int
+) -> dict[str, pa.Array]:
     """The ``segmentations`` and ``round_trip`` of a batch of texts."""
     lattice = Lattice(texts, vocabulary)
     draws = [lattice.draw(seeds + step) for step in np.arange(k, dtype=np.uint64) * ODD_FACTOR]

@@ -62,7 +62,7 @@ def fit_toxicity(
     max_terms: int = 20_000,
     rank: int = 4,
 ) -> ToxicityModel:
-    """Fit a model on at most ``max_rows`` of the documents that ``labels`` marks as ``toxic`` or not.
+    """Fit a model on at most ``max_rows`` documents that ``labels`` marks as ``toxic`` or not.
 
     Executors hash the sample and the driver fits it. Texts with the same terms count once, so a
     group of copies cannot make its words look toxic. The model keeps up to ``max_terms`` terms,

@@ -52,8 +52,12 @@ def load_vocabulary(model_path: str, alpha: float = 0.5) -> Vocabulary:
     byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
     pieces = [model.id_to_piece(number).replace(SPACE_MARK, " ").encode() for number in numbers]
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
-    ordinary = {pieces[number]: number for number in numbers if not any(test(number) for test in special)}
-    unchanged = model.normalize(NORMALISATION_PROBE).replace(SPACE_MARK, " ") == " " + NORMALISATION_PROBE
+    ordinary = {
+        pieces[number]: number for number in numbers if not any(test(number) for test in special)
+    }
+    unchanged = model.normalize(
+        NORMALISATION_PROBE
+    ).replace(SPACE_MARK, " ") == " " + NORMALISATION_PROBE
     within_words = not any(b" " in piece.lstrip(b" ") for piece in ordinary)
     if not (unchanged and within_words and all(map(model.is_byte, byte_ids.tolist()))):
         raise ValueError(f"{model_path} normalises text, joins words or has no byte pieces")
@@ -69,11 +73,15 @@ def load_vocabulary(model_path: str, alpha: float = 0.5) -> Vocabulary:
     scores[byte_ids] = scores.min()
 
     prefixes = {piece[:length] for piece in ordinary for length in range(len(piece) + 1)}
-    nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+    nodes = {
+        prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))
+    }
     branches = np.zeros(256 * len(nodes), bool)
     branches[[256 * nodes[prefix[:-1]] + prefix[-1] for prefix in nodes if prefix]] = True
     piece_at = np.array([ordinary.get(prefix, NO_PIECE) for prefix in nodes], np.int32)
-    return Vocabulary(pa.array(pieces, pa.binary()), alpha * scores, byte_ids, BitVector(branches), piece_at)
+    return Vocabulary(
+        pa.array(pieces, pa.binary()), alpha * scores, byte_ids, BitVector(branches), piece_at
+    )
 
 
 def whole_words(model_path: str) -> list[str]:

@@ -42,7 +42,9 @@ def test_pairs_of_terms_are_learned_that_weights_alone_miss(spark):
 def test_odd_rows_and_labels_get_a_toxicity(spark):
     rows = odd_rows(Random(0))
     docs = frame(spark, rows)
-    for known in ([], [(9001, 1), (9002, 0), (9004, None), (None, 1), (9007, 0), (9007, 1), (5, 1)]):
+    for known in (
+        [], [(9001, 1), (9002, 0), (9004, None), (None, 1), (9007, 0), (9007, 1), (5, 1)]
+    ):
         found = scores(docs, fit_toxicity(docs, labels(spark, known)))
         assert all(0 < score < 1 for score in found.values()) and found[9001] == found[9002]
         assert known or max(found.values()) < 0.5
@@ -52,13 +54,17 @@ def test_odd_rows_and_labels_get_a_toxicity(spark):
 def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     docs = frame(spark, [(number, "text") for number in range(900)])
     known = docs.select("doc_id", F.lit(1).alias("label"))
-    one, other = (sorted(labelled_sample(rows, known, 20).collect()) for rows in (docs, docs.coalesce(1)))
+    one, other = (
+        sorted(labelled_sample(rows, known, 20).collect()) for rows in (docs, docs.coalesce(1))
+    )
     assert one == other and len(one) == 20
 
 
 def speech(random: Random, language: str, words: int) -> str:
     syllables = SYLLABLES[language].split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words)
+    )
 
 
 def guesses(docs, model) -> dict:
@@ -68,10 +74,14 @@ def guesses(docs, model) -> dict:
 @pytest.mark.parametrize("dimensions", [16, 3])
 def test_languages_are_told_apart_and_unknown_ones_rejected(spark, dimensions):
     random, names = Random(0), list(SYLLABLES)
-    rows = [(number, speech(random, names[number % 3], random.randint(2, 40))) for number in range(600)]
+    rows = [
+        (number, speech(random, names[number % 3], random.randint(2, 40))) for number in range(600)
+    ]
     odd = [*odd_rows(random), (700, "12 + 34 €"), (701, "これは日本語の文章です。" * 9)]
     docs = frame(spark, rows + odd)
-    lang = F.when(F.col("doc_id").between(150, 599), F.get(F.lit(names), (F.col("doc_id") % 3).cast("int")))
+    lang = F.when(
+        F.col("doc_id").between(150, 599), F.get(F.lit(names), (F.col("doc_id") % 3).cast("int"))
+    )
     found = guesses(docs, fit_languages(docs.withColumn("lang", lang), dimensions=dimensions))
 
     assert all(found[number].lang == names[number % 3] for number in range(150))

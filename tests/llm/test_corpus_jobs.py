@@ -17,7 +17,9 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, odd_rows, prose
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "near_duplicate_groups", "repeated_word_removal"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_contamination", "near_duplicate_groups", "repeated_word_removal"]
+)
 def test_a_report_equals_its_statement(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
@@ -35,27 +37,43 @@ def test_held_out_languages_of_the_sample(spark, sample_dir):
 def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
     docs = frame(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
 def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     # The insult and the card number are made up for the test.
     random, card = Random(0), "4111111111111111"
-    texts = {number: " ".join(prose(random, 120, 10**6)) + " snark" * (number % 4 == 0) for number in range(120)}
+    texts = {
+        number: " ".join(prose(random, 120, 10**6)) + " snark" * (number % 4 == 0)
+        for number in range(120)
+    }
     item = " ".join(prose(random, 30, 10**6))
-    texts |= {201: texts[1], 202: texts[2] + " more", 203: f"{texts[3][:50]} {item}", 205: f"pay {card} now"}
+    texts |= {
+        201: texts[1],
+        202: texts[2] + " more",
+        203: f"{texts[3][:50]} {item}",
+        205: f"pay {card} now",
+    }
     odd = odd_rows(random)
     labels = [(number, int(number % 4 == 0)) for number in range(100)]
     folder = write_corpus(spark, tmp_path, [*texts.items(), *odd], labels, [(1, item)])
 
     vocabulary = load_vocabulary(tokenizer_file(queries.PIECE_MODEL))
     text = decoded(F.get("segmentations", 0)["ids"], vocabulary)
-    kept = {tuple(row) for row in corpus_pipeline.run(spark, folder).select("doc_id", text).collect()}
+    kept = {
+        tuple(row) for row in corpus_pipeline.run(spark, folder).select("doc_id", text).collect()
+    }
     (paid,) = (row for row in kept if row[0] == 205)
     assert card not in paid[1] and len(paid[1]) == len(texts[205])
-    assert kept - {paid} == {*((number, texts[number]) for number in range(120) if number % 4), *odd}
+    assert kept - {paid} == {
+        *((number, texts[number]) for number in range(120) if number % 4), *odd
+    }
 
 
 def test_all_stages_but_the_last_keep_the_columns_even_of_an_empty_table(spark, tmp_path):

@@ -30,7 +30,9 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
                 if own[at : at + size] in windows:
                     hit.update(range(at, at + size))
                     found |= windows[own[at : at + size]] - {None}
-        results.append((number, len(own), len(hit), sorted(hit), sorted(found), 0 < len(hit) >= len(own) / 20))
+        results.append(
+            (number, len(own), len(hit), sorted(hit), sorted(found), 0 < len(hit) >= len(own) / 20)
+        )
     return results
 
 
@@ -45,17 +47,23 @@ def test_every_occurrence_of_every_window_is_found(spark, monkeypatch, broadcast
     random = Random(0)
     texts = [prose(random, size) for size in (1, 2, 3, 7, 12, 13, 14, 40, 60)] + [["la"] * 15]
     items = [(number, " ".join(own)) for number, own in enumerate(texts)]
-    items += [items[7], (20, items[7][1]), (None, " ".join(prose(random, 20))), (21, None), (22, "?!")]
+    items += [
+        items[7], (20, items[7][1]), (None, " ".join(prose(random, 20))), (21, None), (22, "?!")
+    ]
     rows = [(500, items[11 + 1][1]), (501, "la " * 40), (502, "la " * 12)]
     for number in range(150):
         own = random.choice(texts)
-        part = own[random.randrange(2) * random.randrange(len(own)) :][: random.choice([12, 13, 99])]
+        part = own[random.randrange(2) * random.randrange(len(own)) :][
+            : random.choice([12, 13, 99])
+        ]
         part = random.choice([" ", ", ", "_\n"]).join(part).replace("w", random.choice("wW"))
         before, after = (" ".join(prose(random, random.choice([0, 3, 150]))) for _ in range(2))
         rows.append((number, f"{before} {part.replace('é', random.choice('ééÉ'))} {after}"))
     rows += odd_rows(random)
     expected = brute_force(rows, items)
-    assert {(row[2] > 0, row[5]) for row in expected} == {(False, False), (True, False), (True, True)}
+    assert {(row[2] > 0, row[5]) for row in expected} == {
+        (False, False), (True, False), (True, True)
+    }
 
     docs = frame(spark, rows)
     assert bag(
@@ -69,12 +77,16 @@ def test_every_occurrence_of_every_window_is_found(spark, monkeypatch, broadcast
 
 
 def test_winnowing_keeps_few_fingerprints_but_one_in_every_window(spark):
-    kept = spark.range(1).select(winnow(F.split(F.lit(" ".join(prose(Random(1), 400))), " "), 13)).first()[0]
+    kept = spark.range(1).select(
+        winnow(F.split(F.lit(" ".join(prose(Random(1), 400))), " "), 13)
+    ).first()[0]
     positions = [one.position for one in kept]
     assert len(positions) < 400 / 3
     assert all(any(start <= at <= start + 6 for at in positions) for start in range(400 - 12))
 
 
 def test_empty_tables(spark):
-    assert bag(benchmark_overlap(frame(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [], False)]
+    assert bag(
+        benchmark_overlap(frame(spark, [(1, "a b")]), benchmark(spark, []))
+    ) == [(1, 2, 0, [], [], False)]
     assert benchmark_overlap(frame(spark, []), benchmark(spark, [(1, "a")])).collect() == []

@@ -80,7 +80,9 @@ def test_trees_connect_what_all_pairs_connect_with_few_links():
     tokens = np.array([token for one in sets for token in sorted(one)], np.uint64)
     everyone = np.arange(len(sets))
     offsets = offsets_of([len(one) for one in sets])
-    links, pairs = spanning_links(tokens, offsets, (everyone, everyone), everyone, 80), similar_pairs(sets)
+    links, pairs = spanning_links(
+        tokens, offsets, (everyone, everyone), everyone, 80
+    ), similar_pairs(sets)
     assert {tuple(sorted(link)) for link in links} <= set(pairs)
     assert groups(len(sets), links) == groups(len(sets), pairs)
     assert len(links) < len(sets) < len(pairs)

@@ -19,7 +19,9 @@ def digits(text: str) -> str:
 
 
 def luhn(text: str) -> bool:
-    return sum(sum(divmod(int(d) << place % 2, 10)) for place, d in enumerate(digits(text)[::-1])) % 10 == 0
+    return sum(
+        sum(divmod(int(d) << place % 2, 10)) for place, d in enumerate(digits(text)[::-1])
+    ) % 10 == 0
 
 
 def iban(text: str) -> bool:
@@ -45,7 +47,10 @@ VALID = {
     "+442079460958": ("phone", bool),
     "Jo.Doe7@mail.example.com": ("email", lambda new: new.endswith("@mail.example.com")),
 }
-INVALID = "4111111111111112 2023-02-29 666-12-3456 192.0.2.256 1.2.3.4.5 GB82WEST12345698765433 a4111111111111111"
+INVALID = (
+    "4111111111111112 2023-02-29 666-12-3456 192.0.2.256 1.2.3.4.5 GB82WEST12345698765433 "
+    "a4111111111111111"
+)
 
 
 def test_values_become_valid_linked_values_of_the_same_format_and_come_back(spark):
@@ -64,15 +69,21 @@ def test_values_become_valid_linked_values_of_the_same_format_and_come_back(spar
     assert new["29.02.2024"].split(".")[::-1] == new["2024-02-29"].split("-")
     assert bag(result.where("size(replaced) = 0").drop("replaced")) == bag(untouched)
 
-    assert bag(pseudonymise(result, "one key", restore=True).drop("replaced")) == bag(rows + untouched)
-    assert not set(bag(pseudonymise(frame(spark, rows), "another key").drop("replaced"))) & set(bag(result.drop("replaced")))
+    assert bag(
+        pseudonymise(result, "one key", restore=True).drop("replaced")
+    ) == bag(rows + untouched)
+    assert not set(bag(pseudonymise(frame(spark, rows), "another key").drop("replaced"))) & set(
+        bag(result.drop("replaced"))
+    )
     result.unpersist()
 
 
 def test_the_networks_are_permutations(spark):
     cipher, number = Feistel("key"), F.col("id")
     text = F.format_string("%c-%d", (97 + number % 26).cast("int"), F.floor(number / 26))
-    rows = spark.range(260).select(number, text, cipher.number(number, 13, 20, "t"), cipher.characters(text, "t"))
+    rows = spark.range(260).select(
+        number, text, cipher.number(number, 13, 20, "t"), cipher.characters(text, "t")
+    )
     numbers, texts, new_numbers, new_texts = zip(*rows.collect())
     assert sorted(new_numbers) == sorted(numbers) and new_numbers != numbers
     assert sorted(new_texts) == sorted(texts) and new_texts != texts
@@ -81,4 +92,6 @@ def test_the_networks_are_permutations(spark):
 def test_an_empty_table_gives_no_rows_and_no_python_runs(spark):
     result = pseudonymise(frame(spark, []), "key")
     assert result.collect() == []
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )

@@ -36,7 +36,9 @@ def brute_force(rows: list[tuple], units_of, window: int, keep_first: bool) -> l
             if one in seen if keep_first else times[one] > 1:
                 removed[at : at + window] = [True] * window
             seen.add(one)
-        runs = [list(run) for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone]
+        runs = [
+            list(run) for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone
+        ]
         kept = [unit for unit, gone in zip(units[row], removed) if not gone]
         spans = [(run[0], run[-1] + 1) for run in runs]
         results[row] = (row[0], kept, len(removed), sum(removed), spans)
@@ -74,7 +76,9 @@ def test_every_occurrence_of_a_repeated_string_goes(spark, max_shard_bytes):
 def test_a_string_one_byte_short_or_across_two_documents_is_no_repeat(spark):
     text = Random(1).randbytes(600).hex()
     rows = [(1, text[:399]), (2, text[399:800]), (3, text[:799]), (4, "é" * 200 + "!")]
-    removed = dict(remove_repeated_bytes(frame(spark, rows)).select("doc_id", "n_removed").collect())
+    removed = dict(
+        remove_repeated_bytes(frame(spark, rows)).select("doc_id", "n_removed").collect()
+    )
     assert removed == {1: 0, 2: 400, 3: 400, 4: 0}
 
 

@@ -14,7 +14,9 @@ from tests.llm.corpus import bag, frame, odd_rows
 
 MODEL = GuessCost(["horse", "battery"])
 RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 18),
     "hex": ("([0-9a-f]+)", 16),
 }
@@ -22,7 +24,9 @@ RULES = {
 
 def found(spark, *texts: str) -> list[list[tuple]]:
     rows = sorted(scan_secrets(frame(spark, list(enumerate(texts)))).collect())
-    return [[(f.kind, text[f.start : f.end]) for f in row.findings] for text, row in zip(texts, rows)]
+    return [
+        [(f.kind, text[f.start : f.end]) for f in row.findings] for text, row in zip(texts, rows)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -65,13 +69,19 @@ def test_costly_values_are_added_and_placeholders_are_not(spark):
     ) == [
         [("credential", "x9$Lq 2#vT"), ("credential", "Zr8!kw3Pq")],
         [],
-        [("assign", "0123456789abcdef0"), ("hex", "0123456789abcdef0"), ("assign", "your_password_here")],
+        [
+            ("assign", "0123456789abcdef0"),
+            ("hex", "0123456789abcdef0"),
+            ("assign", "your_password_here"),
+        ],
     ]
 
 
 def test_rule_spans_are_the_long_enough_leftmost_matches(spark):
     random = Random(1)
-    parts = ["token", "API_KEY", "ſecret", "=", ": ", "'", "AKIA", "ABCDEFG", "abcdef01", "é", " ", "x"]
+    parts = [
+        "token", "API_KEY", "ſecret", "=", ": ", "'", "AKIA", "ABCDEFG", "abcdef01", "é", " ", "x"
+    ]
     rows = [(number, "".join(random.choices(parts, k=400))) for number in range(60)]
     rows += [*odd_rows(random), (61, "token=" + "ab1" * 20_000)]
     expected = [
@@ -83,7 +93,9 @@ def test_rule_spans_are_the_long_enough_leftmost_matches(spark):
     ]
     result = scan_secrets(frame(spark, rows)).collect()
     assert len(result) == len(rows) and {kind for _, kind, *_ in expected} == set(RULES)
-    assert bag((r.doc_id, *f[:3]) for r in result for f in r.findings if f.kind in RULES) == bag(expected)
+    assert bag(
+        (r.doc_id, *f[:3]) for r in result for f in r.findings if f.kind in RULES
+    ) == bag(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

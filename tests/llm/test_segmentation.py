@@ -29,9 +29,13 @@ def all_segmentations(text: str, vocabulary) -> dict[tuple, float]:
 
     def ways(rest: bytes) -> list[tuple]:
         cuts = [cut for cut in range(1, len(rest) + 1) if rest[:cut] in ids]
-        return [(ids[rest[:cut]], *way) for cut in cuts for way in ways(rest[cut:])] if rest else [()]
+        return [
+            (ids[rest[:cut]], *way) for cut in cuts for way in ways(rest[cut:])
+        ] if rest else [()]
 
-    weights = {way: np.exp(vocabulary.log_weights[list(way)].sum()) for way in ways(f" {text}".encode())}
+    weights = {
+        way: np.exp(vocabulary.log_weights[list(way)].sum()) for way in ways(f" {text}".encode())
+    }
     total = sum(weights.values())
     return {way: weight / total for way, weight in weights.items()}
 
@@ -58,12 +62,18 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(voca
         after_another = sum(q * p / (1 - q) for other, q in chance.items() if other != way)
         assert first[way] / times == pytest.approx(p, abs=0.025)
         assert second[way] / times == pytest.approx(after_another, abs=0.025)
-    estimate = sum(np.exp(s["log_prob"] - s["log_inclusion"]) * len(s["ids"]) for row in drawn for s in row)
-    assert estimate / times == pytest.approx(sum(p * len(way) for way, p in chance.items()), rel=0.04)
+    estimate = sum(
+        np.exp(s["log_prob"] - s["log_inclusion"]) * len(s["ids"]) for row in drawn for s in row
+    )
+    assert estimate / times == pytest.approx(
+        sum(p * len(way) for way, p in chance.items()), rel=0.04
+    )
 
 
 def test_whole_texts_come_back_and_partitioning_changes_nothing(spark, vocabulary):
-    rows = odd_rows(Random(0)) + [(1, "  two\r\nlines 𝄞 梦 \x00 "), (2, "a" * 5000), (3, "<s> <0x41>")]
+    rows = odd_rows(Random(0)) + [
+        (1, "  two\r\nlines 𝄞 梦 \x00 "), (2, "a" * 5000), (3, "<s> <0x41>")
+    ]
     docs = frame(spark, rows)
     result = sample_segmentations(docs, vocabulary, k=3)
     found = result.collect()
@@ -80,7 +90,9 @@ def test_whole_texts_come_back_and_partitioning_changes_nothing(spark, vocabular
 
 def test_the_row_key_and_the_seed_choose_the_draw(spark, vocabulary):
     docs = frame(spark, [(number, "segmentation of several words " * 9) for number in (1, 2)])
-    rows = [row for seed in (0, 1) for row in sample_segmentations(docs, vocabulary, 1, seed).collect()]
+    rows = [
+        row for seed in (0, 1) for row in sample_segmentations(docs, vocabulary, 1, seed).collect()
+    ]
     assert len({tuple(row.segmentations[0].ids) for row in rows}) == 4
 
 

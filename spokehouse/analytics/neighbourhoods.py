@@ -121,18 +121,22 @@ def rebalancing_pairs(
         )
         for ring in proximity.growing_rings(stations.select("site").distinct(), radius_m):
             if len(pairs) > 1:
-                waiting = space.keep(waiting.join(pairs[-1], ["data_hour", "station_id"], "left_anti"))
+                waiting = space.keep(
+                    waiting.join(pairs[-1], ["data_hour", "station_id"], "left_anti")
+                )
                 spare = space.keep(spare.join(pairs[-1], ["data_hour", "donor_id"], "left_anti"))
             candidates = ring.links(waiting, spare, ["data_hour"]).select(*columns, "micrometres")
             pairs.append(
-                graphs.greedy_matching(candidates, "data_hour", "station_id", "donor_id", "micrometres")
+                graphs.greedy_matching(
+                    candidates, "data_hour", "station_id", "donor_id", "micrometres"
+                )
             )
         found = reduce(DataFrame.unionByName, (some.select(*columns) for some in pairs))
         return materialize(found, "pairs")
 
 
 def _lined_up(lows: DataFrame, min_donor_bikes: int) -> DataFrame:
-    """The empty stations and the donors of each site and hour, side by side in order of their ids."""
+    """The empty stations and the donors of each site and hour, side by side by id."""
     queue = F.row_number().over(Window.partitionBy("data_hour", "site").orderBy("station_id"))
     empty = lows.where(F.col("low") == 0).select(
         "data_hour", "site", "station_id", queue.alias("turn")

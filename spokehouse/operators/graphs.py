@@ -98,7 +98,9 @@ def greedy_matching(
 def _in_connected_parts(candidates: DataFrame, group: str, left: str, right: str) -> DataFrame:
     # Ends whose hashes collide only join two parts, which are then walked together.
     one, other = (F.xxhash64(F.lit(end), group, end) for end in (left, right))
-    ways = [F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((one, other), (other, one))]
+    ways = [
+        F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((one, other), (other, one))
+    ]
     parts = connected_components(candidates.select(F.inline(F.array(*ways))))
     return _follow(candidates.withColumn("_part", one), "_part", parts)
 

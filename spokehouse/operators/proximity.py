@@ -27,7 +27,7 @@ RING_GROWTH, MOST_RINGS = 4, 8
 def site_links(
     sites: DataFrame, radius_m: float, others: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each row of ``sites`` with the rows of ``others`` whose ``other_site`` is within ``radius_m``.
+    """Each row of ``sites`` with those of ``others`` whose ``other_site`` is within ``radius_m``.
 
     Only rows that agree in the columns ``by`` are linked. Without ``others``, the sites are linked
     with each other and themselves. Rows meet only in the grid cubes around them, and a crowded
@@ -40,9 +40,13 @@ def site_links(
     placed = others.withColumn("cube", geo.cube_of(geo.point_in_space(F.col("other_site")), side))
     count = F.ceil(F.count_distinct("other_site") / SITES_PER_SHARE)
     crowding = materialize(placed.groupBy("cube").agg(count.alias("shares")), "cubes")
-    targets = placed.join(crowding, "cube").withColumn("share", F.pmod(F.xxhash64("other_site"), "shares"))
+    targets = placed.join(crowding, "cube").withColumn(
+        "share", F.pmod(F.xxhash64("other_site"), "shares")
+    )
     probes = (
-        sites.withColumn("cube", F.explode(geo.cubes_around(geo.point_in_space(F.col("site")), side)))
+        sites.withColumn(
+            "cube", F.explode(geo.cubes_around(geo.point_in_space(F.col("site")), side))
+        )
         .join(crowding, "cube")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )

@@ -58,13 +58,17 @@ def feed_rows(documents: DataFrame, shape: StructType, member: str | None) -> Da
     of ``data`` as ``data.<name>``. Without one there is a row per document.
     """
     others = StructType([field for field in shape if field.name != member])
-    documents = documents.withColumn("data", json_text.parse_member(F.col("payload"), ("data",), others))
+    documents = documents.withColumn(
+        "data", json_text.parse_member(F.col("payload"), ("data",), others)
+    )
     if member is None:
         return flatten.flatten(documents.where(F.col("data").isNotNull()), "data", keep=ORIGIN)
     kind = shape[member].dataType if member in shape.names else None
     element = kind.elementType if isinstance(kind, ArrayType) else TEXT
     records = snapshots.listed_records(documents, member, element)
-    own = F.col("record") if isinstance(element, StructType) else F.struct(F.col("record").alias(member))
+    own = F.col("record") if isinstance(element, StructType) else F.struct(
+        F.col("record").alias(member)
+    )
     whole = F.struct(own.alias("own"), F.struct("data").alias("others"))
     return flatten.flatten(
         records.withColumn("record", whole), "record", keep=("list_index", *ORIGIN), skip_levels=1
@@ -85,7 +89,9 @@ def build_feed_tables(documents: DataFrame, folder: str) -> dict[str, Table]:
     for feed, shape in sorted(find_shapes(documents).items()):
         path = f"{folder}/feed={quote(feed, safe='')}"
         member = _lasting_choice(spark, f"{path}/_rows", record_list(feed, shape))
-        tables[feed] = _store(path, feed_rows(snapshots.valid_of_feed(documents, feed), shape, member))
+        tables[feed] = _store(
+            path, feed_rows(snapshots.valid_of_feed(documents, feed), shape, member)
+        )
     return tables
 
 
@@ -102,7 +108,9 @@ def _store(path: str, rows: DataFrame) -> Table:
     days = filesystem.matching(spark, f"{path}/year=*/month=*/day=*")
     found = spark.read.parquet(days[0]).schema if days else StructType()
     before = Table(spark, path, record(found, **dict.fromkeys(DAY_KEYS, TEXT)), DAY_KEYS)
-    table = Table(spark, path, widening.widened(before.schema, rows.schema) if days else rows.schema, DAY_KEYS)
+    table = Table(
+        spark, path, widening.widened(before.schema, rows.schema) if days else rows.schema, DAY_KEYS
+    )
     rows = widening.conformed(rows, table.schema)
     if days and table.schema.simpleString() != before.schema.simpleString():
         others = before.read().join(rows.select(*DAY_KEYS).distinct(), list(DAY_KEYS), "left_anti")

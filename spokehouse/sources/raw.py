@@ -142,7 +142,7 @@ class DocumentFiles(_LandingFolders):
         return self._payloads(files)
 
     def _entries(self, ranges: Sequence[HourRange]) -> DataFrame:
-        """The scan's rows, and one for each empty file: Spark lists those but scans only the rest."""
+        """The scan's rows, and one for each empty file, which Spark lists but does not scan."""
         scanned = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=self.name_glob)
         paths = pa.array([unquote(path) for path in scanned.inputFiles()], pa.string())
         listed = self.spark.createDataFrame(pa.table({"path": paths}))

@@ -22,7 +22,9 @@ TIMES = schemas.record(moment=schemas.TIME, number=schemas.WHOLE)
 
 
 def daily_rows(spark, days: int):
-    return spark.range(days).select(F.timestamp_seconds(F.col("id") * 86400).alias("moment"), F.col("id").alias("number"))
+    return spark.range(days).select(
+        F.timestamp_seconds(F.col("id") * 86400).alias("moment"), F.col("id").alias("number")
+    )
 
 
 def deliver(spark, inbox: Path, start, *rows: dict) -> None:
@@ -59,7 +61,9 @@ def test_an_append_that_stops_between_two_files_is_finished_once(spark, tmp_path
 
 @pytest.mark.parametrize("divided", [True, False])
 def test_a_rebuild_that_fails_leaves_the_old_table_readable(spark, tmp_path, divided):
-    table = day_table(spark, str(tmp_path), TIMES, "moment") if divided else Table(spark, str(tmp_path), TIMES)
+    table = day_table(spark, str(tmp_path), TIMES, "moment") if divided else Table(
+        spark, str(tmp_path), TIMES
+    )
     table.replace(daily_rows(spark, 3))
     failing = F.when(F.col("number") < 4, F.col("number")).otherwise(F.raise_error("stopped"))
     with pytest.raises(Exception, match="stopped"):
@@ -71,23 +75,32 @@ def test_a_rebuild_that_fails_leaves_the_old_table_readable(spark, tmp_path, div
 
 def test_a_clustered_write_reads_its_input_once(spark):
     seen = spark.sparkContext.accumulator(0)
-    rows = spark.range(50).select(F.udf(lambda n: seen.add(1) or n, "long")("id").alias("key"), F.lit(1).alias("day"))
+    rows = spark.range(50).select(
+        F.udf(lambda n: seen.add(1) or n, "long")("id").alias("key"), F.lit(1).alias("day")
+    )
     arrange_for_files(rows, ["day"], ["key"]).write.format("noop").mode("overwrite").save()
     assert seen.value == 50
 
 
 def test_the_days_of_a_weather_load_reach_the_scan_as_ranges(spark, warehouse):
-    loads = [observation("02-08 23:58", loaded=date(2026, 2, 9)), observation("02-09 01:00"), observation("02-01 01:00")]
+    loads = [
+        observation("02-08 23:58", loaded=date(2026, 2, 9)),
+        observation("02-09 01:00"),
+        observation("02-01 01:00"),
+    ]
     warehouse.bronze_weather.append(building.weather_bronze(spark, loads))
     stored = warehouse.bronze_weather.read()
     touched = stored.where(models.on_days_of(stored.where("ingest_date = '2026-02-09'")))
     assert touched.count() == 2
-    assert f"GreaterThanOrEqual(dt,{second('02-08 00:00')})" in touched._jdf.queryExecution().toString()
+    plan = touched._jdf.queryExecution().toString()
+    assert f"GreaterThanOrEqual(dt,{second('02-08 00:00')})" in plan
 
 
 def test_a_batch_of_outages_does_not_open_days_out_of_its_reach(spark, tmp_path):
     job, inbox = Outages(spark, str(tmp_path / "job")), tmp_path / "inbox"
-    closed = [status("a", time, is_renting="0") for time in ("02-01 10:00", "02-08 23:00", "02-09 00:30")]
+    closed = [
+        status("a", time, is_renting="0") for time in ("02-01 10:00", "02-08 23:00", "02-09 00:30")
+    ]
     deliver(spark, inbox, job.start, *closed[:2])
     (old,) = Path(job.table.path).glob("stored_day=2026-02-01/part-*")
     content = old.read_bytes()
@@ -112,7 +125,9 @@ def test_the_latest_status_is_rewritten_only_now_and_then(spark, tmp_path):
 
 def test_the_number_of_buckets_stays_with_the_table(spark, tmp_path):
     bucket_table(spark, str(tmp_path), TIMES, "number", buckets=3)
-    assert len(bucket_table(spark, str(tmp_path), TIMES, "number").folders_of(daily_rows(spark, 99))) == 3
+    assert len(
+        bucket_table(spark, str(tmp_path), TIMES, "number").folders_of(daily_rows(spark, 99))
+    ) == 3
     with pytest.raises(ValueError, match="3 buckets"):
         bucket_table(spark, str(tmp_path), TIMES, "number", buckets=4)
 
@@ -128,6 +143,10 @@ def test_a_workspace_frees_its_own_tables(spark):
 
 @pytest.mark.parametrize("rows", [3, 49, 50])
 def test_a_model_is_fitted_however_few_rows_there_are(spark, rows):
-    train = spark.range(rows).select(F.col("id").cast("double").alias("x"), (2.0 * F.col("id")).alias("label"))
-    scored, _ = next_hour._predict(train, spark.range(1).select(F.lit(100.0).alias("x")), ("x",), "gaussian")
+    train = spark.range(rows).select(
+        F.col("id").cast("double").alias("x"), (2.0 * F.col("id")).alias("label")
+    )
+    scored, _ = next_hour._predict(
+        train, spark.range(1).select(F.lit(100.0).alias("x")), ("x",), "gaussian"
+    )
     assert scored.first().prediction == pytest.approx(200, rel=0.01)

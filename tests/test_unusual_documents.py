@@ -33,13 +33,17 @@ def land_mixed(spark, warehouse) -> None:
     usual = snapshot("stations", {"station_id": "b", "num_bikes_available": 1})
     alerts = snapshot("alerts", {"alert_id": "x", "last_updated": 8.0}, 5, {"alert_id": "y"})
     entries = [(STATION_STATUS, MIXED_STATIONS), (STATION_STATUS, usual), (SYSTEM_ALERTS, alerts)]
-    warehouse.raw_dynamic.land(polls(spark, *((feed, "02-08 09:00", text) for feed, text in entries)))
+    warehouse.raw_dynamic.land(
+        polls(spark, *((feed, "02-08 09:00", text) for feed, text in entries))
+    )
 
 
 def assert_nothing_lost(stations, alerts) -> None:
     assert as_tuples(stations.select(*STATION_COLUMNS)) == EXPECTED_STATIONS
     assert stations.where("station_id = '7'").first().vehicle_types_available[0]["count"] == 3
-    assert as_tuples(alerts.select("alert_id", "last_updated")) == [("x", 8), ("y", None), (None, None)]
+    assert as_tuples(alerts.select("alert_id", "last_updated")) == [
+        ("x", 8), ("y", None), (None, None)
+    ]
 
 
 def test_a_mixed_list_keeps_its_objects_and_the_audit_counts_the_stored_rows(spark, warehouse):
@@ -62,7 +66,9 @@ def test_the_last_of_a_repeated_key_counts(spark, tmp_path):
     landed = documents(spark, (SYSTEM_ALERTS, "02-08 09:00", REPEATED_KEY))
     leaves = flatten.leaf_members(snapshots.untyped_records(landed).select("record"), "record")
     assert as_tuples(leaves.select("field", "text_value")) == [("alert_id", "a")]
-    assert as_tuples(snapshots.member_census(landed).select("member", "records")) == [("alert_id", 1)]
+    assert as_tuples(
+        snapshots.member_census(landed).select("member", "records")
+    ) == [("alert_id", 1)]
     table = static_feeds.build_feed_tables(landed.drop("hour"), str(tmp_path))[SYSTEM_ALERTS]
     assert as_tuples(table.read().select("alert_id")) == [("a",)]
     offer = '{"ttl":1,"ttl":1,"data":{"en":{"feeds":[{"name":"n","url":"/n"}]}}}'
@@ -71,7 +77,8 @@ def test_the_last_of_a_repeated_key_counts(spark, tmp_path):
 
 def test_daily_tables_widen_and_keep_their_grain_from_run_to_run(spark, tmp_path):
     first = '{"data":{"plans":[{"id":1,"price":3,"old":true,"tiers":[{"from":1}]},{"id":2}]}}'
-    second = '{"data":{"note":"new","extras":[{"n":1}],"plans":[{"id":"x","price":3.5,"tiers":[{"to":2.5}]}]}}'
+    second = """{"data":{"note":"new","extras":[{"n":1}],
+        "plans":[{"id":"x","price":3.5,"tiers":[{"to":2.5}]}]}}"""
     for day, payload in [("02-08", first), ("02-09", second), ("02-09", second)]:
         landed = documents(spark, ("prices", f"{day} 00:00", payload)).drop("hour")
         table = static_feeds.build_feed_tables(landed, str(tmp_path))["prices"]
@@ -86,8 +93,12 @@ def test_daily_tables_widen_and_keep_their_grain_from_run_to_run(spark, tmp_path
 def test_an_extra_member_in_one_document_does_not_change_the_grain(spark, tmp_path):
     plain = snapshot("stations", *({"station_id": name} for name in "abc"))
     noted = plain.replace('{"stations"', '{"note":"hi","stations"')
-    landed = documents(spark, *(("station_information", "02-08 00:00", text) for text in (plain, noted)))
-    rows = static_feeds.build_feed_tables(landed.drop("hour"), str(tmp_path))["station_information"].read()
+    landed = documents(
+        spark, *(("station_information", "02-08 00:00", text) for text in (plain, noted))
+    )
+    rows = static_feeds.build_feed_tables(
+        landed.drop("hour"), str(tmp_path)
+    )["station_information"].read()
     assert as_tuples(rows.select("station_id", "`data.note`")) == [
         (name, note) for name in "abc" for note in ("hi", None)
     ]
@@ -101,6 +112,10 @@ def test_a_file_of_zero_bytes_is_counted_and_fails_its_hour(spark, warehouse, tm
     (day / "hour=09/part-cut off.txt").touch()
     (day / "hour=10/upload.tmp").touch()
 
-    assert as_tuples(inspection.file_inventory(area).select("hour", "files")) == [("09", 2), ("10", 1)]
-    assert [load.status for load in bronze.compact_documents(warehouse, area.read())] == ["failed", "written"]
+    assert as_tuples(
+        inspection.file_inventory(area).select("hour", "files")
+    ) == [("09", 2), ("10", 1)]
+    assert [
+        load.status for load in bronze.compact_documents(warehouse, area.read())
+    ] == ["failed", "written"]
     assert area.read([HourRange.of_hour(at("02-08 10:00"))]).count() == 1

@@ -23,6 +23,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in store.globStatus(location) or []]
 
 
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The size in bytes of each file that matches a glob ``pattern``."""
+    store, location = _locate(spark, pattern)
+    return [entry.getLen() for entry in store.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make the folder ``path`` unless it is there."""
     store, location = _locate(spark, path)

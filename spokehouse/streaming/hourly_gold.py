@@ -55,7 +55,8 @@ class GoldFromDocuments(_HourlyGold):
     """Hourly gold from two streams of raw documents, whichever of them is ahead.
 
     Both feed one query, so the table has a single writer. Weather and invalid documents are
-    stored in a folder per batch, which a repeated batch simply replaces.
+    stored in a folder per batch, which a repeated batch simply replaces. A batch without any makes
+    no folder, so hourly weather adds 24 a day however often batches run.
     """
 
     def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
@@ -87,6 +88,6 @@ class GoldFromDocuments(_HourlyGold):
         with cached(silver.weather_readings(bronze_weather)) as weather:
             days = self.weather.folders_of(weather)
             self.weather.replace_partitions(weather.withColumn("batch_id", this_batch))
-        stations = snapshots.station_rows(snapshots.valid_of_feed(batch, STATION_STATUS))
+        stations = snapshots.station_rows(snapshots.of_feed(batch, STATION_STATUS))
         days |= self._add_readings(stations, batch_id)
         self._restate(days, self.weather.read_folders(days))

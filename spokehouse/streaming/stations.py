@@ -12,8 +12,9 @@ from spokehouse.operators import silver
 from spokehouse.operators.ranking import top_row
 from spokehouse.operators.sequences import with_session_start
 from spokehouse.schemas import BOOL, TEXT, TIME, WHOLE, record
+from spokehouse.sources import filesystem
 from spokehouse.sources.scratch import cached
-from spokehouse.sources.tables import Table, bucket_table, day_table
+from spokehouse.sources.tables import Table, bucket_table, day_table, no_rows
 from spokehouse.streaming.job import StreamJob
 from spokehouse.streaming.state import KeyedState
 
@@ -36,18 +37,18 @@ class ReportFeed(StreamJob):
     """Each distinct report once, however much later it is polled again.
 
     The table itself is the memory of what was seen, so a batch is compared only with the days its
-    reports fall on. Each batch has its own subfolder, which a repeat of the batch replaces.
+    reports fall on, and a repeated batch adds only what is missing. A day that has gathered over
+    ``max_small_files`` small files is rewritten into few.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
+    SMALL_FILE_BYTES = 4 << 20
+
+    def __init__(
+        self, spark: SparkSession, root: str, interval: str | None = None, max_small_files: int = 60
+    ) -> None:
         super().__init__(spark, root, interval)
-        self.table = day_table(
-            spark,
-            f"{root}/reports",
-            record(REPORT, batch_id=WHOLE),
-            "reported_at",
-            subfolders=("batch_id",),
-        )
+        self.table = day_table(spark, f"{root}/reports", REPORT, "reported_at")
+        self.max_small_files = max_small_files
 
     def start(self, bronze: DataFrame) -> list[StreamingQuery]:
         """Start on a stream of bronze station rows."""
@@ -56,16 +57,23 @@ class ReportFeed(StreamJob):
 
     def read(self) -> DataFrame:
         """All reports so far."""
-        return self.table.read().drop("batch_id")
+        return self.table.read()
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
+        compactor = self._merger(self.table, lambda rows: rows, "reports")
+        compactor.finish_stopped()
         with cached(batch.distinct()) as reports:
-            stored = self.table.read_folders(self.table.folders_of(reports))
+            days = self.table.folders_of(reports)
             # A batch is usually far smaller than the days it touches. Narrowing those to its own
             # reports first lets Spark stream past them instead of shuffling them.
-            seen = _join_same(stored.where(F.col("batch_id") < batch_id), reports, "left_semi")
-            new = _join_same(reports, seen, "left_anti")
-            self.table.replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            seen = _join_same(self.table.read_folders(days), reports, "left_semi")
+            self.table.append(_join_same(reports, seen, "left_anti"))
+        if cluttered := [day for day in days if self._small_files(day) > self.max_small_files]:
+            compactor.merge(no_rows(self.spark, REPORT), also=cluttered)
+
+    def _small_files(self, day: str) -> int:
+        sizes = filesystem.sizes(self.spark, f"{self.table.path}/{day}/part-*")
+        return sum(size < self.SMALL_FILE_BYTES for size in sizes)
 
 
 class LatestStatus(StreamJob):

@@ -13,7 +13,7 @@ from spokehouse.sources import filesystem
 from spokehouse.sources.scratch import Workspace
 from spokehouse.sources.tables import Table, arrange_for_files, bucket_table, day_table
 from spokehouse.streaming.job import run_to_end
-from spokehouse.streaming.stations import LatestStatus, Outages
+from spokehouse.streaming.stations import LatestStatus, Outages, ReportFeed
 from tests import building
 from tests.building import data_files, observation, plain, polls, second, status
 from tests.comparing import as_tuples
@@ -123,6 +123,15 @@ def test_the_latest_status_is_rewritten_only_now_and_then(spark, tmp_path):
     assert not files[0] and files[1] and files[1] == files[2]
 
 
+def test_the_small_files_of_a_day_of_reports_are_compacted(spark, tmp_path):
+    job, counts = ReportFeed(spark, str(tmp_path / "job"), max_small_files=2), []
+    for hour in range(3):
+        deliver(spark, tmp_path / "inbox", job.start, status("a", f"02-08 0{hour}:00", hour))
+        counts.append(len(data_files(job.table.path)))
+    assert counts == [1, 2, 1]
+    assert as_tuples(job.read().select("bikes_available")) == [(0,), (1,), (2,)]
+
+
 def test_the_number_of_buckets_stays_with_the_table(spark, tmp_path):
     bucket_table(spark, str(tmp_path), TIMES, "number", buckets=3)
     assert len(

@@ -83,7 +83,7 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, max_rows: int = 5000, dimensions: int = 16) -> LanguageModel:
-    """Fit a model on the driver, from at most ``max_rows`` documents that have a ``lang``."""
+    """Fit a model on Spark's driver, from at most ``max_rows`` documents that have a ``lang``."""
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(docs, labels, max_rows).toArrow().sort_by("doc_id")
     languages, targets = np.unique(sample["label"].to_pylist(), return_inverse=True)

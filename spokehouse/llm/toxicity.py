@@ -64,8 +64,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` documents that ``labels`` marks as ``toxic`` or not.
 
-    Executors hash the sample and the driver fits it. Texts with the same terms count once, so a
-    group of copies cannot make its words look toxic. The model keeps up to ``max_terms`` terms,
+    Executors hash the sample and Spark's driver fits it. Texts with the same terms count once, so
+    a group of copies cannot make its words look toxic. The model keeps up to ``max_terms`` terms,
     those whose tie to the label is too strong for chance. With ``rank`` 0 it is linear. Without
     labelled rows every text scores just under one half.
     """

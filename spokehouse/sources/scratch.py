@@ -44,12 +44,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def _store(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads this step's shuffles again, so they need not wait for garbage collection.
-    before = spark.conf.get(FREE_SHUFFLES_SETTING)
+    was_on = spark.conf.get(FREE_SHUFFLES_SETTING) == "true"
     spark.conf.set(FREE_SHUFFLES_SETTING, "true")
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES_SETTING, before)
+        if not was_on:
+            spark.conf.unset(FREE_SHUFFLES_SETTING)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import (
     binary_array,
-    by_slices,
     list_array,
     mix,
     offsets_of,
@@ -165,12 +164,14 @@ class JaccardJoin:
         """
         words = self.words
 
-        def shingle_lists(texts: pa.Array) -> pa.Array:
-            tokens, offsets = shingle_sets(texts, words)
-            return list_array(tokens.view(np.int64), offsets)
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                tokens, offsets = shingle_sets(batch["text"], words)
+                lists = list_array(tokens.view(np.int64), offsets)
+                yield batch.select(["node", "size"]).append_column("tokens", lists)
 
-        shingles = F.arrow_udf(lambda texts: by_slices(shingle_lists, texts), "array<long>")
-        tokens = suspects.select("node", "size", F.explode(shingles("text")).alias("token"))
+        sets = suspects.mapInArrow(listed, "node long, size int, tokens array<long>")
+        tokens = sets.select("node", "size", F.explode("tokens").alias("token"))
         shared = space.keep(
             tokens.groupBy("token")
             .agg(F.count("*").alias("times"), F.min("node").alias("block"))

@@ -37,25 +37,35 @@ def site_links(
     """
     others = sites.select(F.col("site").alias("other_site")) if others is None else others
     side = _cube_side(radius_m)
-    placed = others.withColumn("cube", geo.cube_of(geo.point_in_space(F.col("other_site")), side))
-    count = F.ceil(F.count_distinct("other_site") / SITES_PER_SHARE)
-    crowding = materialize(placed.groupBy("cube").agg(count.alias("shares")), "cubes")
-    targets = placed.join(crowding, "cube").withColumn(
-        "share", F.pmod(F.xxhash64("other_site"), "shares")
+    # The grid is laid out once per distinct site; rows then only look up their slots in it.
+    point, other_point = (geo.point_in_space(F.col(name)) for name in ("site", "other_site"))
+    placed = others.select("other_site").distinct().withColumn(
+        "cube", geo.cube_of(other_point, side)
     )
-    probes = (
-        sites.withColumn(
-            "cube", F.explode(geo.cubes_around(geo.point_in_space(F.col("site")), side))
-        )
+    crowding = placed.groupBy("cube").agg(F.ceil(F.count("*") / SITES_PER_SHARE).alias("shares"))
+    share = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
+    sought = (
+        sites.select("site")
+        .distinct()
+        .withColumn("cube", F.explode(geo.cubes_around(point, side)))
         .join(crowding, "cube")
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("share", share)
+        .select("site", F.xxhash64("cube", "share").alias("slot"))
     )
+    slot = F.xxhash64("cube", F.pmod(F.xxhash64("other_site"), "shares")).alias("slot")
+    offered = placed.join(crowding, "cube").select("other_site", slot)
+    slots = materialize(
+        sought.unionByName(offered.join(sought, "slot", "left_semi"), allowMissingColumns=True),
+        "slots",
+    )
+    probes = sites.join(slots.select("site", "slot").dropna(), "site")
+    targets = others.join(slots.select("other_site", "slot").dropna(), "other_site")
     # The join's input is far smaller than its output, so adaptive execution would merge its tasks.
-    keys, tasks = [*by, "cube", "share"], shuffle_width(sites.sparkSession)
+    keys, tasks = [*by, "slot"], shuffle_width(sites.sparkSession)
     return (
         probes.repartition(tasks, *keys)
         .join(targets.repartition(tasks, *keys), keys)
-        .drop("cube", "share", "shares")
+        .drop("slot")
         .withColumn("distance_m", geo.distance_m(F.col("site"), F.col("other_site")))
         .where(F.col("distance_m") <= radius_m)
         .withColumn("micrometres", F.rint(F.col("distance_m") * 1e6))

@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokehouse import queries, schemas
 from spokehouse.feeds import DYNAMIC_FEEDS
-from spokehouse.plans import bronze, build, incremental_gold, static_feeds
+from spokehouse.plans import bronze, build, incremental_gold, poller_files, static_feeds
+from spokehouse.plans.reconciliation import reconcile
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import cluster_session, local_session
+from spokehouse.sources.compaction import TARGET_BYTES, Compaction
 from spokehouse.sources.hours import HourRange
 from spokehouse.sources.raw import DocumentFiles
 from spokehouse.streaming.hourly_gold import GoldFromDocuments
@@ -23,6 +24,16 @@ from spokehouse.streaming.job import run_to_end
 
 Options = argparse.Namespace
 
+TABLES_BY_DAY = (
+    "bronze_station_status",
+    "bronze_system_alerts",
+    "bronze_weather",
+    "silver_station_status",
+    "silver_weather",
+    "gold_station_weather_hourly",
+    "gold_daily_station_summary",
+)
+
 
 def whole_hour(text: str) -> datetime:
     """An ISO time at the start of an hour."""
@@ -41,6 +52,11 @@ def _load_status(loads: Sequence[bronze.HourLoad]) -> int:
     return int(any(load.status == "failed" for load in loads))
 
 
+def _files_status(report: DataFrame) -> int:
+    report.orderBy("landing_hour").show(100, truncate=False)
+    return int(not report.where("status = 'failed'").isEmpty())
+
+
 def _report_status(report: DataFrame, options: Options) -> int:
     report.orderBy("passed", "table_name", "check_name", "column_names").show(100, truncate=False)
     return int(options.strict and not report.where("not passed").isEmpty())
@@ -70,9 +86,16 @@ def compact(warehouse: Warehouse, options: Options) -> int:
 
 def compact_files(warehouse: Warehouse, options: Options) -> int:
     """Compact the hour folders of JSON files that a poller wrote for one feed."""
-    documents = _files(warehouse, options).read(_hours(options))
-    named = documents.withColumn("feed", F.lit(options.feed))
-    return _load_status(bronze.compact_documents(warehouse, named))
+    folders, hours = {options.feed: options.files}, _hours(options)
+    return _files_status(poller_files.load_feed_files(warehouse, folders, hours, options.names))
+
+
+def load_weather_files(warehouse: Warehouse, options: Options) -> int:
+    """Append the weather files that are named for the hour of their folder, and no others."""
+    report = poller_files.load_weather_files(
+        warehouse, options.files, _hours(options), options.prefix, options.ingest_date
+    )
+    return _files_status(report)
 
 
 def import_parquet(warehouse: Warehouse, options: Options) -> int:
@@ -120,6 +143,19 @@ def check(warehouse: Warehouse, options: Options) -> int:
     return _report_status(build.check_warehouse(warehouse), options)
 
 
+def reconcile_days(warehouse: Warehouse, options: Options) -> int:
+    """Show the silver and gold days that are out of sync with bronze. Exits with 1 if any are."""
+    wrong = reconcile(warehouse).where("not in_sync")
+    _deliver(wrong.orderBy("table_name", "stored_day"), options)
+    return int(not wrong.isEmpty())
+
+
+def merge_files(warehouse: Warehouse, options: Options) -> int:
+    """Merge the small files in the closed days of a table."""
+    Compaction(getattr(warehouse, options.table), options.first_open_day, options.bytes).run()
+    return 0
+
+
 def stream(warehouse: Warehouse, options: Options) -> int:
     """Keep a live copy of hourly gold current from the raw area."""
     job = GoldFromDocuments(warehouse.spark, f"{warehouse.root}/live", options.interval)
@@ -181,6 +217,17 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--ingest-date", type=date.fromisoformat, help="default: the landing day")
     sub.add_argument("--run-time", type=datetime.fromisoformat, help="load only this run's hour")
 
+    sub = command("load-weather-files", load_weather_files)
+    add_range(sub)
+    sub.add_argument("files", help="the folder that holds the year= folders")
+    sub.add_argument("--prefix", default="weather", help="of the names PREFIX_YYYYMMDD_HH*.json")
+    sub.add_argument("--ingest-date", type=date.fromisoformat, help="default: the landing day")
+
+    sub = command("merge-files", merge_files)
+    sub.add_argument("table", choices=TABLES_BY_DAY)
+    sub.add_argument("first_open_day", type=date.fromisoformat)
+    sub.add_argument("--bytes", type=int, default=TARGET_BYTES, help="the file size to aim for")
+
     sub = command("static-tables", static_tables)
     sub.add_argument("--day", type=date.fromisoformat, help="default: every landing day")
 
@@ -203,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     named.add_argument("name", choices=sorted(queries.catalog()), metavar="NAME")
     named.add_argument("data_dir")
     named.set_defaults(run=query)
-    for sub in (ad_hoc, named):
+    for sub in (ad_hoc, named, command("reconcile", reconcile_days)):
         sub.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 

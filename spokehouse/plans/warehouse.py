@@ -66,6 +66,7 @@ class Warehouse:
 
         self.quarantine = f"{root}/quarantine"
         self.mended = f"{root}/mended"
+        self.failed_files = f"{root}/reports/failed_files"
         self.runs = f"{root}/runs"
         # Each load has its own folder, so that loaders on different schedules do not collide.
         audit = schemas.record(schemas.LOAD_AUDIT, load_id=schemas.TEXT)

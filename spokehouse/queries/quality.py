@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.analytics import health, listings, sketches
+from spokehouse.analytics import health, identifiers, listings, sketches
 from spokehouse.expectations import DECLARED_CHECKS, HOURLY_KEY, declared
 from spokehouse.feeds import DYNAMIC_FEEDS
 from spokehouse.functions.clock import landing_hour
@@ -107,6 +107,12 @@ def capacity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.capacity_mismatch(inputs.readings(spark, data_dir), station_info)
 
 
+def station_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station id in use, and whether it is matched, never polled, miswritten or unknown."""
+    names = ("station_status", "system_alerts", "station_info")
+    return identifiers.id_coverage(*(inputs.table(spark, data_dir, name) for name in names))
+
+
 def approx_availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily percentiles of the bike count and of the reports' delay."""
     return sketches.quantiles(inputs.readings(spark, data_dir))

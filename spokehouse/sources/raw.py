@@ -116,11 +116,13 @@ class RawArea(_LandingFolders):
 class DocumentFiles(_LandingFolders):
     """One file per document, written here or by a poller.
 
-    Only files whose name matches ``name_glob`` are documents. A file of zero bytes is an empty
-    document to ``files`` and ``read``; a stream does not see it.
+    Only files whose name matches ``name_glob``, and whose path holds the regular expression
+    ``path_pattern``, are documents; no other is opened. A file of zero bytes is an empty document
+    to ``files`` and ``read``; a stream does not see it.
     """
 
     name_glob: str = "*"
+    path_pattern: str | None = None
 
     def land(self, polls: DataFrame) -> None:
         """Add each poll as a new, uniquely named file; nothing stored before is touched."""
@@ -132,6 +134,10 @@ class DocumentFiles(_LandingFolders):
         """The documents that landed in ``ranges``."""
         return self._payloads(self._entries(ranges))
 
+    def read_with_files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
+        """The same documents, each with the ``path`` and ``length`` of its file."""
+        return self._payloads(self._entries(ranges), "path", "length")
+
     def files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The path, size and folder keys of each document's file. No file is opened."""
         return self._entries(ranges).drop("content")
@@ -139,13 +145,22 @@ class DocumentFiles(_LandingFolders):
     def stream(self, **options) -> DataFrame:
         """The documents as a stream, which picks up each new file once."""
         files = self._stream("binaryFile", FILE_ENTRY, pathGlobFilter=self.name_glob, **options)
-        return self._payloads(files)
+        return self._payloads(self._on_wanted_paths(files))
+
+    def _on_wanted_paths(self, files: DataFrame) -> DataFrame:
+        if self.path_pattern is None:
+            return files
+        # Unlike a test of ``path``, one of the file's metadata is applied to the listing.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return files.where(path.rlike(self.path_pattern))
 
     def _entries(self, ranges: Sequence[HourRange]) -> DataFrame:
         """The scan's rows, and one for each empty file, which Spark lists but does not scan."""
         scanned = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=self.name_glob)
         paths = pa.array([unquote(path) for path in scanned.inputFiles()], pa.string())
         listed = self.spark.createDataFrame(pa.table({"path": paths}))
+        listed = listed.where(F.col("path").rlike(self.path_pattern or ""))
+        scanned = self._on_wanted_paths(scanned)
 
         def place(rows: DataFrame) -> Column:
             return F.regexp_replace(rows["path"], r"\A[^:/]+:/+", "")
@@ -164,8 +179,8 @@ class DocumentFiles(_LandingFolders):
         )
         return scanned.unionByName(self._unescape(empty.where(wanted)), allowMissingColumns=True)
 
-    def _payloads(self, files: DataFrame) -> DataFrame:
+    def _payloads(self, files: DataFrame, *keep: str) -> DataFrame:
         # Spark's text writer ends each of its files with a line feed that is not in the document.
         added = F.col("path").rlike(r"/part-[^/]*\.txt\z").cast("int")
         content = F.substring("content", 1, (F.col("length") - added).cast("int"))
-        return files.select(content.cast("string").alias("payload"), *self.keys)
+        return files.select(content.cast("string").alias("payload"), *self.keys, *keep)

@@ -91,11 +91,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = in_fold(*LANGUAGE_TEST_FOLD)
     guess = fit_languages(docs.where(~held_out)).predict(F.col("text"))
-    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
-        "doc_id", "held_out", F.col(
-            "guess.lang"
-        ).alias("lang_pred"), "guess.score", "guess.accepted"
-    )
+    guesses = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    language = F.col("guess.lang").alias("lang_pred")
+    return guesses.select("doc_id", "held_out", language, "guess.score", "guess.accepted")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

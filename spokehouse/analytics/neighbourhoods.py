@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.grains import current_listings, station_hours
 from spokehouse.operators import graphs, proximity
+from spokehouse.session import shuffle_width
 from spokehouse.sources.scratch import Workspace, materialize
 
 
@@ -57,7 +58,7 @@ def walk_clusters(station_info: DataFrame, walk_m: float = 300) -> DataFrame:
 def _lows(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The lowest count of each positioned station-hour."""
     lows = station_hours(readings).join(stations, "station_id")
-    return lows.select("station_id", "data_hour", "site", "low")
+    return lows.select("data_hour", *stations.drop("capacity").columns, "low")
 
 
 def nearest_stocked(
@@ -113,7 +114,8 @@ def rebalancing_pairs(
     has_empty, has_donor = F.col("station_id").isNotNull(), F.col("donor_id").isNotNull()
     columns = ["data_hour", "station_id", "donor_id", "distance_m", "donor_bikes"]
     with Workspace(readings.sparkSession, "rebalancing") as space:
-        lined_up = space.keep(_lined_up(space.keep(_lows(readings, stations)), min_donor_bikes))
+        lows = space.keep(_lows(readings, space.keep(_in_blocks(stations))))
+        lined_up = space.keep(_lined_up(lows, min_donor_bikes))
         pairs = [lined_up.where(has_empty & has_donor).withColumn("distance_m", F.lit(0.0))]
         waiting = lined_up.where(~has_donor).select("data_hour", "site", "station_id")
         spare = lined_up.where(~has_empty).select(
@@ -135,17 +137,32 @@ def rebalancing_pairs(
         return materialize(found, "pairs")
 
 
+def _in_blocks(stations: DataFrame) -> DataFrame:
+    """Add a ``block``: blocks are of similar size, and within a site they follow the ids."""
+    ranged = stations.repartitionByRange(shuffle_width(stations.sparkSession), "site", "station_id")
+    return ranged.withColumn("block", F.spark_partition_id())
+
+
+def _with_turns(lows: DataFrame) -> DataFrame:
+    """Number the stations of each site and hour by id, without sorting a whole site in one task."""
+    queue, part = ["data_hour", "site"], ["data_hour", "site", "block"]
+    ahead = F.sum("count").over(Window.partitionBy(*queue).orderBy("block")) - F.col("count")
+    starts = lows.groupBy(*part).count().select(*part, ahead.alias("ahead"))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("station_id"))
+    placed = lows.withColumn("place", place).join(starts, part)
+    return placed.withColumn("turn", F.col("ahead") + F.col("place"))
+
+
 def _lined_up(lows: DataFrame, min_donor_bikes: int) -> DataFrame:
     """The empty stations and the donors of each site and hour, side by side by id."""
-    queue = F.row_number().over(Window.partitionBy("data_hour", "site").orderBy("station_id"))
-    empty = lows.where(F.col("low") == 0).select(
-        "data_hour", "site", "station_id", queue.alias("turn")
+    empty = _with_turns(lows.where(F.col("low") == 0)).select(
+        "data_hour", "site", "station_id", "turn"
     )
-    donors = lows.where(F.col("low") >= min_donor_bikes).select(
+    donors = _with_turns(lows.where(F.col("low") >= min_donor_bikes)).select(
         "data_hour",
         "site",
         F.col("station_id").alias("donor_id"),
         F.col("low").alias("donor_bikes"),
-        queue.alias("turn"),
+        "turn",
     )
     return empty.join(donors, ["data_hour", "site", "turn"], "full")

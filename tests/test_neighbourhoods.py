@@ -160,3 +160,13 @@ def test_matching_is_the_same_however_it_is_divided(spark, max_per_task):
     found = graphs.greedy_matching(rows, "group", "left", "right", "cost", max_per_task)
     accepted = walk_greedily(candidate[1:] for candidate in candidates)
     assert sorted(as_tuples(found)) == [candidates[place] for place in accepted]
+
+
+def test_stations_of_one_site_pair_off_by_id_across_blocks(spark):
+    names = [f"s{number:03d}" for number in range(120)]
+    empty, donors = names[:60:2] + names[100:], names[1:100:2]
+    listed = frame(spark, [listing(*entry) for entry in enumerate(names)], schemas.STATION_INFO)
+    polled = [status(name, "02-08 09:10", 0) for name in empty]
+    polled += [status(name, "02-08 09:10", 20) for name in donors]
+    pairs = neighbourhoods.rebalancing_pairs(readings(spark, polled), listed)
+    assert as_tuples(pairs.select("station_id", "donor_id")) == list(zip(empty, donors))

@@ -3,13 +3,14 @@
 Besides a weight, each term has a short vector, and every pair of terms in a text adds the product
 of their vectors. So an insult can count only when a group is mentioned too, which no sum of
 weights can express. A term counts once however often it occurs, so length does not dilute it.
+
+The terms of a text are its words and their beginnings, so that what is learned about an insult
+carries over to its inflections and compounds, also to those that no labelled text has.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from hashlib import blake2b
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import (
+    LOW_BYTES,
     WORD_BYTE,
     by_slices,
+    eights,
     folded,
     list_array,
+    mix,
     offsets_of,
     owners,
     run_starts,
@@ -29,7 +33,9 @@ from spokehouse.llm.arrays import (
     word_hashes,
 )
 from spokehouse.llm.documents import labelled_sample
+from spokehouse.sources.scratch import Workspace
 
+BEGINNING_BYTES = range(3, 9)
 FEWEST_TEXTS_PER_TERM = 3
 STEPS, LEARNING_RATE = 250, 0.1
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.02, 0.5
@@ -64,78 +70,92 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` documents that ``labels`` marks as ``toxic`` or not.
 
-    Executors hash the sample and Spark's driver fits it. Texts with the same terms count once, so
-    a group of copies cannot make its words look toxic. The model keeps up to ``max_terms`` terms,
-    those whose tie to the label is too strong for chance. With ``rank`` 0 it is linear. Without
-    labelled rows every text scores just under one half.
+    Texts with the same terms count once, so a group of copies cannot make its words look toxic.
+    Executors choose up to ``max_terms`` terms, those whose tie to the label is too strong for
+    chance. Only these terms of each text reach Spark's driver, which fits the model. With ``rank``
+    0 it is linear. Without labelled rows every text scores just under one half.
     """
-
-    def term_lists(texts: pa.Array) -> pa.Array:
-        terms, offsets = hashed_terms(texts)
-        return list_array(terms.view(np.int32), offsets)
-
     label = (F.col("toxic").cast("int") != 0).alias("label")
     sample = labelled_sample(docs, labels.select("doc_id", label), max_rows)
-    terms = F.arrow_udf(lambda texts: by_slices(term_lists, texts), "array<int>")("text")
-    texts, toxic = _distinct_examples(sample.select("doc_id", "label", terms.alias("terms")))
-    known = _telling_terms(texts, toxic, max_terms)
-    features = [_features(known, hashes, [])[0] for hashes in texts]
-    offsets = offsets_of([len(own) for own in features])
-    features = np.concatenate([np.zeros(0, np.int64), *features])
+    sample = sample.select("label", "text", F.xxhash64(_terms("text")).alias("digest"))
+    with Workspace(docs.sparkSession, "toxicity") as space:
+        examples = space.keep(sample.dropDuplicates(["digest", "label"]))
+        known = _telling_terms(examples, max_terms, space)
+        table = examples.select("digest", "label", _places("text", known).alias("places")).toArrow()
+    # Sums of floating-point numbers depend on their order, which partitioning must not decide.
+    table = table.sort_by([("digest", "ascending"), ("label", "ascending")])
+    places, toxic = table["places"].combine_chunks(), table["label"].to_numpy()
+    features, offsets = places.flatten().to_numpy(), offsets_of(places.value_lengths().to_numpy())
     return ToxicityModel(known, *_descend(features, offsets, toxic, len(known), rank))
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct 32-bit hashes of each text's lower-cased words, and their offsets."""
-    words = split_words(folded(texts), WORD_BYTE)
-    shift = np.uint64(32)
-    pairs = np.sort(owners(words.offsets).astype(np.uint64) << shift | word_hashes(words) >> shift)
+    """The sorted, distinct 32-bit hashes of each text's lower-cased terms, and their offsets."""
+    words, shift = split_words(folded(texts), WORD_BYTE), np.uint64(32)
+    text = owners(words.offsets).astype(np.uint64) << shift
+    lengths, first_bytes = words.ends - words.starts, eights(words.data)[words.starts]
+    pairs = [text | word_hashes(words) >> shift]
+    for count in BEGINNING_BYTES:
+        long_enough = lengths >= count
+        pairs.append(text[long_enough] | mix(first_bytes[long_enough] & LOW_BYTES[count]) >> shift)
+    pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_starts(pairs)]
     counts = np.bincount((pairs >> shift).astype(np.int64), minlength=len(texts))
     return pairs.astype(np.uint32), offsets_of(counts)
 
 
-def _distinct_examples(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """The term lists, as views of the collected table, and labels, in the order of their ids."""
-    table, examples = sample.toArrow(), {}
-    rows = zip(table["doc_id"].to_pylist(), table["label"].to_pylist(), table["terms"])
-    for _, toxic, terms in sorted(rows, key=lambda row: row[0]):
-        hashes = terms.values.to_numpy().view(np.uint32)
-        examples.setdefault((blake2b(hashes, digest_size=8).digest(), toxic), hashes)
-    return list(examples.values()), np.array([toxic for _, toxic in examples], bool)
+def _terms(text: str) -> Column:
+    """The ``hashed_terms`` of the column ``text``, as signed numbers."""
 
+    def listed(texts: pa.Array) -> pa.Array:
+        terms, offsets = hashed_terms(texts)
+        return list_array(terms.view(np.int32), offsets)
 
-def _features(known: np.ndarray, hashes: np.ndarray, offsets) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in ``known`` of each text's terms, and their offsets."""
-    places = np.searchsorted(known, hashes)
-    found = np.flatnonzero(known.take(places, mode="clip") == hashes) if len(known) else places[:0]
-    return places[found], np.searchsorted(found, offsets)
+    return F.arrow_udf(lambda texts: by_slices(listed, texts), "array<int>")(text)
 
 
-def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The terms that pass a G-test against the label, corrected for the number of tests."""
+def _places(text: str, known: np.ndarray) -> Column:
+    """The positions in ``known`` of the terms of the column ``text``."""
 
-    def pooled(some) -> np.ndarray:
-        hashes = np.concatenate([np.zeros(0, np.uint32), *some])
-        hashes.sort()
-        return hashes
+    def listed(texts: pa.Array) -> pa.Array:
+        places, offsets = _features(known, *hashed_terms(texts))
+        return list_array(places.astype(np.int32), offsets)
 
-    def counts_in(hashes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(hashes, terms, "right") - np.searchsorted(hashes, terms)
+    return F.arrow_udf(lambda texts: by_slices(listed, texts), "array<int>")(text)
 
-    every, gap = pooled(texts), FEWEST_TEXTS_PER_TERM - 1
-    often = run_starts(every)[:-gap] & (every[:-gap] == every[gap:])
-    terms = every[:-gap][often]
-    present, both = counts_in(every), counts_in(pooled(compress(texts, toxic)))
 
-    def likelihood(hits, total):
-        counts = np.maximum(np.array([hits, total - hits, total], float), 1)
-        return np.tensordot([1, 1, -1], counts * np.log(counts), 1)
+def _features(
+    known: np.ndarray, hashes: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in ``known`` of each text's terms, and their offsets."""
+    places = np.searchsorted(known, hashes)
+    found = np.flatnonzero(known.take(places, mode="clip") == hashes) if len(known) else places[:0]
+    return places[found], np.searchsorted(found, offsets)
 
-    apart = likelihood(both, present) + likelihood(toxic.sum() - both, len(toxic) - present)
-    evidence = apart - likelihood(toxic.sum(), len(toxic))
-    best = np.argsort(-evidence, kind="stable")[:most]
-    return np.sort(terms[best[evidence[best] > np.log(len(terms) + 1)]])
+
+def _telling_terms(examples: DataFrame, most: int, space: Workspace) -> np.ndarray:
+    """The terms that pass a G-test against the label, corrected for the number of tests."""
+    tallies = F.count("*").alias("texts"), F.count_if("label").alias("toxic")
+    all_texts, all_toxic = map(F.lit, examples.agg(*tallies).first())
+    # An outer explode adds no filter, for which Spark would hash every text a second time.
+    terms = examples.select("label", F.explode_outer(_terms("text")).alias("term"))
+    counts = terms.groupBy("term").agg(*tallies, F.count("term").alias("uses"))
+    counts = space.keep(counts.where(F.col("uses") >= FEWEST_TEXTS_PER_TERM))
+    texts, toxic = F.col("texts"), F.col("toxic")
+    apart = _likelihood(toxic, texts) + _likelihood(all_toxic - toxic, all_texts - texts)
+    evidence = apart - _likelihood(all_toxic, all_texts)
+    telling = counts.where(evidence > np.log(counts.count() + 1).item())
+    best = telling.orderBy(evidence.desc(), "term").limit(most).select("term").collect()
+    return np.sort(np.array([row.term for row in best], np.int32).view(np.uint32))
+
+
+def _likelihood(hits: Column, total: Column) -> Column:
+    """The log likelihood of ``hits`` among ``total`` trials at their own rate."""
+
+    def weighted_log(count: Column) -> Column:
+        return count * F.log(F.greatest(count, F.lit(1)))
+
+    return weighted_log(hits) + weighted_log(total - hits) - weighted_log(total)
 
 
 def _forward(bias, weights, factors, features: np.ndarray, offsets: np.ndarray):

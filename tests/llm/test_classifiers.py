@@ -39,12 +39,32 @@ def test_pairs_of_terms_are_learned_that_weights_alone_miss(spark):
     assert accuracy(rank=4) > 0.98 and accuracy(rank=0) < 0.9
 
 
-def test_odd_rows_and_labels_get_a_toxicity(spark):
-    rows = odd_rows(Random(0))
+def test_an_insult_is_recognised_in_forms_that_no_labelled_text_has(spark):
+    random = Random(0)
+    rows = [
+        (number, " ".join(prose(random, 20)) + f" Snark{number}ish" * (number % 4 == 0))
+        for number in range(400)
+    ]
     docs = frame(spark, rows)
-    for known in (
-        [], [(9001, 1), (9002, 0), (9004, None), (None, 1), (9007, 0), (9007, 1), (5, 1)]
-    ):
+    known = labels(spark, [(number, int(number % 4 == 0)) for number in range(100, 400)])
+    found = scores(docs, fit_toxicity(docs, known))
+    assert all((found[number] >= 0.5) == (number % 4 == 0) for number in range(100))
+    assert scores(docs, fit_toxicity(docs.coalesce(1), known)) == found
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
+    random = Random(0)
+    copied = " ".join(prose(random, 20))
+    rows = [(number, " ".join(prose(random, 20))) for number in range(200)]
+    rows += [(number, copied + " " * number) for number in range(200, 300)]
+    known = labels(spark, [(number, int(number >= 200)) for number in range(300)])
+    assert len(fit_toxicity(frame(spark, rows), known).terms) == 0
+
+
+def test_odd_rows_and_labels_get_a_toxicity(spark):
+    docs = frame(spark, odd_rows(Random(0)))
+    odd_labels = [(9001, 1), (9002, 0), (9004, None), (None, 1), (9007, 0), (9007, 1), (5, 1)]
+    for known in ([], odd_labels):
         found = scores(docs, fit_toxicity(docs, labels(spark, known)))
         assert all(0 < score < 1 for score in found.values()) and found[9001] == found[9002]
         assert known or max(found.values()) < 0.5

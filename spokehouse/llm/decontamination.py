@@ -49,12 +49,11 @@ def winnow(words: Column, span: int) -> Column:
         at = rank.bitwiseAND(POSITION_MASK).cast("int")
         return F.struct(at.alias("position"), fingerprint(at).alias("fingerprint"))
 
-    # A rank has the position in its low bits, so the leftmost of equal hashes is the lowest.
-    ranks = F.transform(
-        indices(
-            F.size(words) - gram + 1
-        ), lambda at: fingerprint(at).bitwiseAND(~POSITION_MASK) + at
-    )
+    def rank_of(at: Column) -> Column:
+        # The position is in the low bits, so the leftmost of equal hashes is the lowest.
+        return fingerprint(at).bitwiseAND(~POSITION_MASK) + at
+
+    ranks = F.transform(indices(F.size(words) - gram + 1), rank_of)
     return F.transform(F.array_distinct(let(ranks, lowest)), kept)
 
 

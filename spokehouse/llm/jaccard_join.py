@@ -134,9 +134,8 @@ class JaccardJoin:
             f"{KEY_SCHEMA}, doc_id long, size int, digest binary, lowest array<long>, "
             "may_be_private long"
         )
-        return keyed(docs).withColumn(
-            "doc_id", F.col("doc_id").cast("long")
-        ).mapInArrow(profile, schema)
+        rows = keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+        return rows.mapInArrow(profile, schema)
 
     def _suspects(self, profiles: DataFrame, sets: DataFrame) -> DataFrame:
         """The distinct sets that may have a partner, as ``node``, ``size`` and one ``KEY``."""
@@ -274,9 +273,8 @@ class JaccardJoin:
             for pack in packs(batches, "cell", 1 << 19):
                 tokens, offsets = shingle_sets(pack["text"], words)
                 cell, classes, left, right = (
-                    pack[name].to_numpy(zero_copy_only=False) for name in (
-                        "cell", "class", "left", "right"
-                    )
+                    pack[name].to_numpy(zero_copy_only=False)
+                    for name in ("cell", "class", "left", "right")
                 )
                 bounds, links = np.append(np.flatnonzero(run_starts(cell)), len(cell)), []
                 for start, end in zip(bounds, bounds[1:]):

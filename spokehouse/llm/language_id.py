@@ -109,9 +109,8 @@ def subword_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     following = eights(letters)[starts]
     buckets = np.empty((len(starts), len(GRAM_LENGTHS)), np.int64)
     for column, length in enumerate(GRAM_LENGTHS):
-        buckets[:, column] = (
-            following & LOW_BYTES[length]
-        ) * ODD_FACTOR >> np.uint64(64 - BUCKET_BITS)
+        grams = following & LOW_BYTES[length]
+        buckets[:, column] = grams * ODD_FACTOR >> np.uint64(64 - BUCKET_BITS)
     return buckets.ravel(), np.searchsorted(starts, offsets) * len(GRAM_LENGTHS)
 
 

@@ -44,9 +44,8 @@ class Lattice:
         self.word_starts = np.flatnonzero(opens)
         self.word_offsets = np.searchsorted(self.word_starts, self.byte_offsets)
         words = binary_array(data, self.word_starts).dictionary_encode()
-        self.entries = self._build(
-            *flat_bytes(words.dictionary), vocabulary
-        )[words.indices.to_numpy()]
+        first_nodes = self._build(*flat_bytes(words.dictionary), vocabulary)
+        self.entries = first_nodes[words.indices.to_numpy()]
 
     def _build(self, data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
         """Make the edges of the distinct words, and return each word's first node."""

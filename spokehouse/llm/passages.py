@@ -265,16 +265,14 @@ def _by_digest(
         .agg(F.count("*").alias("times"), F.min(F.struct(*PLACE)).alias("origin"))
         .where(F.col("times") > 1)
     )
-    return _but_origin(each.join(repeated, "digest"), keep_first).select(
-        *PLACE, F.lit(1).alias("count")
-    )
+    occurrences = each.join(repeated, "digest")
+    return _but_origin(occurrences, keep_first).select(*PLACE, F.lit(1).alias("count"))
 
 
 def _copies(passages: DataFrame, distinct: DataFrame, keep_first: bool) -> DataFrame:
     copied = distinct.where("copied").select("digest", "origin")
-    return _but_origin(
-        passages.join(copied.hint("shuffle_hash"), "digest"), keep_first
-    ).select(*PLACE, "count")
+    occurrences = passages.join(copied.hint("shuffle_hash"), "digest")
+    return _but_origin(occurrences, keep_first).select(*PLACE, "count")
 
 
 def _but_origin(occurrences: DataFrame, keep_first: bool) -> DataFrame:

@@ -57,9 +57,8 @@ def _email(value: Column, cipher: Feistel) -> Column:
 
 def _with_luhn_digit(payload: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
-        return F.when(
-            place % 2 == 0, F.translate(digit, "0123456789", "0246813579")
-        ).otherwise(digit)
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit)
 
     digits = F.transform(F.split(F.reverse(payload), ""), weighted)
     total = F.aggregate(digits, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))

@@ -67,13 +67,11 @@ def spanning_links(
     links, stack = [], [(height, np.zeros((2, 1), np.int64))]
     while stack:
         height, pairs = stack.pop()
-        ours, theirs = left.classes(
-            classes, height
-        )[pairs[0]], right.classes(classes, height)[pairs[1]]
+        ours = left.classes(classes, height)[pairs[0]]
+        theirs = right.classes(classes, height)[pairs[1]]
         pairs = pairs[:, (ours != theirs) | (ours == MIXED)]
-        pairs = pairs[
-            :, _may_be_similar(left.levels[height], right.levels[height], *pairs, percent)
-        ]
+        promising = _may_be_similar(left.levels[height], right.levels[height], *pairs, percent)
+        pairs = pairs[:, promising]
         if height:
             below = (2 * pairs[:, :, None] + [[[0, 0, 1, 1]], [[0, 1, 0, 1]]]).reshape(2, -1)
             counts = [[len(tree.levels[height - 1].hidden)] for tree in (left, right)]
@@ -94,9 +92,8 @@ def _leaves(tokens: np.ndarray, offsets: np.ndarray) -> Level:
     words = -(-BITS_PER_TOKEN * len(tokens) // (64 * len(sizes)))
     bits = (tokens % np.uint64(64 * words)).astype(np.int64)
     bitmaps = np.zeros((len(sizes), words), np.uint64)
-    np.bitwise_or.at(
-        bitmaps, (owners(offsets), bits >> 6), np.uint64(1) << (bits & 63).view(np.uint64)
-    )
+    masks = np.uint64(1) << (bits & 63).view(np.uint64)
+    np.bitwise_or.at(bitmaps, (owners(offsets), bits >> 6), masks)
     return Level(bitmaps, sizes, sizes, sizes - _ones(bitmaps))
 
 

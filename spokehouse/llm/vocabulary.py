@@ -55,9 +55,8 @@ def load_vocabulary(model_path: str, alpha: float = 0.5) -> Vocabulary:
     ordinary = {
         pieces[number]: number for number in numbers if not any(test(number) for test in special)
     }
-    unchanged = model.normalize(
-        NORMALISATION_PROBE
-    ).replace(SPACE_MARK, " ") == " " + NORMALISATION_PROBE
+    normalised = model.normalize(NORMALISATION_PROBE).replace(SPACE_MARK, " ")
+    unchanged = normalised == " " + NORMALISATION_PROBE
     within_words = not any(b" " in piece.lstrip(b" ") for piece in ordinary)
     if not (unchanged and within_words and all(map(model.is_byte, byte_ids.tolist()))):
         raise ValueError(f"{model_path} normalises text, joins words or has no byte pieces")

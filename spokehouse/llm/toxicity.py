@@ -10,7 +10,9 @@ carries over to its inflections and compounds, also to those that no labelled te
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ from spokehouse.sources.scratch import Workspace
 
 BEGINNING_BYTES = range(3, 9)
 FEWEST_TEXTS_PER_TERM = 3
-STEPS, LEARNING_RATE = 250, 0.1
+STEPS, TEXTS_PER_STEP, LEARNING_RATE = 250, 4096, 0.1
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.02, 0.5
 
 
@@ -82,11 +84,12 @@ def fit_toxicity(
         examples = space.keep(sample.dropDuplicates(["digest", "label"]))
         known = _telling_terms(examples, max_terms, space)
         table = examples.select("digest", "label", _places("text", known).alias("places")).toArrow()
-    # Sums of floating-point numbers depend on their order, which partitioning must not decide.
+    # This order shuffles the texts, in the same way however they were partitioned.
     table = table.sort_by([("digest", "ascending"), ("label", "ascending")])
     places, toxic = table["places"].combine_chunks(), table["label"].to_numpy()
     features, offsets = places.flatten().to_numpy(), offsets_of(places.value_lengths().to_numpy())
-    return ToxicityModel(known, *_descend(features, offsets, toxic, len(known), rank))
+    batches = list(_batches(features, offsets, toxic))
+    return ToxicityModel(known, *_descend(batches, len(known), rank))
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -165,16 +168,26 @@ def _forward(bias, weights, factors, features: np.ndarray, offsets: np.ndarray):
     return bias + sums(alone[features], offsets) + 0.5 * (total**2).sum(axis=1), total
 
 
-def _descend(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, terms: int, rank: int):
-    """Minimise the penalised log loss with Adam, starting from the base rate."""
-    rate = (toxic.sum() + 0.99) / (len(toxic) + 2)
+def _batches(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> Iterator[tuple]:
+    """All texts in equal batches of up to ``TEXTS_PER_STEP``, as features, offsets and labels."""
+    count = max(-(-len(toxic) // TEXTS_PER_STEP), 1)
+    for start, end in pairwise(np.arange(count + 1) * len(toxic) // count):
+        own = offsets[start : end + 1]
+        yield features[own[0] : own[-1]].astype(np.intp), own - own[0], toxic[start:end]
+
+
+def _descend(batches: list[tuple], terms: int, rank: int):
+    """Minimise the penalised log loss with Adam, a batch per step, starting from the base rate."""
+    labels = np.concatenate([toxic for _, _, toxic in batches])
+    rate = (labels.sum() + 0.99) / (len(labels) + 2)
     bias, weights = np.array(np.log(rate / (1 - rate))), np.zeros(terms)
     factors = np.random.default_rng(0).normal(0, 0.01, (terms, rank))
-    parameters, text = [bias, weights, factors], owners(offsets)
+    parameters = [bias, weights, factors]
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step in range(1, STEPS + 1):
+    for step, (features, offsets, toxic) in zip(range(1, STEPS + 1), cycle(batches)):
         logits, total = _forward(*parameters, features, offsets)
-        error = _sigmoid(logits) - toxic
+        # The batch stands for all texts, so that the penalties keep their weight.
+        error, text = (_sigmoid(logits) - toxic) * len(batches), owners(offsets)
         by_weight = np.bincount(features, error[text], terms)
         by_factor = (FACTOR_PENALTY - by_weight[:, None]) * factors
         for column, pull in enumerate((total * error[:, None]).T):

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.llm import toxicity
 from spokehouse.llm.documents import labelled_sample
 from spokehouse.llm.language_id import fit_languages
 from spokehouse.llm.toxicity import fit_toxicity
@@ -23,7 +24,9 @@ def scores(docs, model) -> dict:
     return dict(docs.select("doc_id", model.score(F.col("text"))).collect())
 
 
-def test_pairs_of_terms_are_learned_that_weights_alone_miss(spark):
+@pytest.mark.parametrize("texts_per_step", [toxicity.TEXTS_PER_STEP, 128])
+def test_pairs_of_terms_are_learned_that_weights_alone_miss(spark, monkeypatch, texts_per_step):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_STEP", texts_per_step)
     # Each insult is aimed at one group only, and is harmless beside the other.
     random, rows, truth = Random(0), [], {}
     for number in range(1500):

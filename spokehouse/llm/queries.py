@@ -7,6 +7,7 @@ counts and digests, which are easy to compare between runs; the operators give t
 
 from __future__ import annotations
 
+import logging
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from spokehouse.llm.suffix_dedup import remove_repeated_bytes
 from spokehouse.llm.toxicity import ToxicityModel, fit_toxicity
 from spokehouse.llm.vocabulary import load_vocabulary, whole_words
 
+log = logging.getLogger(__name__)
+
 PIECE_MODEL = "piece_bpe_32k.model"
 PSEUDONYM_KEY_SETTING = "spark.spokehouse.pseudonym.secret"
 # Anyone can undo the pseudonyms of this key; it only lets the jobs run on sample data.
@@ -73,7 +76,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The key that the session sets in ``PSEUDONYM_KEY_SETTING``, or else the sample key."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, SAMPLE_PSEUDONYM_KEY)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, SAMPLE_PSEUDONYM_KEY)
+    if key == SAMPLE_PSEUDONYM_KEY:
+        log.warning("Anyone can undo these pseudonyms: set %s to a key", PSEUDONYM_KEY_SETTING)
+    return key
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:

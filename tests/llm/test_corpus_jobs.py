@@ -34,6 +34,15 @@ def test_held_out_languages_of_the_sample(spark, sample_dir):
     assert rows.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_the_public_pseudonym_key_is_not_used_silently(spark, caplog):
+    session = spark.newSession()
+    session.conf.set(queries.PSEUDONYM_KEY_SETTING, "made up for the test")
+    assert queries.pseudonym_key(session) == "made up for the test"
+    assert queries.PSEUDONYM_KEY_SETTING not in caplog.text
+    assert queries.pseudonym_key(spark) == queries.SAMPLE_PSEUDONYM_KEY
+    assert queries.PSEUDONYM_KEY_SETTING in caplog.text
+
+
 def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
     docs = frame(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")

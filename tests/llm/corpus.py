@@ -23,6 +23,12 @@ def frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def vector_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A table of ``vec_id``, ``embedding`` and ``label``, otherwise like ``frame``."""
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    return vectors.repartition(3).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+
+
 def odd_rows(random: Random) -> list[tuple]:
     """Null, empty, blank and very long texts, a null id, a repeated row and a repeated id."""
     repeated = (9006, " ".join(prose(random, 90)))

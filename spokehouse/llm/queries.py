@@ -1,8 +1,9 @@
 """Each operator applied to a whole corpus folder, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``), ``labels.parquet``
-(``doc_id``, ``toxic``) and ``benchmark.parquet`` (``item_id``, ``text``). These reports give
-counts and digests, which are easy to compare between runs; the operators give the texts and spans.
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``),
+``labels.parquet`` (``doc_id``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``) and
+``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``). These reports give counts and
+digests, which are easy to compare between runs; the operators give the texts and spans.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.decontamination import benchmark_overlap
 from spokehouse.llm.documents import in_fold, read_table, tokenizer_file
+from spokehouse.llm.embedding_dedup import EmbeddingDedup
+from spokehouse.llm.hard_negatives import HardNegativeMiner
 from spokehouse.llm.jaccard_join import JaccardJoin
 from spokehouse.llm.language_id import fit_languages
 from spokehouse.llm.pseudonyms import KINDS, pseudonymise
 from spokehouse.llm.secret_scan import RULE_KINDS, scan_secrets
 from spokehouse.llm.segmentation import sample_segmentations
+from spokehouse.llm.source_divergence import source_divergence
 from spokehouse.llm.substring_dedup import remove_repeated_words
 from spokehouse.llm.suffix_dedup import remove_repeated_bytes
 from spokehouse.llm.toxicity import ToxicityModel, fit_toxicity
@@ -146,6 +150,26 @@ def sampled_encodings(
     return sample_segmentations(read_table(spark, data_dir, "documents"), vocabulary)
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, at a cosine of 0.93 within its label."""
+    return EmbeddingDedup().components(read_table(spark, data_dir, "embeddings"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from the other sources and its 200 telling terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector."""
+    return HardNegativeMiner().mine(read_table(spark, data_dir, "embeddings"), is_anchor())
+
+
+def is_anchor(spacing: int = 50) -> Column:
+    """Whether ``vec_id`` is divisible by ``spacing``."""
+    return F.col("vec_id") % spacing == 0
+
+
 def statement(name: str) -> str:
     """DuckDB SQL that states the result of the report ``name`` for distinct, non-null ids."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -16,13 +16,20 @@ from spokehouse.llm.vocabulary import load_vocabulary
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, odd_rows, prose
 
-
-@pytest.mark.parametrize(
-    "name", ["benchmark_contamination", "near_duplicate_groups", "repeated_word_removal"]
+STATED = (
+    "benchmark_contamination",
+    "embedding_groups",
+    "hard_negative_triples",
+    "near_duplicate_groups",
+    "repeated_word_removal",
+    "source_audit",
 )
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_a_report_equals_its_statement(spark, sample_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(queries.statement(name)).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)

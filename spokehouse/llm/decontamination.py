@@ -9,6 +9,8 @@ these fingerprints; each hit is extended to the whole window it may stand for, a
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,43 +20,60 @@ from spokehouse.llm.documents import KEY, join_notes, keyed, packed
 from spokehouse.llm.expressions import indices, or_empty
 from spokehouse.sources.scratch import Workspace, materialize
 
-# ASCII letters and digits, and every character outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The ASCII characters that are no letter or digit. Listed singly, and not as ranges, they compile
+# to one table lookup.
+SEPARATORS = "[" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 POSITION_MASK = (1 << 31) - 1
 # Fingerprint rows have three numbers each, so this many take under 100 MB in a hash table.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
+# The position of the one row that stands for a document itself, whether it has hits or not.
+WHOLE_DOCUMENT = -1
 
 
 def words_of(text: Column) -> Column:
-    """The words of ``text`` with A to Z in lower case; none for null."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return or_empty(F.regexp_extract_all(lowered, F.lit(WORD), 0))
+    """The words of ``text`` as they are written; none for null."""
+    return or_empty(F.array_remove(F.split(text, SEPARATORS), ""))
 
 
-def winnow(words: Column, span: int) -> Column:
-    """The ``position`` and ``fingerprint`` of the k-grams kept, one in every ``span`` words."""
-    gram = (span + 1) // 2
-    width = span - gram + 1
+def phrase_of(words: Column) -> Column:
+    """``words`` as one text with A to Z in lower case, the form in which windows are compared."""
+    return F.translate(F.array_join(words, " "), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def word_hashes(words: Column) -> Column:
+    """A hash of each word that ignores case. Folding more than A to Z only adds candidates."""
+    return F.transform(words, lambda word: F.xxhash64(F.upper(word)))
+
 
-    def fingerprint(at: Column) -> Column:
-        return F.xxhash64(F.lit(span), *(words[at + step] for step in range(gram)))
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every ``width`` consecutive values folded by ``combine``, in steps that double the reach."""
 
-    def lowest(ranks: Column) -> Column:
-        def of_window(at: Column) -> Column:
-            return F.least(*(ranks[at + step] for step in range(width))) if width > 1 else ranks[at]
+    def widened(own: Column, step: int) -> Column:
+        count = F.greatest(F.size(own) - step, F.lit(0))
+        return F.zip_with(F.slice(own, 1, count), F.slice(own, step + 1, count), combine)
 
-        return F.transform(indices(F.size(ranks) - width + 1), of_window)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = let(values, partial(widened, step=step)), covered + step
+    return values
 
-    def kept(rank: Column) -> Column:
-        at = rank.bitwiseAND(POSITION_MASK).cast("int")
-        return F.struct(at.alias("position"), fingerprint(at).alias("fingerprint"))
 
-    def rank_of(at: Column) -> Column:
+def winnow(hashes: Column, span: int) -> Column:
+    """The ``position`` and ``fingerprint`` of the k-grams kept, one in every ``span`` words."""
+    gram = (span + 1) // 2
+
+    def kept_of(grams: Column) -> Column:
+        def kept(rank: Column) -> Column:
+            at = rank.bitwiseAND(POSITION_MASK).cast("int")
+            return F.struct(at.alias("position"), grams[at].alias("fingerprint"))
+
         # The position is in the low bits, so the leftmost of equal hashes is the lowest.
-        return fingerprint(at).bitwiseAND(~POSITION_MASK) + at
+        ranks = F.transform(grams, lambda own, at: own.bitwiseAND(~POSITION_MASK).bitwiseOR(at))
+        lowest = _sliding(ranks, span - gram + 1, lambda one, other: F.least(one, other))
+        return F.transform(F.array_distinct(lowest), kept)
 
-    ranks = F.transform(indices(F.size(words) - gram + 1), rank_of)
-    return F.transform(F.array_distinct(let(ranks, lowest)), kept)
+    return let(_sliding(hashes, gram, lambda one, other: F.xxhash64(one, other)), kept_of)
 
 
 def benchmark_overlap(
@@ -66,10 +85,12 @@ def benchmark_overlap(
     without words has none. A word is hit if it lies in an occurrence of a window. The result has
     ``doc_id``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words (from 0, end excluded),
     the distinct non-null ``item_ids``, and ``contaminated``: some words, and at least
-    ``min_percent`` of them, are hit. Null and empty texts have no words.
+    ``min_percent`` of them, are hit. Null and empty texts have no words. The texts are read once
+    and never shuffled; a task needs about fifty times the size of its longest.
     """
-    counted = keyed(docs).select(*KEY, "doc_id", _word_count().alias("n_words"))
-    overlap = join_notes(counted, _hit_documents(docs, benchmark, window), "left")
+    with Workspace(docs.sparkSession, "decontamination") as space:
+        counted, hit = _scan(docs, benchmark, window, space)
+        overlap = materialize(join_notes(counted, hit.drop("n_words"), "left"), "overlap")
     return overlap.select(
         "doc_id",
         "n_words",
@@ -84,41 +105,49 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``benchmark_overlap`` finds clean."""
-    hit = _hit_documents(docs, benchmark, window).withColumnRenamed("length", "n_words")
-    contaminated = hit.where(_contaminated(min_percent)).select(*KEY)
+    with Workspace(docs.sparkSession, "decontamination") as space:
+        _, hit = _scan(docs, benchmark, window, space)
+        contaminated = materialize(hit.where(_contaminated(min_percent)).select(*KEY), "overlap")
     return join_notes(packed(docs), contaminated, "left_anti").select("row.*")
 
 
-def _word_count() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-
-
 def _contaminated(min_percent: int) -> Column:
     return 100 * F.col("n_hit") >= min_percent * F.col("n_words")
 
 
-def _hit_documents(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The ``length`` in words, the hits and the items of each document that has a hit."""
-    with Workspace(docs.sparkSession, "decontamination") as space:
-        windows = space.keep(_benchmark_windows(benchmark, window))
-        spans = sorted(row.span for row in windows.select("span").distinct().collect()) or [window]
-
-        def fingerprints(words: Column) -> Column:
-            return F.concat(*(winnow(words, span) for span in spans))
-
-        tests = space.keep(_test_fingerprints(windows, spans))
-        if tests.count() <= MAX_BROADCAST_FINGERPRINTS:
-            tests = F.broadcast(tests)
-        kept = keyed(docs).select(*KEY, F.inline(let(words_of(F.col("text")), fingerprints)))
-        extended = F.struct((F.col("position") - F.col("offset")).alias("start"), "size")
-        hits = (
-            kept.join(tests, "fingerprint")
-            .where(F.col("position") >= F.col("offset"))
-            .groupBy(*KEY)
-            .agg(F.collect_set(extended).alias("candidates"))
-        )
-        candidates = join_notes(keyed(docs), space.keep(hits))
-        return materialize(_confirmed(candidates, windows), "overlap")
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, window: int, space: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of every row, and the hits and items of each document that has a hit."""
+    windows = space.keep(_benchmark_windows(benchmark, window))
+    spans = sorted(row.span for row in windows.select("span").distinct().collect()) or [window]
+    tests = space.keep(_test_fingerprints(windows, spans))
+    if tests.count() <= MAX_BROADCAST_FINGERPRINTS:
+        tests = F.broadcast(tests)
+
+    def fingerprints(hashes: Column) -> Column:
+        whole = F.lit(WHOLE_DOCUMENT).alias("position"), F.col("doc_hash").alias("fingerprint")
+        return F.concat(F.array(F.struct(*whole)), *(winnow(hashes, span) for span in spans))
+
+    position, start = F.col("position"), F.col("position") - F.col("offset")
+    # A fingerprint takes the words along that a window through it could have.
+    context_start = F.greatest(position - window // 2, F.lit(0))
+    kept = (
+        keyed(docs)
+        .select(*KEY, "doc_id", words_of(F.col("text")).alias("words"))
+        .withColumn("kept", let(word_hashes(F.col("words")), fingerprints))
+        .select(*KEY, "doc_id", "words", F.inline_outer("kept"))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("words", F.slice("words", context_start + 1, window // 2 + window))
+    )
+    excerpt = phrase_of(F.slice("words", start - context_start + 1, F.col("size")))
+    found = space.keep(
+        kept.join(tests, (F.col("fingerprint") == F.col("test")) & (start >= 0), "left")
+        .where((position == WHOLE_DOCUMENT) | F.col("test").isNotNull())
+        .select(*KEY, "doc_id", "n_words", start.alias("start"), excerpt.alias("phrase"))
+    )
+    counted = found.where(F.col("start").isNull()).select(*KEY, "doc_id", "n_words")
+    return counted, _confirmed(found, windows)
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -142,29 +171,23 @@ def _test_fingerprints(windows: DataFrame, spans: list[int]) -> DataFrame:
     """Each window's size, and the fingerprint of its first ``span`` words with its offset."""
     first = F.lit(None)
     for span in spans:
-        kept = let(F.slice("words", 1, span), lambda words: winnow(words, span))[0]
+        kept = winnow(word_hashes(F.slice("words", 1, span)), span)[0]
         first = F.when(F.col("span") == span, kept).otherwise(first)
     return (
         windows.select(first.alias("first"), F.size("words").alias("size"))
-        .select("first.fingerprint", F.col("first.position").alias("offset"), "size")
+        .select("first.fingerprint", "first.position", "size")
+        .toDF("test", "offset", "size")
         .distinct()
     )
 
 
 def _confirmed(candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    def excerpts(words: Column) -> Column:
-        def excerpt(one: Column) -> Column:
-            own = F.slice(words, one["start"] + 1, one["size"])
-            fields = {"start": one["start"], "words": own, "length": F.size(words)}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-        return F.transform("candidates", excerpt)
-
-    found = candidates.select(*KEY, F.inline(let(words_of(F.col("text")), excerpts)))
-    positions = F.sequence("start", F.col("start") + F.size("words") - 1)
+    words = F.col("words")
+    phrases = windows.select(phrase_of(words), F.size(words), "item_id")
+    positions = F.sequence("start", F.col("start") + F.col("size") - 1)
     by_document = (
-        found.join(windows.select("words", "item_id"), "words")
-        .groupBy(*KEY, F.col("length").cast("long").alias("length"))
+        candidates.join(phrases.toDF("phrase", "size", "item_id"), "phrase")
+        .groupBy(*KEY, "n_words")
         .agg(F.collect_set(positions).alias("hit"), F.collect_set("item_id").alias("item_ids"))
         .withColumn("hit", F.sort_array(F.array_distinct(F.flatten("hit"))))
     )
@@ -174,7 +197,7 @@ def _confirmed(candidates: DataFrame, windows: DataFrame) -> DataFrame:
     spans = F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
     return by_document.select(
         *KEY,
-        "length",
+        "n_words",
         F.size(hit).cast("long").alias("n_hit"),
         spans.alias("spans"),
         F.sort_array("item_ids").alias("item_ids"),

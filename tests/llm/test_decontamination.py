@@ -77,9 +77,8 @@ def test_every_occurrence_of_every_window_is_found(spark, monkeypatch, broadcast
 
 
 def test_winnowing_keeps_few_fingerprints_but_one_in_every_window(spark):
-    kept = spark.range(1).select(
-        winnow(F.split(F.lit(" ".join(prose(Random(1), 400))), " "), 13)
-    ).first()[0]
+    hashes = decontamination.word_hashes(F.lit(prose(Random(1), 400)))
+    kept = spark.range(1).select(winnow(hashes, 13)).first()[0]
     positions = [one.position for one in kept]
     assert len(positions) < 400 / 3
     assert all(any(start <= at <= start + 6 for at in positions) for start in range(400 - 12))

@@ -14,7 +14,7 @@ from spokehouse.sources.tables import Table
 from spokehouse.streaming.alerts import AlertTracker
 from spokehouse.streaming.hourly_gold import GoldFromDocuments, GoldFromReadings
 from spokehouse.streaming.ingest import SnapshotIngest, WeatherIngest
-from spokehouse.streaming.job import run_to_end
+from spokehouse.streaming.job import StreamJob, run_to_end
 from spokehouse.streaming.monitor import QualityMonitor
 from spokehouse.streaming.replay import PROMPTLY, History, replay
 from spokehouse.streaming.stations import LatestStatus, Outages, ReportFeed
@@ -54,18 +54,19 @@ def closed(station_id: str, reported: str) -> dict:
 
 
 def test_a_replay_has_a_batch_per_delivery_and_one_restart(spark, root):
-    job, starts = ReportFeed(spark, root, PROMPTLY), []
+    job, starts, batches = StreamJob(spark, root, PROMPTLY), [], []
+
+    def record(batch, batch_id: int) -> None:
+        batches.extend((row.num_bikes_available, batch_id) for row in batch.collect())
 
     def start(bronze):
         starts.append(bronze)
-        return job.start(bronze)
+        return [job._for_each_batch(bronze, "recorder", record)]
 
     history = building.station_bronze(spark, [status("a", f"02-08 0{n}:00", n) for n in range(6)])
     replay(start, History(history, F.col("last_reported")))
     assert len(starts) == 2 and not spark.streams.active
-    assert as_tuples(job.table.read().select("bikes_available", "batch_id")) == [
-        (bikes, bikes // 2) for bikes in range(6)
-    ]
+    assert sorted(batches) == [(bikes, bikes // 2) for bikes in range(6)]
 
 
 def test_a_late_report_joins_outages_across_days(spark, root, deliver):

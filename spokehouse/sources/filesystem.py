@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in store.globStatus(location) or []]
 
 
+def below(path: str, keys: Sequence[str]) -> str:
+    """The glob pattern for the ``key=value`` folders of ``keys`` below exactly this ``path``."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+    return "/".join([literal, *(f"{key}=*" for key in keys)])
+
+
 def sizes(spark: SparkSession, pattern: str) -> list[int]:
     """The size in bytes of each file that matches a glob ``pattern``."""
     store, location = _locate(spark, pattern)

@@ -34,6 +34,17 @@ def _folder_values(moment: datetime) -> dict[str, str]:
     return dict(zip(HOUR_KEYS, f"{moment.year:04d} {moment:%m %d %H}".split()))
 
 
+def hour_folder(moment: datetime) -> str:
+    """The folder of the hour that holds ``moment``, as in ``year=2026/month=02/day=08/hour=09``."""
+    return "/".join(f"{key}={value}" for key, value in _folder_values(as_utc(moment)).items())
+
+
+def folder_hour(path: str) -> datetime:
+    """The start of the hour, or the day, whose folder ``path`` ends in."""
+    values = dict(level.partition("=")[::2] for level in path[path.rindex("year=") :].split("/"))
+    return datetime(*(int(values.get(key, 0)) for key in HOUR_KEYS), tzinfo=UTC)
+
+
 @dataclass(frozen=True)
 class HourRange:
     """The landing hours from ``start`` up to but excluding ``end``; either may be left open."""
@@ -67,6 +78,10 @@ class HourRange:
         """Whether both ends are given."""
         return self.start is not None and self.end is not None
 
+    def __contains__(self, moment: datetime) -> bool:
+        started = self.start is None or as_utc(self.start) <= as_utc(moment)
+        return started and (self.end is None or as_utc(moment) < as_utc(self.end))
+
     def holds_folder(self, keys: Sequence[str] = HOUR_KEYS) -> Column:
         """A test of the text folder ``keys`` that prunes folders as well as row groups."""
 
@@ -133,3 +148,18 @@ def hour_paths(
         for folder in sorted(folders)
         for path in filesystem.matching(spark, f"{root}/{above}{folder}")
     ]
+
+
+def lowest_folders(
+    spark: SparkSession,
+    root: str,
+    ranges: Sequence[HourRange] = ALL_HOURS,
+    above: str = "",
+    keys: Sequence[str] = HOUR_KEYS,
+) -> list[str]:
+    """The existing folder of each hour in ``ranges``, or of each day; no file is listed."""
+    found = []
+    for path in hour_paths(spark, root, ranges, above):
+        below = keys[path[path.rindex("year=") :].count("/") + 1 :]
+        found += filesystem.matching(spark, filesystem.below(path, below))
+    return [path for path in found if any(folder_hour(path) in hours for hours in ranges)]

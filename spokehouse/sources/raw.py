@@ -12,17 +12,16 @@ import fnmatch
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from spokehouse.functions.clock import HOUR_KEYS, folder_keys
 from spokehouse.schemas import POLL, TEXT, TIME, WHOLE, record
-from spokehouse.sources import filesystem
-from spokehouse.sources.hours import ALL_HOURS, HourRange, hour_paths, in_any
+from spokehouse.sources import filesystem, listing
+from spokehouse.sources.clustering import NULL_FOLDER
+from spokehouse.sources.hours import ALL_HOURS, HourRange, hour_paths, in_any, lowest_folders
 from spokehouse.sources.tables import arrange_for_files, no_rows
 
 FILE_ENTRY = record(path=TEXT, modificationTime=TIME, length=WHOLE, content=BinaryType())
@@ -30,6 +29,9 @@ FILE_ENTRY = record(path=TEXT, modificationTime=TIME, length=WHOLE, content=Bina
 # The names that ``DocumentFiles.land`` gives, as opposed to whatever else lies in the folders.
 LANDED_NAMES = "part-*.txt"
 
+# Unless told otherwise, a stream works off a backlog in batches of at most so many stored bytes.
+BATCH_BYTES = 4 * 2**30
+
 BUNDLE_OPTIONS = {
     # A reader loads up to a row group at once, and thousands of large documents would not fit.
     "parquet.block.row.count.limit": 256,
@@ -55,9 +57,26 @@ class _LandingFolders:
         """The folder levels, from the top down."""
         return ("feed", *self.time_keys) if self.by_feed else self.time_keys
 
+    def folders(self, ranges: Sequence[HourRange] = ALL_HOURS) -> list[str]:
+        """The lowest folders in ``ranges``; the calendar and the feeds bound their number."""
+        return lowest_folders(self.spark, self.path, ranges, self._above, self.time_keys)
+
     def files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
-        """The path, size and folder keys of each stored file. No file is opened."""
-        return self._scan("binaryFile", FILE_ENTRY, ranges).drop("content")
+        """The path, size and folder keys of each stored file, listed in tasks. None is opened."""
+        return self._listed(ranges).select(*listing.LISTED_FILE.names, *self.keys)
+
+    @property
+    def _above(self) -> str:
+        return "feed=*/" if self.by_feed else ""
+
+    def _listed(self, ranges: Sequence[HourRange]) -> DataFrame:
+        def folder(key: str) -> Column:
+            # Spark escapes folder names with percent signs alone, and keeps a plus as it is.
+            name = F.nullif(F.regexp_extract("path", f".*/{key}=([^/]*)/", 1), F.lit(NULL_FOLDER))
+            return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+        files = listing.list_files(self.spark, self.folders(ranges))
+        return self._unescape(files.withColumns({key: folder(key) for key in self.keys}))
 
     def _with_folders(self, polls: DataFrame) -> DataFrame:
         # Feed names come from outside, so they are escaped to be safe on any file system.
@@ -71,7 +90,7 @@ class _LandingFolders:
         self, file_format: str, content: StructType, ranges: Sequence[HourRange], **options
     ) -> DataFrame:
         schema = self._schema(content)
-        paths = hour_paths(self.spark, self.path, ranges, "feed=*/" if self.by_feed else "")
+        paths = hour_paths(self.spark, self.path, ranges, self._above)
         if not paths:
             return no_rows(self.spark, schema)
         rows = self.spark.read.load(paths, file_format, schema, basePath=self.path, **options)
@@ -80,6 +99,8 @@ class _LandingFolders:
     def _stream(self, file_format: str, content: StructType, **options) -> DataFrame:
         # A stream may start before the first document lands, but not on a missing folder.
         filesystem.make_folder(self.spark, self.path)
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
         reader = self.spark.readStream.format(file_format).schema(self._schema(content))
         return self._unescape(reader.options(**options).load(self.path))
 
@@ -108,7 +129,7 @@ class RawArea(_LandingFolders):
         return self._scan("parquet", self.CONTENT, ranges)
 
     def stream(self, **options) -> DataFrame:
-        """The documents as a stream, which picks up each new file once."""
+        """The documents as a stream, which picks up each new file once, at a bounded rate."""
         return self._stream("parquet", self.CONTENT, **options)
 
 
@@ -118,7 +139,7 @@ class DocumentFiles(_LandingFolders):
 
     Only files whose name matches ``name_glob``, and whose path holds the regular expression
     ``path_pattern``, are documents; no other is opened. A file of zero bytes is an empty document
-    to ``files`` and ``read``; a stream does not see it.
+    to ``files`` and ``read``, which list and open the files in tasks; a stream does not see it.
     """
 
     name_glob: str = "*"
@@ -132,52 +153,23 @@ class DocumentFiles(_LandingFolders):
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The documents that landed in ``ranges``."""
-        return self._payloads(self._entries(ranges))
+        return self._payloads(listing.with_content(self._listed(ranges)))
 
     def read_with_files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The same documents, each with the ``path`` and ``length`` of its file."""
-        return self._payloads(self._entries(ranges), "path", "length")
-
-    def files(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
-        """The path, size and folder keys of each document's file. No file is opened."""
-        return self._entries(ranges).drop("content")
+        return self._payloads(listing.with_content(self._listed(ranges)), "path", "length")
 
     def stream(self, **options) -> DataFrame:
-        """The documents as a stream, which picks up each new file once."""
+        """The documents as a stream, which picks up each new file once, at a bounded rate."""
         files = self._stream("binaryFile", FILE_ENTRY, pathGlobFilter=self.name_glob, **options)
-        return self._payloads(self._on_wanted_paths(files))
-
-    def _on_wanted_paths(self, files: DataFrame) -> DataFrame:
-        if self.path_pattern is None:
-            return files
-        # Unlike a test of ``path``, one of the file's metadata is applied to the listing.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return files.where(path.rlike(self.path_pattern))
-
-    def _entries(self, ranges: Sequence[HourRange]) -> DataFrame:
-        """The scan's rows, and one for each empty file, which Spark lists but does not scan."""
-        scanned = self._scan("binaryFile", FILE_ENTRY, ranges, pathGlobFilter=self.name_glob)
-        paths = pa.array([unquote(path) for path in scanned.inputFiles()], pa.string())
-        listed = self.spark.createDataFrame(pa.table({"path": paths}))
-        listed = listed.where(F.col("path").rlike(self.path_pattern or ""))
-        scanned = self._on_wanted_paths(scanned)
-
-        def place(rows: DataFrame) -> Column:
-            return F.regexp_replace(rows["path"], r"\A[^:/]+:/+", "")
-
-        def folder(key: str) -> Column:
-            return F.url_decode(F.regexp_extract("path", f".*/{key}=([^/]*)/", 1)).alias(key)
-
-        empty = listed.join(scanned, place(listed) == place(scanned), "left_anti").select(
-            "path",
-            F.lit(0).cast("long").alias("length"),
-            F.lit(b"").alias("content"),
-            *map(folder, self.keys),
-        )
-        wanted = in_any(ranges, self.time_keys) & F.substring_index("path", "/", -1).rlike(
-            fnmatch.translate(self.name_glob)
-        )
-        return scanned.unionByName(self._unescape(empty.where(wanted)), allowMissingColumns=True)
+        if self.path_pattern:
+            # Unlike a test of ``path``, one of the file's metadata is applied to the listing.
+            files = files.where(listing.plain_path("_metadata.file_path").rlike(self.path_pattern))
+        return self._payloads(files)
+
+    def _listed(self, ranges: Sequence[HourRange]) -> DataFrame:
+        named = F.substring_index("path", "/", -1).rlike(r"\A" + fnmatch.translate(self.name_glob))
+        return super()._listed(ranges).where(named & F.col("path").rlike(self.path_pattern or ""))
 
     def _payloads(self, files: DataFrame, *keep: str) -> DataFrame:
         # Spark's text writer ends each of its files with a line feed that is not in the document.

@@ -8,21 +8,27 @@ from dataclasses import dataclass
 from hashlib import sha256
 from posixpath import basename, dirname
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from spokehouse.functions.clock import HOUR_KEYS, utc_date
 from spokehouse.functions.values import named
 from spokehouse.schemas import DATE, TEXT, record
-from spokehouse.sources import filesystem
+from spokehouse.session import input_bytes, task_bytes
+from spokehouse.sources import clustering, filesystem
+from spokehouse.sources.clustering import NULL_FOLDER, FileLimit, KeyRanges
 from spokehouse.sources.hours import HourRange, hour_paths, in_any
+from spokehouse.sources.metering import Meter
 from spokehouse.sources.scratch import Workspace
 
 STORED_DAY = "stored_day"
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 BUILT_MARK, OUTDATED_MARK = "_built", "_outdated"
 DEFAULT_BUCKETS = 16
+# However well rows compress, a task has to sort them, so each counts for at least so many bytes.
+MIN_ROW_BYTES = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -30,33 +36,60 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet()
 
 
-def arrange_for_files(
-    rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
-) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A DataFrame of a few ``rows``, whose size the optimizer knows and which needs no Python."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def arrange_for_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle ``rows`` so that each folder gets few files and no task gets a whole large folder.
 
-    Adaptive execution merges small folders and splits large ones, so a hot key spans several
-    tasks, and the input is read once. Each file is sorted by the cluster key, which lets readers
-    skip its row groups and pages by their statistics.
+    Adaptive execution merges small folders and splits large ones, and the input is read once.
     """
-    arranged = rows.hint("rebalance", *partition_by)
-    return arranged.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else arranged
+    return rows.hint("rebalance", *partition_by)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table with a declared schema. One that was never written reads as empty."""
+    """A table with a declared schema. One that was never written reads as empty.
+
+    With ``cluster_by``, each write divides a folder into files by ranges of the first of those
+    columns and sorts them by all. A ``file_limit`` bounds a file's rows; without one, files come
+    to the size that the session advises for a task. A write computes its input once.
+    """
 
     spark: SparkSession
-    path: str
+    location: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    file_limit: FileLimit | None = None
+
+    @property
+    def path(self) -> str:
+        """The folder that holds the table's files."""
+        return self.location
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns, and the folder keys if they are not among them."""
+        return self.schema
+
+    @property
+    def key_ranges(self) -> KeyRanges:
+        """Which values of the first cluster column each file holds."""
+        return KeyRanges(self.spark, self.path, self.partition_by, self.schema[self.cluster_by[0]])
 
     def scan(self) -> DataFrame:
         """Every stored row with its folder keys, for filters that prune folders."""
-        paths = [self.path] if filesystem.exists(self.spark, self.path) else []
-        return self._reader().load(paths)
+        path = self.path
+        return self._reader().load([path] if filesystem.exists(self.spark, path) else [])
+
+    def read_key(self, value: object) -> DataFrame:
+        """The rows whose first cluster column is ``value``, from the files that can hold them."""
+        rows = self._read_paths(self.key_ranges.files_for(value))
+        return rows.where(named(self.cluster_by[0]).eqNullSafe(value))
 
     def read(self) -> DataFrame:
         """Every stored row, with the declared columns."""
@@ -75,11 +108,12 @@ class Table:
         """Make ``rows`` the whole content of the table.
 
         They are written to the side first, so a job that fails leaves the old content readable.
+        Folders are then swapped one by one; the tables of ``releases`` change at one moment.
         """
         if self.partition_by:
             self._empty(filesystem.matching(self.spark, self.notes))
             # A folder loses its mark when it is replaced; those that keep it got no new rows.
-            folders = "/".join([self.path, *(f"{key}=*" for key in self.partition_by)])
+            folders = filesystem.below(self.path, self.partition_by)
             for folder in filesystem.matching(self.spark, folders):
                 filesystem.mark(self.spark, f"{folder}/{OUTDATED_MARK}")
             self.replace_partitions(rows)
@@ -87,28 +121,42 @@ class Table:
             self._empty([dirname(mark) for mark in outdated])
         else:
             with Workspace(self.spark, "replacement") as space:
-                self._overwriter(space.keep(rows), "static").parquet(self.path)
+                self._write(space.keep(rows), self.path, "static")
         filesystem.mark(self.spark, f"{self.path}/{BUILT_MARK}")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` fall into; with no rows, nothing changes."""
-        self._overwriter(rows, "dynamic").parquet(self.path)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of a table that nobody is reading."""
+        self._write(rows, self.path, "static")
+        filesystem.mark(self.spark, f"{self.path}/{BUILT_MARK}")
 
-    def append(self, rows: DataFrame, once_as: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, meter: Meter | None = None) -> None:
+        """Replace the folders that ``rows`` fall into; with no rows, nothing changes."""
+        self._write(rows, self.path, "dynamic", meter)
+
+    def append(
+        self,
+        rows: DataFrame,
+        once_as: str | None = None,
+        meter: Meter | None = None,
+        log: str | None = None,
+    ) -> None:
         """Add ``rows`` in new files; of all calls with the same ``once_as``, only one adds any.
 
-        Such rows are written to the side and then moved in, and a repeat moves what is left.
+        Such rows are written to the folder ``log``, by default within the table, and then moved
+        in. A repeat moves what is left.
         """
         if once_as is None:
-            self._writer(rows).mode("append").parquet(self.path)
+            self._write(rows, self.path, None, meter)
             return
-        attempts = f"{self.path}/_appends/{sha256(once_as.encode()).hexdigest()}"
-        if not filesystem.matching(self.spark, f"{attempts}/*/{BUILT_MARK}"):
+        attempts = f"{log or f'{self.path}/_appends'}/{sha256(once_as.encode()).hexdigest()}"
+        built = filesystem.matching(self.spark, f"{attempts}/*/{BUILT_MARK}")
+        if not built:
             attempt = f"{attempts}/{uuid.uuid4().hex}"
-            self._writer(rows).parquet(attempt)
+            self._write(rows, attempt, None, meter)
             filesystem.mark(self.spark, f"{attempt}/{BUILT_MARK}")
-        written = dirname(filesystem.matching(self.spark, f"{attempts}/*/{BUILT_MARK}")[0])
-        files = "/".join([written, *(f"{key}=*" for key in self.partition_by), "part-*"])
+            built = filesystem.matching(self.spark, f"{attempt}/{BUILT_MARK}")
+        written = dirname(built[0])
+        files = f"{filesystem.below(written, self.partition_by)}/part-*"
         for file in filesystem.matching(self.spark, files):
             place = self.path + file.removeprefix(written)
             filesystem.make_folder(self.spark, dirname(place))
@@ -121,7 +169,7 @@ class Table:
             nothing.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet").schema(self.schema)
+        return self.spark.read.format("parquet").schema(self.stored_schema)
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -131,12 +179,41 @@ class Table:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(named, self.schema.names))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        arranged = arrange_for_files(rows, self.partition_by, self.cluster_by)
-        return arranged.write.partitionBy(*self.partition_by)
+    def _with_folder_keys(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(
+        self, rows: DataFrame, path: str, overwrite: str | None, meter: Meter | None = None
+    ) -> None:
+        """Add files at ``path``, or ``overwrite`` it all (static) or by folder (dynamic)."""
+        rows, keys = self._with_folder_keys(rows), self.partition_by
+
+        def save(arranged: DataFrame) -> None:
+            if self.cluster_by:
+                arranged = arranged.sortWithinPartitions(*keys, *self.cluster_by)
+            writer = (meter.attach(arranged) if meter else arranged).write.mode("append")
+            if overwrite:
+                writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
+            writer.partitionBy(*keys).parquet(path)
+
+        if not (self.cluster_by and keys):
+            save(arrange_for_files(rows, keys))
+        elif self.file_limit is None and input_bytes(rows) <= task_bytes(self.spark):
+            # No folder can need a second file, so there are no ranges to find.
+            save(rows.repartition(*keys))
+        else:
+            with Workspace(self.spark, "clustering") as space:
+                stored = space.keep(rows)
+                limit = self.file_limit or _task_sized(stored)
+                deal = clustering.deal(stored, keys, self.cluster_by[0], limit)
+                save(deal.rows)
+            if path == self.path:
+                self.key_ranges.store(deal.folders)
+
 
-    def _overwriter(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
+def _task_sized(stored: DataFrame) -> FileLimit:
+    row_bytes = max(input_bytes(stored) // max(stored.count(), 1), MIN_ROW_BYTES)
+    return clustering.around(task_bytes(stored.sparkSession) // row_bytes)
 
 
 @dataclass(frozen=True, eq=False)
@@ -169,6 +246,11 @@ class DerivedKeyTable(Table):
     key: StructField
     key_value: Column
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns and the derived key."""
+        return StructType([*self.schema, self.key])
+
     def folders_of(self, rows: DataFrame) -> set[str]:
         """The top-level folders that ``rows`` belong in."""
         values = rows.select(self.key_value.alias("value")).distinct()
@@ -181,7 +263,8 @@ class DerivedKeyTable(Table):
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows of the named folders; other folders are not even listed."""
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        root = self.path
+        paths = [f"{root}/{folder}" for folder in sorted(folders)]
         return self._read_paths([path for path in paths if filesystem.exists(self.spark, path)])
 
     def clear(self, folders: Collection[str]) -> None:
@@ -190,11 +273,8 @@ class DerivedKeyTable(Table):
         for folder in sorted(folders):
             nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet").schema(StructType([*self.schema, self.key]))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(self._declared(rows).withColumn(self.key.name, self.key_value))
+    def _with_folder_keys(self, rows: DataFrame) -> DataFrame:
+        return self._declared(rows).withColumn(self.key.name, self.key_value)
 
 
 def day_table(
@@ -204,6 +284,7 @@ def day_table(
     time_column: str,
     cluster_by: tuple[str, ...] = (),
     subfolders: tuple[str, ...] = (),
+    file_limit: FileLimit | None = None,
 ) -> DerivedKeyTable:
     """A table divided by the UTC day of ``time_column``. Null times have a folder of their own."""
     return DerivedKeyTable(
@@ -212,6 +293,7 @@ def day_table(
         schema,
         (STORED_DAY, *subfolders),
         cluster_by,
+        file_limit,
         key=StructField(STORED_DAY, DATE),
         key_value=utc_date(time_column),
     )

@@ -8,17 +8,19 @@ import pytest
 
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.session import local_session
+from spokehouse.sources import listing
 from tests import awkward_dataset
 
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The time zone is far from UTC and not a whole hour off, since no result may depend on it."""
     settings = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # On so few rows the JVM's optimising compiler costs more time than it saves.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
@@ -50,3 +52,10 @@ def data_dir(request) -> str:
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["in tasks", "by Spark"])
+def either_listing(request, monkeypatch) -> None:
+    """Files are listed in tasks, and then as if only Hadoop could open their store."""
+    if request.param == "by Spark":
+        monkeypatch.setattr(listing, "opens_in_tasks", lambda path: False)

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from spokehouse.feeds import DYNAMIC_FEEDS, STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.plans.poller_files import load_feed_files, load_weather_files
 from spokehouse.sources.hours import HourRange
@@ -45,6 +47,7 @@ def test_a_poller_without_files_gives_empty_reports(warehouse, tmp_path):
     assert load_weather_files(warehouse, str(tmp_path / "none")).isEmpty()
 
 
+@pytest.mark.usefixtures("either_listing")
 def test_only_weather_files_named_for_their_hour_are_opened(spark, warehouse, tmp_path):
     root, unreadable = tmp_path / "weather files", "x" * 1000
     put(root, "09", "my city+_20260208_090500_1.json", '{"dt":5}\n{"dt":7}')

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial, reduce
 from operator import or_
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.clock import DAY
 from spokehouse.operators import gold, silver
 from spokehouse.plans.runs import side_by_side
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import GOLD_DAILY, GOLD_HOURLY, Warehouse
 from spokehouse.sources.hours import HourRange
 
 
@@ -74,17 +74,37 @@ def build_silver(warehouse: Warehouse, days: Collection[date] | None = None) ->
     side_by_side(warehouse.spark, *(partial(step, warehouse, days) for step in steps))
 
 
-def build_gold_hourly(warehouse: Warehouse) -> None:
-    """Rebuild the hourly table from all of silver, so that late reports restate their own hour."""
-    warehouse.gold_station_weather_hourly.replace(
-        gold.station_weather_hourly(
-            warehouse.silver_station_status.read(), warehouse.silver_weather.read()
-        )
+def _hourly_from_silver(warehouse: Warehouse) -> DataFrame:
+    return gold.station_weather_hourly(
+        warehouse.silver_station_status.read(), warehouse.silver_weather.read()
     )
 
 
+def publish_gold(
+    warehouse: Warehouse,
+    label: str | None = None,
+    hourly: Callable[[], DataFrame] | None = None,
+    stop_after_hourly: bool = False,
+) -> None:
+    """Rebuild both gold tables and give them to their readers as one release.
+
+    The ``hourly`` rows come by default from all of silver, so that late reports restate their own
+    hour. Started again with the same ``label``, this keeps the tables that it had finished.
+    """
+    draft = warehouse.gold.draft(label)
+    hours = draft.write(GOLD_HOURLY, hourly or partial(_hourly_from_silver, warehouse))
+    if not stop_after_hourly:
+        draft.write(GOLD_DAILY, lambda: gold.daily_summary(hours.read()))
+        draft.publish()
+
+
+def build_gold_hourly(warehouse: Warehouse) -> None:
+    """Rebuild the hourly table alone, from all of silver."""
+    warehouse.gold_station_weather_hourly.replace(_hourly_from_silver(warehouse))
+
+
 def build_gold_daily(warehouse: Warehouse) -> None:
-    """Rebuild the daily table from the hourly one."""
+    """Rebuild the daily table alone, from the hourly one."""
     warehouse.gold_daily_station_summary.replace(
         gold.daily_summary(warehouse.gold_station_weather_hourly.read())
     )

@@ -9,15 +9,20 @@ from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.functions.clock import DAY_KEYS
+from spokehouse.sources.catalog import CatalogTable, create_database, quoted
 from spokehouse.sources.raw import RawArea
+from spokehouse.sources.releases import PublishedTable, Releases
 from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.tables import DerivedKeyTable, HourTable, Table, day_table
 
+GOLD_HOURLY, GOLD_DAILY = "gold_station_weather_hourly", "gold_daily_station_summary"
+
 
 class Warehouse:
     """The raw area and the bronze, silver and gold tables below one ``root``.
 
     The two bronze tables that feed silver may lie elsewhere, such as in an existing dataset.
+    A rebuild of a silver table, or of both gold tables, reaches its readers at one moment.
     """
 
     def __init__(
@@ -51,21 +56,34 @@ class Warehouse:
         def model(name: str, schema: StructType, day_of: str, cluster_by: str) -> DerivedKeyTable:
             return day_table(spark, f"{root}/{name}", schema, day_of, (cluster_by,))
 
-        self.silver_station_status = model(
-            "silver/station_status", schemas.SILVER_STATION_STATUS, "data_date", "station_id"
-        )
-        self.silver_weather = model(
-            "silver/weather", schemas.SILVER_WEATHER, "data_date", "weather_main"
+        def alone(name: str, table: DerivedKeyTable) -> PublishedTable:
+            return Releases(spark, f"{root}/releases/{name}", **{name: table}).table(name)
+
+        readings, weather = schemas.SILVER_STATION_STATUS, schemas.SILVER_WEATHER
+        self.silver_station_status = alone(
+            "silver_station_status",
+            model("silver/station_status", readings, "data_date", "station_id"),
         )
-        self.gold_station_weather_hourly = model(
-            "gold/station_weather_hourly", schemas.GOLD_HOURLY, "data_hour", "station_id"
+        self.silver_weather = alone(
+            "silver_weather", model("silver/weather", weather, "data_date", "weather_main")
         )
-        self.gold_daily_station_summary = model(
-            "gold/daily_station_summary", schemas.GOLD_DAILY, "data_date", "station_id"
+        self.gold = Releases(
+            spark,
+            f"{root}/releases/gold",
+            gold_station_weather_hourly=model(
+                "gold/station_weather_hourly", schemas.GOLD_HOURLY, "data_hour", "station_id"
+            ),
+            gold_daily_station_summary=model(
+                "gold/daily_station_summary", schemas.GOLD_DAILY, "data_date", "station_id"
+            ),
         )
+        self.gold_station_weather_hourly = self.gold.table(GOLD_HOURLY)
+        self.gold_daily_station_summary = self.gold.table(GOLD_DAILY)
 
         self.quarantine = f"{root}/quarantine"
         self.mended = f"{root}/mended"
+        self.mended_weather = f"{root}/mended_weather"
+        self.ledger = f"{root}/reports/hour_ledger"
         self.failed_files = f"{root}/reports/failed_files"
         self.runs = f"{root}/runs"
         # Each load has its own folder, so that loaders on different schedules do not collide.
@@ -87,6 +105,21 @@ class Warehouse:
             if isinstance(table, Table):
                 table.scan().createOrReplaceTempView(name)
 
+    def declare_tables(self, database: str) -> None:
+        """Keep each table in ``database`` of the session's catalog, with its current folders.
+
+        A rebuilt table is switched there by itself. After a job that adds days, call this again.
+        """
+        create_database(self.spark, database, f"{self.root}/managed/{database}")
+        tables = {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+        released = {one.releases for one in tables.values() if isinstance(one, PublishedTable)}
+        for releases in released:
+            releases.declare(database)
+        for name, table in tables.items():
+            if not isinstance(table, PublishedTable):
+                place = quoted(database, name), table.path, table.partition_by
+                CatalogTable(self.spark, *place).declare(table.stored_schema)
+
     @classmethod
     def in_scratch(cls, spark: SparkSession, **bronze: str) -> Warehouse:
         """A new, empty warehouse in the shared folder."""

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from spokehouse.functions.values import let, whole_number_in
 from spokehouse.schemas import BOOL, TEXT, record
@@ -37,15 +48,14 @@ def parse(text: Column, schema: DataType) -> Column:
 
 def parse_member(text: Column, path: tuple[str, ...], kind: DataType) -> Column:
     """The member of ``text`` at ``path``, read as ``kind``."""
-    for name in reversed(path):
-        kind = record(**{name: kind})
-    member = parse(text, kind)
-    for name in path:
-        member = member[name]
-    return member
+    return reduce(getitem, path, parse(text, _nested(path, kind)))
+
+
+def _nested(path: tuple[str, ...], kind: DataType) -> DataType:
+    return reduce(lambda inner, name: record(**{name: inner}), reversed(path), kind)
 
 
-def parse_list(text: Column, member: str, shape: DataType) -> Column:
+def parse_list(text: Column, member: str | tuple[str, ...], shape: DataType) -> Column:
     """A struct: whether ``text`` is a ``valid`` object, and the ``elements`` of ``data.<member>``.
 
     One parse settles both for a document that fits ``shape``. Any other is read again element by
@@ -53,8 +63,10 @@ def parse_list(text: Column, member: str, shape: DataType) -> Column:
     may come in any notation or in quotes, and a value that cannot be converted is null. The
     elements are null unless the document is valid and has such a list.
     """
-    kind = ArrayType(shape)
-    document = record(**{END_MEMBER: BOOL}, data=record(**{member: kind}))
+    if isinstance(shape, VariantType):
+        _allow_repeated_keys()
+    path = ("data", member) if isinstance(member, str) else ("data", *member)
+    document = record(record(**{END_MEMBER: BOOL}), _nested(path, ArrayType(shape)))
     schema = record(documents=ArrayType(document), **{FAULT_MEMBER: TEXT})
     probe = F.concat(F.lit('{"documents":['), text, F.lit(f',{{"{END_MEMBER}":true}}]}}'))
     parsed = F.from_json(probe, schema, {**STRICT, "columnNameOfCorruptRecord": FAULT_MEMBER})
@@ -63,24 +75,62 @@ def parse_list(text: Column, member: str, shape: DataType) -> Column:
         return F.struct(valid.alias("valid"), elements.alias("elements"), mended.alias("mended"))
 
     def mend(valid: Column) -> Column:
-        texts = F.when(valid, parse_member(text, ("data", member), ArrayType(TEXT)))
-        elements = F.transform(texts, lambda element: _parse_leniently(element, shape))
+        texts = F.when(valid, parse_member(text, path, ArrayType(TEXT)))
+        elements = F.transform(texts, lambda element: parse_leniently(element, shape))
         return result(valid, elements, valid)
 
     def settle(found: Column) -> Column:
         first, marks = F.get(found["documents"], 0), found["documents"][END_MEMBER]
         whole = marks.eqNullSafe(F.array(F.lit(None), F.lit(True))) & first.isNotNull()
-        at_once = result(F.lit(True), first["data"][member], F.lit(False))
-        fits = whole & found[FAULT_MEMBER].isNull()
-        return F.when(fits, at_once).otherwise(let(is_json_object(text), mend))
+        at_once = result(F.lit(True), reduce(getitem, path, first), F.lit(False))
+        faultless = whole & found[FAULT_MEMBER].isNull()
+        return F.when(faultless, at_once).otherwise(let(is_json_object(text), mend))
 
     return let(parsed, settle)
 
 
-def _parse_leniently(element: Column, shape: DataType) -> Column:
+def parse_leniently(text: Column, shape: DataType) -> Column:
+    """``text`` as ``shape``, with numbers in any notation or in quotes; what cannot be is null."""
+    if isinstance(shape, VariantType):
+        return as_variant(text)
     if isinstance(shape, (StructType, ArrayType)):
-        element = parse(element, _numbers_as_text(shape))
-    return let(element, lambda value: _converted(value, shape))
+        text = parse(text, _numbers_as_text(shape))
+    return let(text, lambda value: _converted(value, shape))
+
+
+def typed(value: Column, shape: StructType) -> Column:
+    """A variant as ``shape``, as leniently as ``parse_leniently`` reads it but without a parse."""
+    loose = value.try_cast(_numbers_as_text(shape))
+    return let(loose, lambda members: _converted(members, shape))
+
+
+def lost_members(value: Column, converted: Column, shape: StructType) -> Column:
+    """The dotted names of the declared members that the variant has and ``converted`` has not."""
+
+    def lost(own: Column, kept: Column, kind: DataType, name: str) -> Column:
+        inside = F.array().cast(ArrayType(TEXT))
+        if isinstance(kind, StructType):
+            inside = of_members(own, kept, kind, f"{name}.")
+        elif isinstance(kind, ArrayType):
+            pairs = elements_of(own), kept
+            inside = F.flatten(F.zip_with(*pairs, lambda a, b: lost(a, b, kind.elementType, name)))
+        given = own.isNotNull() & ~F.is_variant_null(own)
+        return F.when(kept.isNotNull(), inside).when(given, F.lit([name])).otherwise(F.array())
+
+    def of_members(own: Column, kept: Column, kind: StructType, prefix: str) -> Column:
+        members = [F.try_variant_get(own, f"$['{field.name}']", "variant") for field in kind]
+        return F.concat(
+            *(lost(one, kept[f.name], f.dataType, prefix + f.name) for one, f in zip(members, kind))
+        )
+
+    return F.array_distinct(of_members(value, converted, shape, ""))
+
+
+def fits(text: Column, shape: StructType) -> Column:
+    """Whether every declared member of a valid object has exactly its declared type."""
+    options = {**STRICT, "columnNameOfCorruptRecord": FAULT_MEMBER}
+    parsed = F.from_json(text, record(shape, **{FAULT_MEMBER: TEXT}), options)
+    return let(parsed, lambda members: members[FAULT_MEMBER].isNull())
 
 
 def _numbers_as_text(kind: DataType) -> DataType:
@@ -103,12 +153,14 @@ def _converted(value: Column, kind: DataType) -> Column:
     return whole_number_in(value) if isinstance(kind, LongType) else value.try_cast(kind)
 
 
-def as_variant(text: Column) -> Column:
-    """JSON of any shape as a variant, or null. Of a repeated key the last one counts.
-
-    Spark refuses repeated keys unless the session allows them, so this sets that.
-    """
+def _allow_repeated_keys() -> None:
+    """Spark refuses repeated keys in a variant unless the session allows them."""
     SparkSession.active().conf.set(REPEATED_KEYS_SETTING, "true")
+
+
+def as_variant(text: Column) -> Column:
+    """JSON of any shape as a variant, or null. Of a repeated key the last one counts."""
+    _allow_repeated_keys()
     return F.try_parse_json(text)
 
 

@@ -21,13 +21,14 @@ def is_dynamic(feed: Column) -> Column:
 
 
 def _feed_list(language: str) -> Column:
-    payload = F.col("payload")
-    feeds = json_text.parse_member(payload, ("data", language, "feeds"), FEED_LIST)
-    return F.when(json_text.is_json_object(payload), feeds)
+    return json_text.parse_list(F.col("payload"), (language, "feeds"), FEED_LINK)["elements"]
 
 
 def listed_feeds(polls: DataFrame, language: str = "en") -> DataFrame:
-    """One row per entry of each document's feed list in ``language``, with its place in it."""
+    """One row per entry of each document's feed list in ``language``, with its place in it.
+
+    An entry that is no object keeps its place and has neither a name nor a URL.
+    """
     entries = polls.select(
         "poll_id", "fetched_at", F.posexplode(_feed_list(language)).alias("list_index", "link")
     )

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from spokehouse.feeds import DYNAMIC_FEEDS, RECORD_LISTS, STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.functions import json_text
@@ -109,6 +109,36 @@ def with_stations(documents: DataFrame) -> DataFrame:
     return judged.withColumns({**columns, "mended": mended}).drop("listed")
 
 
+def parsed_once(documents: DataFrame) -> DataFrame:
+    """Documents of any feed with all that ingest needs of them, from one parse of each.
+
+    Added are whether it is ``valid``, its typed ``stations`` and its ``alerts`` as variants. The
+    payload stays only where it is invalid.
+    """
+    payload, is_status = F.col("payload"), F.col("feed").eqNullSafe(STATION_STATUS)
+    stations = json_text.parse_list(payload, RECORD_LISTS[STATION_STATUS], STATION_RECORD)
+    alerts = json_text.parse_list(payload, RECORD_LISTS[SYSTEM_ALERTS], VariantType())
+    valid = F.coalesce("stations.valid", "alerts.valid")
+    return documents.withColumns(
+        {"stations": F.when(is_status, stations), "alerts": F.when(~is_status, alerts)}
+    ).withColumns(
+        {
+            "valid": valid,
+            "payload": F.when(~valid, payload),
+            "stations": F.col("stations.elements"),
+            "alerts": F.when(F.col("feed") == SYSTEM_ALERTS, F.col("alerts.elements")),
+        }
+    )
+
+
+def whole_alert_rows(parsed: DataFrame) -> DataFrame:
+    """A row per alert of ``parsed_once``: its declared columns and all ``members`` as a variant."""
+    origin = (*HOUR_KEYS, "poll_id", "fetched_at")
+    alerts = parsed.select(*origin, F.posexplode("alerts").alias("list_index", "members"))
+    records = alerts.withColumn("record", json_text.typed(F.col("members"), ALERT_RECORD))
+    return flatten.flatten(records, "record", keep=(*origin, "list_index", "members"))
+
+
 def _judged(documents: DataFrame) -> DataFrame:
     length = F.array_size("listed.elements").cast("long")
     data = json_text.members_of(json_text.as_variant(F.col("payload")), "$.data")
@@ -138,14 +168,15 @@ def with_retry_of(polls: DataFrame, same: Sequence[str]) -> DataFrame:
     )
 
 
-def count_by_hour(assessed: DataFrame) -> DataFrame:
-    """Documents and records per feed and landing hour, from rows with a verdict."""
+def count_by_hour(assessed: DataFrame, *more: Column) -> DataFrame:
+    """Documents, records and ``more`` per feed and landing hour, from rows with a verdict."""
     verdict = F.col("verdict")
     return assessed.groupBy("feed", landing_hour().alias("landing_hour")).agg(
         F.count("*").alias("documents"),
         F.count_if(verdict == "invalid").alias("invalid_documents"),
         F.count_if(~verdict.isin("invalid", "ok")).alias("empty_documents"),
         F.sum("records").alias("records_found"),
+        *more,
     )
 
 

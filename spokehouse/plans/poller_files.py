@@ -6,7 +6,7 @@ The files are only read. Each job returns a report with one row per hour that ha
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple
 from datetime import date
 from functools import reduce
@@ -19,12 +19,13 @@ from spokehouse.operators import snapshots
 from spokehouse.plans import bronze
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.schemas import TEXT, TIME, WHOLE, record
-from spokehouse.sources.hours import ALL_HOURS, HourRange, in_any
+from spokehouse.sources.hours import ALL_HOURS, HourRange, in_any, merged
 from spokehouse.sources.quarantine import set_aside
 from spokehouse.sources.raw import DocumentFiles
 from spokehouse.sources.scratch import cached, materialize
+from spokehouse.sources.tables import small_table
 
-HOUR_LOAD = record(feed=TEXT, landing_hour=TIME, status=TEXT, records=WHOLE)
+HOUR_LOAD = record(feed=TEXT, landing_hour=TIME, status=TEXT, records=WHOLE, documents=WHOLE)
 FEED_HOUR = ["feed", "landing_hour"]
 
 
@@ -40,19 +41,27 @@ def load_feed_files(
     hour and is named in the warehouse's ``failed_files``. A failed or empty hour changes nothing.
     """
     spark = warehouse.spark
-    of_feeds = (
-        DocumentFiles(spark, folder, by_feed=False, name_glob=names)
-        .read_with_files(ranges)
-        .withColumn("feed", F.lit(feed))
+    areas = {
+        feed: DocumentFiles(spark, folder, by_feed=False, name_glob=names)
         for feed, folder in folders.items()
-    )
-    documents = reduce(DataFrame.unionByName, of_feeds)
+    }
+
+    def of_all_feeds(rows: Callable[[str, DocumentFiles], DataFrame]) -> DataFrame:
+        parts = (rows(feed, area).withColumn("feed", F.lit(feed)) for feed, area in areas.items())
+        return reduce(DataFrame.unionByName, parts)
+
+    def failed_hours(feed: str) -> list[HourRange]:
+        failed = (one.hour for one in loads if (one.feed, one.status) == (feed, "failed"))
+        return merged(map(HourRange.of_hour, failed))
+
+    documents = of_all_feeds(lambda _, area: area.read_with_files(ranges))
     loads = bronze.compact_documents(warehouse, documents, list(folders))
 
     # Only the files of failed hours are opened a second time.
-    files = documents.withColumn("landing_hour", landing_hour())
-    failed = [f"{one.feed} {one.hour.timestamp():.0f}" for one in loads if one.status == "failed"]
-    suspects = files.where(F.concat_ws(" ", "feed", F.unix_seconds("landing_hour")).isin(failed))
+    suspects = of_all_feeds(lambda feed, area: area.read_with_files(failed_hours(feed)))
+    files = of_all_feeds(lambda _, area: area.files(ranges))
+    hour = landing_hour().alias("landing_hour")
+    suspects, files = suspects.select("*", hour), files.select("*", hour)
     with cached(snapshots.invalid_only(suspects).select(*FEED_HOUR, "path", "length")) as invalid:
         set_aside(invalid, warehouse.failed_files, "files failed their hours")
         listed = files.groupBy(*FEED_HOUR).agg(
@@ -100,4 +109,4 @@ def _named_for_own_hour(prefix: str) -> str:
 
 
 def _outcomes(spark: SparkSession, loads: Sequence[bronze.HourLoad]) -> DataFrame:
-    return spark.createDataFrame(list(map(astuple, loads)), HOUR_LOAD)
+    return small_table(spark, list(map(astuple, loads)), HOUR_LOAD)

@@ -8,11 +8,13 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -106,6 +108,14 @@ BRONZE_SYSTEM_ALERTS = record(
     record(last_updated=WHOLE),
     HOUR_FOLDERS,
 )
+# A stream cannot know the members in advance, so it keeps each whole alert beside the usual ones.
+STREAMED_SYSTEM_ALERTS = record(
+    BRONZE_SYSTEM_ALERTS,
+    poll_id=WHOLE,
+    fetched_at=TIME,
+    list_index=IntegerType(),
+    members=VariantType(),
+)
 BRONZE_WEATHER = record(WEATHER_DOCUMENT, HOUR_FOLDERS, ingest_date=DATE)
 STATION_INFO = record(record(info_id=WHOLE, snapshot_date=DATE), STATION_LISTING)
 LOAD_AUDIT = record(

@@ -1,5 +1,6 @@
 """Valid documents of unusual shapes lose no records. The expected rows are worked out by hand."""
 
+import json
 from pathlib import Path
 
 from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
@@ -119,3 +120,32 @@ def test_a_file_of_zero_bytes_is_counted_and_fails_its_hour(spark, warehouse, tm
         load.status for load in bronze.compact_documents(warehouse, area.read())
     ] == ["failed", "written"]
     assert area.read([HourRange.of_hour(at("02-08 10:00"))]).count() == 1
+
+
+def test_a_mixed_feed_list_keeps_its_objects_in_their_places(spark):
+    feeds = [{"name": "station_status", "url": "/a"}, "stray", None, {"name": "gbfs", "url": "/b"}]
+    document = json.dumps({"data": {"en": {"feeds": feeds}}})
+    fetched = polls(spark, ("discovery", "02-08 09:00", document))
+    assert as_tuples(discovery.listed_feeds(fetched).select("list_index", "feed", "url")) == [
+        (0, "station_status", "/a"),
+        (1, None, None),
+        (2, None, None),
+        (3, "gbfs", "/b"),
+    ]
+    assert discovery.unreadable_documents(fetched).isEmpty()
+
+
+def test_mistyped_weather_members_are_converted_or_reported(spark, warehouse):
+    answers = [
+        '{"dt":1,"cod":200,"main":{"humidity":50,"temp":3}}',
+        '{"dt":2,"cod":"404","main":{"humidity":55.0,"temp":"3.5"},"rain":null}',
+        '{"dt":3,"cod":"none","main":{"humidity":[]},"wind":7,"weather":[{"id":"x"},{"id":"y"}]}',
+    ]
+    fetched = documents(spark, ("weather", "02-08 09:00", "\n".join(answers)))
+    bronze.append_weather(warehouse, fetched)
+    rows = warehouse.bronze_weather.read().select("dt", "cod", "main.humidity", "main.temp")
+    assert as_tuples(rows) == [(1, 200, 50, 3.0), (2, 404, 55, 3.5), (3, None, None, None)]
+    assert as_tuples(spark.read.parquet(warehouse.mended_weather).select("payload", "lost")) == [
+        (answers[1], []),
+        (answers[2], ["cod", "wind", "main.humidity", "weather.id"]),
+    ]

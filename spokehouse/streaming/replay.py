@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +18,20 @@ from spokehouse.streaming.job import stopping
 PROMPTLY = "100 milliseconds"
 
 
+class PlannedStop(Exception):
+    """Raised by a job to rehearse a stop in the middle of a batch; the replay starts it again."""
+
+
 @dataclass(frozen=True)
 class History:
-    """Stored ``rows``, and a number that says in which order they arrived."""
+    """Stored ``rows``, and a number that says in which order they arrived.
+
+    If ``after_restart`` is given, the last delivery is the rows for which it holds.
+    """
 
     rows: DataFrame
     arrival: Column
+    after_restart: Column | None = None
 
 
 class _Inbox:
@@ -36,10 +45,13 @@ class _Inbox:
         self.spark, self.schema = rows.sparkSession, rows.schema
         self.folder = scratch_folder(self.spark, "replay")
 
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+        held_back, spans = history.after_restart, deliveries - 1
+        if held_back is None:
+            held_back, spans = F.lit(False), deliveries
+        first, last = rows.where(~held_back).agg(F.min(arrival), F.max(arrival)).first()
         span = 1.0 if first is None else last - first + 1
-        share = F.floor((arrival - F.lit(first)) / span * deliveries)
-        numbered = rows.withColumn("due", F.least(share, F.lit(deliveries - 1)))
+        share = F.least(F.floor((arrival - F.lit(first)) / span * spans), F.lit(spans - 1))
+        numbered = rows.withColumn("due", F.when(held_back, spans).otherwise(share))
         numbered.write.partitionBy("due").parquet(f"{self.folder}/waiting")
         filesystem.make_folder(self.spark, f"{self.folder}/inbox")
 
@@ -66,17 +78,22 @@ def replay(
         for inbox in inboxes:
             inbox.deliver(number)
 
-    def run(while_running: range) -> None:
-        with stopping(start(*(inbox.stream() for inbox in inboxes))) as queries:
-            _catch_up(queries)
-            for number in while_running:
-                deliver(number)
+    def run(while_running: Iterator[int]) -> None:
+        try:
+            with stopping(start(*(inbox.stream() for inbox in inboxes))) as queries:
                 _catch_up(queries)
+                for number in while_running:
+                    deliver(number)
+                    _catch_up(queries)
+        except StreamingQueryException as error:
+            if f"{PlannedStop.__module__}.{PlannedStop.__name__}" not in str(error):
+                raise
+            run(while_running)
 
     deliver(0)
-    run(while_running=range(1, deliveries - 1))
+    run(while_running=iter(range(1, deliveries - 1)))
     deliver(deliveries - 1)
-    run(while_running=range(0))
+    run(while_running=iter(()))
 
 
 def _catch_up(queries: list[StreamingQuery]) -> None:

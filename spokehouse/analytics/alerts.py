@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.clock import HOUR, landing_hour
+from spokehouse.operators.flatten import leaf_members
+from spokehouse.operators.ranking import top_row
 from spokehouse.operators.sequences import with_session_start
 
 
@@ -78,3 +80,27 @@ def station_impact(alerts: DataFrame, readings: DataFrame) -> DataFrame:
             F.try_divide(F.sum("bikes_sum"), F.sum("bikes_count")).alias("avg_bikes"),
         )
     )
+
+
+def latest_members(streamed: DataFrame) -> DataFrame:
+    """Each field that an alert ever had, with how often and when, and its latest value.
+
+    Polls repeat an alert until it is revised, so only its distinct versions are taken apart. A
+    member that is null counts as missing.
+    """
+    version = F.sha2(F.to_json("members"), 256).alias("version")
+    versions = streamed.where(F.col("alert_id").isNotNull()).groupBy("alert_id", version).agg(
+        F.count("*").alias("sightings"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.max(F.struct("fetched_at", "poll_id", "list_index")).alias("latest"),
+        F.first("members").alias("members"),
+    )
+    leaves = leaf_members(versions, "members").where("kind <> 'null' AND field <> 'alert_id'")
+    # A name with a dot in it can give one version the same field twice.
+    once = top_row(leaves, ["alert_id", "field", "version"], ["kind", "text_value", "number_value"])
+    totals = {"sightings": F.sum("sightings"), "first_seen": F.min("first_seen")}
+    fields = top_row(once, ["alert_id", "field"], ["latest"], **totals)
+    return fields.select(
+        "alert_id", "field", *totals, "last_seen", "kind", "text_value", "number_value"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.grains import dated
@@ -33,13 +33,35 @@ def hour_totals(bronze: DataFrame) -> DataFrame:
     )
 
 
-def stored_feed_hours(bronze: DataFrame, feed: str, id_column: str) -> DataFrame:
-    """Rows and distinct ids per landing hour of a feed's bronze table."""
+def stored_feed_hours(bronze: DataFrame, feed: str, id_column: str, *more: Column) -> DataFrame:
+    """Rows, distinct ids and ``more`` per landing hour of a feed's bronze table."""
     return bronze.groupBy(F.lit(feed).alias("feed"), landing_hour().alias("landing_hour")).agg(
-        F.count("*").alias("records"), F.count_distinct(id_column).alias("distinct_ids")
+        F.count("*").alias("records"), F.count_distinct(id_column).alias("distinct_ids"), *more
     )
 
 
+def station_files(scan: DataFrame) -> DataFrame:
+    """Per landing day and station in a scan of stored readings: its rows and the files they are in.
+
+    This shows how well a table is clustered. ``largest_file_rows`` counts all rows of the largest
+    of those files, and ``day_files`` all files of the day.
+    """
+    day, file = utc_date("data_date").alias("landing_day"), F.col("_metadata.file_name")
+    shares = scan.groupBy(day, file.alias("file"), "station_id").agg(
+        F.count("*").alias("records"), F.sum("bikes_available").alias("bikes")
+    )
+    # A file is bounded, so a window over its stations is too.
+    in_file = F.sum("records").over(Window.partitionBy("landing_day", "file"))
+    stations = shares.withColumn("in_file", in_file).groupBy("landing_day", "station_id").agg(
+        F.sum("records").alias("records"),
+        F.sum("bikes").alias("bikes"),
+        F.count("*").alias("files"),
+        F.max("in_file").alias("largest_file_rows"),
+    )
+    days = scan.groupBy(day).agg(F.count_distinct(file).alias("day_files"))
+    return stations.join(days, "landing_day")
+
+
 def stored_weather_loads(bronze: DataFrame) -> DataFrame:
     """Rows and distinct observations per load day and landing hour of bronze weather."""
     return bronze.groupBy("ingest_date", landing_hour().alias("landing_hour")).agg(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.grains import dated, reports
-from spokehouse.functions.clock import HOUR, hour_start, seconds_between
+from spokehouse.functions.clock import HOUR, hour_of_day, hour_start, seconds_between, utc_date
 from spokehouse.operators.sequences import runs, with_neighbours
 
 
@@ -34,6 +34,35 @@ def hourly_flows(readings: DataFrame, max_step: int = 2 * HOUR) -> DataFrame:
     )
 
 
+def lost_rentals(readings: DataFrame, max_step: int = 2 * HOUR) -> DataFrame:
+    """The rentals that each station lost per day while it had no bikes.
+
+    A step that starts empty is charged the rate at which bikes leave that station, in that hour of
+    the day, over all steps that start stocked. Without such steps its seconds are unrated.
+    """
+    seconds = seconds_between("previous_reported_at", "reported_at")
+    stocked = F.col("previous_bikes") > 0
+    hours = (
+        _steps(readings, max_step)
+        .groupBy("station_id", hour_start("reported_at").alias("data_hour"))
+        .agg(
+            F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("departures"),
+            F.sum(F.when(stocked, seconds)).alias("stocked"),
+            F.sum(F.when(stocked, 0).otherwise(seconds)).alias("empty"),
+        )
+    )
+    # A station has at most 24 of these rows a day, and both steps below share this one shuffle.
+    same_time = Window.partitionBy("station_id", hour_of_day("data_hour"))
+    rate = F.sum("departures").over(same_time) / F.sum("stocked").over(same_time)
+    rated, empty = hours.repartition("station_id").withColumn("rate", rate), F.col("empty")
+    return rated.groupBy("station_id", utc_date("data_hour").alias("data_date")).agg(
+        F.sum("departures").alias("departures"),
+        F.sum(empty).alias("empty_seconds"),
+        F.sum(F.when(F.isnull("rate"), empty).otherwise(0)).alias("unrated_seconds"),
+        F.sum(empty * F.coalesce("rate", F.lit(0.0))).alias("lost_rentals"),
+    )
+
+
 def rebalancing_events(readings: DataFrame, min_bikes: int = 10, max_step: int = 1800) -> DataFrame:
     """Jumps of at least ``min_bikes`` that still hold at the next report: the mark of a truck."""
     change, lasting = F.col("change"), F.col("next_bikes") - F.col("previous_bikes")

@@ -6,32 +6,40 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse import queries, schemas
 from spokehouse.feeds import DYNAMIC_FEEDS
 from spokehouse.plans import bronze, build, incremental_gold, poller_files, static_feeds
+from spokehouse.plans.ledger import HourLedger
 from spokehouse.plans.reconciliation import reconcile
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import GOLD_DAILY, GOLD_HOURLY, Warehouse
 from spokehouse.session import cluster_session, local_session
-from spokehouse.sources.compaction import TARGET_BYTES, Compaction
+from spokehouse.sources.catalog import CatalogTable
+from spokehouse.sources.compaction import Compaction
 from spokehouse.sources.hours import HourRange
-from spokehouse.sources.raw import DocumentFiles
+from spokehouse.sources.migration import Migration
+from spokehouse.sources.raw import BATCH_BYTES, DocumentFiles
+from spokehouse.sources.rewriting import TARGET_BYTES
 from spokehouse.streaming.hourly_gold import GoldFromDocuments
+from spokehouse.streaming.ingest import SnapshotIngest
 from spokehouse.streaming.job import run_to_end
 
+log = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 
+TABLES_BY_STATION = ("silver_station_status", GOLD_HOURLY, GOLD_DAILY)
 TABLES_BY_DAY = (
     "bronze_station_status",
     "bronze_system_alerts",
     "bronze_weather",
-    "silver_station_status",
     "silver_weather",
-    "gold_station_weather_hourly",
-    "gold_daily_station_summary",
+    *TABLES_BY_STATION,
 )
 
 
@@ -84,6 +92,30 @@ def compact(warehouse: Warehouse, options: Options) -> int:
     return _load_status(bronze.repair_failed_hours(warehouse, loads) if options.repair else loads)
 
 
+def reload(warehouse: Warehouse, options: Options) -> int:
+    """Compact only the hours whose raw files are new or changed. Exits with 1 if one failed."""
+    return _load_status(HourLedger(warehouse).reload(_hours(options), options.feeds))
+
+
+def ledger(warehouse: Warehouse, options: Options) -> int:
+    """Show what each reload did with the hours that it found changed."""
+    changed = HourLedger(warehouse).history().where("action <> 'unchanged'")
+    return _deliver(changed.orderBy(F.desc("run_number"), "feed", "landing_hour"), options)
+
+
+def migrate(warehouse: Warehouse, options: Options) -> int:
+    """Show the schemas in hour folders of station rows, and rewrite the hours that deviate."""
+    table = warehouse.bronze_station_status
+    migration = Migration(replace(table, location=options.folder or table.path))
+    census = migration.census(_hours(options))
+    hours = migration.report(census).withColumn("types", F.to_json("types"))
+    span = F.count("*").alias("hours"), F.min("landing_hour"), F.max("landing_hour")
+    hours.groupBy("schema_number", "conforms", "types").agg(*span).show(100, False, vertical=True)
+    if not options.census_only:
+        migration.run(census)
+    return 0
+
+
 def compact_files(warehouse: Warehouse, options: Options) -> int:
     """Compact the hour folders of JSON files that a poller wrote for one feed."""
     folders, hours = {options.feed: options.files}, _hours(options)
@@ -163,6 +195,36 @@ def stream(warehouse: Warehouse, options: Options) -> int:
     return 0
 
 
+def ingest(warehouse: Warehouse, options: Options) -> int:
+    """Keep live bronze tables current from the raw area, and compact their hours as they close."""
+    root = f"{warehouse.root}/live/bronze"
+    job = SnapshotIngest(warehouse.spark, root, options.interval, options.bytes)
+    run_to_end(job.start(warehouse.raw_dynamic.stream(maxBytesPerTrigger=options.batch_bytes)))
+    return 0
+
+
+def declare(warehouse: Warehouse, options: Options) -> int:
+    """Declare the tables in a database of the catalog, or bring their folders there up to date."""
+    warehouse.declare_tables(options.database)
+    return 0
+
+
+def sync_table(warehouse: Warehouse, options: Options) -> int:
+    """Keep a table of the catalog in step with hour folders that another program writes."""
+    table = CatalogTable(warehouse.spark, options.name, options.folder)
+    if not warehouse.spark.catalog.tableExists(options.name):
+        table.declare()
+    changes = table.sync(f"{warehouse.root}/reports/synced/{options.name}")
+    for what, names in vars(changes).items():
+        log.info("%s: %d %s", what, len(names), names[:10])
+    return 0
+
+
+def station(warehouse: Warehouse, options: Options) -> int:
+    """Show or store one station's rows of a table, from only the files that can hold them."""
+    return _deliver(getattr(warehouse, options.table).read_key(options.station_id), options)
+
+
 def sql(warehouse: Warehouse, options: Options) -> int:
     """Run Spark SQL on the warehouse's tables, and show or store its result."""
     warehouse.create_views()
@@ -201,6 +263,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--feeds", nargs="+", choices=DYNAMIC_FEEDS, default=DYNAMIC_FEEDS)
     sub.add_argument("--repair", action="store_true", help="load failed hours from what is valid")
 
+    sub = command("reload", reload)
+    add_range(sub)
+    sub.add_argument("--feeds", nargs="+", choices=DYNAMIC_FEEDS, default=DYNAMIC_FEEDS)
+
+    sub = command("migrate", migrate)
+    add_range(sub)
+    sub.add_argument("--folder", help="holds the year= folders; default: the warehouse's bronze")
+    sub.add_argument("--census-only", action="store_true", help="show the schemas and stop")
+
+    command("declare", declare).add_argument("database")
+
+    sub = command("sync-table", sync_table)
+    sub.add_argument("name", help="of the table, such as bikes.station_hours")
+    sub.add_argument("folder", help="the folder that holds the year= folders")
+
     sub = command("compact-files", compact_files)
     add_range(sub)
     sub.add_argument("feed", choices=DYNAMIC_FEEDS)
@@ -242,15 +319,23 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (building, refreshing, one_day, command("check", check)):
         sub.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
-    sub = command("stream", stream)
-    sub.add_argument("--interval", help="such as '1 minute'; default: work off the backlog and end")
+    ingesting = command("ingest", ingest)
+    ingesting.add_argument("--bytes", type=int, default=TARGET_BYTES, help="file size to aim for")
+    ingesting.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="read per batch")
+    for sub in (ingesting, command("stream", stream)):
+        sub.add_argument("--interval", help="such as '1 minute'; default: work off the backlog")
+
+    lookup = command("station", station)
+    lookup.add_argument("table", choices=TABLES_BY_STATION)
+    lookup.add_argument("station_id")
 
     ad_hoc, named = command("sql", sql), commands.add_parser("query", help=inspect.getdoc(query))
     ad_hoc.add_argument("statement")
     named.add_argument("name", choices=sorted(queries.catalog()), metavar="NAME")
     named.add_argument("data_dir")
     named.set_defaults(run=query)
-    for sub in (ad_hoc, named, command("reconcile", reconcile_days)):
+    reports = command("reconcile", reconcile_days), command("ledger", ledger)
+    for sub in (ad_hoc, named, lookup, *reports):
         sub.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 

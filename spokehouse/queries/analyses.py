@@ -65,6 +65,11 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.stockout_episodes(inputs.readings(spark, data_dir))
 
 
+def lost_rentals_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rentals that each station lost per day by standing empty."""
+    return movements.lost_rentals(inputs.readings(spark, data_dir))
+
+
 def station_flows_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated departures and arrivals per station and hour."""
     return movements.hourly_flows(inputs.readings(spark, data_dir))

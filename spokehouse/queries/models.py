@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.analytics import listings
+from spokehouse.analytics import health, listings
 from spokehouse.expectations import HOURLY_KEY
 from spokehouse.functions.clock import landing_day
 from spokehouse.operators import gold, silver
 from spokehouse.plans import build, merges, models, quality
 from spokehouse.plans.incremental_gold import IncrementalGold
-from spokehouse.plans.warehouse import Warehouse
+from spokehouse.plans.warehouse import GOLD_DAILY, GOLD_HOURLY, Warehouse
 from spokehouse.queries import inputs
+from spokehouse.schemas import SILVER_STATION_STATUS
+from spokehouse.sources.catalog import quoted, scratch_database
+from spokehouse.sources.clustering import share_of_folder
 from spokehouse.sources.hours import HourRange
-from spokehouse.sources.scratch import scratch_folder
-from spokehouse.sources.tables import Table
+from spokehouse.sources.scratch import materialize, scratch_folder
+from spokehouse.sources.tables import STORED_DAY, Table, day_table
 
 
 def silver_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,25 +66,72 @@ def silver_weather_incremental(
     return warehouse.silver_weather.read()
 
 
-def _with_gold_hourly(spark: SparkSession, data_dir: str) -> Warehouse:
+def station_file_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day of readings in files divided by station, and count where each station lies."""
+    folder, limit = scratch_folder(spark, "clustered"), share_of_folder(parts=16, at_least=100)
+    table = day_table(spark, folder, SILVER_STATION_STATUS, "data_date", ("station_id",), (), limit)
+    table.overwrite(inputs.readings(spark, data_dir))
+    return health.station_files(table.scan())
+
+
+def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = inputs.warehouse_on_history(spark, data_dir)
     models.build_silver(warehouse)
-    models.build_gold_hourly(warehouse)
     return warehouse
 
 
 def gold_station_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's hourly availability with that hour's weather: the warehouse's main table."""
-    return _with_gold_hourly(spark, data_dir).gold_station_weather_hourly.read()
+    warehouse = _with_silver(spark, data_dir)
+    models.build_gold_hourly(warehouse)
+    return warehouse.gold_station_weather_hourly.read()
 
 
 def gold_daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's day: availability, temperature and whether it rained."""
-    warehouse = _with_gold_hourly(spark, data_dir)
-    models.build_gold_daily(warehouse)
+    warehouse = _with_silver(spark, data_dir)
+    models.publish_gold(warehouse)
     return warehouse.gold_daily_station_summary.read()
 
 
+def _published_days(spark: SparkSession, database: str, stage: str) -> DataFrame:
+    """What a SQL reader finds in both gold tables at this moment."""
+    means = {GOLD_HOURLY: "avg_bikes_available", GOLD_DAILY: "daily_avg_bikes_available"}
+    hourly, daily = (
+        spark.table(quoted(database, name))
+        .groupBy(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), STORED_DAY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("station_id").alias("stations"),
+            F.avg(mean).alias("avg_bikes"),
+        )
+        for name, mean in means.items()
+    )
+    return materialize(hourly.unionByName(daily), "published-days")
+
+
+def gold_atomic_publish(
+    spark: SparkSession,
+    data_dir: str,
+    old: HourRange = HourRange(end=datetime(2026, 2, 24, tzinfo=UTC)),
+    new: HourRange = HourRange(start=datetime(2026, 2, 12, tzinfo=UTC)),
+) -> DataFrame:
+    """Replace one release of both gold tables by another, and read them at a stop and after it."""
+    warehouse = inputs.warehouse_on_history(spark, data_dir)
+
+    def hourly(landed: HourRange) -> DataFrame:
+        readings = silver.station_readings(warehouse.bronze_station_status.read_hours([landed]))
+        return gold.station_weather_hourly(readings, inputs.weather(spark, data_dir))
+
+    with scratch_database(spark) as database:
+        models.publish_gold(warehouse, "old", partial(hourly, old))
+        warehouse.gold.declare(database)
+        models.publish_gold(warehouse, "new", partial(hourly, new), stop_after_hourly=True)
+        stopped = _published_days(spark, database, "stopped")
+        models.publish_gold(warehouse, "new", partial(hourly, new))
+        return stopped.unionByName(_published_days(spark, database, "published"))
+
+
 def gold_hourly_single_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table with only the last weather reading of each hour, so that its key holds."""
     table = Warehouse.in_scratch(spark).gold_station_weather_hourly
@@ -117,8 +168,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     warehouse.bronze_station_status.replace(inputs.table(spark, data_dir, "station_status"))
     warehouse.bronze_weather.replace(inputs.table(spark, data_dir, "weather_obs"))
-    for step in (models.build_silver, models.build_gold_hourly, models.build_gold_daily):
-        step(warehouse)
+    models.build_silver(warehouse)
+    models.publish_gold(warehouse)
     _refresh(warehouse, data_dir)
     return warehouse.gold_daily_station_summary.read()
 

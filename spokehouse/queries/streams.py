@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.analytics import alerts, health
+from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.functions.clock import landing_hour
 from spokehouse.operators.weather_documents import with_flat_names
 from spokehouse.queries import inputs
 from spokehouse.sources.raw import as_documents
+from spokehouse.sources.rewriting import TARGET_BYTES
 from spokehouse.sources.scratch import scratch_folder
+from spokehouse.sources.tables import Table
 from spokehouse.streaming.alerts import AlertTracker
 from spokehouse.streaming.hourly_gold import GoldFromDocuments, GoldFromReadings
 from spokehouse.streaming.ingest import SnapshotIngest, WeatherIngest
 from spokehouse.streaming.monitor import QualityMonitor
-from spokehouse.streaming.replay import PROMPTLY, History, replay
+from spokehouse.streaming.replay import PROMPTLY, History, PlannedStop, replay
 from spokehouse.streaming.stations import LatestStatus, Outages, ReportFeed
 
 
@@ -34,6 +42,46 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.stations.read()
 
 
+class _StoppedWhileCompacting(SnapshotIngest):
+    """Stops once, when it has copied the first closed hours aside but not yet swapped them in."""
+
+    has_stopped = False
+
+    def compact(self, table: Table, hours: Collection[datetime]) -> None:
+        compaction = self.compaction(table, hours)
+        if not self.has_stopped and (due := compaction.due()):
+            self.has_stopped = True
+            compaction.copy_aside(due)
+            raise PlannedStop
+        super().compact(table, hours)
+
+
+def stream_hour_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and files of each hour, from an ingest that compacts hours as they close."""
+    job = _StoppedWhileCompacting(spark, scratch_folder(spark, "ingest"), PROMPTLY, TARGET_BYTES)
+    replay(job.start, _polls_as_stored(spark, data_dir, "feed_polls"))
+
+    def hours_of(table: Table, feed: str, id_column: str) -> DataFrame:
+        files = F.count_distinct("_metadata.file_name").alias("files")
+        return health.stored_feed_hours(table.scan(), feed, id_column, files)
+
+    hours = hours_of(job.stations, STATION_STATUS, "station_id").unionByName(
+        hours_of(job.alerts, SYSTEM_ALERTS, "alert_id")
+    )
+    closed = (F.col("landing_hour") < F.lit(job.first_open_hour())).alias("closed")
+    return hours.select("feed", "landing_hour", closed, "records", "distinct_ids", "files")
+
+
+def stream_alert_new_members(
+    spark: SparkSession, data_dir: str, restart_at: datetime = datetime(2026, 2, 28, tzinfo=UTC)
+) -> DataFrame:
+    """Each alert's latest value of every member, those first seen in mid-stream included."""
+    job = SnapshotIngest(spark, scratch_folder(spark, "ingest"), PROMPTLY)
+    polls = _polls_as_stored(spark, data_dir, "feed_polls")
+    replay(job.start, replace(polls, after_restart=F.col("fetched_at") >= F.lit(restart_at)))
+    return alerts.latest_members(job.alerts.read())
+
+
 def stream_weather_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze weather table, filled from the answers as they arrive."""
     job = WeatherIngest(spark, scratch_folder(spark, "weather-ingest"), PROMPTLY)

@@ -12,6 +12,7 @@ only each source's histogram of counts is needed, so no source is paired with a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from spokehouse.llm.arrays import binary_array, offsets_of, owners, run_starts,
 from spokehouse.sources.scratch import Workspace, materialize
 
 SCALE = 10**9
-GROUP = ["lang", "source"]
+GROUP, PAIR = ["lang", "source"], ["group", "other_group"]
 TERM_CELL = [*GROUP, "count", "lang_count"]
 # ASCII letters, and every character outside ASCII.
 TERM_BYTE = np.array([code > 127 or chr(code).isalpha() for code in range(256)])
@@ -103,7 +104,7 @@ def _kept_terms(counts: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _group_totals(docs: DataFrame, kept: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every group with its language's ``vocabulary`` and both denominators."""
+    """Every group with a number, its ``vocabulary``, both denominators and an absent term's p."""
     occurrences = F.sum(F.col("count") * F.col("terms"))
     in_group = cells.groupBy(*GROUP).agg(occurrences.alias("in_group"))
     in_language = (
@@ -114,12 +115,14 @@ def _group_totals(docs: DataFrame, kept: DataFrame, cells: DataFrame) -> DataFra
     groups = docs.select(*GROUP).distinct().join(in_group, GROUP, "left")
     vocabulary = F.col("vocabulary")
     # Without a vocabulary no term is weighed, so any denominator but zero will do.
-    return groups.join(in_language, "lang", "left").fillna(0).select(
+    totals = groups.join(in_language, "lang", "left").fillna(0).select(
         *GROUP,
         vocabulary,
         F.greatest(F.col("in_group") + vocabulary, F.lit(1)).alias("total"),
         (F.col("in_language") + vocabulary).alias("lang_total"),
     )
+    absent = _share(F.lit(0), "total")
+    return totals.withColumns({"group": F.monotonically_increasing_id(), "absent": absent})
 
 
 def _share(count: Column, total: str) -> Column:
@@ -160,51 +163,39 @@ def _ranked_terms(kept: DataFrame, cells: DataFrame, top: int, space: Workspace)
 
 
 def _ranked_pairs(kept: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """Sum the cells of two sources' counts, by inclusion and exclusion.
+    """Sum the worth of all kept terms between two sources, by inclusion and exclusion.
 
-    All kept terms are first taken to be absent from both. Each source's histogram then corrects
-    that for its own terms, and the terms that they share correct it once more.
+    All terms are first taken to be absent from both. Each source's histogram then corrects that
+    for its own terms, and the terms that they share correct it once more.
     """
-    pair, zero = [*GROUP, "other"], F.lit(0).cast("long")
-    names = {"source": "other", "count": "other_count", "total": "other_total"}
-
-    def with_others(own: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-        joined = own.join(others.withColumnsRenamed(names), ["lang", *keys])
-        return joined.where(F.col("source") != F.col("other"))
-
-    def worth(count: Column, other_count: Column) -> Column:
-        return _worth(_share(count, "total"), _share(other_count, "other_total"))
-
-    absent = groups.select(*GROUP, zero.alias("count"))
-    everything = groups.select(*GROUP, zero.alias("count"), F.col("vocabulary").alias("terms"))
-    histograms = cells.groupBy(*GROUP, "count").agg(F.sum("terms").alias("terms"))
-    uses = kept.select(*GROUP, "term", "count")
-    shared = (
-        with_others(uses, uses.hint("shuffle_hash"), "term")
-        .groupBy(*pair, "count", "other_count")
-        .agg(F.count("*").alias("terms"))
-    )
-    pair_cells = (
-        shared.unionByName(with_others(histograms, absent))
-        .unionByName(with_others(absent, histograms))
-        .unionByName(with_others(everything, absent))
-    )
-    own, other = F.col("count"), F.col("other_count")
-    correction = (
-        worth(own, other)
-        - F.when(own > 0, worth(zero, other)).otherwise(0)
-        - F.when(other > 0, worth(own, zero)).otherwise(0)
-        + F.when((own > 0) & (other > 0), worth(zero, zero)).otherwise(0)
-    )
-    totals = groups.select(*GROUP, "total")
-    sums = (
-        pair_cells.join(totals, GROUP)
-        .join(totals.withColumnsRenamed(names), ["lang", "other"])
-        .groupBy(*pair)
-        .agg(F.sum(F.col("terms") * correction).alias("value"))
+    own, other = (F.col(f"{side}.p") for side in ("own", "other"))
+    own_absent, other_absent = (F.col(f"{side}.absent") for side in ("own", "other"))
+    neither, terms = _worth(own_absent, other_absent), F.col("terms")
+
+    def with_shares(counts: DataFrame, *more: str) -> DataFrame:
+        p = _share(F.col("count"), "total").alias("p")
+        return counts.join(groups, GROUP).select("lang", "group", "absent", p, *more)
+
+    def summed(one: DataFrame, others: DataFrame, keys: list[str], value: Column) -> DataFrame:
+        joined = one.alias("own").join(others.alias("other"), keys)
+        return joined.groupBy("own.group", "other.group").agg(F.sum(value)).toDF(*PAIR, "value")
+
+    sources = groups.select("lang", "group", "absent")
+    everything = groups.select(*sources.columns, F.col("vocabulary").alias("terms"))
+    counts = cells.groupBy(*GROUP, "count").agg(F.sum(terms).alias("terms"))
+    histograms, uses = with_shares(counts, "terms"), with_shares(kept, "term")
+    shared = _worth(own, other) - _worth(own, other_absent) - _worth(own_absent, other) + neither
+    parts = (
+        summed(everything, sources, ["lang"], terms * neither),
+        summed(histograms, sources, ["lang"], terms * (_worth(own, other_absent) - neither)),
+        summed(sources, histograms, ["lang"], terms * (_worth(own_absent, other) - neither)),
+        summed(uses, uses.hint("shuffle_hash"), ["lang", "term"], shared),
     )
+    sums = reduce(DataFrame.union, parts).groupBy(*PAIR).agg(F.sum("value").alias("value"))
+    others = groups.select(F.col("group").alias("other_group"), F.col("source").alias("other"))
+    named = sums.join(groups, "group").join(others, "other_group").where("source <> other")
     falling = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "other")
-    return sums.select(*_report("pair", "other", F.row_number().over(falling)))
+    return named.select(*_report("pair", "other", F.row_number().over(falling)))
 
 
 def _report(part: str, item: str, rank: Column) -> list[Column | str]:

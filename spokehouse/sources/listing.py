@@ -105,11 +105,13 @@ def _listed_by_spark(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         jvm.org.apache.spark.sql.Encoders.STRING(),
     )
     listed = DataFrame(names.toDF(), spark).select(plain_path("value").alias("path"))
-    empty = listed.join(scanned, "path", "left_anti").withColumns(
+    # Unlike a test of the scan's own path, one of its metadata is applied before a file is opened.
+    path, modified = plain_path("_metadata.file_path"), F.unix_millis("modificationTime")
+    filled = scanned.select(path.alias("path"), "length", modified.alias("modified"), "content")
+    empty = listed.join(filled, "path", "left_anti").withColumns(
         {"length": F.lit(0), "modified": F.lit(0), "content": F.lit(b"")}
     )
-    modified = F.unix_millis("modificationTime").alias("modified")
-    return scanned.select("path", "length", modified, "content").unionByName(empty)
+    return filled.unionByName(empty)
 
 
 def plain_path(uri: Column | str) -> Column:

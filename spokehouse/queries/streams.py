@@ -91,7 +91,7 @@ def stream_weather_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gold kept current from streamed readings; late ones restate their own hour."""
-    job = GoldFromReadings(spark, scratch_folder(spark, "gold-stream"), PROMPTLY)
+    job = GoldFromReadings(spark, scratch_folder(spark, "gold-stream"), PROMPTLY, by_day=True)
 
     def start(bronze: DataFrame):
         return job.start(bronze, lambda: inputs.weather(spark, data_dir))

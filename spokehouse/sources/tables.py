@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from spokehouse.functions.clock import HOUR_KEYS, utc_date
+from spokehouse.functions.clock import HOUR_KEYS, hour_of_day, utc_date
 from spokehouse.functions.values import named
 from spokehouse.schemas import DATE, TEXT, record
 from spokehouse.session import input_bytes, task_bytes
@@ -24,7 +24,7 @@ from spokehouse.sources.hours import HourRange, hour_paths, in_any
 from spokehouse.sources.metering import Meter
 from spokehouse.sources.scratch import Workspace
 
-STORED_DAY = "stored_day"
+STORED_DAY, STORED_HOUR = "stored_day", "stored_hour"
 BUILT_MARK, OUTDATED_MARK = "_built", "_outdated"
 DEFAULT_BUCKETS = 16
 # However well rows compress, a task has to sort them, so each counts for at least so many bytes.
@@ -239,8 +239,8 @@ class HourTable(Table):
 class DerivedKeyTable(Table):
     """A table whose top folder level is worked out from each row and is not one of its columns.
 
-    Folders are passed around by name, such as ``stored_day=2026-02-08``. There is one per day or
-    per bucket, so a set of them stays small however many rows the table holds.
+    Folders are passed around by name, such as ``stored_day=2026-02-08``. There is one per day,
+    hour or bucket, so a set of them stays small however many rows the table holds.
     """
 
     key: StructField
@@ -299,6 +299,27 @@ def day_table(
     )
 
 
+def hour_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    time_column: str,
+    cluster_by: tuple[str, ...] = (),
+    subfolders: tuple[str, ...] = (),
+) -> DerivedKeyTable:
+    """Like ``day_table``, but in folders such as ``stored_hour=2026-02-08T09``."""
+    hour = F.lpad(hour_of_day(time_column).cast("string"), 2, "0")
+    return DerivedKeyTable(
+        spark,
+        path,
+        schema,
+        (STORED_HOUR, *subfolders),
+        cluster_by,
+        key=StructField(STORED_HOUR, TEXT),
+        key_value=F.concat(utc_date(time_column).cast("string"), F.lit("T"), hour),
+    )
+
+
 def bucket_table(
     spark: SparkSession, path: str, schema: StructType, id_column: str, buckets: int | None = None
 ) -> DerivedKeyTable:

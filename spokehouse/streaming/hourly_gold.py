@@ -1,13 +1,16 @@
 """Keeping the hourly gold table current from streams.
 
 Each batch is reduced to station-hour totals and added to the stored totals. The gold rows of the
-days it touched are then made again from those totals and the weather, so a late report restates
-its own hour and late weather replaces the rows that had none.
+hours it touched are then made again from those totals and the weather, so a late report restates
+its own hour and late weather replaces the rows that had none. No other hour is read or written.
+A job whose batches span weeks, as in a replay, can divide its tables ``by_day`` instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +20,32 @@ from spokehouse import schemas
 from spokehouse.feeds import STATION_STATUS, WEATHER
 from spokehouse.operators import gold, silver, snapshots, weather_documents
 from spokehouse.schemas import WHOLE, record
+from spokehouse.sources import filesystem
 from spokehouse.sources.scratch import cached
-from spokehouse.sources.tables import Table, day_table
+from spokehouse.sources.tables import STORED_DAY, Table, day_table, hour_table
 from spokehouse.streaming.job import StreamJob
 
 
 class _HourlyGold(StreamJob):
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, interval: str | None = None, by_day: bool = False
+    ) -> None:
         super().__init__(spark, root, interval)
-        self.totals = day_table(spark, f"{root}/totals", schemas.HOURLY_TOTALS, "data_hour")
-        self.table = day_table(
-            spark, f"{root}/hourly", schemas.GOLD_HOURLY, "data_hour", cluster_by=("station_id",)
+        # Tables that exist keep their division.
+        if stored := filesystem.matching(spark, f"{root}/*/stored_*=*"):
+            by_day = basename(stored[0]).startswith(STORED_DAY)
+        self._divided = partial(day_table if by_day else hour_table, spark)
+        self.totals = self._divided(f"{root}/totals", schemas.HOURLY_TOTALS, "data_hour")
+        self.table = self._divided(
+            f"{root}/hourly", schemas.GOLD_HOURLY, "data_hour", cluster_by=("station_id",)
         )
 
     def _add_readings(self, bronze: DataFrame, batch_id: int) -> set[str]:
         totals = gold.hourly_totals(silver.station_readings(bronze))
         return self._merge(self.totals, gold.add_up, totals, "gold", batch_id)
 
-    def _restate(self, days: set[str], weather: DataFrame) -> None:
-        availability = gold.hourly_availability(self.totals.read_folders(days))
+    def _restate(self, folders: set[str], weather: DataFrame) -> None:
+        availability = gold.hourly_availability(self.totals.read_folders(folders))
         self.table.replace_partitions(gold.with_weather(availability, weather))
 
 
@@ -59,10 +69,11 @@ class GoldFromDocuments(_HourlyGold):
     no folder, so hourly weather adds 24 a day however often batches run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
-        super().__init__(spark, root, interval)
-        self.weather = day_table(
-            spark,
+    def __init__(
+        self, spark: SparkSession, root: str, interval: str | None = None, by_day: bool = False
+    ) -> None:
+        super().__init__(spark, root, interval, by_day)
+        self.weather = self._divided(
             f"{root}/weather",
             record(schemas.SILVER_WEATHER, batch_id=WHOLE),
             "data_date",
@@ -86,8 +97,8 @@ class GoldFromDocuments(_HourlyGold):
         )
         bronze_weather = weather_documents.weather_rows(snapshots.valid_of_feed(batch, WEATHER))
         with cached(silver.weather_readings(bronze_weather)) as weather:
-            days = self.weather.folders_of(weather)
+            touched = self.weather.folders_of(weather)
             self.weather.replace_partitions(weather.withColumn("batch_id", this_batch))
         stations = snapshots.station_rows(snapshots.of_feed(batch, STATION_STATUS))
-        days |= self._add_readings(stations, batch_id)
-        self._restate(days, self.weather.read_folders(days))
+        touched |= self._add_readings(stations, batch_id)
+        self._restate(touched, self.weather.read_folders(touched))

@@ -1,6 +1,7 @@
 """The streaming jobs under late data, failures in the middle of a batch, and repeated batches."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,19 @@ def test_gold_recovers_from_a_failure_between_its_two_tables(spark, root, delive
     assert as_tuples(job.table.read().select("avg_bikes_available")) == [(4.0,)]
 
 
+def test_a_batch_of_gold_rewrites_only_its_own_hours(spark, root, deliver):
+    job = GoldFromReadings(spark, root)
+    start = partial(job.start, weather=lambda: building.weather(spark, []))
+    deliver(start, status("a", "02-08 09:00", 1), status("a", "02-08 10:00", 2))
+    before = data_files(root)
+    deliver(start, status("a", "02-08 10:30", 6), status("a", None, 7, landed="02-08 11:00"))
+
+    rewritten = {path.split("/")[1] for path in before - data_files(root)}
+    assert rewritten == {"stored_hour=2026-02-08T10"}
+    stored = GoldFromReadings(spark, root, by_day=True).table.read()
+    assert as_tuples(stored.select("avg_bikes_available")) == [(1.0,), (4.0,), (7.0,)]
+
+
 def test_failing_rows_are_quarantined_once_with_their_checks(spark, root, deliver):
     job = QualityMonitor(spark, root)
     deliver(job.start, status("fine", "02-08 10:00", None))

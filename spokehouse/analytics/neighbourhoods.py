@@ -79,7 +79,7 @@ def nearest_stocked(
     with Workspace(readings.sparkSession, "nearest") as space:
         lows = space.keep(_lows(readings, stations))
         empty = lows.where(F.col("low") == 0)
-        stocked = space.keep(
+        stocked = all_stocked = space.keep(
             lows.where(F.col("low") >= 1)
             .groupBy("data_hour", F.col("site").alias("other_site"))
             .agg(F.min(F.struct("station_id", "low")).alias("first"))
@@ -89,6 +89,8 @@ def nearest_stocked(
             if found:
                 found[-1] = space.keep(found[-1])
                 unresolved = space.keep(unresolved.join(found[-1], search, "left_anti"))
+                sought = unresolved.select("data_hour").distinct()
+                stocked = all_stocked.join(sought, "data_hour", "left_semi")
             offers = ring.links(unresolved, stocked, ["data_hour"])
             found.append(offers.groupBy(*search).agg(F.min(choice).alias("choice")))
         nearest = empty.join(reduce(DataFrame.unionByName, found), search, "left").select(

@@ -1,4 +1,4 @@
-"""A priority queue and arrays for one task, which move to disk beyond a bound on memory.
+"""A priority queue, arrays and tables for one task, which move to disk beyond a bound on memory.
 
 Like Spark's own spill files, theirs serve a single attempt of a single task. They have no name,
 so the system frees them however the task ends, and a retry starts afresh.
@@ -6,10 +6,15 @@ so the system frees them however the task ends, and a retry starts afresh.
 
 from __future__ import annotations
 
+import mmap
 import tempfile
+from array import array
 from collections import deque
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 
 def working_array(length: int, dtype: np.dtype, max_in_memory: int) -> np.ndarray:
@@ -20,15 +25,36 @@ def working_array(length: int, dtype: np.dtype, max_in_memory: int) -> np.ndarra
         return np.asarray(np.memmap(file, dtype, "w+", shape=length))
 
 
+def working_table(batches: Iterator[pa.RecordBatch], max_bytes: int) -> pa.Table:
+    """One or more ``batches`` as a table, mapped from a file if they have over ``max_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size > max_bytes:
+            break
+    else:
+        return pa.Table.from_batches(held)
+    with tempfile.TemporaryFile() as file:
+        with pa.ipc.new_stream(file, held[0].schema) as writer:
+            for batch in chain(held, batches):
+                writer.write_batch(batch)
+        file.flush()
+        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    return pa.ipc.open_stream(pa.py_buffer(mapped)).read_all()
+
+
 class DiskQueue:
     """Blocks of rows that leave by ascending priority, and first in, first out within one.
 
-    At most ``max_in_memory`` rows wait in memory; further blocks are written to a file.
+    At most ``max_in_memory`` rows wait in memory. When there are more, each priority's waiting
+    blocks are written to a file as one, so that even their bookkeeping stays small.
     """
 
     def __init__(self, max_in_memory: int):
         self._room = max_in_memory
         self._waiting: dict[int, deque] = {}
+        self._spilled: dict[int, array] = {}
         self._file = None
 
     def __enter__(self) -> DiskQueue:
@@ -40,36 +66,42 @@ class DiskQueue:
 
     def lowest(self) -> int | None:
         """The lowest priority that is waiting; None if the queue is empty."""
-        return min(self._waiting, default=None)
+        return min(chain(self._waiting, self._spilled), default=None)
 
     def push(self, priority: int, block: np.ndarray) -> None:
-        """Add the rows of ``block``."""
+        """Add the rows of ``block``; all blocks must have the same type and width."""
         if not len(block):
             return
-        if len(block) <= self._room:
-            self._room -= len(block)
-            entry = block.copy()
-        else:
-            self._file = self._file or tempfile.TemporaryFile()
-            entry = (self._file.seek(0, 2), block.nbytes, block.dtype, block.shape)
-            self._file.write(np.ascontiguousarray(block))
-        self._waiting.setdefault(priority, deque()).append(entry)
+        self._waiting.setdefault(priority, deque()).append(block.copy())
+        self._room, self._row = self._room - len(block), np.dtype((block.dtype, block.shape[1:]))
+        if self._room < 0:
+            self._spill()
 
     def pop(self, enough: float = np.inf) -> np.ndarray:
         """The oldest blocks of the lowest priority: all, or until there are ``enough`` rows."""
-        priority = self.lowest()
-        entries, blocks, rows = self._waiting[priority], [], 0
-        while entries and rows < enough:
-            blocks.append(self._fetch(entries.popleft()))
-            rows += len(blocks[-1])
-        if not entries:
-            del self._waiting[priority]
+        priority, blocks, rows = self.lowest(), [], 0
+        for source, take in ((self._spilled, self._read), (self._waiting, self._take)):
+            while priority in source and rows < enough:
+                blocks.append(take(source[priority]))
+                rows += len(blocks[-1])
+                if not source[priority]:
+                    del source[priority]
         return np.concatenate(blocks) if len(blocks) > 1 else blocks[0]
 
-    def _fetch(self, entry: np.ndarray | tuple) -> np.ndarray:
-        if isinstance(entry, np.ndarray):
-            self._room += len(entry)
-            return entry
-        start, size, dtype, shape = entry
-        self._file.seek(start)
-        return np.frombuffer(self._file.read(size), dtype).reshape(shape)
+    def _spill(self) -> None:
+        self._file = self._file or tempfile.TemporaryFile()
+        while self._waiting:
+            priority, blocks = self._waiting.popitem()
+            block = np.ascontiguousarray(np.concatenate(blocks))
+            extent = self._file.seek(0, 2), block.nbytes
+            self._spilled.setdefault(priority, array("q")).extend(extent)
+            self._file.write(block)
+            self._room += len(block)
+
+    def _take(self, blocks: deque) -> np.ndarray:
+        self._room += len(blocks[0])
+        return blocks.popleft()
+
+    def _read(self, extents: array) -> np.ndarray:
+        self._file.seek(extents.pop(0))
+        return np.frombuffer(self._file.read(extents.pop(0)), self._row)

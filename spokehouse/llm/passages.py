@@ -7,16 +7,20 @@ occurs once are unique and go nowhere. The others go to a shard that the anchor
 - An anchor with few occurrences follows one of its documents. Neighbouring anchors mostly follow
   the same one, so a near copy travels as a few long passages.
 - A frequent anchor is a shard of its own, in which equal passages are merged before they move.
-- If the distinct passages of a shard are still too many for one task, its windows are compared
-  by their digests, across the cluster.
+- If the distinct passages of a shard are still too many for one task, they are sharded again in
+  the same way, by longer anchors that fewer windows share. The longest anchor is the window.
 
-Hashes only choose the way; a collision of anchors costs work but changes no result. Totals are
-stored before they are joined back to their rows, which lets Spark split a hot key in that join.
+Every shard that results is indexed and searched, whatever its size. Hashes only choose the way; a
+collision of anchors costs work but changes no result. Totals are stored before they are joined
+back to their rows, which lets Spark split a hot key in that join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,41 +29,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.values import let
-from spokehouse.llm.arrays import (
-    ODD_FACTOR,
-    mix,
-    packs,
-    run_starts,
-    slices,
-    sliding,
-    true_runs,
-)
+from spokehouse.llm.arrays import ODD_FACTOR, mix, run_starts, slices, sliding, true_runs
+from spokehouse.llm.disk_queue import working_table
 from spokehouse.llm.documents import KEY, KEY_SCHEMA, join_notes, keyed
-from spokehouse.llm.expressions import indices, or_empty
+from spokehouse.llm.expressions import or_empty
 from spokehouse.sources.scratch import Workspace, materialize
 
 FEW_OCCURRENCES = 32
 # A document attracts passages to one shard per stretch of so many windows' lengths.
 HOME_STRETCH = 128
-PLACE = [*KEY, "first"]
+# From one level of sharding to the next, a window has this many times fewer anchors to choose from.
+NARROWING = 16
+# Where a run of windows starts in its document, and where the text that is being sharded does.
+PLACE, PIECE = [*KEY, "first"], [*KEY, "base"]
 
 
 class Windows(NamedTuple):
     """What a window is: ``length`` units, of which ``gram`` consecutive ones make an anchor.
 
-    ``values`` gives one number per unit for a batch of texts, with their offsets. ``units`` and
-    ``cut`` take a text apart and give a passage of it, by start from 0 and length, as expressions.
+    ``values`` gives one number per unit for a batch of texts, with their offsets. ``units`` takes a
+    text apart, ``measure`` counts those and ``cut`` gives a passage of them, by start from 0 and
+    length. A passage takes up to ``tail`` more units along, so that the same search also finds the
+    repeats of windows which are that much longer.
     """
 
     length: int
     gram: int
     values: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     units: Callable[[Column], Column]
+    measure: Callable[[Column], Column]
     cut: Callable[[Column, Column, Column], Column]
+    tail: int = 0
 
+    @property
+    def sizes(self) -> list[int]:
+        """The lengths of the windows whose repeats are found."""
+        return sorted({self.length, self.length + self.tail})
 
-# Given passages in corpus order: whether a repeated window starts at each unit, and the offsets.
-Finder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    def with_longer_anchors(self) -> Windows:
+        """The same windows, for the next level of sharding."""
+        return self._replace(gram=self.length - (self.length - self.gram) // (NARROWING + 1))
+
+
+# Given the ``text`` of passages in corpus order and their ``count`` of windows: for each unit the
+# size of the longest repeated window that starts there, or zero, and the offsets of the passages.
+Finder = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def with_repeats(
@@ -72,35 +86,29 @@ def with_repeats(
 ) -> DataFrame:
     """``doc_id``, ``text`` and the ``repeats`` of each row: spans of units that may overlap.
 
-    With ``keep_first`` the first occurrence of a window is no repeat, and ``find`` must agree.
-    It gets whole shards, about ``index_bytes`` at a time and none above ``max_shard_bytes``.
+    Each span is covered by repeated windows of one ``size``. With ``keep_first`` the first
+    occurrence of a window is no repeat, and ``find`` must agree. It gets whole shards, about
+    ``index_bytes`` at a time; much more than that is mapped from a file. A shard above
+    ``max_shard_bytes`` is divided for as long as anchors can divide it.
     """
+    whole = {"base": F.lit(0), "count": F.lit(2**31 - 1)}
+    pieces, found = keyed(docs).select(*KEY, "text").withColumns(whole), []
     with Workspace(docs.sparkSession, "passages") as space:
-        anchors = space.keep(_anchors(docs, windows))
-        routes = space.keep(_routes(anchors, space.keep(_shards(anchors, windows))))
-        space.free(anchors)
-        passages = space.keep(_passages(docs, routes, windows))
-        place = F.struct(*PLACE)
-        distinct = space.keep(
-            passages.groupBy("shard", "digest", "count")
-            .agg(
-                F.first("text").alias("text"),
-                F.min(place).alias("origin"),
-                F.max(place).alias("last"),
-            )
-            .withColumn("copied", F.col("origin") != F.col("last"))
-        )
-        sizes = distinct.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"))
-        crowded = space.keep(sizes.where(F.col("bytes") > max_shard_bytes))
-        originals = distinct.select("shard", "origin.*", "count", "text")
-        in_crowds = originals.join(crowded, "shard", "left_semi")
-        runs = (
-            _searched(originals.join(crowded, "shard", "left_anti"), find, index_bytes)
-            .unionByName(_by_digest(in_crowds, windows, keep_first, space))
-            .unionByName(_copies(passages, distinct, keep_first))
-        )
-        end = F.col("first") + F.col("count") + (windows.length - 1)
-        span = F.struct(F.col("first").alias("start"), end.alias("end"))
+        while pieces is not None:
+            passages, distinct = _sharded(pieces, windows, space)
+            originals, pieces = distinct.select("shard", "origin.*", "count", "text"), None
+            sizes = originals.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"))
+            crowded = space.keep(sizes.where(F.col("bytes") > max_shard_bytes))
+            if windows.gram < windows.length and not crowded.isEmpty():
+                in_crowds = originals.join(crowded, "shard", "left_semi")
+                pieces = in_crowds.withColumnRenamed("first", "base").repartition(*PIECE)
+                originals = originals.join(crowded, "shard", "left_anti")
+                windows = windows.with_longer_anchors()
+            found.append(_searched(originals, windows.sizes, find, index_bytes))
+            found.append(_copies(passages, distinct, windows.sizes, keep_first))
+        runs = reduce(DataFrame.unionByName, found)
+        end = F.col("first") + F.col("count") + F.col("size") - 1
+        span = F.struct(F.col("first").alias("start"), end.alias("end"), "size")
         repeats = materialize(
             runs.groupBy(*KEY).agg(F.collect_set(span).alias("repeats")), "repeats"
         )
@@ -110,10 +118,11 @@ def with_repeats(
     )
 
 
-def covered(repeats: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Whether each unit of a batch lies in one of its text's ``repeats``, and the maximal spans."""
-    spans = repeats.flatten()
-    text = np.repeat(np.arange(len(repeats)), repeats.value_lengths().to_numpy())
+def covered(repeats: pa.Array, size: int, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Whether each unit of a batch is in its text's ``repeats`` of ``size``, and maximal spans."""
+    chosen = repeats.flatten().field("size").to_numpy() == size
+    spans = repeats.flatten().filter(chosen)
+    text = np.repeat(np.arange(len(repeats)), repeats.value_lengths().to_numpy())[chosen]
     # One spare unit after each text keeps the spans of neighbouring texts apart.
     apart = offsets + np.arange(len(offsets))
     starts, ends = (apart[text] + spans.field(name).to_numpy() for name in ("start", "end"))
@@ -132,7 +141,19 @@ def covered(repeats: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, pa.Arra
     )
 
 
-def _anchors(docs: DataFrame, windows: Windows) -> DataFrame:
+def _sharded(pieces: DataFrame, windows: Windows, space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The passages of ``pieces`` that may repeat, and the distinct ones with their ``origin``."""
+    anchors = space.keep(_anchors(pieces, windows))
+    routes = space.keep(_routes(anchors, space.keep(_shards(anchors, windows))))
+    space.free(anchors)
+    passages, place = space.keep(_passages(pieces, routes, windows)), F.struct(*PLACE)
+    distinct = passages.groupBy("shard", "digest", "count").agg(
+        F.first("text").alias("text"), F.min(place).alias("origin"), F.max(place).alias("last")
+    )
+    return passages, space.keep(distinct.withColumn("copied", F.col("origin") != F.col("last")))
+
+
+def _anchors(pieces: DataFrame, windows: Windows) -> DataFrame:
     """The runs of windows with one ``anchor``; ``twice`` if it occurs more than once in the run."""
     length, gram, values = windows.length, windows.gram, windows.values
     low_half = np.uint64(0xFFFFFFFF)
@@ -149,28 +170,30 @@ def _anchors(docs: DataFrame, windows: Windows) -> DataFrame:
             lowest = sliding(ranks, length - gram + 1, np.minimum)
             # Runs are cut where the choice moves, and where a text's windows begin and end.
             cuts = run_starts(lowest)
-            for edge in (offsets, offsets - length + 1):
+            ends = np.minimum(offsets[1:] - length + 1, offsets[:-1] + batch["count"].to_numpy())
+            for edge in (offsets, ends):
                 cuts[edge[(edge >= 0) & (edge < len(cuts))]] = True
             starts = np.flatnonzero(cuts)
             counts = np.diff(starts, append=len(cuts))
             text = np.searchsorted(offsets, starts, "right") - 1
-            whole = starts + length <= offsets[text + 1]
+            whole = starts < ends[text]
             starts, counts, text = starts[whole], counts[whole], text[whole]
             anchors = grams[lowest[starts] & low_half].view(np.int64)
             new = np.flatnonzero(run_starts(anchors, text))
+            firsts = starts - offsets[text] + batch["base"].to_numpy()[text]
             if len(new):
                 yield pa.record_batch(
                     {
-                        **{name: batch[name].take(text[new]) for name in KEY},
-                        "first": (starts - offsets[text])[new].astype(np.int32),
+                        **{name: batch[name].take(text[new]) for name in PIECE},
+                        "first": firsts[new].astype(np.int32),
                         "count": np.add.reduceat(counts, new).astype(np.int32),
                         "anchor": anchors[new],
                         "twice": np.diff(new, append=len(starts)) > 1,
                     }
                 )
 
-    schema = f"{KEY_SCHEMA}, first int, count int, anchor long, twice boolean"
-    return keyed(docs).select(*KEY, "text").mapInArrow(runs, schema)
+    schema = f"{KEY_SCHEMA}, base int, first int, count int, anchor long, twice boolean"
+    return pieces.select(*PIECE, "count", "text").mapInArrow(runs, schema)
 
 
 def _shards(anchors: DataFrame, windows: Windows) -> DataFrame:
@@ -187,11 +210,11 @@ def _shards(anchors: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _routes(anchors: DataFrame, shards: DataFrame) -> DataFrame:
-    """Per document, the maximal ``runs`` of windows that go to one shard."""
+    """Per piece, the maximal ``runs`` of windows that go to one shard."""
     run = F.struct("first", (F.col("first") + F.col("count")).alias("end"), "shard")
     routed = (
         anchors.join(shards.hint("shuffle_hash"), "anchor")
-        .groupBy(*KEY)
+        .groupBy(*PIECE)
         .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
     runs = F.col("runs")
@@ -205,20 +228,21 @@ def _routes(anchors: DataFrame, shards: DataFrame) -> DataFrame:
 
     openings = F.filter(runs, lambda one, at: ~meet(F.get(runs, at - 1), one))
     closings = F.filter(runs, lambda one, at: ~meet(one, F.get(runs, at + 1)))
-    return routed.select(*KEY, F.zip_with(openings, closings, merged).alias("runs"))
+    return routed.select(*PIECE, F.zip_with(openings, closings, merged).alias("runs"))
 
 
-def _passages(docs: DataFrame, routes: DataFrame, windows: Windows) -> DataFrame:
+def _passages(pieces: DataFrame, routes: DataFrame, windows: Windows) -> DataFrame:
     def cut_out(units: Column) -> Column:
         def passage(run: Column) -> Column:
-            count = run["end"] - run["first"]
-            text = windows.cut(units, run["first"], count + (windows.length - 1))
-            fields = {"shard": run["shard"], "first": run["first"], "count": count, "text": text}
+            start, count = run["first"] - F.col("base"), run["end"] - run["first"]
+            length = F.least(count + (windows.sizes[-1] - 1), windows.measure(units) - start)
+            fields = {"shard": run["shard"], "first": run["first"], "count": count}
+            fields |= {"length": length, "text": windows.cut(units, start, length)}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
         return F.transform("runs", passage)
 
-    routed = join_notes(keyed(docs), routes)
+    routed = pieces.join(routes.hint("shuffle_hash"), PIECE)
     passages = routed.select(*KEY, F.inline(let(windows.units(F.col("text")), cut_out)))
     return passages.withColumn("digest", _digest(F.col("text")))
 
@@ -227,53 +251,54 @@ def _digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
-def _searched(passages: DataFrame, find: Finder, index_bytes: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pack in packs(batches, "shard", index_bytes):
-            repeated, offsets = find(pack["text"])
-            starts, ends = true_runs(repeated)
-            passage = np.searchsorted(offsets, starts, "right") - 1
-            first = pack["first"].to_numpy()[passage] + starts - offsets[passage]
-            yield pa.record_batch(
-                {
-                    **{name: pack[name].take(passage) for name in KEY},
-                    "first": first.astype(np.int32),
-                    "count": (ends - starts).astype(np.int32),
-                }
-            )
-
-    shards = passages.repartition("shard").sortWithinPartitions("shard", *PLACE)
-    return shards.mapInArrow(search, f"{KEY_SCHEMA}, first int, count int")
+def _in_packs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of passages with the number of their pack: whole shards of about ``size`` bytes."""
+    number, filled, last = 0, 0, None
+    for batch in slices(batches, max(size // 4, 1)):
+        shards = batch["shard"].to_numpy()
+        going_on = int(np.count_nonzero(shards == last))
+        if filled >= size and going_on < len(batch):
+            if going_on:
+                yield number, batch.slice(0, going_on)
+            number, filled, batch = number + 1, 0, batch.slice(going_on)
+        yield number, batch
+        filled, last = filled + batch["text"].nbytes, shards[-1]
 
 
-def _by_digest(
-    passages: DataFrame, windows: Windows, keep_first: bool, space: Workspace
-) -> DataFrame:
-    def digests(units: Column) -> Column:
-        return F.transform(
-            indices(F.col("count")), lambda at: _digest(
-                windows.cut(units, at, F.lit(windows.length))
-            )
-        )
+def _searched(passages: DataFrame, sizes: list[int], find: Finder, index_bytes: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, numbered in groupby(_in_packs(batches, index_bytes), itemgetter(0)):
+            pack = working_table(map(itemgetter(1), numbered), 2 * index_bytes)
+            (longest, offsets), done = find(pack), 0
+            for batch in pack.to_batches():
+                own, done = offsets[done : done + len(batch) + 1], done + len(batch)
+                for size in sizes:
+                    yield _runs(batch, longest[own[0] : own[-1]] >= size, own - own[0], size)
 
-    each = passages.repartition(*PLACE).select(
-        *PLACE, F.posexplode(let(windows.units(F.col("text")), digests)).alias("at", "digest")
-    )
-    each = each.select(*KEY, (F.col("first") + F.col("at")).alias("first"), "digest")
-    repeated = space.keep(
-        each.groupBy("digest")
-        .agg(F.count("*").alias("times"), F.min(F.struct(*PLACE)).alias("origin"))
-        .where(F.col("times") > 1)
+    shards = passages.repartition("shard").sortWithinPartitions("shard", *PLACE)
+    return shards.mapInArrow(search, f"{KEY_SCHEMA}, first int, count int, size int")
+
+
+def _runs(
+    passages: pa.RecordBatch, repeated: np.ndarray, offsets: np.ndarray, size: int
+) -> pa.RecordBatch:
+    starts, ends = true_runs(repeated)
+    passage = np.searchsorted(offsets, starts, "right") - 1
+    first = passages["first"].to_numpy()[passage] + starts - offsets[passage]
+    numbers = {"first": first, "count": ends - starts, "size": np.full_like(first, size)}
+    return pa.record_batch(
+        {name: passages[name].take(passage) for name in KEY}
+        | {name: values.astype(np.int32) for name, values in numbers.items()}
     )
-    occurrences = each.join(repeated, "digest")
-    return _but_origin(occurrences, keep_first).select(*PLACE, F.lit(1).alias("count"))
-
 
-def _copies(passages: DataFrame, distinct: DataFrame, keep_first: bool) -> DataFrame:
-    copied = distinct.where("copied").select("digest", "origin")
-    occurrences = passages.join(copied.hint("shuffle_hash"), "digest")
-    return _but_origin(occurrences, keep_first).select(*PLACE, "count")
 
-
-def _but_origin(occurrences: DataFrame, keep_first: bool) -> DataFrame:
-    return occurrences.where(F.struct(*PLACE) != F.col("origin")) if keep_first else occurrences
+def _copies(
+    passages: DataFrame, distinct: DataFrame, sizes: list[int], keep_first: bool
+) -> DataFrame:
+    copied = distinct.where("copied").select("digest", "count", "origin")
+    occurrences = passages.join(copied.hint("shuffle_hash"), ["digest", "count"])
+    if keep_first:
+        occurrences = occurrences.where(F.struct(*PLACE) != F.col("origin"))
+    count = F.least("count", F.col("length") - F.col("size") + 1).alias("count")
+    of_each_size = occurrences.withColumn("size", F.explode(F.lit(sizes)))
+    return of_each_size.select(*PLACE, count, "size").where(F.col("count") > 0)

@@ -127,13 +127,20 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the bytes lost to strings of 400 that occur twice, and a digest of the rest."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+    """Per document, the bytes lost to strings of 400 that occur twice, and what is left of it.
+
+    In ``text``, a character that a cut has split becomes U+FFFD; the digest is of the exact bytes.
+    ``n_repeated`` also counts repeats from 250 bytes on, since fifty words seldom reach 400.
+    """
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), report_from=250).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated",
+        "spans",
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -23,7 +23,7 @@ from spokehouse.llm.arrays import (
 from spokehouse.llm.fm_index import SEPARATOR, FMIndex
 from spokehouse.llm.passages import Windows, covered, with_repeats
 
-WORD = r"[^\x20\x09-\x0D]+"
+BLANKS = r"[ \t\n\x0B\f\r]+"
 INDEX_BYTES = 1 << 18
 RESULT_SCHEMA = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -40,30 +40,31 @@ def remove_repeated_words(
     ``doc_id``, or an earlier start in the same document; different texts under one id go by their
     hash. Runs are judged on the input. The result has ``doc_id``, the kept words joined by spaces
     as ``text``, ``n_words``, ``n_removed`` and the maximal removed ``spans`` of words (from 0, end
-    excluded). Null and empty texts have no words and give an empty text.
+    excluded). Null and empty texts have no words and give an empty text. A task needs about
+    fifty times the size of its longest text or shard.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")
-    windows = Windows(window, max(window // 4, 1), _word_values, _words, _passage)
+    windows = Windows(window, max(window // 4, 1), _word_values, _words, F.size, _passage)
     find = partial(later_occurrences, window=window)
     repeats = with_repeats(docs, windows, find, True, INDEX_BYTES, max_shard_bytes)
-    return repeats.mapInArrow(_remove, RESULT_SCHEMA)
+    return repeats.mapInArrow(partial(_remove, window=window), RESULT_SCHEMA)
 
 
-def later_occurrences(passages: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the ``window`` words from each word on also start earlier in ``passages``.
+def later_occurrences(passages: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """``window`` for each word from which so many words also start earlier in ``passages``.
 
     The passages are streamed against their own index, so a match elsewhere is one that occurs
     twice. Of the matches that reach ``window`` words, all but the first in each interval repeat.
     """
-    words = pc.split_pattern(passages, " ")
+    words = pc.split_pattern(passages["text"].combine_chunks(), " ")
     offsets = offsets_of(words.value_lengths().to_numpy())
     symbols = words.flatten().dictionary_encode().indices.to_numpy() + 1
     symbols = np.insert(symbols, offsets[1:], SEPARATOR)
     lengths, rows = FMIndex(symbols, window).matching_statistics(symbols, min_count=2)
     ends = np.flatnonzero(lengths == window)
-    repeated = np.zeros(len(symbols), bool)
-    repeated[np.delete(ends, np.unique(rows[ends], return_index=True)[1]) - window + 1] = True
+    repeated = np.zeros(len(symbols), np.int32)
+    repeated[np.delete(ends, np.unique(rows[ends], return_index=True)[1]) - window + 1] = window
     return repeated, offsets + np.arange(len(offsets))
 
 
@@ -73,17 +74,17 @@ def _word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, BLANKS), "")
 
 
 def _passage(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, length), " ")
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch["text"])
-        removed, spans = covered(batch["repeats"], words.offsets)
+        removed, spans = covered(batch["repeats"], window, words.offsets)
         kept = np.flatnonzero(~removed)
         kept_offsets = np.searchsorted(kept, words.offsets)
         text = pc.binary_join(list_array(_word_array(words, kept), kept_offsets), b" ")

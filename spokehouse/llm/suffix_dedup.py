@@ -7,11 +7,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import binary_array, flat_bytes, ranges, slices, sums
-from spokehouse.llm.induced_sort import COMMON, sorted_suffixes
+from spokehouse.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, slices, sums
+from spokehouse.llm.disk_queue import working_array
+from spokehouse.llm.induced_sort import ARRAY_BLOCKS, COMMON, POSITION, sorted_suffixes
 from spokehouse.llm.passages import Windows, covered, with_repeats
 
 # Bytes are sorted as the symbols from 2 on; 1 stands between passages.
@@ -19,42 +21,78 @@ SEPARATOR, FIRST_BYTE = 1, 2
 SORT_BYTES = 1 << 20
 RESULT_SCHEMA = (
     "doc_id long, kept binary, n_bytes long, n_removed long, "
-    "spans array<struct<start int, end int>>"
+    "spans array<struct<start int, end int>>, n_repeated long"
 )
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, max_shard_bytes: int = 8 << 20, block_rows: int = 1 << 16
+    docs: DataFrame,
+    window: int = 400,
+    max_shard_bytes: int = 8 << 20,
+    block_rows: int = 1 << 16,
+    report_from: int | None = None,
 ) -> DataFrame:
     """Each row without the bytes that lie in a string of ``window`` bytes which occurs twice.
 
     Texts are read as UTF-8, null as empty. Every occurrence goes, the first too; occurrences may
     overlap or share a document but never cross two, and they are judged on the input. The result
     has ``doc_id``, the ``kept`` bytes (a cut may split a character), ``n_bytes``, ``n_removed`` and
-    the maximal removed ``spans`` (from 0, end excluded). A task's sort holds about a kilobyte per
-    ``block_rows`` in memory and the rest on its executor's disk.
+    the maximal removed ``spans`` (from 0, end excluded). ``n_repeated`` counts the bytes in
+    repeated strings of ``report_from`` bytes or more, which shows passages too short to be removed.
+
+    A task's sort holds about a kilobyte per ``block_rows`` in memory and the rest on its executor's
+    disk, however large its shard, so ``max_shard_bytes`` only bounds how long a task takes.
+    Sharding a text needs about fifty times its size.
     """
-    if window < 2:
+    shortest = min(report_from or window, window)
+    if shortest < 2:
         raise ValueError("A window needs at least two bytes")
-    windows = Windows(window, max(window // 3, 1), _byte_values, _bytes, _passage)
-    find = partial(repeated_strings, window=window, block_rows=block_rows)
+    gram, tail = max(min(window // 3, shortest * 2 // 5), 1), window - shortest
+    windows = Windows(shortest, gram, _byte_values, _bytes, F.octet_length, _passage, tail)
+    find = partial(repeated_strings, sizes=windows.sizes, block_rows=block_rows)
     repeats = with_repeats(docs, windows, find, False, SORT_BYTES, max_shard_bytes)
-    return repeats.mapInArrow(_remove, RESULT_SCHEMA)
+    return repeats.mapInArrow(partial(_remove, window=window, shortest=shortest), RESULT_SCHEMA)
 
 
 def repeated_strings(
-    passages: pa.Array, window: int, block_rows: int
+    passages: pa.Table, sizes: list[int], block_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the ``window`` bytes from each byte on also start elsewhere in ``passages``."""
-    data, offsets = flat_bytes(passages)
-    text = np.insert(data.astype(np.uint16) + FIRST_BYTE, offsets[1:], SEPARATOR)
-    repeated = np.zeros(len(text), bool)
-    for block in sorted_suffixes(text, block_rows):
-        repeated[block[block[:, COMMON] >= window, :COMMON]] = True
-    offsets = offsets + np.arange(len(offsets))
-    crossing = np.minimum(np.diff(offsets), window)
-    repeated[ranges(offsets[1:] - crossing, crossing)] = False
-    return repeated, offsets
+    """For each start of a window, the largest of the rising ``sizes`` that it shares with another.
+
+    Windows start at the first ``count`` bytes of each ``text``. The passages are read a batch at a
+    time, and all arrays of their length are on disk if they are long.
+    """
+    offsets = offsets_of(pc.binary_length(passages["text"]).to_numpy() + 1)
+    text, room, longest = (
+        working_array(offsets[-1] + 1, kind, ARRAY_BLOCKS * block_rows)
+        for kind in (np.uint16, *[np.min_scalar_type(sizes[-1])] * 2)
+    )
+    done = 0
+    for batch in passages.to_batches():
+        own, done = offsets[done : done + len(batch) + 1], done + len(batch)
+        (data, ends), counts = flat_bytes(batch["text"]), batch["count"].to_numpy()
+        text[own[0] : own[-1]] = np.insert(data.astype(np.uint16) + FIRST_BYTE, ends[1:], SEPARATOR)
+        starts = ranges(own[:-1], counts)
+        room[starts] = np.minimum(np.repeat(own[1:] - 1, counts) - starts, sizes[-1])
+    for one, other, common in _neighbours(sorted_suffixes(text[:-1], block_rows), room):
+        for size in sizes:
+            alike = np.flatnonzero(common >= size)
+            both = np.append(one[alike], other[alike])
+            longest[both] = np.maximum(longest[both], size)
+    return longest[:-1], offsets
+
+
+def _neighbours(blocks: Iterator[np.ndarray], room: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The sorted suffixes that have ``room``, each with the one before it and what they share."""
+    last, shared = 0, 0
+    for block in blocks:
+        own = np.flatnonzero(room[block[:, POSITION]])
+        # Two suffixes share the least of what the neighbours between them share.
+        between = np.concatenate([[shared], block[:, COMMON], [np.iinfo(np.int64).max]])
+        least = np.minimum.reduceat(between, np.append(0, own + 2))
+        positions = np.append(last, block[own, POSITION])
+        yield positions[:-1], positions[1:], np.minimum(least[:-1], room[positions[1:]])
+        last, shared = positions[-1], least[-1]
 
 
 def _byte_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +108,18 @@ def _passage(data: Column, start: Column, length: Column) -> Column:
     return F.substring(data, start + 1, length)
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bytes_in(spans: pa.Array) -> np.ndarray:
+    start, end = (spans.values.field(name).to_numpy() for name in ("start", "end"))
+    return sums((end - start).astype(np.int64), spans.offsets.to_numpy())
+
+
+def _remove(
+    batches: Iterator[pa.RecordBatch], window: int, shortest: int
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, offsets = flat_bytes(batch["text"])
-        removed, spans = covered(batch["repeats"], offsets)
-        start, end = (spans.values.field(name).to_numpy() for name in ("start", "end"))
-        n_removed = sums((end - start).astype(np.int64), spans.offsets.to_numpy())
+        removed, spans = covered(batch["repeats"], window, offsets)
+        n_removed = _bytes_in(spans)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -83,5 +127,6 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": np.diff(offsets),
                 "n_removed": n_removed,
                 "spans": spans,
+                "n_repeated": _bytes_in(covered(batch["repeats"], shortest, offsets)[1]),
             }
         )

@@ -8,17 +8,19 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spokehouse.llm.disk_queue import DiskQueue
+from spokehouse.llm import substring_dedup
+from spokehouse.llm.disk_queue import DiskQueue, working_table
 from spokehouse.llm.fm_index import FMIndex
-from spokehouse.llm.induced_sort import sorted_suffixes
+from spokehouse.llm.induced_sort import ARRAY_BLOCKS, sorted_suffixes
 from spokehouse.llm.substring_dedup import remove_repeated_words
-from spokehouse.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpus import bag, frame, odd_rows, with_copies
+from spokehouse.llm.suffix_dedup import remove_repeated_bytes, repeated_strings
+from tests.llm.corpus import bag, frame, odd_rows, prose, with_copies
 
-# The small bound sends every shard down the way for crowded ones.
-SHARD_BOUNDS = [1 << 20, 1]
+# With the small bound most shards are divided again, down to the longest anchors.
+SHARD_BOUNDS = [1 << 20, 200]
 
 
 def brute_force(rows: list[tuple], units_of, window: int, keep_first: bool) -> list[tuple]:
@@ -69,8 +71,45 @@ def test_every_occurrence_of_a_repeated_string_goes(spark, max_shard_bytes):
     rows = corpus(60)
     expected = brute_force(rows, bytes, 60, keep_first=False)
     assert 0 < sum(row[3] > 0 for row in expected) < len(rows)
-    result = remove_repeated_bytes(frame(spark, rows), 60, max_shard_bytes, block_rows=512)
-    assert plain(result) == bag((n, bytes(kept), *rest) for n, kept, *rest in expected)
+    result = remove_repeated_bytes(frame(spark, rows), 60, max_shard_bytes, 512, report_from=35)
+    removal = result.drop("n_repeated")
+    assert plain(removal) == bag((n, bytes(kept), *rest) for n, kept, *rest in expected)
+    shorter = brute_force(rows, bytes, 35, keep_first=False)
+    assert bag(result.select("doc_id", "n_repeated")) == bag((row[0], row[3]) for row in shorter)
+
+
+def test_a_line_that_thirty_thousand_documents_share_is_indexed_in_parts(spark, monkeypatch):
+    def bounded_search(passages, window: int):
+        assert passages.nbytes < 1 << 21
+        return search(passages, window)
+
+    search, random = substring_dedup.later_occurrences, Random(4)
+    monkeypatch.setattr(substring_dedup, "later_occurrences", bounded_search)
+    line = prose(random, 20)
+    rows = [(at, " ".join(prose(random, 5) + line + prose(random, 5))) for at in range(30_000)]
+    expected = brute_force(rows, lambda text: tuple(text.split()), 20, keep_first=True)
+    result = remove_repeated_words(frame(spark, rows), max_shard_bytes=1 << 20)
+    assert plain(result) == bag((n, b" ".join(kept).decode(), *rest) for n, kept, *rest in expected)
+
+
+def test_a_shard_above_its_bounds_on_memory_is_sorted_from_files():
+    random, block_rows = Random(6), 256
+    texts = [bytes(random.choices(b"abc", k=500)) for _ in range(80)]
+    texts[70] = texts[70][:100] + texts[3][100:]
+    fours = (texts[at : at + 4] for at in range(0, 80, 4))
+    batches = (pa.record_batch({"text": four, "count": [101] * 4}) for four in fours)
+    before = pa.total_allocated_bytes()
+    shard = working_table(batches, max_bytes=4000)
+    assert pa.total_allocated_bytes() <= before and shard.nbytes > 4 * ARRAY_BLOCKS * block_rows
+
+    repeated, offsets = repeated_strings(shard, [400], block_rows)
+    times = Counter(text[at : at + 400] for text in texts for at in range(101))
+    assert np.flatnonzero(repeated).tolist() == [
+        offset + at
+        for offset, text in zip(offsets, texts)
+        for at in range(101)
+        if times[text[at : at + 400]] > 1
+    ] != []
 
 
 def test_a_string_one_byte_short_or_across_two_documents_is_no_repeat(spark):

@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from datetime import date
+from itertools import accumulate, pairwise
 from math import inf, log2
 from typing import NamedTuple
 
@@ -57,7 +58,9 @@ DATES = [
 PATTERN_BITS = log2(5)
 YEAR_BITS, DAY_BITS = log2(200), log2(366 * len(DATES))
 SEPARATORS, SEPARATOR_BITS = "-_. ", 2.0
-SHORTEST_PART, LONGEST_PART, LONGEST_REPEATED_UNIT = 3, 20, 10
+SHORTEST_PART = 3
+# A walk may end at any of its first so many keys, and otherwise where the fingers leave it.
+SHORT_WALK = 20
 
 
 class Segment(NamedTuple):
@@ -75,9 +78,10 @@ class GuessCost:
     def __init__(self, words: Iterable[str] = ()):
         ranked = dict.fromkeys([*COMMON_WORDS, *(word.lower() for word in words)])
         self._word_bits = {word: log2(rank) for rank, word in enumerate(ranked, start=1)}
+        self._longest_word = max(map(len, ranked))
 
     def segmentation(self, value: str) -> list[Segment]:
-        """The cheapest segmentation of ``value``, found in time linear in its length."""
+        """The cheapest segmentation of ``value``, found in time nearly linear in its length."""
         ending_at: list[list[Segment]] = [[] for _ in range(len(value) + 1)]
         for match in self.matches(value):
             ending_at[match.end].append(match)
@@ -108,7 +112,8 @@ class GuessCost:
     def _words(self, value: str) -> Iterator[Segment]:
         plain = value.translate(PLAIN_LETTERS)
         for start in range(len(value)):
-            for end in range(start + SHORTEST_PART, min(start + LONGEST_PART, len(value)) + 1):
+            last = min(start + self._longest_word, len(value))
+            for end in range(start + SHORTEST_PART, last + 1):
                 if plain[start:end] in self._word_bits:
                     bits = self._bits_as_word(value[start:end])
                     yield Segment("word", start, end, bits)
@@ -123,14 +128,42 @@ class GuessCost:
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         each = character_bits(value)
-        for period in range(1, LONGEST_REPEATED_UNIT + 1):
-            again = 0
-            for start in reversed(range(len(value) - period)):
-                again = again + 1 if value[start] == value[start + period] else 0
-                if again >= period:
-                    count = again // period + 1
-                    unit = min(period * each, self._bits_as_word(value[start : start + period]))
-                    yield Segment("repeat", start, start + count * period, unit + log2(count))
+        for first, end, period in periodic_runs(value):
+            for start in range(first, end - 2 * period + 1):
+                count, unit = (end - start) // period, period * each
+                if period <= self._longest_word:
+                    unit = min(unit, self._bits_as_word(value[start : start + period]))
+                yield Segment("repeat", start, start + count * period, unit + log2(count))
+
+
+def periodic_runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and shortest period of each maximal stretch that holds a unit twice or more.
+
+    Such a stretch has a multiple of its period in its first unit, so only those places are tried.
+    """
+    backwards, found, size = value[::-1], set(), len(value)
+    for period in range(1, size // 2 + 1):
+        end = 0
+        for at in range(0, size - period, period):
+            if at + period >= end and value[at] == value[at + period]:
+                start = at - _agreement(backwards, size - at, size - at - period)
+                end = at + period + _agreement(value, at, at + period)
+                if end - start >= 2 * period and (start, end) not in found:
+                    found.add((start, end))
+                    yield start, end, period
+
+
+def _agreement(text: str, one: int, other: int) -> int:
+    """How far ``text`` reads the same from two places, compared in growing strides."""
+    length, stride = 0, 1
+    while stride:
+        here, there = one + length, other + length
+        fits = max(here, there) + stride <= len(text)
+        if fits and text.startswith(text[here : here + stride], there):
+            length, stride = length + stride, 2 * stride
+        else:
+            stride //= 2
+    return length
 
 
 def character_bits(value: str) -> float:
@@ -163,12 +196,15 @@ def _walks(value: str) -> Iterator[Segment]:
     for places in KEY_PLACES:
         keys = [places.get(character) for character in value]
         steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(keys, keys[1:])]
-        for start in range(len(steps)):
-            turns = 0
-            for at in range(start, min(start + LONGEST_PART - 1, len(steps))):
-                if steps[at] not in NEIGHBOUR_STEPS:
-                    break
-                turns += at == start or steps[at] != steps[at - 1]
+        bends = list(accumulate((a != b for a, b in pairwise(steps)), initial=0))
+        last = None
+        for start in reversed(range(len(steps))):
+            if steps[start] not in NEIGHBOUR_STEPS:
+                last = None
+                continue
+            last = start if last is None else last
+            for at in [*range(start, min(start + SHORT_WALK - 1, last)), last]:
                 if (length := at + 2 - start) >= SHORTEST_PART:
+                    turns = 1 + bends[at] - bends[start]
                     bits = log2(len(places) * length) + turns * log2(2 * len(NEIGHBOUR_STEPS))
                     yield Segment("keyboard_walk", start, at + 2, bits)

@@ -8,11 +8,12 @@ from random import Random
 
 import pytest
 
-from spokehouse.llm.guess_cost import PATTERN_BITS, GuessCost, character_bits
+from spokehouse.llm.guess_cost import PATTERN_BITS, GuessCost, character_bits, periodic_runs
 from spokehouse.llm.secret_scan import scan_secrets
 from tests.llm.corpus import bag, frame, odd_rows
 
-MODEL = GuessCost(["horse", "battery"])
+LONG_WORD = "antidisestablishmentarianism"
+MODEL = GuessCost(["horse", "battery", LONG_WORD])
 RULES = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12
@@ -37,6 +38,10 @@ def found(spark, *texts: str) -> list[list[tuple]]:
         ("zxcvbnm,", ["keyboard_walk"]),
         ("q7!q7!q7!q7!", ["repeat"]),
         ("G7$kQ2horse", ["brute_force", "word"]),
+        ("G7$kQ2x9!Lp" * 4, ["repeat"]),
+        (Random(0).randbytes(150).hex() * 3, ["repeat"]),
+        ("abcdefghijklmnopqrstuvwxyz", ["keyboard_walk"]),
+        (LONG_WORD, ["word"]),
         ("", []),
     ],
 )
@@ -44,6 +49,17 @@ def test_values_are_explained_by_their_patterns(value, patterns):
     assert [part.pattern for part in MODEL.segmentation(value)] == patterns
 
 
+def test_every_periodic_stretch_is_found_with_its_shortest_period():
+    random = Random(2)
+    for _ in range(200):
+        value, expected = "".join(random.choices("ab", k=random.randrange(30))), {}
+        for period in reversed(range(1, len(value))):
+            same = "".join("=" if a == b else " " for a, b in zip(value, value[period:]))
+            for run in re.finditer(f"={{{period},}}", same):
+                expected[run.start(), run.end() + period] = period
+        assert {(start, end): period for start, end, period in periodic_runs(value)} == expected
+
+
 def test_no_other_segmentation_is_cheaper():
     random = Random(0)
     parts = ["horse", "1999", "asdf", "aaaa", "x", "Q", "7", "-", "14031987", "abab", "key"]

@@ -1,7 +1,8 @@
 """The segmentation lattices of a batch of texts, with exact probabilities for every step.
 
 No piece spans two words, so a text's lattice is the chain of its words' lattices, and each
-distinct word is built once. A node is a word and the number of its bytes that remain.
+distinct word is built once. A node is a word and the number of its bytes that remain. A long word,
+as in a script without spaces, is first cut wherever no piece spans it, which loses no path.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from spokehouse.llm.arrays import (
     mix,
     offsets_of,
     owners,
+    ranges,
 )
 from spokehouse.llm.vocabulary import NO_PIECE, Vocabulary
 
 # The node after the last piece of any word.
 WORD_END = 0
 SPACE = 32
+LONG_WORD = 48
 # The length of a UTF-8 character by its first byte; zero for the other bytes.
 CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
 
@@ -41,6 +44,7 @@ class Lattice:
         opens = np.append(data == SPACE, True)
         opens[1:-1] &= data[:-1] != SPACE
         opens[self.byte_offsets] = True
+        opens[_unspanned(data, np.flatnonzero(opens), vocabulary)] = True
         self.word_starts = np.flatnonzero(opens)
         self.word_offsets = np.searchsorted(self.word_starts, self.byte_offsets)
         words = binary_array(data, self.word_starts).dictionary_encode()
@@ -121,6 +125,19 @@ class Lattice:
         return edges
 
 
+def _unspanned(data: np.ndarray, word_starts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The positions within long words that every segmentation passes through."""
+    lengths = np.diff(word_starts)
+    long = np.flatnonzero(lengths > LONG_WORD)
+    places = ranges(word_starts[long], lengths[long])
+    remaining = np.repeat(word_starts[long + 1], lengths[long]) - places
+    order, reach = np.argsort(remaining, kind="stable"), places + 1
+    nodes_in_order = (np.append(0, values[order]) for values in (places, remaining))
+    for nodes, length, _ in _matches(data, *nodes_in_order, vocabulary):
+        reach[order[nodes - 1]] = places[order[nodes - 1]] + length
+    return places[1:][np.maximum.accumulate(reach)[:-1] <= places[1:]]
+
+
 def _matches(data: np.ndarray, place: np.ndarray, remaining: np.ndarray, vocabulary: Vocabulary):
     """The nodes, length and pieces of all edges, by length. Unknown characters go by bytes."""
     found, has_character = [], np.zeros(len(place), bool)

@@ -34,7 +34,8 @@ def sample_segmentations(
     weighting samples by ``exp(log_prob - log_inclusion)`` gives unbiased sums over all of them.
     The draws depend only on ``seed`` and the row's ``doc_id`` and text, so a retried task repeats
     them. ``round_trip`` says that all of them decode to the text. A text with fewer segmentations
-    gets them all: the empty text has one without ids, and a null text has none.
+    gets them all: the empty text has one without ids, and a null text has none. A task needs a
+    few hundred times the size of its longest text.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

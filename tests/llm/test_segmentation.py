@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections import Counter
 from random import Random
 
@@ -11,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from spokehouse.llm import lattice
 from spokehouse.llm.documents import tokenizer_file
 from spokehouse.llm.queries import PIECE_MODEL
 from spokehouse.llm.segmentation import decoded, sample_segmentations, segment
@@ -70,6 +72,18 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(voca
     )
 
 
+def test_cutting_a_long_word_keeps_every_segmentation_and_its_chance(vocabulary, monkeypatch):
+    monkeypatch.setattr(lattice, "LONG_WORD", 2)
+    expected = all_segmentations("the7cat", vocabulary)
+    (found,) = samples("the7cat", vocabulary, len(expected) + 5, 1)
+    assert {tuple(s["ids"]): np.exp(s["log_prob"]) for s in found} == pytest.approx(expected)
+
+
+def test_a_long_text_without_spaces_has_a_shallow_lattice(vocabulary):
+    for text in (b64encode(Random(0).randbytes(30_000)).decode(), "これは日本語の文章です。" * 1000):
+        assert np.diff(lattice.Lattice(pa.array([text]), vocabulary).word_starts).max() < 64
+
+
 def test_whole_texts_come_back_and_partitioning_changes_nothing(spark, vocabulary):
     rows = odd_rows(Random(0)) + [
         (1, "  two\r\nlines 𝄞 梦 \x00 "), (2, "a" * 5000), (3, "<s> <0x41>")

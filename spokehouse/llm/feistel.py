@@ -6,8 +6,11 @@ subtracting undoes them. The ``tweak`` gives each kind of value a permutation of
 
 from __future__ import annotations
 
+import json
 import string
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import ucd_3_2_0
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +21,40 @@ ROUNDS = 10
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
+@cache
+def other_alphabets() -> list[tuple[int, int, int]]:
+    """The first code point, size and step of each run of like letters outside ASCII.
+
+    Where capitals and small letters alternate, a run takes every second one. The character data is
+    that of Unicode 3.2, which never changes, so neither do the pseudonyms.
+    """
+    kinds = {code: ucd_3_2_0.category(chr(code)) for code in range(0x80, 0x10000)}
+    letters, runs = {code: kind for code, kind in kinds.items() if kind.startswith("L")}, []
+    for first in sorted(letters):
+        if (kind := letters.get(first)) is not None:
+            step, size = 1 if letters.get(first + 1) == kind else 2, 0
+            while letters.get(first + size * step) == kind:
+                del letters[first + size * step]
+                size += 1
+            runs += [(first, size, step)] if size > 1 else []
+    return runs
+
+
+def _other_letter(character: Column, steps: Column) -> Column:
+    """``character`` moved on within its run of ``other_alphabets``, or as it is if it has none."""
+    code = F.ascii(character)
+    runs = F.from_json(F.lit(json.dumps(other_alphabets(), separators=",:")), "array<array<int>>")
+
+    def holds(run: Column) -> Column:
+        return (code - run[0]).between(0, (run[1] - 1) * run[2]) & ((code - run[0]) % run[2] == 0)
+
+    def moved(run: Column) -> Column:
+        new = run[0] + F.pmod(code - run[0] + steps * run[2], run[1] * run[2])
+        return F.decode(F.unhex(F.lpad(F.hex(new), 4, "0")), "UTF-16BE")
+
+    return F.coalesce(F.get(F.transform(F.filter(runs, holds), moved), 0), character)
+
+
 @dataclass(frozen=True)
 class Feistel:
     """The permutations of one ``key``, or with ``inverse`` the ones that undo them."""
@@ -38,16 +75,20 @@ class Feistel:
 
         return let(let(value.cast("long"), permuted), lambda out: out[0] * right_size + out[1])
 
-    def characters(self, value: Column, tweak: str) -> Column:
+    def characters(self, value: Column, tweak: str, any_script: bool = False) -> Column:
         """Permute strings of up to 64 characters within their pattern.
 
-        Digits, small letters and capitals stay what they are, and other characters do not change.
+        Digits stay digits, letters keep their case and script, and other characters do not change.
+        Without ``any_script``, only ASCII has letters.
         """
 
         def add(half: Column, noise: Column, _size: None) -> Column:
             def shifted(character: Column, place: Column) -> Column:
                 steps = self._signed(F.substring(noise, 4 * place + 1, F.lit(4)))
                 result = character
+                if any_script:
+                    other = _other_letter(character, steps)
+                    result = F.when(F.ascii(character) > 127, other).otherwise(result)
                 for alphabet in ALPHABETS:
                     first = ord(alphabet[0])
                     moved = F.pmod(F.ascii(character) - first + steps, F.lit(len(alphabet)))

@@ -25,6 +25,8 @@ FIRST_DAY, DAY_FACTORS = date(1900, 1, 1), (17, 4297)
 AREAS, UNUSED_AREA, GROUPS, SERIALS = 898, 666, 99, 9999
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 YEAR = r"(?:19|20)\d\d"
+# The calling codes of one and two digits, by ITU-T E.164; all others have three.
+CALLING_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 class Kind(NamedTuple):
@@ -51,7 +53,7 @@ def _in_layout(value: Column, change: Callable[[Column], Column]) -> Column:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    mailbox = cipher.characters(F.substring_index(value, "@", 1), "email")
+    mailbox = cipher.characters(F.substring_index(value, "@", 1), "email", any_script=True)
     return F.concat(mailbox, F.lit("@"), F.substring_index(value, "@", -1))
 
 
@@ -88,9 +90,13 @@ def _iban(value: Column, cipher: Feistel) -> Column:
     def change(plain: Column) -> Column:
         country, account = F.substring(plain, 1, 2), F.substring(plain, 5, 30)
         new = let(cipher.characters(account, "iban"), lambda out: _with_iban_check(country, out))
-        return F.when(_with_iban_check(country, account) == plain, new)
+        return F.when((F.length(plain) > 14) & (_with_iban_check(country, account) == plain), new)
 
-    return _in_layout(value, change)
+    # What follows an IBAN, such as its currency, can look like more of its groups.
+    groups = F.split(value, " ")
+    counts = F.sequence(F.size(groups), F.lit(1))
+    starts = F.transform(counts, lambda count: F.array_join(F.slice(groups, 1, count), " "))
+    return F.get(F.array_compact(F.transform(starts, lambda start: _in_layout(start, change))), 0)
 
 
 def _social_security(value: Column, cipher: Feistel) -> Column:
@@ -109,10 +115,13 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+", 0)
-    national = F.substr(value, F.length(country) + 1)
-    new = _in_layout(national, lambda digits: cipher.characters(digits, "phone"))
-    return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, 15), F.concat(country, new))
+    def change(digits: Column) -> Column:
+        dialled = F.when(value.startswith("+"), digits).otherwise("")
+        code = F.regexp_extract(dialled, CALLING_CODE, 0)
+        national = cipher.characters(F.substr(digits, F.length(code) + 1), "phone")
+        return F.when(F.length(digits).between(8, 15), F.concat(code, national))
+
+    return _in_layout(value, change)
 
 
 def _ip_address(value: Column, cipher: Feistel) -> Column:
@@ -141,7 +150,7 @@ def _date(value: Column, cipher: Feistel) -> Column:
 KINDS = (
     Kind(
         "email",
-        r"(?<![.%+_-])[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+        r"(?<![.%+_-])[\p{L}\p{M}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
         _email,
     ),
     Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,6} [A-Z\d]{1,4})", _iban),
@@ -155,16 +164,57 @@ KINDS = (
         _phone,
     ),
 )
-# No value starts or ends in the middle of a run of letters and digits.
-CANDIDATE = rf"(?<![A-Za-z\d])(?:{'|'.join(kind.pattern for kind in KINDS)})(?![A-Za-z\d])"
+# No value starts or ends in the middle of a run of letters and digits; a time may follow a date.
+START = r"(?<![A-Za-z\d])"
+VALUE = rf"(?:{'|'.join(kind.pattern for kind in KINDS)})(?:(?![A-Za-z\d])|(?=T\d\d))"
+# From the start of a candidate on, all that it or any candidate which overlaps it can reach.
+STRETCH = rf"{START}(?={VALUE})(?:[\p{{L}}\p{{M}}\d._%+@()/-]++|(?<=[A-Z\d)]) (?=[A-Z\d(]))++"
+REWRITE = "struct<text string, replaced array<struct<kind string, pseudonym string>>>"
+
+
+def _rewritten(stretch: Column, replacement: Callable[[Column], Column]) -> Column:
+    """A ``REWRITE`` of a stretch, from left to right.
+
+    Every place where a value could start is tried unless a replaced value covers it, so a
+    candidate that fails validation hides none that overlaps it.
+    """
+    padded = F.concat(F.lit(" "), stretch)
+    values = F.regexp_extract_all(padded, F.lit(f"{START}(?=({VALUE}))"), 1)
+    gaps = F.slice(F.split(padded, f"{START}(?={VALUE})"), 1, F.size(values))
+
+    def state(at: Column, done: Column, text: Column, replaced: Column) -> Column:
+        fields = f"at int, done int, so_far {REWRITE}"
+        return F.struct(at, done, F.struct(text, replaced)).cast(f"struct<{fields}>")
+
+    def step(before: Column, candidate: Column) -> Column:
+        at, done, so_far = before["at"] + F.length(candidate[0]), before["done"], before["so_far"]
+
+        def after(found: Column) -> Column:
+            new = found["pseudonym"]
+            # Only an address changes its length, and an IBAN may be shorter than its candidate.
+            end = at + F.length(F.when(found["kind"] == "iban", new).otherwise(candidate[1]))
+            text = F.concat(so_far["text"], F.substr(padded, done, at - done), new)
+            taken = state(at, end, text, F.array_append(so_far["replaced"], found))
+            return F.when(new.isNotNull(), taken).otherwise(before.withField("at", at))
+
+        return let(F.when(at >= done, let(candidate[1], replacement)), after)
+
+    def finish(last: Column) -> Column:
+        rest = F.substr(padded, last["done"])
+        return last["so_far"].withField("text", F.concat(last["so_far"]["text"], rest))
+
+    candidates = F.zip_with(gaps, values, lambda gap, value: F.array(gap, value))
+    return F.aggregate(candidates, state(F.lit(1), F.lit(2), F.lit(""), F.array()), step, finish)
 
 
 def pseudonymised(text: Column, key: str, restore: bool = False) -> Column:
     """A struct of the new ``text`` and the kind and pseudonym of each value ``replaced`` in it.
 
     Candidates that fail validation, such as a wrong check digit or the 30th of February, are left
-    alone. An email keeps its domain and a phone number its country code. A null text stays null,
-    with nothing replaced. With ``restore``, pseudonyms are turned back into the original values.
+    alone, and of valid ones that overlap the first is taken. An email keeps its domain and a phone
+    number its country code. A null text stays null, with nothing replaced. With ``restore``,
+    pseudonyms are turned back into the original values, except where a pseudonym happens to form
+    a valid value with the digits before it. A task needs about ten times its longest text's size.
     """
     cipher = Feistel(key, inverse=restore)
 
@@ -176,16 +226,15 @@ def pseudonymised(text: Column, key: str, restore: bool = False) -> Column:
 
         return reduce(or_kind, reversed(KINDS), F.lit(None))
 
-    def rewritten(values: Column) -> Column:
-        def assemble(found: Column) -> Column:
-            fills = F.zip_with(found, values, lambda new, old: F.coalesce(new["pseudonym"], old))
-            new = F.when(F.size(values) > 0, _interleave(F.split(text, CANDIDATE), fills))
-            replaced = F.filter(found, lambda one: one["pseudonym"].isNotNull())
+    def rewritten(stretches: Column) -> Column:
+        def assemble(parts: Column) -> Column:
+            new = F.when(F.size(parts) > 0, _interleave(F.split(text, STRETCH), parts["text"]))
+            replaced = F.flatten(parts["replaced"])
             return F.struct(new.otherwise(text).alias("text"), replaced.alias("replaced"))
 
-        return let(F.transform(values, replacement), assemble)
+        return let(F.transform(stretches, lambda one: _rewritten(one, replacement)), assemble)
 
-    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
+    candidates = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(STRETCH), 0))
     return let(candidates.otherwise(F.array().cast("array<string>")), rewritten)
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from hashlib import sha512
 from ipaddress import IPv4Address
 from random import Random
 
 from pyspark.sql import functions as F
 
-from spokehouse.llm.feistel import Feistel
+from spokehouse.llm.feistel import ALPHABETS, ROUNDS, Feistel, other_alphabets
 from spokehouse.llm.pseudonyms import pseudonymise
 from tests.llm.corpus import bag, frame, odd_rows
 
@@ -44,7 +45,7 @@ VALID = {
     "192.0.2.255": ("ip", IPv4Address),
     "+1 (202) 555-0143": ("phone", lambda new: new.startswith("+1 (")),
     "202-555-0143": ("phone", bool),
-    "+442079460958": ("phone", bool),
+    "+442079460958": ("phone", lambda new: new.startswith("+44")),
     "Jo.Doe7@mail.example.com": ("email", lambda new: new.endswith("@mail.example.com")),
 }
 INVALID = (
@@ -78,6 +79,59 @@ def test_values_become_valid_linked_values_of_the_same_format_and_come_back(spar
     result.unpersist()
 
 
+def permuted(value: str, tweak: str) -> str:
+    """The Feistel network over characters, in plain Python."""
+    runs = ([chr(low + step * at) for at in range(size)] for low, size, step in other_alphabets())
+    alphabet_of = {letter: run for run in (*ALPHABETS, *runs) for letter in run}
+    halves = [value[: len(value) // 2], value[len(value) // 2 :]]
+    for number in range(ROUNDS):
+        noise = sha512(f"key|{tweak}|{number}|{halves[1 - number % 2]}".encode()).digest()
+        changed = ""
+        for at, letter in enumerate(halves[number % 2]):
+            own, steps = alphabet_of.get(letter, letter), int.from_bytes(noise[2 * at : 2 * at + 2])
+            changed += own[(own.index(letter) + steps) % len(own)]
+        halves[number % 2] = changed
+    return "".join(halves)
+
+
+def test_cards_among_other_groups_of_digits_equal_a_plain_scan(spark):
+    def scanned(groups: list[str]) -> list[str]:
+        if len(groups) < 4:
+            return groups
+        if not luhn("".join(groups[:4])):
+            return groups[:1] + scanned(groups[1:])
+        payload = permuted("".join(groups[:4])[:-1], "card")
+        (new,) = (payload + digit for digit in "0123456789" if luhn(payload + digit))
+        return re.findall("....", new) + scanned(groups[4:])
+
+    random = Random(1)
+    lines = [[f"{random.randrange(10_000):04d}" for _ in range(25)] for _ in range(20)]
+    lines.append("1234 4111 1111 1111 1111".split())
+    rows = [(at, f"order {' '.join(line)} ok") for at, line in enumerate(lines)]
+    expected = [(at, f"order {' '.join(scanned(line))} ok") for at, line in enumerate(lines)]
+    assert expected[-1] != rows[-1]
+    assert bag(pseudonymise(frame(spark, rows), "key").drop("replaced")) == bag(expected)
+
+
+def test_values_are_found_beside_look_alikes_in_any_script_and_punctuation(spark):
+    texts = [
+        "BE68 5390 0754 7034",
+        "BE68 5390 0754 7034 EUR",
+        "1984-02-29",
+        "1984-02-29T10:00:00",
+        "иван.петров@example.com",
+        "+12025550143",
+        "+1 202-555-0143",
+    ]
+    result = pseudonymise(frame(spark, list(enumerate(texts))), "key")
+    account, in_euro, day, moment, email, bare, punctuated = (row[1] for row in bag(result))
+    assert iban(account) and account != texts[0] and in_euro == f"{account} EUR"
+    assert day != texts[2] and moment == f"{day}T10:00:00"
+    assert email == permuted("иван.петров", "email") + "@example.com" != texts[4]
+    assert digits(bare) == digits(punctuated) == "1" + permuted("2025550143", "phone")
+    assert [row[1] for row in bag(pseudonymise(result, "key", restore=True))] == texts
+
+
 def test_the_networks_are_permutations(spark):
     cipher, number = Feistel("key"), F.col("id")
     text = F.format_string("%c-%d", (97 + number % 26).cast("int"), F.floor(number / 26))

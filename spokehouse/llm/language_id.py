@@ -53,7 +53,8 @@ class LanguageModel:
         """A struct of the likeliest ``lang``, its probability ``score`` and ``accepted``.
 
         A guess is accepted if it scores ``min_score`` or more. A text that is null or has no
-        letter is ``und`` with score 0, and so is every text if no language was learned.
+        letter is ``und`` with score 0, and so is every text if no language was learned. A tie goes
+        to the language whose name sorts first. A task needs about 60 times its longest text's size.
         """
         nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
 

@@ -6,16 +6,21 @@ weights can express. A term counts once however often it occurs, so length does
 
 The terms of a text are its words and their beginnings, so that what is learned about an insult
 carries over to its inflections and compounds, also to those that no labelled text has.
+
+Every hashed term is fitted, but each has a penalty of its own. That of a term whose tie to the
+label is too strong for chance is slight. The others must outweigh the noise that so many terms
+would fit, which two terms can do as a pair although neither says anything alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import cycle, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +40,14 @@ from spokehouse.llm.arrays import (
     word_hashes,
 )
 from spokehouse.llm.documents import labelled_sample
-from spokehouse.sources.scratch import Workspace
 
 BEGINNING_BYTES = range(3, 9)
-FEWEST_TEXTS_PER_TERM = 3
-STEPS, TEXTS_PER_STEP, LEARNING_RATE = 250, 4096, 0.1
+STEPS, TEXTS_PER_STEP, LEARNING_RATE = 250, 1024, 0.1
+# After so many steps, the terms that their penalties hold at zero are no longer carried along.
+SHRINKING_STEP, NEGLIGIBLE_STRIDES = 16, 3
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.02, 0.5
+# The share of a term's products with all others that its penalty takes to be noise.
+NOISE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,10 @@ class ToxicityModel:
     factors: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The probability that ``text`` is toxic. Null and empty texts score as having no terms."""
+        """The probability that ``text`` is toxic. Null and empty texts score as having no terms.
+
+        A task needs about thirty times the size of its longest text.
+        """
 
         def probabilities(texts: pa.Array) -> pa.Array:
             features, offsets = _features(self.terms, *hashed_terms(texts))
@@ -64,32 +74,52 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 40_000,
-    max_terms: int = 20_000,
-    rank: int = 4,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 16_384, rank: int = 4
 ) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` documents that ``labels`` marks as ``toxic`` or not.
 
     Texts with the same terms count once, so a group of copies cannot make its words look toxic.
-    Executors choose up to ``max_terms`` terms, those whose tie to the label is too strong for
-    chance. Only these terms of each text reach Spark's driver, which fits the model. With ``rank``
-    0 it is linear. Without labelled rows every text scores just under one half.
+    Only the hashes of each text's distinct terms reach Spark's driver, which fits the model. With
+    ``rank`` 0 it is linear. Without labelled rows every text scores just under one half.
     """
     label = (F.col("toxic").cast("int") != 0).alias("label")
     sample = labelled_sample(docs, labels.select("doc_id", label), max_rows)
-    sample = sample.select("label", "text", F.xxhash64(_terms("text")).alias("digest"))
-    with Workspace(docs.sparkSession, "toxicity") as space:
-        examples = space.keep(sample.dropDuplicates(["digest", "label"]))
-        known = _telling_terms(examples, max_terms, space)
-        table = examples.select("digest", "label", _places("text", known).alias("places")).toArrow()
+    return fit_hashed(*_examples(sample), rank)
+
+
+def _examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashed = sample.select("label", _terms("text").alias("terms"))
+    distinct = hashed.withColumn("digest", F.xxhash64("terms", "label")).dropDuplicates(["digest"])
     # This order shuffles the texts, in the same way however they were partitioned.
-    table = table.sort_by([("digest", "ascending"), ("label", "ascending")])
-    places, toxic = table["places"].combine_chunks(), table["label"].to_numpy()
-    features, offsets = places.flatten().to_numpy(), offsets_of(places.value_lengths().to_numpy())
+    table = distinct.orderBy("digest").toArrow()
+    terms, counts = pc.list_flatten(table["terms"]), pc.list_value_length(table["terms"])
+    hashes, labels = terms.to_numpy().view(np.uint32), table["label"].to_numpy()
+    return hashes, offsets_of(counts.to_numpy()), labels
+
+
+def fit_hashed(
+    hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, rank: int
+) -> ToxicityModel:
+    """Minimise the penalised log loss on ``hashed_terms`` with Adam, a batch of texts per step."""
+    encoded = pa.array(hashes).dictionary_encode()
+    terms, features = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     batches = list(_batches(features, offsets, toxic))
-    return ToxicityModel(known, *_descend(batches, len(known), rank))
+    rate = (toxic.sum() + 0.99) / (len(toxic) + 2)
+    bias = _Parameters(np.log([rate / (1 - rate)]))
+    weights, factors = _penalised(batches, len(terms), rank)
+    for step in range(1, STEPS + 1):
+        if step == SHRINKING_STEP:
+            growing = (np.abs(factors.values) > NEGLIGIBLE_STRIDES * factors.stride).any(axis=1)
+            alive = np.flatnonzero((weights.values != 0) | growing)
+            batches = [(*_features(alive, *batch[:2]), batch[2]) for batch in batches]
+            terms, weights, factors = terms[alive], weights.of_rows(alive), factors.of_rows(alive)
+        parameters = bias, weights, factors
+        slopes = gradients(*(one.values for one in parameters), *batches[step % len(batches)])
+        for parameter, slope in zip(parameters, slopes):
+            # The batch stands for all texts, so that the penalties keep their weight.
+            parameter.move(step, slope * len(batches))
+    order = np.argsort(terms)
+    return ToxicityModel(terms[order], bias.values[0], weights.values[order], factors.values[order])
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +147,6 @@ def _terms(text: str) -> Column:
     return F.arrow_udf(lambda texts: by_slices(listed, texts), "array<int>")(text)
 
 
-def _places(text: str, known: np.ndarray) -> Column:
-    """The positions in ``known`` of the terms of the column ``text``."""
-
-    def listed(texts: pa.Array) -> pa.Array:
-        places, offsets = _features(known, *hashed_terms(texts))
-        return list_array(places.astype(np.int32), offsets)
-
-    return F.arrow_udf(lambda texts: by_slices(listed, texts), "array<int>")(text)
-
-
 def _features(
     known: np.ndarray, hashes: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -136,69 +156,92 @@ def _features(
     return places[found], np.searchsorted(found, offsets)
 
 
-def _telling_terms(examples: DataFrame, most: int, space: Workspace) -> np.ndarray:
-    """The terms that pass a G-test against the label, corrected for the number of tests."""
-    tallies = F.count("*").alias("texts"), F.count_if("label").alias("toxic")
-    all_texts, all_toxic = map(F.lit, examples.agg(*tallies).first())
-    # An outer explode adds no filter, for which Spark would hash every text a second time.
-    terms = examples.select("label", F.explode_outer(_terms("text")).alias("term"))
-    counts = terms.groupBy("term").agg(*tallies, F.count("term").alias("uses"))
-    counts = space.keep(counts.where(F.col("uses") >= FEWEST_TEXTS_PER_TERM))
-    texts, toxic = F.col("texts"), F.col("toxic")
-    apart = _likelihood(toxic, texts) + _likelihood(all_toxic - toxic, all_texts - texts)
-    evidence = apart - _likelihood(all_toxic, all_texts)
-    telling = counts.where(evidence > np.log(counts.count() + 1).item())
-    best = telling.orderBy(evidence.desc(), "term").limit(most).select("term").collect()
-    return np.sort(np.array([row.term for row in best], np.int32).view(np.uint32))
-
+def _penalised(batches: list[tuple], terms: int, rank: int) -> tuple[_Parameters, _Parameters]:
+    """The starting weights and factors of all terms, with their penalties.
 
-def _likelihood(hits: Column, total: Column) -> Column:
+    A term's tie to the label is judged by a G-test, corrected for the number of tests.
+    """
+    texts, toxic, company = np.zeros((3, terms))
+    for features, offsets, labels in batches:
+        text = owners(offsets)
+        texts += np.bincount(features, minlength=terms)
+        toxic += np.bincount(features, labels[text], terms)
+        company += np.bincount(features, np.diff(offsets)[text] ** 2, terms)
+    labels = np.concatenate([batch[2] for batch in batches])
+    all_texts, all_toxic = len(labels), labels.sum()
+    apart = _likelihood(toxic, texts) + _likelihood(all_toxic - toxic, all_texts - texts)
+    chance = np.log(np.count_nonzero(texts > 2) + 1)
+    telling = (texts > 2) & (apart - _likelihood(all_toxic, all_texts) > chance)
+    spread = labels.std() if all_texts else 0.0
+    threshold = np.where(telling, 0, 1 + spread * np.sqrt(2 * chance * texts))
+    noise = np.where(telling, 0, NOISE_SHARE * np.sqrt(company * (spread**2 + 1 / texts)))
+    # The many terms of a long text move its score together, so each takes shorter strides.
+    stride = LEARNING_RATE * np.where(telling, 1, (company / texts) ** -0.25)[:, None]
+    start = np.random.default_rng(0).normal(0, np.minimum(stride, 0.01), (terms, rank))
+    return (
+        _Parameters(np.zeros(terms), threshold, WEIGHT_PENALTY),
+        _Parameters(start, 0.0, FACTOR_PENALTY + noise[:, None], stride),
+    )
+
+
+def _likelihood(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
     """The log likelihood of ``hits`` among ``total`` trials at their own rate."""
 
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
+    def weighted_log(count: np.ndarray) -> np.ndarray:
+        return count * np.log(np.maximum(count, 1))
 
     return weighted_log(hits) + weighted_log(total - hits) - weighted_log(total)
 
 
 def _forward(bias, weights, factors, features: np.ndarray, offsets: np.ndarray):
     """Each text's logit and its sum of factors; all pairs of terms take linear time this way."""
-    total = sums(factors[features], offsets)
+    total = sums(factors.take(features, axis=0), offsets)
     alone = weights - 0.5 * (factors**2).sum(axis=1)
     return bias + sums(alone[features], offsets) + 0.5 * (total**2).sum(axis=1), total
 
 
+def gradients(bias, weights, factors, features, offsets, toxic) -> list[np.ndarray]:
+    """The slopes of the summed log loss of some texts, by the bias, the weights and the factors."""
+    features = features.astype(np.intp)
+    logits, total = _forward(bias, weights, factors, features, offsets)
+    error, text = _sigmoid(logits) - toxic, owners(offsets)
+    by_weight = np.bincount(features, error[text], len(weights))
+    by_factor = -by_weight[:, None] * factors
+    for column, pull in enumerate((total * error[:, None]).T):
+        by_factor[:, column] += np.bincount(features, pull[text], len(weights))
+    return [error.sum(), by_weight, by_factor]
+
+
 def _batches(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> Iterator[tuple]:
     """All texts in equal batches of up to ``TEXTS_PER_STEP``, as features, offsets and labels."""
     count = max(-(-len(toxic) // TEXTS_PER_STEP), 1)
     for start, end in pairwise(np.arange(count + 1) * len(toxic) // count):
         own = offsets[start : end + 1]
-        yield features[own[0] : own[-1]].astype(np.intp), own - own[0], toxic[start:end]
-
-
-def _descend(batches: list[tuple], terms: int, rank: int):
-    """Minimise the penalised log loss with Adam, a batch per step, starting from the base rate."""
-    labels = np.concatenate([toxic for _, _, toxic in batches])
-    rate = (labels.sum() + 0.99) / (len(labels) + 2)
-    bias, weights = np.array(np.log(rate / (1 - rate))), np.zeros(terms)
-    factors = np.random.default_rng(0).normal(0, 0.01, (terms, rank))
-    parameters = [bias, weights, factors]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    for step, (features, offsets, toxic) in zip(range(1, STEPS + 1), cycle(batches)):
-        logits, total = _forward(*parameters, features, offsets)
-        # The batch stands for all texts, so that the penalties keep their weight.
-        error, text = (_sigmoid(logits) - toxic) * len(batches), owners(offsets)
-        by_weight = np.bincount(features, error[text], terms)
-        by_factor = (FACTOR_PENALTY - by_weight[:, None]) * factors
-        for column, pull in enumerate((total * error[:, None]).T):
-            by_factor[:, column] += np.bincount(features, pull[text], terms)
-        gradients = [error.sum(), by_weight + WEIGHT_PENALTY * weights, by_factor]
-        pace = LEARNING_RATE * min(1, 3 * (1 - step / STEPS))
-        for values, mean, square, gradient in zip(parameters, means, squares, gradients):
-            mean += 0.1 * (gradient - mean)
-            square += 0.1 * (gradient**2 - square)
-            values -= pace * mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-8)
-    return float(bias), weights, factors
+        yield features[own[0] : own[-1]], own - own[0], toxic[start:end]
+
+
+@dataclass
+class _Parameters:
+    """Values with their penalties, their longest step, and Adam's two running means."""
+
+    values: np.ndarray
+    l1: np.ndarray | float = 0.0
+    l2: np.ndarray | float = 0.0
+    stride: np.ndarray | float = LEARNING_RATE
+    mean: np.ndarray | float = 0.0
+    square: np.ndarray | float = 0.0
+
+    def of_rows(self, rows: np.ndarray) -> _Parameters:
+        return _Parameters(*(own[rows] if np.ndim(own) else own for own in vars(self).values()))
+
+    def move(self, step: int, gradient: np.ndarray) -> None:
+        """Take a step, and then the proximal step of the penalties, which cannot overshoot zero."""
+        self.mean += 0.1 * (gradient - self.mean)
+        self.square += 0.1 * (gradient**2 - self.square)
+        pace, warmed = self.stride * min(1, 3 * (1 - step / STEPS)), 1 - 0.9**step
+        rates = pace / (np.sqrt(self.square / warmed) + 1e-8)
+        moved, pull = self.values - rates * self.mean / warmed, rates * self.l1
+        self.values = (moved - np.clip(moved, -pull, pull)) / (1 + rates * self.l2)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

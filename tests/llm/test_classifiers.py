@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm import toxicity
 from spokehouse.llm.documents import labelled_sample
-from spokehouse.llm.language_id import fit_languages
+from spokehouse.llm.language_id import BUCKET_BITS, LanguageModel, fit_languages
 from spokehouse.llm.toxicity import fit_toxicity
 from tests.llm.corpus import frame, odd_rows, prose
 
@@ -36,12 +39,49 @@ def test_pairs_of_terms_are_learned_that_weights_alone_miss(spark, monkeypatch,
     docs, known = frame(spark, rows), labels(spark, [row for row in truth.items() if row[0] >= 300])
 
     def accuracy(rank: int) -> float:
-        found = scores(docs, fit_toxicity(docs, known, max_terms=50, rank=rank))
+        found = scores(docs, fit_toxicity(docs, known, rank=rank))
         return sum((found[number] >= 0.5) == truth[number] for number in range(300)) / 300
 
     assert accuracy(rank=4) > 0.98 and accuracy(rank=0) < 0.9
 
 
+def test_a_pair_is_learned_whose_terms_say_nothing_alone(spark):
+    random = Random(0)
+    pairs = ["grub elves", "snark gnomes", "grub gnomes", "snark elves"]
+    rows = [(number, " ".join([*prose(random, 20), pairs[number % 4]])) for number in range(1500)]
+    known = labels(spark, [(number, int(number % 4 < 2)) for number in range(300, 1500)])
+    found = scores(frame(spark, rows), fit_toxicity(frame(spark, rows), known))
+    assert sum((found[number] >= 0.5) == (number % 4 < 2) for number in range(300)) > 294
+
+
+def test_scores_and_gradients_equal_the_explicit_sum_over_pairs(spark):
+    def logits(bias, weights, factors) -> np.ndarray:
+        return np.array(
+            [
+                bias[0] + weights[own].sum() + sum(a @ b for a, b in combinations(factors[own], 2))
+                for own in np.split(features, offsets[1:-1])
+            ]
+        )
+
+    texts, toxic = ["a grub to elves", "", "Elves, elves and a snark"], np.array([1, 0, 0])
+    hashes, offsets = toxicity.hashed_terms(pa.array(texts))
+    terms, features = np.unique(hashes, return_inverse=True)
+    random = np.random.default_rng(0)
+    parameters = [random.normal(0, 0.3, shape) for shape in (1, len(terms), (len(terms), 2))]
+    model = toxicity.ToxicityModel(terms, parameters[0][0], *parameters[1:])
+    expected = dict(enumerate(1 / (1 + np.exp(-logits(*parameters)))))
+    assert scores(frame(spark, list(enumerate(texts))), model) == pytest.approx(expected)
+
+    gradients = toxicity.gradients(*parameters, features, offsets, toxic)
+    for values, slopes in zip(parameters, gradients):
+        for place, slope in enumerate(np.ravel(slopes)):
+            losses = []
+            for change in (1e-6, -1e-6):
+                values.flat[place] += change
+                losses.append(np.logaddexp(0, logits(*parameters) * (1 - 2 * toxic)).sum())
+            assert slope == pytest.approx((losses[0] - losses[1]) / 1e-6, abs=1e-4)
+
+
 def test_an_insult_is_recognised_in_forms_that_no_labelled_text_has(spark):
     random = Random(0)
     rows = [
@@ -61,7 +101,7 @@ def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
     rows = [(number, " ".join(prose(random, 20))) for number in range(200)]
     rows += [(number, copied + " " * number) for number in range(200, 300)]
     known = labels(spark, [(number, int(number >= 200)) for number in range(300)])
-    assert len(fit_toxicity(frame(spark, rows), known).terms) == 0
+    assert max(scores(frame(spark, rows), fit_toxicity(frame(spark, rows), known)).values()) < 0.5
 
 
 def test_odd_rows_and_labels_get_a_toxicity(spark):
@@ -114,6 +154,22 @@ def test_languages_are_told_apart_and_unknown_ones_rejected(spark, dimensions):
     assert all(0 <= guess.score <= 1 for guess in found.values())
 
 
+def test_a_guess_equals_a_loop_over_the_ngrams_and_a_tie_goes_to_the_first_language(spark):
+    embeddings = np.random.default_rng(0).normal(0, 3, (2, 1 << BUCKET_BITS))
+    letters = " grüße   an  alle    ".encode()
+    buckets = [
+        int.from_bytes(letters[at : at + length], "little") * 0x9E3779B97F4A7C15 % 2**64
+        for at in range(len(letters) - 1)
+        if letters[at : at + 2] != b"  "
+        for length in (2, 3, 4)
+    ]
+    shares = np.exp(embeddings[:, [one >> 64 - BUCKET_BITS for one in buckets]].mean(axis=1))
+    docs, names = frame(spark, [(1, "Grüße 7 an, ALLE")]), ["aa", "bb"]
+    guess = guesses(docs, LanguageModel(names, embeddings, np.eye(2)))[1]
+    assert guess[:2] == (names[shares.argmax()], pytest.approx(shares.max() / shares.sum()))
+    assert guesses(docs, LanguageModel(names, 0 * embeddings, np.eye(2)))[1] == ("aa", 0.5, False)
+
+
 def test_with_no_or_one_language_to_learn(spark):
     docs = frame(spark, [(1, "word"), (2, None)])
     for lang, expected in [(None, "und"), ("en", "en")]:

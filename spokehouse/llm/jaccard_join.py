@@ -54,7 +54,8 @@ class JaccardJoin:
 
     A shingle is ``words`` consecutive words, split at ASCII white space and with A to Z in lower
     case, and is represented by a 64-bit hash. A shorter text is one shingle. A null or blank text
-    has none and links with nothing. A task joins tiles of about ``tile_shingles`` shingles.
+    has none and links with nothing. A task joins tiles of about ``tile_shingles`` shingles, and
+    needs about twenty times the size of its longest text.
     """
 
     words: int = 5
@@ -73,10 +74,14 @@ class JaccardJoin:
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """One row of ``docs`` per component, with all its columns: the one with the smallest id."""
+        """One row of ``docs`` per component, with all its columns: the one with the smallest id.
+
+        Among rows of one id, a hash of their values decides, so a rerun keeps the same one.
+        """
         rank = F.struct(F.col("doc_id").isNull(), *KEY)
         keepers = self._grouped(docs).groupBy("group").agg(F.min(rank).alias("first"))
-        rows = packed(docs).dropDuplicates(KEY)
+        others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+        rows = packed(docs).groupBy(*KEY).agg(F.min_by("row", others).alias("row"))
         return join_notes(rows, keepers.select("first.*").select(*KEY), "left_semi").select("row.*")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:

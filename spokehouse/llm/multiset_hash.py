@@ -8,7 +8,7 @@ Half of the lanes are uniform and decide equality. The other half are plus or mi
 product of two fingerprints also estimates how many paragraphs their texts share.
 
 A paragraph is a non-empty run of characters between line feeds, taken as it is. A null text is
-empty, and its fingerprint is zero.
+empty, and its fingerprint is zero. A task needs about five times the size of its longest text.
 """
 
 from __future__ import annotations

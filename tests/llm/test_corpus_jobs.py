@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+from hashlib import sha256
 from random import Random
 
 import duckdb
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -14,7 +18,9 @@ from spokehouse.llm.documents import read_table, tokenizer_file
 from spokehouse.llm.segmentation import decoded
 from spokehouse.llm.vocabulary import load_vocabulary
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import frame, odd_rows, prose
+from tests.llm.corpus import bag, frame, odd_rows, prose
+from tests.llm.test_repeats import brute_force
+from tests.llm.test_secret_scan import RULES
 
 STATED = (
     "benchmark_contamination",
@@ -35,6 +41,57 @@ def test_a_report_equals_its_statement(spark, sample_dir, name):
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def texts(sample_dir) -> dict[int, str]:
+    return dict(duckdb.read_parquet(f"{sample_dir}/documents.parquet")["doc_id, text"].fetchall())
+
+
+def test_the_secret_report_digests_the_spans_of_the_rules(spark, sample_dir, texts):
+    def expected(text: str) -> tuple:
+        spans = sorted(
+            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            for place, (kind, (pattern, shortest)) in enumerate(RULES.items())
+            for match in re.finditer(pattern, text)
+            if len(match[1]) >= shortest
+        )
+        counts = (sum(span[1] == place for span in spans) for place in range(len(RULES)))
+        return *counts, sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+
+    found = {row.doc_id: row[1:5] for row in queries.secret_findings(spark, sample_dir).collect()}
+    assert found == {number: expected(text) for number, text in texts.items()}
+
+
+def test_the_byte_report_digests_what_brute_force_keeps(spark, sample_dir, texts):
+    expected = [
+        (number, size, removed, len(spans), sha256(bytes(kept)).hexdigest())
+        for number, kept, size, removed, spans in brute_force([*texts.items()], bytes, 400, False)
+    ]
+    found = queries.repeated_byte_removal(spark, sample_dir).collect()
+    assert bag(row[:5] for row in found) == bag(expected)
+
+
+def test_held_out_labels_do_not_reach_the_toxicity_report(spark, tmp_path):
+    # The insult is made up, and only texts whose labels are held out have it.
+    random, held_out = Random(0), [zlib.crc32(b"%d" % number) % 5 == 0 for number in range(200)]
+    rows = [(at, " ".join(prose(random, 9)) + " snark" * held) for at, held in enumerate(held_out)]
+    labels = [(number, int(held)) for number, held in enumerate(held_out)]
+    report = queries.toxicity_scores(spark, write_corpus(spark, tmp_path, rows, labels, []))
+    assert bag(report.drop("score")) == bag((at, held, 0) for at, held in enumerate(held_out))
+
+
+def test_the_pseudonym_report_changes_just_the_texts_that_it_counts(spark, sample_dir, texts):
+    rows = queries.pseudonymised_texts(spark, sample_dir).collect()
+    counted = {row.doc_id for row in rows if any(row[2:])}
+    assert counted and counted == {row.doc_id for row in rows if row.text != texts[row.doc_id]}
+
+
+def test_the_sampled_encodings_decode_to_the_sample(spark, sample_dir, texts):
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
+    rows = queries.sampled_encodings(spark, sample_dir).collect()
+    decodings = {(row.doc_id, model.decode(one.ids)) for row in rows for one in row.segmentations}
+    assert decodings == set(texts.items())
+
+
 def test_held_out_languages_of_the_sample(spark, sample_dir):
     truth = read_table(spark, sample_dir, "documents").select("doc_id", "lang")
     rows = queries.language_predictions(spark, sample_dir).where("held_out").join(truth, "doc_id")

@@ -86,3 +86,13 @@ def test_trees_connect_what_all_pairs_connect_with_few_links():
     assert {tuple(sorted(link)) for link in links} <= set(pairs)
     assert groups(len(sets), links) == groups(len(sets), pairs)
     assert len(links) < len(sets) < len(pairs)
+
+
+def test_the_same_row_stays_whichever_of_its_twins_comes_first(spark):
+    rows = [(1, "the same text", source) for source in "abc"]
+    tables = (
+        spark.createDataFrame(own, "doc_id long, text string, source string").coalesce(1)
+        for own in (rows, rows[::-1])
+    )
+    one, other = (JaccardJoin().deduplicate(docs).collect() for docs in tables)
+    assert one == other and len(one) == 1

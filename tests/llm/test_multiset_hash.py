@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import struct
+from hashlib import shake_128
 from random import Random
 
 import pytest
@@ -27,6 +29,17 @@ def test_equal_multisets_of_paragraphs_and_only_those_are_equal(spark):
     assert fingerprint_documents(frame(spark, [])).collect() == []
 
 
+def test_a_fingerprint_is_the_plain_sum_over_its_paragraphs(spark):
+    text, lanes = "één\n\ntwo words\n" * 300 + "last", [0] * 512
+    for paragraph in filter(None, text.split("\n")):
+        digest = shake_128(paragraph.encode()).digest(544)
+        signs = (2 * int(bit) - 1 for byte in digest[512:] for bit in f"{byte:08b}")
+        vector = [*struct.unpack("<256H", digest[:512]), *signs]
+        lanes = [(total + lane) % 2**16 for total, lane in zip(lanes, vector)]
+    ((_, found),) = fingerprint_documents(frame(spark, [(1, text)])).collect()
+    assert list(struct.unpack("<512H", found)) == lanes
+
+
 def test_inserting_and_deleting_needs_only_the_fingerprint(spark):
     def of(text: str | None):
         return fingerprint(F.lit(text).cast("string"))

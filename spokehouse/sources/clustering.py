@@ -3,8 +3,8 @@
 A census counts the rows of every key in every folder. Walking through the keys in order, a new
 file begins after each half of the limit, so a key with up to half the limit always fits the file
 that it starts in. A larger key gets files of its own, among which its rows are dealt by their
-position. The driver holds only the first key of each file, and a row finds its file by a binary
-search among those: there is one shuffle of the rows and no join.
+position. A row finds its file by a binary search among the first keys of the files, so there is
+one shuffle of the rows and no join. Folders go in steps, which bounds the keys that a step holds.
 
 The ranges of the written files are stored, so that a request for a key opens no other file. SQL
 readers skip the same files by their Parquet statistics.
@@ -13,11 +13,12 @@ readers skip the same files by their Parquet statistics.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StructField
 
@@ -29,6 +30,7 @@ from spokehouse.sources.scratch import Workspace
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Files with fewer rows than this share their tasks with files of other folders.
 TASK_ROWS = 500_000
+FILES_PER_STEP = 50_000
 
 # From the number of rows in a folder, the most rows that one of its files may hold.
 FileLimit = Callable[[Column], Column]
@@ -59,22 +61,31 @@ class Deal:
     folders: list[str]
 
 
-def deal(stored: DataFrame, partition_by: Sequence[str], key: str, limit: FileLimit) -> Deal:
-    """Give each row of a scan of Parquet files to the task of its new file.
+def deals(
+    stored: DataFrame, partition_by: Sequence[str], key: str, limit: FileLimit, space: Workspace
+) -> Iterator[Deal]:
+    """Give each row of a scan of Parquet files to the task of its new file, some folders at a time.
 
-    Null is a key like any other. A folder gets at most four files for each ``limit`` rows.
+    Null is a key like any other. A folder gets at most four files for each ``limit`` rows, and a
+    step ends with the folder that brings it to ``FILES_PER_STEP``.
     """
-    place = F.struct(folder_of_row(partition_by).alias("folder"), named(key).alias("key"))
-    places = stored.select(place.alias("place"))
-    ranges = _plan(places.select("place.*"), limit)
-    if not ranges:
-        return Deal(stored, [])
-    files: dict[str, int] = {}
-    for one in ranges:
-        files[one.folder] = files.get(one.folder, 0) + one.files
-    busy = min(sum(files.values()), sum(one.rows for one in ranges) // TASK_ROWS)
-
-    starts = _constant([one.start for one in ranges], places.schema["place"].dataType)
+    folder = folder_of_row(partition_by)
+    place = F.struct(folder.alias("folder"), named(key).alias("key"))
+    plan = space.keep(_plan(stored.select(place.alias("place")).select("place.*"), limit, space))
+    steps, planned = defaultdict(dict), 0
+    for name, files in sorted(plan.groupBy("folder").sum("files").collect()):
+        steps[planned // FILES_PER_STEP][name] = files
+        planned += files
+    for files in steps.values():
+        ranges = sorted(plan.where(F.col("folder").isin(*files)).collect())
+        # The files of a folder have consecutive numbers, so no two of them meet in one task.
+        busy = min(sum(files.values()), sum(one.rows for one in ranges) // TASK_ROWS)
+        tasks = max(*files.values(), busy)
+        yield Deal(_dealt(stored.where(folder.isin(*files)), place, ranges, tasks), list(files))
+
+
+def _dealt(stored: DataFrame, place: Column, ranges: list[Row], tasks: int) -> DataFrame:
+    starts = _constant([one.start for one in ranges], stored.select(place).schema[0].dataType)
     numbers = accumulate((one.files for one in ranges), initial=0)
     first_files = _constant(list(map(json.dumps, numbers)), IntegerType())
     # Unlike a hash of its values, a row's position also spreads rows that repeat each other.
@@ -85,9 +96,7 @@ def deal(stored: DataFrame, partition_by: Sequence[str], key: str, limit: FileLi
         reached = F.get(starts, at + 2**bit) <= F.col("_place")
         rows = rows.withColumn("_range", F.when(reached, at + 2**bit).otherwise(at))
     file = first_files[at] + F.pmod("_position", first_files[at + 1] - first_files[at])
-    # The files of a folder have consecutive numbers, so no two of them meet in one task.
-    dealt = rows.repartitionById(max(*files.values(), busy), file.cast("int"))
-    return Deal(dealt.drop("_place", "_position", "_range"), sorted(files))
+    return rows.repartitionById(tasks, file.cast("int")).drop("_place", "_position", "_range")
 
 
 def _constant(json_values: list[str], kind: DataType) -> Column:
@@ -95,36 +104,34 @@ def _constant(json_values: list[str], kind: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(json_values)}]"), ArrayType(kind))
 
 
-def _plan(places: DataFrame, limit: FileLimit) -> list:
-    """In order, each range's ``folder``, its ``start`` as JSON, and its ``rows`` and ``files``."""
-    with Workspace(places.sparkSession, "census") as space:
-        counts = places.groupBy("folder", "key").agg(F.count("*").alias("rows"))
-        # Running totals are taken within blocks of keys, so no task gets all keys of a folder.
-        blocked = counts.repartitionByRange("folder", "key")
-        census = space.keep(blocked.withColumn("block", F.spark_partition_id()))
-        rows, in_folder = F.col("rows"), Window.partitionBy("folder")
-        blocks = census.groupBy("folder", "block").agg(F.sum(rows).alias("rows")).select(
-            "folder",
-            "block",
-            (F.sum(rows).over(in_folder.orderBy("block")) - rows).alias("earlier"),
-            limit(F.sum(rows).over(in_folder)).alias("limit"),
-        )
-        in_block = Window.partitionBy("folder", "block").orderBy("key")
-        before = F.col("earlier") + F.sum(rows).over(in_block) - rows
-        half = F.ceil(F.col("limit") / 2)
-        keys = census.join(blocks, ["folder", "block"]).withColumns(
-            {
-                "slot": F.floor(before / half),
-                "alone": 2 * rows > F.col("limit"),
-                "files": F.when(rows > F.col("limit"), F.ceil(rows / half)).otherwise(1),
-            }
-        )
-        ranges = keys.groupBy("folder", "slot", "alone").agg(
-            F.to_json(F.min(F.struct("folder", "key"))).alias("start"),
-            F.sum(rows).alias("rows"),
-            F.max("files").alias("files"),
-        )
-        return sorted(ranges.collect())
+def _plan(places: DataFrame, limit: FileLimit, space: Workspace) -> DataFrame:
+    """The ranges of each ``folder``, sortable: their ``start`` as JSON, ``rows`` and ``files``."""
+    counts = places.groupBy("folder", "key").agg(F.count("*").alias("rows"))
+    # Running totals are taken within blocks of keys, so no task gets all keys of a folder.
+    blocked = counts.repartitionByRange("folder", "key")
+    census = space.keep(blocked.withColumn("block", F.spark_partition_id()))
+    rows, in_folder = F.col("rows"), Window.partitionBy("folder")
+    blocks = census.groupBy("folder", "block").agg(F.sum(rows).alias("rows")).select(
+        "folder",
+        "block",
+        (F.sum(rows).over(in_folder.orderBy("block")) - rows).alias("earlier"),
+        limit(F.sum(rows).over(in_folder)).alias("limit"),
+    )
+    in_block = Window.partitionBy("folder", "block").orderBy("key")
+    before = F.col("earlier") + F.sum(rows).over(in_block) - rows
+    half = F.ceil(F.col("limit") / 2)
+    keys = census.join(blocks, ["folder", "block"]).withColumns(
+        {
+            "slot": F.floor(before / half),
+            "alone": 2 * rows > F.col("limit"),
+            "files": F.when(rows > F.col("limit"), F.ceil(rows / half)).otherwise(1),
+        }
+    )
+    return keys.groupBy("folder", "slot", "alone").agg(
+        F.to_json(F.min(F.struct("folder", "key"))).alias("start"),
+        F.sum(rows).alias("rows"),
+        F.max("files").alias("files"),
+    )
 
 
 @dataclass(frozen=True)
@@ -142,8 +149,6 @@ class KeyRanges:
 
     def store(self, folders: Sequence[str]) -> None:
         """Note the ranges of the files that the named ``folders`` now hold."""
-        if not folders:
-            return
         reader = self.spark.read.schema(record(**{self.key.name: self.key.dataType}))
         paths = [f"{self.path}/{folder}" for folder in folders]
         keys = reader.parquet(*paths, recursiveFileLookup=True).select(

@@ -10,24 +10,26 @@ class WriteMismatch(RuntimeError):
 
 
 class Meter:
-    """Takes named aggregates over the rows of one write.
+    """Takes named counts and sums over the rows of one write, which may go in several steps.
 
     A table attaches it behind its last shuffle. Spark counts a task of that stage once, however
     often it or an earlier stage is repeated, so lost executors do not change the figures.
     """
 
-    def __init__(self, **aggregates: Column) -> None:
-        self._aggregates = [column.alias(name) for name, column in aggregates.items()]
-        self._observation: Observation | None = None
+    def __init__(self, **totals: Column) -> None:
+        self._totals = totals
+        self._steps: list[Observation] = []
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The same ``rows``, measured when they are next written."""
-        self._observation = Observation()
-        return rows.observe(self._observation, *self._aggregates)
-
-    def readings(self) -> dict[str, object] | None:
-        """The aggregates of the finished write; None if the table had no need to write."""
-        return self._observation.get if self._observation else None
+        self._steps.append(Observation())
+        return rows.observe(self._steps[-1], *(v.alias(name) for name, v in self._totals.items()))
+
+    def readings(self) -> dict[str, int] | None:
+        """The totals of the finished write; None if the table had no need to write."""
+        if not self._steps:
+            return None
+        return {name: sum(step.get.get(name) or 0 for step in self._steps) for name in self._totals}
 
     def expect(self, what: str, **expected: object) -> None:
         """Raise ``WriteMismatch`` if the write of ``what`` has measured anything else."""

@@ -68,7 +68,10 @@ class Releases:
                 self.declare(basename(mark))
 
     def declare(self, database: str) -> None:
-        """Keep a view of each table in the catalog's ``database``, under the table's name."""
+        """Keep a view of each table in the catalog's ``database``, under the table's name.
+
+        A view is empty until a release has written its table.
+        """
         filesystem.mark(self.spark, f"{self.folder}/databases/{database}")
         for name, table in self.tables.items():
             keys = ("slot", *table.partition_by)

@@ -188,7 +188,7 @@ class Table:
         """Add files at ``path``, or ``overwrite`` it all (static) or by folder (dynamic)."""
         rows, keys = self._with_folder_keys(rows), self.partition_by
 
-        def save(arranged: DataFrame) -> None:
+        def save(arranged: DataFrame, overwrite: str | None = overwrite) -> None:
             if self.cluster_by:
                 arranged = arranged.sortWithinPartitions(*keys, *self.cluster_by)
             writer = (meter.attach(arranged) if meter else arranged).write.mode("append")
@@ -205,10 +205,12 @@ class Table:
             with Workspace(self.spark, "clustering") as space:
                 stored = space.keep(rows)
                 limit = self.file_limit or _task_sized(stored)
-                deal = clustering.deal(stored, keys, self.cluster_by[0], limit)
-                save(deal.rows)
-            if path == self.path:
-                self.key_ranges.store(deal.folders)
+                if overwrite == "static":
+                    self._empty([path])
+                for deal in clustering.deals(stored, keys, self.cluster_by[0], limit, space):
+                    save(deal.rows, None if overwrite == "static" else overwrite)
+                    if path == self.path:
+                        self.key_ranges.store(deal.folders)
 
 
 def _task_sized(stored: DataFrame) -> FileLimit:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.sources import filesystem
+from spokehouse.sources.raw import BATCH_BYTES
 from spokehouse.sources.scratch import scratch_folder
 from spokehouse.streaming.job import stopping
 
@@ -61,7 +62,7 @@ class _Inbox:
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder}/inbox")
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{self.folder}/inbox")
 
 
 def replay(

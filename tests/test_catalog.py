@@ -40,7 +40,8 @@ def test_a_standing_table_follows_the_folders(spark, database, tmp_path):
     files = {path: path.stat().st_mtime_ns for path in Path(root).rglob("*")}
     assert table.sync(log) == FolderChanges([folder(25)], [folder(1)], [folder(0)], ["bikes"])
     assert table.sync(log) == FolderChanges([], [], [], [])
-    assert as_tuples(spark.newSession().sql(f"SELECT day, hour, name, bikes FROM {table.name}")) == [
+    in_another_session = spark.newSession().sql(f"SELECT day, hour, name, bikes FROM {table.name}")
+    assert as_tuples(in_another_session) == [
         ("08", "01", "second", None),
         ("08", "01", "second", None),
         ("08", "02", "first 2", None),
@@ -50,9 +51,10 @@ def test_a_standing_table_follows_the_folders(spark, database, tmp_path):
     assert files == {path: path.stat().st_mtime_ns for path in Path(root).rglob("*")}
 
 
-def days(spark, first: int, release: int):
+def days(spark, release: int):
     moment = F.timestamp_seconds(F.col("id") * 86400).alias("moment")
-    return spark.range(first, first + 2).select(moment, F.lit(release).cast("long").alias("release"))
+    number = F.lit(release).cast("long").alias("release")
+    return spark.range(release, release + 2).select(moment, number)
 
 
 @pytest.fixture
@@ -62,14 +64,10 @@ def releases(spark, tmp_path) -> Releases:
     return Releases(spark, f"{tmp_path}/pair", **tables)
 
 
-def publish(releases: Releases, release: int, computed: list | None = None) -> None:
-    def rows():
-        (computed or [None]).append(release)
-        return days(releases.spark, release, release)
-
+def publish(releases: Releases, release: int, rows=days) -> None:
     draft = releases.draft(str(release))
     for name in "xy":
-        draft.write(name, rows)
+        draft.write(name, lambda: rows(releases.spark, release))
     draft.publish()
 
 
@@ -90,16 +88,16 @@ def test_no_stop_leaves_releases_mixed_and_a_restart_finishes(releases, monkeypa
         mark(spark, path)
 
     publish(releases, 1)
-    mark, stopped_at, computed = filesystem.mark, set(), ["computed"]
+    mark, stopped_at = filesystem.mark, set()
     monkeypatch.setattr(filesystem, "mark", mark_or_stop)
     for _ in range(5):
         with pytest.raises(InterruptedError):
             publish(releases, 2)
         assert seen(releases.table(name).read() for name in "xy") == whole(1)
     for _ in range(2):
-        publish(releases, 2, computed)
+        publish(releases, 2, rows=lambda *_: pytest.fail("a finished table was built again"))
         assert seen(table.read() for table in releases.current().values()) == whole(2)
-    assert computed == ["computed"] and releases.latest()[0] == 2
+    assert releases.latest()[0] == 2
 
 
 def test_views_switch_together_and_a_reader_keeps_its_release(spark, database, releases):

@@ -13,6 +13,7 @@ from spokehouse.queries.models import station_file_clustering
 from spokehouse.schemas import TEXT, TIME, WHOLE, record
 from spokehouse.sources import clustering
 from spokehouse.sources.compaction import Compaction, folder_sizes, folders
+from spokehouse.sources.scratch import Workspace
 from spokehouse.sources.tables import arrange_for_files, day_table
 from tests.building import data_files
 from tests.comparing import assert_same_rows, run_sql
@@ -81,6 +82,17 @@ def test_a_request_opens_only_the_files_that_can_hold_its_station(spark, table):
     assert table.read_key("250 hub").count() == 6667 + 1, "a file without a range is read"
 
 
+def test_days_go_in_steps_and_still_replace_the_whole_table(spark, table, monkeypatch):
+    monkeypatch.setattr(clustering, "FILES_PER_STEP", 1)
+    table.replace(readings(spark, 30, days=3))
+    rows, divided = readings(spark, 2000, days=2), replace(table, file_limit=clustering.around(100))
+    divided.overwrite(rows)
+    assert_same_rows(table.read(), rows)
+    assert_only_the_hub_is_split(table)
+    divided.overwrite(rows.limit(0))
+    assert table.is_built() and table.read().isEmpty()
+
+
 def test_compaction_keeps_a_day_divided_by_station(spark, table):
     for _ in range(8):
         table.append(readings(spark, 6000))
@@ -112,7 +124,9 @@ def test_a_shuffle_that_is_lost_halfway_gives_each_row_once(spark, tmp_path, sma
     ).write.parquet(str(tmp_path / "rows"))
     rows = spark.read.parquet(str(tmp_path / "rows"))
     if by_key:
-        files = clustering.deal(rows, ["day"], "name", clustering.around(10_000)).rows
+        with Workspace(spark, "test") as space:
+            (deal,) = clustering.deals(rows, ["day"], "name", clustering.around(10_000), space)
+        files = deal.rows
     else:
         files = arrange_for_files(rows, ["day"])
     files = files.toLocalIterator()

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.feeds import STATION_STATUS
 from spokehouse.functions.clock import landing_hour
 from spokehouse.operators import snapshots
 from spokehouse.plans import bronze
@@ -22,7 +23,7 @@ from spokehouse.schemas import TEXT, TIME, WHOLE, record
 from spokehouse.sources.hours import ALL_HOURS, HourRange, in_any, merged
 from spokehouse.sources.quarantine import set_aside
 from spokehouse.sources.raw import DocumentFiles
-from spokehouse.sources.scratch import cached, materialize
+from spokehouse.sources.scratch import Workspace, cached, materialize
 from spokehouse.sources.tables import small_table
 
 HOUR_LOAD = record(feed=TEXT, landing_hour=TIME, status=TEXT, records=WHOLE, documents=WHOLE)
@@ -54,8 +55,13 @@ def load_feed_files(
         failed = (one.hour for one in loads if (one.feed, one.status) == (feed, "failed"))
         return merged(map(HourRange.of_hour, failed))
 
-    documents = of_all_feeds(lambda _, area: area.read_with_files(ranges))
-    loads = bronze.compact_documents(warehouse, documents, list(folders))
+    def opened_once(feed: str, area: DocumentFiles) -> DataFrame:
+        # Compaction stores status documents itself, but goes over alerts several times.
+        documents = area.read_with_files(ranges)
+        return documents if feed == STATION_STATUS else space.keep(documents)
+
+    with Workspace(spark, "feed-files") as space:
+        loads = bronze.compact_documents(warehouse, of_all_feeds(opened_once), list(folders))
 
     # Only the files of failed hours are opened a second time.
     suspects = of_all_feeds(lambda feed, area: area.read_with_files(failed_hours(feed)))

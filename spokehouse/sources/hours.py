@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -16,6 +17,7 @@ from spokehouse.sources import filesystem
 
 ONE_HOUR = timedelta(hours=1)
 ONE_DAY = timedelta(days=1)
+NUMBERED_FOLDERS = re.compile(r"/year=\d+(/\w+=\d+)+\Z")
 
 # An hourly load runs this long after the start of the hour it is meant for.
 RUN_DELAY = timedelta(minutes=5)
@@ -157,9 +159,13 @@ def lowest_folders(
     above: str = "",
     keys: Sequence[str] = HOUR_KEYS,
 ) -> list[str]:
-    """The existing folder of each hour in ``ranges``, or of each day; no file is listed."""
+    """The existing folder of each hour in ``ranges``, or of each day; no file is listed.
+
+    A stray folder whose keys are not numbers, such as ``hour=09.old``, is left out.
+    """
     found = []
     for path in hour_paths(spark, root, ranges, above):
         below = keys[path[path.rindex("year=") :].count("/") + 1 :]
         found += filesystem.matching(spark, filesystem.below(path, below))
-    return [path for path in found if any(folder_hour(path) in hours for hours in ranges)]
+    dated = (path for path in found if NUMBERED_FOLDERS.search(path))
+    return [path for path in dated if any(folder_hour(path) in hours for hours in ranges)]

@@ -16,6 +16,7 @@ FILES = {
     "day=08/hour=09/_SUCCESS": "",
     "day=08/hour=09/.a.json.crc": "checksum",
     "day=08/hour=09/_temporary/part-0.json": "unfinished",
+    "day=08/hour=09.old/a.json": "stray",
     "day=09/hour=00/b.json": "three",
 }
 

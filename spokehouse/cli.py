@@ -162,6 +162,18 @@ def build_day(warehouse: Warehouse, options: Options) -> int:
     return _report_status(incremental_gold.build_day(warehouse, options.day), options)
 
 
+def catch_up(warehouse: Warehouse, options: Options) -> int:
+    """Reload the changed hours, and take their days into silver and gold."""
+    log.info("Days taken in: %s", ", ".join(map(str, incremental_gold.catch_up(warehouse))))
+    return 0
+
+
+def roll_back(warehouse: Warehouse, options: Options) -> int:
+    """Give readers the release of both gold tables before the current one."""
+    warehouse.gold.roll_back()
+    return 0
+
+
 def refresh(warehouse: Warehouse, options: Options) -> int:
     """Take newly fetched documents through every layer."""
     feeds = warehouse.spark.read.schema(schemas.FEED_POLL).parquet(options.feed_polls)
@@ -272,6 +284,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--folder", help="holds the year= folders; default: the warehouse's bronze")
     sub.add_argument("--census-only", action="store_true", help="show the schemas and stop")
 
+    command("catch-up", catch_up)
+    command("roll-back", roll_back)
     command("declare", declare).add_argument("database")
 
     sub = command("sync-table", sync_table)

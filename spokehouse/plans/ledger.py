@@ -9,7 +9,7 @@ restart goes on where the stop was. Late documents need no one to name their hou
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 from posixpath import basename
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from spokehouse.feeds import DYNAMIC_FEEDS
-from spokehouse.functions.clock import landing_hour
+from spokehouse.functions.clock import landing_hour, utc_date
 from spokehouse.operators import snapshots
 from spokehouse.plans.bronze import HOURS_PER_STEP, HourLoad, compact_documents
 from spokehouse.plans.warehouse import Warehouse
@@ -90,6 +90,13 @@ class HourLedger:
             for feed, start, fingerprint, revision in rows.collect()
         }
 
+    def written_days(self, feed: str, after_run: int) -> list[date]:
+        """The landing days in which runs later than ``after_run`` wrote hours of ``feed``."""
+        later = (F.col("run_number") > after_run) & (F.col("action") == "written")
+        entries = snapshots.of_feed(self.entries.read(), feed).where(later)
+        days = entries.select(utc_date("landing_hour")).distinct()
+        return sorted(day for (day,) in days.collect())
+
     def history(self) -> DataFrame:
         """Per finished run and hour known by then: its documents, the action and the stored rows.
 

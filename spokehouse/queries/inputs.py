@@ -5,8 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.feeds import DYNAMIC_FEEDS
+from spokehouse.functions.clock import hour_of_day, period_number
 from spokehouse.operators import silver
+from spokehouse.operators.snapshots import of_feed
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.raw import as_documents
@@ -22,6 +26,14 @@ def feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_documents(table(spark, data_dir, "feed_polls"))
 
 
+def prompt_and_late_polls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fast polls in two deliveries; those from minute 10 of every odd hour come late."""
+    polls = of_feed(table(spark, data_dir, "feed_polls"), *DYNAMIC_FEEDS)
+    minute = F.pmod(period_number("fetched_at", 60), 60)
+    late = (hour_of_day("fetched_at") % 2 == 1) & (minute >= 10)
+    return polls.where(~late), polls.where(late)
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station history as silver readings; only the columns that get used are read."""
     return silver.station_readings(table(spark, data_dir, "station_status"))

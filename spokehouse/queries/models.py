@@ -13,12 +13,13 @@ from spokehouse.expectations import HOURLY_KEY
 from spokehouse.functions.clock import landing_day
 from spokehouse.operators import gold, silver
 from spokehouse.plans import build, merges, models, quality
-from spokehouse.plans.incremental_gold import IncrementalGold
+from spokehouse.plans.incremental_gold import IncrementalGold, catch_up
 from spokehouse.plans.warehouse import GOLD_DAILY, GOLD_HOURLY, Warehouse
 from spokehouse.queries import inputs
 from spokehouse.schemas import SILVER_STATION_STATUS
 from spokehouse.sources.catalog import quoted, scratch_database
 from spokehouse.sources.clustering import share_of_folder
+from spokehouse.sources.dataset import Dataset
 from spokehouse.sources.hours import HourRange
 from spokehouse.sources.scratch import materialize, scratch_folder
 from spokehouse.sources.tables import STORED_DAY, Table, day_table
@@ -207,6 +208,16 @@ def gold_daily_incremental(
     return warehouse.gold_daily_station_summary.read()
 
 
+def late_polls_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gold from runs that find by themselves which hours and days late polls changed."""
+    weather = Dataset(spark, data_dir).path("weather_obs")
+    warehouse = Warehouse.in_scratch(spark, weather_bronze=weather)
+    for delivery in inputs.prompt_and_late_polls(spark, data_dir):
+        warehouse.raw_dynamic.land(delivery)
+        catch_up(warehouse)
+    return warehouse.gold_station_weather_hourly.read()
+
+
 def silver_weather_upsert(
     spark: SparkSession, data_dir: str, second_load_from: date = date(2026, 2, 20)
 ) -> DataFrame:

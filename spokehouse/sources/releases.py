@@ -47,9 +47,19 @@ class Releases:
         """Start the next release, or go on with the one that was stopped under this ``label``."""
         return Draft(self, label or uuid.uuid4().hex)
 
+    def roll_back(self) -> None:
+        """Publish the release before the current one again, if no draft has begun to replace it."""
+        number, _ = self.latest()
+        if number < 2 or filesystem.exists(self.spark, f"{self.folder}/begun/{number + 1}"):
+            raise ValueError(f"{self.folder} holds no whole earlier release")
+        self.switch(number + 1, self._release(f"{number - 1:010d}-*")[1])
+
     def latest(self) -> tuple[int, dict[str, str]]:
         """The number of the current release, 0 before the first, and each table's slot in it."""
-        marks = map(basename, filesystem.matching(self.spark, f"{self.folder}/published/[0-9]*"))
+        return self._release("[0-9]*")
+
+    def _release(self, pattern: str) -> tuple[int, dict[str, str]]:
+        marks = map(basename, filesystem.matching(self.spark, f"{self.folder}/published/{pattern}"))
         number, *slots = max(marks, default="0").split("-")
         return int(number), dict.fromkeys(self.tables, UNRELEASED) | dict(zip(self.tables, slots))
 
@@ -112,6 +122,7 @@ class Draft:
             self.slots[name], table = slot, self.releases.in_slot(name, slot)
             if filesystem.exists(table.spark, f"{table.path}/{self.mark}"):
                 return table
+        filesystem.mark(table.spark, f"{self.releases.folder}/begun/{self.number + 1}")
         table.overwrite(rows())
         filesystem.mark(table.spark, f"{table.path}/{self.mark}")
         return table
@@ -121,6 +132,7 @@ class Draft:
         if self.slots != self.live:
             self.releases.switch(self.number + 1, self.slots)
         elif self.number:
+            # It was published before a stop, which may have come before the views had followed.
             self.releases.switch(self.number, self.slots)
 
 

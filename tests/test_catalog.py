@@ -90,7 +90,7 @@ def test_no_stop_leaves_releases_mixed_and_a_restart_finishes(releases, monkeypa
     publish(releases, 1)
     mark, stopped_at = filesystem.mark, set()
     monkeypatch.setattr(filesystem, "mark", mark_or_stop)
-    for _ in range(5):
+    for _ in range(6):
         with pytest.raises(InterruptedError):
             publish(releases, 2)
         assert seen(releases.table(name).read() for name in "xy") == whole(1)
@@ -113,6 +113,16 @@ def test_views_switch_together_and_a_reader_keeps_its_release(spark, database, r
     assert len(data_files(releases.folder)) == 8, "no more than two versions are stored"
 
 
+def test_a_release_can_be_taken_back_until_its_predecessor_is_overwritten(spark, releases):
+    for release in (1, 2):
+        publish(releases, release)
+    releases.roll_back()
+    releases.draft().write("x", lambda: days(spark, 3))
+    with pytest.raises(ValueError, match="no whole earlier release"):
+        releases.roll_back()
+    assert seen(releases.table(name).read() for name in "xy") == whole(1)
+
+
 def test_the_warehouse_can_be_declared_before_it_is_built(spark, database, warehouse, tmp_path):
     assert cli.main(["declare", warehouse.root, database], spark) == 0
     warehouse.bronze_station_status.replace(station_bronze(spark, [status("a", "02-08 09:00")]))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spokehouse import cli
 from spokehouse.analytics.alerts import latest_members
 from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
 from spokehouse.queries.streams import stream_hour_compaction
@@ -54,6 +55,12 @@ def test_one_query_works_off_a_backlog_at_a_bounded_rate(job, deliver):
     assert job.stations.read().count() == 3
 
 
+def test_the_command_ingests_the_raw_area(spark, warehouse):
+    warehouse.raw_dynamic.land(polls(spark, *stations_at("09:00")))
+    assert cli.main(["ingest", warehouse.root], spark) == 0
+    assert SnapshotIngest(spark, f"{warehouse.root}/live/bronze").stations.read().count() == 1
+
+
 def test_a_stop_between_the_tables_repeats_nothing(job, deliver, monkeypatch):
     def fail_on_alerts(table, *arguments, **options):
         if table is job.alerts:

@@ -1,5 +1,6 @@
 """Reloading only changed hours, and the measuring of what a load writes."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from spokehouse import cli
 from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
-from spokehouse.plans import bronze, ledger
+from spokehouse.plans import bronze, ledger, models
+from spokehouse.plans.incremental_gold import catch_up
 from spokehouse.plans.ledger import HourLedger
 from spokehouse.sources.metering import Meter, WriteMismatch
 from spokehouse.sources.tables import Table
@@ -72,6 +74,18 @@ def test_a_restart_skips_the_hours_that_were_finished(warehouse, monkeypatch):
     assert warehouse.bronze_station_status.read().count() == 4
 
 
+def test_a_day_that_a_stop_kept_from_gold_is_still_owed(warehouse, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    land(warehouse, 0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(models, "build_silver", stop)
+        catch_up(warehouse)
+    assert catch_up(warehouse) == [date(2026, 2, 8)] and catch_up(warehouse) == []
+    assert warehouse.gold_daily_station_summary.read().count() == 1
+
+
 @pytest.mark.parametrize(
     "fault",
     [lambda rows: rows.where("hour = '00'"), lambda rows: rows.withColumn("hour", F.lit("00"))],

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse import cli
 from spokehouse.functions.clock import HOUR_KEYS
 from spokehouse.schemas import HOUR_FOLDERS, TEXT, WHOLE, record
 from spokehouse.sources.external import read_drifting_batches
@@ -100,3 +101,12 @@ def test_a_migration_that_stops_while_swapping_loses_nothing(table, monkeypatch)
         Migration(table).run()
     Migration(table).run()
     assert as_tuples(table.read().select("hour", "name", "count")) == MIGRATED
+
+
+def test_the_command_can_stop_after_the_census(spark, warehouse):
+    table = warehouse.bronze_station_status
+    put(table.path, 0, station_id=["a"], num_bikes_available=[2.0])
+    assert cli.main(["migrate", warehouse.root, "--census-only"], spark) == 0
+    assert data_files(table.path) == {f"{folder(0)}/part-0"}
+    assert cli.main(["migrate", warehouse.root], spark) == 0
+    assert as_tuples(table.read().select("station_id", "num_bikes_available")) == [("a", 2)]

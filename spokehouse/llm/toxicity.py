@@ -16,21 +16,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import (
     LOW_BYTES,
     WORD_BYTE,
+    binary_array,
     by_slices,
     eights,
     folded,
-    list_array,
     mix,
     offsets_of,
     owners,
@@ -44,10 +42,15 @@ from spokehouse.llm.documents import labelled_sample
 BEGINNING_BYTES = range(3, 9)
 STEPS, TEXTS_PER_STEP, LEARNING_RATE = 250, 1024, 0.1
 # After so many steps, the terms that their penalties hold at zero are no longer carried along.
-SHRINKING_STEP, NEGLIGIBLE_STRIDES = 16, 3
+SHRINKING_STEPS, NEGLIGIBLE_STRIDES = (16, 48), 3
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.02, 0.5
 # The share of a term's products with all others that its penalty takes to be noise.
 NOISE_SHARE = 0.2
+# The sample is fetched in so many parts, and parameters are moved so many rows at a time.
+FETCHES, ROWS_AT_ONCE = 16, 1 << 14
+
+# The terms of some texts, their offsets, and whether each text is toxic.
+Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ class ToxicityModel:
         def probabilities(texts: pa.Array) -> pa.Array:
             features, offsets = _features(self.terms, *hashed_terms(texts))
             logits, _ = _forward(self.bias, self.weights, self.factors, features, offsets)
-            return pa.array(_sigmoid(logits))
+            return pa.array(_sigmoid(logits.astype(np.float64)))
 
         return F.arrow_udf(lambda texts: by_slices(probabilities, texts), "double")(text)
 
@@ -84,31 +87,43 @@ def fit_toxicity(
     """
     label = (F.col("toxic").cast("int") != 0).alias("label")
     sample = labelled_sample(docs, labels.select("doc_id", label), max_rows)
-    return fit_hashed(*_examples(sample), rank)
-
-
-def _examples(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashed = sample.select("label", _terms("text").alias("terms"))
-    distinct = hashed.withColumn("digest", F.xxhash64("terms", "label")).dropDuplicates(["digest"])
-    # This order shuffles the texts, in the same way however they were partitioned.
-    table = distinct.orderBy("digest").toArrow()
-    terms, counts = pc.list_flatten(table["terms"]), pc.list_value_length(table["terms"])
-    hashes, labels = terms.to_numpy().view(np.uint32), table["label"].to_numpy()
-    return hashes, offsets_of(counts.to_numpy()), labels
-
-
-def fit_hashed(
-    hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, rank: int
-) -> ToxicityModel:
-    """Minimise the penalised log loss on ``hashed_terms`` with Adam, a batch of texts per step."""
-    encoded = pa.array(hashes).dictionary_encode()
-    terms, features = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    batches = list(_batches(features, offsets, toxic))
-    rate = (toxic.sum() + 0.99) / (len(toxic) + 2)
+    return fit_hashed(list(_batches(sample)), rank)
+
+
+def _batches(sample: DataFrame) -> Iterator[Batch]:
+    """The distinct texts of ``sample`` in equal batches, fetched a small part at a time."""
+
+    def packed(texts: pa.Array) -> pa.Array:
+        hashes, offsets = hashed_terms(texts)
+        return binary_array(hashes, hashes.itemsize * offsets)
+
+    terms = F.arrow_udf(lambda texts: by_slices(packed, texts), "binary")("text")
+    hashed = sample.select("doc_id", "label", terms.alias("terms")).repartition(FETCHES, "doc_id")
+    rows = hashed.select(F.xxhash64("terms", "label"), "terms", "label").toLocalIterator(True)
+    texts = {digest: (own, label) for digest, own, label in rows}
+    # The order of the digests shuffles the texts, in the same way however they were partitioned.
+    digests = np.array(sorted(texts), np.int64)
+    for part in np.array_split(digests, max(-(-len(texts) // TEXTS_PER_STEP), 1)):
+        own = [texts.pop(digest) for digest in part.tolist()]
+        hashes = np.frombuffer(bytearray().join(terms for terms, _ in own), np.uint32)
+        offsets = offsets_of([len(terms) // hashes.itemsize for terms, _ in own])
+        yield hashes, offsets, np.array([label for _, label in own], bool)
+
+
+def fit_hashed(batches: list[Batch], rank: int) -> ToxicityModel:
+    """Minimise the penalised log loss with Adam, a batch per step. The batches are overwritten."""
+    terms = np.zeros(0, np.uint32)
+    for hashes, _, _ in batches:
+        terms = np.sort(np.append(terms, hashes))
+        terms = terms[run_starts(terms)]
+    for hashes, _, _ in batches:
+        hashes[:] = np.searchsorted(terms, hashes)
+    labels = np.concatenate([toxic for _, _, toxic in batches])
+    rate = (labels.sum() + 0.99) / (len(labels) + 2)
     bias = _Parameters(np.log([rate / (1 - rate)]))
-    weights, factors = _penalised(batches, len(terms), rank)
+    weights, factors = _penalised(batches, labels, len(terms), rank)
     for step in range(1, STEPS + 1):
-        if step == SHRINKING_STEP:
+        if step in SHRINKING_STEPS:
             growing = (np.abs(factors.values) > NEGLIGIBLE_STRIDES * factors.stride).any(axis=1)
             alive = np.flatnonzero((weights.values != 0) | growing)
             batches = [(*_features(alive, *batch[:2]), batch[2]) for batch in batches]
@@ -118,8 +133,7 @@ def fit_hashed(
         for parameter, slope in zip(parameters, slopes):
             # The batch stands for all texts, so that the penalties keep their weight.
             parameter.move(step, slope * len(batches))
-    order = np.argsort(terms)
-    return ToxicityModel(terms[order], bias.values[0], weights.values[order], factors.values[order])
+    return ToxicityModel(terms, float(bias.values[0]), weights.values, factors.values)
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,16 +151,6 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs.astype(np.uint32), offsets_of(counts)
 
 
-def _terms(text: str) -> Column:
-    """The ``hashed_terms`` of the column ``text``, as signed numbers."""
-
-    def listed(texts: pa.Array) -> pa.Array:
-        terms, offsets = hashed_terms(texts)
-        return list_array(terms.view(np.int32), offsets)
-
-    return F.arrow_udf(lambda texts: by_slices(listed, texts), "array<int>")(text)
-
-
 def _features(
     known: np.ndarray, hashes: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -156,18 +160,19 @@ def _features(
     return places[found], np.searchsorted(found, offsets)
 
 
-def _penalised(batches: list[tuple], terms: int, rank: int) -> tuple[_Parameters, _Parameters]:
+def _penalised(
+    batches: list[Batch], labels: np.ndarray, terms: int, rank: int
+) -> tuple[_Parameters, _Parameters]:
     """The starting weights and factors of all terms, with their penalties.
 
     A term's tie to the label is judged by a G-test, corrected for the number of tests.
     """
     texts, toxic, company = np.zeros((3, terms))
-    for features, offsets, labels in batches:
+    for features, offsets, own_labels in batches:
         text = owners(offsets)
         texts += np.bincount(features, minlength=terms)
-        toxic += np.bincount(features, labels[text], terms)
+        toxic += np.bincount(features, own_labels[text], terms)
         company += np.bincount(features, np.diff(offsets)[text] ** 2, terms)
-    labels = np.concatenate([batch[2] for batch in batches])
     all_texts, all_toxic = len(labels), labels.sum()
     apart = _likelihood(toxic, texts) + _likelihood(all_toxic - toxic, all_texts - texts)
     chance = np.log(np.count_nonzero(texts > 2) + 1)
@@ -177,7 +182,8 @@ def _penalised(batches: list[tuple], terms: int, rank: int) -> tuple[_Parameters
     noise = np.where(telling, 0, NOISE_SHARE * np.sqrt(company * (spread**2 + 1 / texts)))
     # The many terms of a long text move its score together, so each takes shorter strides.
     stride = LEARNING_RATE * np.where(telling, 1, (company / texts) ** -0.25)[:, None]
-    start = np.random.default_rng(0).normal(0, np.minimum(stride, 0.01), (terms, rank))
+    start = np.random.default_rng(0).standard_normal((terms, rank), np.float32)
+    start *= np.minimum(stride, 0.01)
     return (
         _Parameters(np.zeros(terms), threshold, WEIGHT_PENALTY),
         _Parameters(start, 0.0, FACTOR_PENALTY + noise[:, None], stride),
@@ -206,18 +212,10 @@ def gradients(bias, weights, factors, features, offsets, toxic) -> list[np.ndarr
     logits, total = _forward(bias, weights, factors, features, offsets)
     error, text = _sigmoid(logits) - toxic, owners(offsets)
     by_weight = np.bincount(features, error[text], len(weights))
-    by_factor = -by_weight[:, None] * factors
+    by_factor = -by_weight[:, None].astype(factors.dtype) * factors
     for column, pull in enumerate((total * error[:, None]).T):
         by_factor[:, column] += np.bincount(features, pull[text], len(weights))
-    return [error.sum(), by_weight, by_factor]
-
-
-def _batches(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> Iterator[tuple]:
-    """All texts in equal batches of up to ``TEXTS_PER_STEP``, as features, offsets and labels."""
-    count = max(-(-len(toxic) // TEXTS_PER_STEP), 1)
-    for start, end in pairwise(np.arange(count + 1) * len(toxic) // count):
-        own = offsets[start : end + 1]
-        yield features[own[0] : own[-1]], own - own[0], toxic[start:end]
+    return [error.sum(keepdims=True), by_weight, by_factor]
 
 
 @dataclass
@@ -228,20 +226,28 @@ class _Parameters:
     l1: np.ndarray | float = 0.0
     l2: np.ndarray | float = 0.0
     stride: np.ndarray | float = LEARNING_RATE
-    mean: np.ndarray | float = 0.0
-    square: np.ndarray | float = 0.0
+    mean: np.ndarray | None = None
+    square: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.mean is None:
+            self.mean, self.square = np.zeros((2, *self.values.shape), np.float32)
+        vars(self).update({name: np.asarray(own, np.float32) for name, own in vars(self).items()})
 
-    def of_rows(self, rows: np.ndarray) -> _Parameters:
+    def of_rows(self, rows: np.ndarray | slice) -> _Parameters:
         return _Parameters(*(own[rows] if np.ndim(own) else own for own in vars(self).values()))
 
     def move(self, step: int, gradient: np.ndarray) -> None:
         """Take a step, and then the proximal step of the penalties, which cannot overshoot zero."""
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.1 * (gradient**2 - self.square)
-        pace, warmed = self.stride * min(1, 3 * (1 - step / STEPS)), 1 - 0.9**step
-        rates = pace / (np.sqrt(self.square / warmed) + 1e-8)
-        moved, pull = self.values - rates * self.mean / warmed, rates * self.l1
-        self.values = (moved - np.clip(moved, -pull, pull)) / (1 + rates * self.l2)
+        cooled, warmed = min(1, 3 * (1 - step / STEPS)), 1 - 0.9**step
+        for start in range(0, len(self.values), ROWS_AT_ONCE):
+            rows = slice(start, start + ROWS_AT_ONCE)
+            own, slope = self.of_rows(rows), gradient[rows].astype(np.float32)
+            own.mean += 0.1 * (slope - own.mean)
+            own.square += 0.1 * (slope**2 - own.square)
+            rates = own.stride * cooled / (np.sqrt(own.square / warmed) + 1e-8)
+            moved, pull = own.values - rates * own.mean / warmed, rates * own.l1
+            own.values[:] = (moved - np.clip(moved, -pull, pull)) / (1 + rates * own.l2)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

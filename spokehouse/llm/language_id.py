@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from spokehouse.llm.arrays import (
     LOW_BYTES,
     ODD_FACTOR,
+    binary_array,
     by_slices,
     eights,
     flat_bytes,
     folded,
-    slice_bounds,
+    owners,
     sums,
 )
 from spokehouse.llm.documents import labelled_sample
@@ -34,6 +35,11 @@ LETTER_BYTE = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(
 EPOCHS, LEARNING_RATE = 4, 0.3
 # One labelled text in so many is kept from training, to calibrate on.
 CALIBRATION_STRIDE = 5
+# The sample reaches the driver in so many parts.
+FETCHES = 8
+
+# The distinct buckets of a text, their counts, and the number of its language.
+Example = tuple[np.ndarray, np.ndarray, int]
 
 
 @dataclass(frozen=True)
@@ -84,21 +90,27 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, max_rows: int = 5000, dimensions: int = 16) -> LanguageModel:
-    """Fit a model on Spark's driver, from at most ``max_rows`` documents that have a ``lang``."""
+    """Fit a model on Spark's driver, from at most ``max_rows`` documents that have a ``lang``.
+
+    Only each text's counts per bucket are sent there, so its length does not matter.
+    """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs, labels, max_rows).toArrow().sort_by("doc_id")
-    languages, targets = np.unique(sample["label"].to_pylist(), return_inverse=True)
-    texts = sample["text"].combine_chunks()
-    held_back = np.arange(len(texts)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
-    embeddings, weights = _descend(
-        texts.filter(~held_back), targets[~held_back], len(languages), dimensions
-    )
+    counted = F.arrow_udf(lambda texts: by_slices(_bucket_counts, texts), "binary")("text")
+    sample = labelled_sample(docs, labels, max_rows).select("doc_id", "label", counted)
+    rows = sorted(sample.repartition(FETCHES, "doc_id").toLocalIterator(True))
+    languages, targets = np.unique([label for _, label, _ in rows], return_inverse=True)
+    examples = [
+        (*np.frombuffer(counts, np.uint32).reshape(-1, 2).T, target)
+        for (_, _, counts), target in zip(rows, targets)
+    ]
+    held_back = examples[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]
+    del examples[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]
+    embeddings, weights = _descend(examples, len(languages), dimensions)
     if len(languages) < dimensions:
         # The model is linear, so one row per language gives the same logits with less work.
         embeddings, weights = embeddings @ weights, np.eye(len(languages))
-    rows = np.ascontiguousarray(embeddings.T, np.float32)
-    model = LanguageModel(languages.tolist(), rows, weights)
-    return _calibrated(model, texts.filter(held_back), targets[held_back])
+    by_dimension = np.ascontiguousarray(embeddings.T, np.float32)
+    return _calibrated(LanguageModel(languages.tolist(), by_dimension, weights), held_back)
 
 
 def subword_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,22 +127,26 @@ def subword_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.ravel(), np.searchsorted(starts, offsets) * len(GRAM_LENGTHS)
 
 
-def _descend(texts: pa.Array, targets: np.ndarray, languages: int, dimensions: int):
+def _bucket_counts(texts: pa.Array) -> pa.Array:
+    """For each text, its distinct buckets and their counts as pairs of 32-bit numbers."""
+    buckets, offsets = subword_buckets(texts)
+    keys, counts = np.unique(owners(offsets) << BUCKET_BITS | buckets, return_counts=True)
+    pairs = np.column_stack([keys % (1 << BUCKET_BITS), counts]).astype(np.uint32)
+    starts = np.searchsorted(keys >> BUCKET_BITS, np.arange(len(offsets)))
+    return binary_array(pairs.ravel(), 2 * pairs.itemsize * starts)
+
+
+def _descend(examples: list[Example], languages: int, dimensions: int):
     """Stochastic gradient descent, one text at a time, at a rate that falls to zero."""
-    examples = []
-    for start, length in slice_bounds(texts):
-        buckets, offsets = subword_buckets(texts.slice(start, length))
-        for own, target in zip(np.split(buckets, offsets[1:-1]), targets[start:]):
-            if len(own):
-                rows, counts = np.unique(own.astype(np.int32), return_counts=True)
-                examples.append((rows, (counts / len(own)).astype(np.float32), target))
+    examples = [example for example in examples if len(example[0])]
     random = np.random.default_rng(0)
     # Unseen n-grams keep a zero embedding, so an unknown script gets no confident answer.
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, languages)).astype(np.float32)
     order = np.concatenate([random.permutation(len(examples)) for _ in range(EPOCHS)])
     for step, example in enumerate(order):
-        rows, shares, target = examples[example]
+        rows, counts, target = examples[example]
+        shares = (counts / counts.sum()).astype(np.float32)
         rate = LEARNING_RATE * (1 - step / len(order))
         vectors = embeddings[rows]
         hidden = shares @ vectors
@@ -142,14 +158,15 @@ def _descend(texts: pa.Array, targets: np.ndarray, languages: int, dimensions: i
     return embeddings, weights
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, targets: np.ndarray) -> LanguageModel:
-    """The model with the tempering that makes the true languages of ``texts`` likeliest."""
-    if not len(texts):
+def _calibrated(model: LanguageModel, examples: list[Example]) -> LanguageModel:
+    """The model with the tempering that makes the true languages of ``examples`` likeliest."""
+    if not examples:
         return model
-    parts = [model._logits(texts.slice(*bounds)) for bounds in slice_bounds(texts)]
-    logits, counts = (np.concatenate(values) for values in zip(*parts))
+    counts, targets = np.array([(own.sum(), target) for _, own, target in examples], np.int64).T
+    totals = np.array([model.embeddings[:, rows] @ own for rows, own, _ in examples])
+    logits = totals / np.maximum(counts, 1)[:, None] @ model.weights
     # Smoothed targets keep a sample without mistakes from being read as certainty.
-    doubt = 1 / (len(texts) + 2)
+    doubt = 1 / (len(examples) + 2)
     truth = np.eye(len(model.languages))[targets] * (1 - doubt) + doubt / len(model.languages)
 
     def loss(tempering: tuple[float, float]) -> float:

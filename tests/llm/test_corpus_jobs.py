@@ -43,7 +43,8 @@ def test_a_report_equals_its_statement(spark, sample_dir, name):
 
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> dict[int, str]:
-    return dict(duckdb.read_parquet(f"{sample_dir}/documents.parquet")["doc_id, text"].fetchall())
+    docs = duckdb.read_parquet(f"{sample_dir}/documents.parquet")
+    return dict(docs.select("doc_id, text").fetchall())
 
 
 def test_the_secret_report_digests_the_spans_of_the_rules(spark, sample_dir, texts):

@@ -13,6 +13,7 @@ import pytest
 
 from spokehouse.llm import substring_dedup
 from spokehouse.llm.disk_queue import DiskQueue, working_table
+from spokehouse.llm.documents import keyed
 from spokehouse.llm.fm_index import FMIndex
 from spokehouse.llm.induced_sort import ARRAY_BLOCKS, sorted_suffixes
 from spokehouse.llm.substring_dedup import remove_repeated_words
@@ -112,6 +113,13 @@ def test_a_shard_above_its_bounds_on_memory_is_sorted_from_files():
     ] != []
 
 
+def test_of_two_texts_under_one_id_the_lower_hash_is_earlier(spark):
+    docs = frame(spark, [(1, "one two three"), (1, "one two four")])
+    earlier, later = (row.text for row in keyed(docs).orderBy("doc_hash").collect())
+    kept = remove_repeated_words(docs, window=2).select("text")
+    assert bag(kept) == bag([(earlier,), (later.split()[-1],)])
+
+
 def test_a_string_one_byte_short_or_across_two_documents_is_no_repeat(spark):
     text = Random(1).randbytes(600).hex()
     rows = [(1, text[:399]), (2, text[399:800]), (3, text[:799]), (4, "é" * 200 + "!")]

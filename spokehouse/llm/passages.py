@@ -10,7 +10,7 @@ occurs once are unique and go nowhere. The others go to a shard that the anchor
 - If the distinct passages of a shard are still too many for one task, they are sharded again in
   the same way, by longer anchors that fewer windows share. The longest anchor is the window.
 
-Every shard that results is indexed and searched, whatever its size. Hashes only choose the way; a
+The shards that result are indexed and searched, whatever their size. Hashes only choose the way; a
 collision of anchors costs work but changes no result. Totals are stored before they are joined
 back to their rows, which lets Spark split a hot key in that join.
 """
@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.values import let
@@ -96,7 +96,8 @@ def with_repeats(
     with Workspace(docs.sparkSession, "passages") as space:
         while pieces is not None:
             passages, distinct = _sharded(pieces, windows, space)
-            originals, pieces = distinct.select("shard", "origin.*", "count", "text"), None
+            known = (F.col("copied") & F.lit(not keep_first)).alias("known")
+            originals, pieces = distinct.select("shard", "origin.*", "count", "text", known), None
             sizes = originals.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"))
             crowded = space.keep(sizes.where(F.col("bytes") > max_shard_bytes))
             if windows.gram < windows.length and not crowded.isEmpty():
@@ -275,7 +276,10 @@ def _searched(passages: DataFrame, sizes: list[int], find: Finder, index_bytes:
                 for size in sizes:
                     yield _runs(batch, longest[own[0] : own[-1]] >= size, own - own[0], size)
 
-    shards = passages.repartition("shard").sortWithinPartitions("shard", *PLACE)
+    # Where every passage is known to repeat as a whole, a search has nothing to add.
+    all_known = F.bool_and("known").over(Window.partitionBy("shard"))
+    unsettled = passages.repartition("shard").withColumn("known", all_known).where("NOT known")
+    shards = unsettled.sortWithinPartitions("shard", *PLACE)
     return shards.mapInArrow(search, f"{KEY_SCHEMA}, first int, count int, size int")
 
 

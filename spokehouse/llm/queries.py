@@ -130,9 +130,9 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes lost to strings of 400 that occur twice, and what is left of it.
 
     In ``text``, a character that a cut has split becomes U+FFFD; the digest is of the exact bytes.
-    ``n_repeated`` also counts repeats from 250 bytes on, since fifty words seldom reach 400.
+    ``n_repeated`` also counts repeats from 280 bytes on, since fifty words seldom reach 400.
     """
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), report_from=250).select(
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), report_from=280).select(
         "doc_id",
         "n_bytes",
         "n_removed",

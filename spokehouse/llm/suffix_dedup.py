@@ -47,7 +47,7 @@ def remove_repeated_bytes(
     shortest = min(report_from or window, window)
     if shortest < 2:
         raise ValueError("A window needs at least two bytes")
-    gram, tail = max(min(window // 3, shortest * 2 // 5), 1), window - shortest
+    gram, tail = max(min(window // 3, shortest * 9 // 20), 1), window - shortest
     windows = Windows(shortest, gram, _byte_values, _bytes, F.octet_length, _passage, tail)
     find = partial(repeated_strings, sizes=windows.sizes, block_rows=block_rows)
     repeats = with_repeats(docs, windows, find, False, SORT_BYTES, max_shard_bytes)

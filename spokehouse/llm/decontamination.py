@@ -22,7 +22,7 @@ from spokehouse.sources.scratch import Workspace, materialize
 
 # The ASCII characters that are no letter or digit. Listed singly, and not as ranges, they compile
 # to one table lookup.
-SEPARATORS = "[" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+SEPARATORS = "[" + "".join(rf"\x{at:02X}" for at in range(128) if not chr(at).isalnum()) + "]+"
 POSITION_MASK = (1 << 31) - 1
 # Fingerprint rows have three numbers each, so this many take under 100 MB in a hash table.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000

@@ -85,8 +85,9 @@ def benchmark_overlap(
     without words has none. A word is hit if it lies in an occurrence of a window. The result has
     ``doc_id``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words (from 0, end excluded),
     the distinct non-null ``item_ids``, and ``contaminated``: some words, and at least
-    ``min_percent`` of them, are hit. Null and empty texts have no words. The texts are read once
-    and never shuffled; a task needs about fifty times the size of its longest.
+    ``min_percent`` of them, are hit. Null and empty texts have no words. The texts are read once,
+    and a task needs about fifty times the size of its longest. Only against a benchmark too large
+    to broadcast are their fingerprints shuffled, each with the words around it.
     """
     with Workspace(docs.sparkSession, "decontamination") as space:
         counted, hit = _scan(docs, benchmark, window, space)
@@ -130,7 +131,8 @@ def _scan(
         return F.concat(F.array(F.struct(*whole)), *(winnow(hashes, span) for span in spans))
 
     position, start = F.col("position"), F.col("position") - F.col("offset")
-    # A fingerprint takes the words along that a window through it could have.
+    # A fingerprint takes the words along that a window through it could have. They are cut in the
+    # same generated code that makes its row, so the words of the whole text are not copied for it.
     context_start = F.greatest(position - window // 2, F.lit(0))
     kept = (
         keyed(docs)

@@ -12,7 +12,6 @@ and a spanning forest, never the pairs; a pair is counted in the first cell that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,11 +24,14 @@ from spokehouse.llm.arrays import list_array, run_starts
 from spokehouse.llm.stable_hashing import HashFamily
 from spokehouse.llm.vectors import as_matrix, is_finite, unit_rows
 from spokehouse.operators.graphs import connected_components
+from spokehouse.session import shuffle_width
 from spokehouse.sources.scratch import Workspace, materialize
 
 NODE = "struct<high long, low long>"
 # Every label is divided at least this finely, however few vectors it has.
 MIN_CELLS = 4
+# A cell that fits a task is still cut, into so many blocks at most, if it is several tasks' share.
+MOST_SHARES, MIN_BLOCK = 8, 128
 # The members of larger buckets are checked by matrix products and not pair by pair.
 SMALL_BUCKET = 48
 BLOCK_ENTRIES = 1 << 20
@@ -95,9 +97,9 @@ class EmbeddingDedup:
 
     def _findings(self, nodes: DataFrame, space: Workspace) -> DataFrame:
         """Per tile and ``node`` with links there: how many ``links``, and its tree's ``root``."""
-        (largest,) = nodes.groupBy("scope").count().agg(F.max("count")).first()
-        outer, inner = self.families(largest or 0)
-        threshold = self.threshold
+        largest, total = nodes.groupBy("scope").count().agg(F.max("count"), F.sum("count")).first()
+        (outer, inner), threshold = self.families(largest or 0), self.threshold
+        share = (total or 0) * self.copies_per_pass // shuffle_width(nodes.sparkSession)
 
         @F.arrow_udf("array<long>")
         def outer_keys(vectors: pa.Array) -> pa.Array:
@@ -109,7 +111,9 @@ class EmbeddingDedup:
 
         placed = nodes.select("*", F.posexplode_outer(outer_keys("embedding")).alias("turn", "key"))
         placed = placed.withColumn("cell", F.xxhash64("scope", "key")).drop("scope", "key")
-        blocks = F.ceil(F.count("*") / self.block_rows).cast("int").alias("blocks")
+        for_balance = F.least(F.floor(F.count("*") / max(share, MIN_BLOCK)), F.lit(MOST_SHARES))
+        for_memory = F.ceil(F.count("*") / self.block_rows)
+        blocks = F.greatest(for_memory, for_balance).cast("int").alias("blocks")
         crowded = space.keep(placed.groupBy("cell").agg(blocks).where(F.col("blocks") > 1))
         passes = []
         for first in range(0, outer.size, self.copies_per_pass):

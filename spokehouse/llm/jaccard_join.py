@@ -8,8 +8,8 @@ No tree holds the whole corpus. Exact filters first say which sets must meet, an
 3. Of the rest, a similar pair shares one of its rarest shingles (Xiao and others, 2008). Those
    shingles define blocks, and boilerplate, being frequent, defines hardly any.
 4. Blocks are cut into tiles of bounded weight, and signature trees join each tile. Tiles of one
-   block then meet only for the sets that are not yet connected, so a huge group of near copies
-   costs linear work.
+   block then meet only for the sets that are not yet connected and could overlap enough, so a huge
+   group of near copies costs linear work.
 
 Totals are stored before they are joined back to their rows: Spark splits a hot key only in a join
 that shuffles both of its sides afresh.
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import (
@@ -41,12 +41,10 @@ from spokehouse.llm.arrays import (
 )
 from spokehouse.llm.documents import KEY, KEY_SCHEMA, join_notes, keyed, packed
 from spokehouse.llm.signature_tree import spanning_links
+from spokehouse.llm.tiling import Tiling
 from spokehouse.operators.graphs import connected_components
 from spokehouse.sources.scratch import Workspace, materialize
 
-# One set in so many also joins the next tile of its block, which chains the tiles together.
-BRIDGE_STRIDE = 16
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -54,13 +52,14 @@ class JaccardJoin:
 
     A shingle is ``words`` consecutive words, split at ASCII white space and with A to Z in lower
     case, and is represented by a 64-bit hash. A shorter text is one shingle. A null or blank text
-    has none and links with nothing. A task joins tiles of about ``tile_shingles`` shingles, and
-    needs about twenty times the size of its longest text.
+    has none and links with nothing. A task joins tiles of about ``tile_shingles`` shingles or
+    ``tile_sets`` texts, and needs about twenty times the size of its longest text.
     """
 
     words: int = 5
     percent: int = 80
     tile_shingles: int = 1 << 19
+    tile_sets: int = 256
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id`` for each row.
@@ -86,6 +85,7 @@ class JaccardJoin:
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each row's ``KEY``, ``doc_id``, ``size`` and the number of its ``group``."""
+        tiling = Tiling(self.percent, self.tile_shingles, self.tile_sets)
         with Workspace(docs.sparkSession, "jaccard") as space:
             profiles = self._profiles(docs).withColumn("row", F.monotonically_increasing_id())
             profiles = space.keep(profiles)
@@ -96,9 +96,10 @@ class JaccardJoin:
             texts = join_notes(keyed(docs), suspects).select("node", "size", "text")
             suspects = space.keep(texts.dropDuplicates(["node"]))
             members = space.keep(self._block_members(suspects, space))
-            links = space.keep(self._links(self._tiles(members), suspects))
+            members = space.keep(tiling.with_tile_counts(members, space))
+            links = space.keep(self._links(tiling.single_tiles(members), suspects))
             classes = connected_components(links)
-            across = space.keep(self._links(self._tile_pairs(members, classes, space), suspects))
+            across = space.keep(self._links(tiling.tile_pairs(members, classes, space), suspects))
             rows = rows.withColumnRenamed("node", "group")
             for moves in (classes, connected_components(across)):
                 rows = rows.join(moves.withColumnRenamed("node", "group"), "group", "left")
@@ -161,7 +162,7 @@ class JaccardJoin:
         )
 
     def _block_members(self, suspects: DataFrame, space: Workspace) -> DataFrame:
-        """Who is in which ``block``. One of each similar pair in a block is ``indexed`` there.
+        """Who is in which ``block``, and its ``reach``: the most it can share with a set there.
 
         A shingle's block is named after the lowest node that has it, so that the many shingles
         which two near copies share make one block and not many.
@@ -183,92 +184,13 @@ class JaccardJoin:
         )
         commonest_first = Window.partitionBy("node").orderBy(F.desc("times"), "token")
         rank, size = F.col("rank"), F.col("size").cast("long")
-        # The smaller set of a pair needs a larger share of its own shingles in common.
-        indexed = (100 + self.percent) * rank >= 2 * self.percent * size
-        members = space.keep(
+        return (
             tokens.join(shared.hint("shuffle_hash"), "token")
             .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
             .where(100 * rank >= self.percent * size)
-            .groupBy("node", "size", "block")
-            .agg(F.bool_or(indexed).alias("indexed"))
-        )
-        blocks = space.keep(
-            members.groupBy("block")
-            .agg(
-                F.count("*").alias("sets"),
-                F.bool_or("indexed").alias("any"),
-                self._tile_count(F.lit(True)).alias("tiles"),
-            )
-            .where((F.col("sets") > 1) & F.col("any"))
-        )
-        return members.join(blocks.select("block", "tiles"), "block")
-
-    def _tile_count(self, counted: Column) -> Column:
-        # A set larger than a tile is a tile of its own.
-        weight = F.when(counted, F.least("size", F.lit(self.tile_shingles))).otherwise(0)
-        return F.ceil(F.sum(weight) / self.tile_shingles)
-
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        own = _tile_of("tiles")
-        bridge = (F.col("tiles") > 1) & (F.xxhash64("node", "block") % BRIDGE_STRIDE == 0)
-        tiles = F.when(bridge, F.array(own, (own + 1) % F.col("tiles"))).otherwise(F.array(own))
-        return members.select("*", F.explode(tiles).alias("tile")).select(
-            F.xxhash64("block", "tile").alias("cell"),
-            "node",
-            F.col("node").alias("class"),
-            F.col("indexed").alias("left"),
-            F.lit(True).alias("right"),
-        )
-
-    def _tile_pairs(self, members: DataFrame, classes: DataFrame, space: Workspace) -> DataFrame:
-        """Cells for the pairs in split blocks of which one set is outside the largest class."""
-        split = members.where(F.col("tiles") > 1).join(classes, "node", "left")
-        split = split.withColumn("class", F.coalesce("component", "node"))
-        largest = space.keep(
-            split.groupBy("block", "class")
-            .count()
-            .groupBy("block")
-            .agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+            .groupBy("node", size.alias("size"), "block")
+            .agg(F.max("rank").alias("reach"))
         )
-        outside, indexed = F.col("class") != F.col("largest"), F.col("indexed")
-        grids = F.array(
-            F.struct(
-                F.lit(0).alias("grid"),
-                (outside & indexed).alias("left"),
-                F.lit(True).alias("right"),
-            ),
-            F.struct(
-                F.lit(1).alias("grid"),
-                (outside & ~indexed).alias("left"),
-                (indexed & ~outside).alias("right"),
-            ),
-        )
-        placed = split.join(largest, "block").select(
-            "block", "node", "size", "class", F.inline(grids)
-        )
-        shapes = space.keep(
-            placed.groupBy("block", "grid")
-            .agg(
-                *(
-                    self._tile_count(F.col(side)).alias(f"{side}_tiles")
-                    for side in ("left", "right")
-                )
-            )
-            .where((F.col("left_tiles") > 0) & (F.col("right_tiles") > 0))
-        )
-
-        def cells(side: str, other: str) -> Column:
-            def cell(facing: Column) -> Column:
-                tiles = {side: _tile_of(f"{side}_tiles"), other: facing}
-                number = F.xxhash64("block", "grid", tiles["left"], tiles["right"]).alias("cell")
-                return F.struct(number, F.lit(side == "left").alias("left"))
-
-            facing = F.sequence(F.lit(0).cast("long"), F.col(f"{other}_tiles") - 1)
-            return F.when(F.col(side), F.transform(facing, cell)).otherwise(F.array())
-
-        both = F.concat(cells("left", "right"), cells("right", "left"))
-        rows = placed.join(shapes, ["block", "grid"]).select("node", "class", F.inline(both))
-        return rows.withColumn("right", ~F.col("left"))
 
     def _links(self, cells: DataFrame, suspects: DataFrame) -> DataFrame:
         """Edges between classes, in both directions, from the signature trees of each cell."""
@@ -315,7 +237,3 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     fresh[offsets[:-1][counts > 0]] = True
     kept = np.flatnonzero(fresh)
     return tokens[kept], np.searchsorted(kept, offsets)
-
-
-def _tile_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(count))

@@ -7,6 +7,7 @@ no two sets below them can overlap enough, or all of them are known to be connec
 
 from __future__ import annotations
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,24 @@ class SignatureTree:
         return np.where(lowest == np.maximum.reduceat(own, starts), lowest, MIXED)
 
 
+class UnionFind:
+    """Classes of sets. A union relabels the smaller class, so ``labels`` is always up to date."""
+
+    def __init__(self, classes: np.ndarray):
+        self.labels = np.unique(classes, return_inverse=True)[1]
+        self._members = defaultdict(list)
+        for member, label in enumerate(self.labels.tolist()):
+            self._members[label].append(member)
+
+    def unite(self, one: int, other: int) -> None:
+        """Merge the two different classes of the sets ``one`` and ``other``."""
+        both = self.labels[[one, other]].tolist()
+        smaller, larger = sorted(both, key=lambda label: len(self._members[label]))
+        moved = self._members.pop(smaller)
+        self.labels[moved] = larger
+        self._members[larger] += moved
+
+
 def spanning_links(
     tokens: np.ndarray,
     offsets: np.ndarray,
@@ -62,7 +81,8 @@ def spanning_links(
     leaves = _leaves(tokens, offsets)
     height = (max(map(len, sides)) - 1).bit_length()
     left, right = (SignatureTree(leaves, members, height) for members in sides)
-    classes = np.unique(classes, return_inverse=True)[1]
+    connected = UnionFind(classes)
+    classes = connected.labels
     chunk = max(CHUNK_WORDS // leaves.bitmaps.shape[1], 1)
     links, stack = [], [(height, np.zeros((2, 1), np.int64))]
     while stack:
@@ -82,7 +102,7 @@ def spanning_links(
             continue
         for one, other in zip(left.members[pairs[0]].tolist(), right.members[pairs[1]].tolist()):
             if classes[one] != classes[other] and _similar(tokens, offsets, one, other, percent):
-                classes[classes == classes[other]] = classes[one]
+                connected.unite(one, other)
                 links.append((one, other))
     return links
 

@@ -48,14 +48,14 @@ def corpus() -> list[tuple]:
     return rows + with_copies(random, 80, 150) + odd_rows(random)
 
 
-@pytest.mark.parametrize("tile_shingles", [1 << 19, 700])
-def test_components_are_those_of_all_similar_pairs(spark, tile_shingles):
+@pytest.mark.parametrize("tiles", [{}, {"tile_shingles": 700}, {"tile_sets": 1}], ids=str)
+def test_components_are_those_of_all_similar_pairs(spark, tiles):
     rows = corpus()
     sets = [shingles(text) for _, text in rows]
     group = groups(len(rows), similar_pairs(sets))
     ids = {g: [n for (n, _), own in zip(rows, group) if own == g and n is not None] for g in group}
     expected = [(n, len(s), min(ids[g], default=None)) for (n, _), s, g in zip(rows, sets, group)]
-    result = JaccardJoin(tile_shingles=tile_shingles).components(frame(spark, rows))
+    result = JaccardJoin(**tiles).components(frame(spark, rows))
     assert bag(result) == bag(expected)
 
 

@@ -26,7 +26,7 @@ from spokehouse.sources.migration import Migration
 from spokehouse.sources.raw import BATCH_BYTES, DocumentFiles
 from spokehouse.sources.rewriting import TARGET_BYTES
 from spokehouse.streaming.hourly_gold import GoldFromDocuments
-from spokehouse.streaming.ingest import SnapshotIngest
+from spokehouse.streaming.ingest import SnapshotIngest, WeatherIngest
 from spokehouse.streaming.job import run_to_end
 
 log = logging.getLogger(__name__)
@@ -215,6 +215,14 @@ def ingest(warehouse: Warehouse, options: Options) -> int:
     return 0
 
 
+def ingest_weather(warehouse: Warehouse, options: Options) -> int:
+    """Keep a live bronze weather table current from the raw area, and compact its closed days."""
+    root = f"{warehouse.root}/live/bronze_weather"
+    job = WeatherIngest(warehouse.spark, root, options.interval, options.bytes)
+    run_to_end(job.start(warehouse.raw_weather.stream(maxBytesPerTrigger=options.batch_bytes)))
+    return 0
+
+
 def declare(warehouse: Warehouse, options: Options) -> int:
     """Declare the tables in a database of the catalog, or bring their folders there up to date."""
     warehouse.declare_tables(options.database)
@@ -333,10 +341,11 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (building, refreshing, one_day, command("check", check)):
         sub.add_argument("--strict", action="store_true", help="exit with 1 if a check fails")
 
-    ingesting = command("ingest", ingest)
-    ingesting.add_argument("--bytes", type=int, default=TARGET_BYTES, help="file size to aim for")
-    ingesting.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="read per batch")
-    for sub in (ingesting, command("stream", stream)):
+    ingesting = command("ingest", ingest), command("ingest-weather", ingest_weather)
+    for sub in ingesting:
+        sub.add_argument("--bytes", type=int, default=TARGET_BYTES, help="file size to aim for")
+        sub.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="read per batch")
+    for sub in (*ingesting, command("stream", stream)):
         sub.add_argument("--interval", help="such as '1 minute'; default: work off the backlog")
 
     lookup = command("station", station)

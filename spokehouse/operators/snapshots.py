@@ -113,18 +113,20 @@ def parsed_once(documents: DataFrame) -> DataFrame:
     """Documents of any feed with all that ingest needs of them, from one parse of each.
 
     Added are whether it is ``valid``, its typed ``stations`` and its ``alerts`` as variants. The
-    payload stays only where it is invalid.
+    payload stays only where it is invalid, or where its stations had to be ``mended``.
     """
     payload, is_status = F.col("payload"), F.col("feed").eqNullSafe(STATION_STATUS)
     stations = json_text.parse_list(payload, RECORD_LISTS[STATION_STATUS], STATION_RECORD)
     alerts = json_text.parse_list(payload, RECORD_LISTS[SYSTEM_ALERTS], VariantType())
     valid = F.coalesce("stations.valid", "alerts.valid")
+    mended = (F.col("stations.mended") & (F.array_size("stations.elements") > 0)).eqNullSafe(True)
     return documents.withColumns(
         {"stations": F.when(is_status, stations), "alerts": F.when(~is_status, alerts)}
     ).withColumns(
         {
             "valid": valid,
-            "payload": F.when(~valid, payload),
+            "mended": mended,
+            "payload": F.when(~valid | mended, payload),
             "stations": F.col("stations.elements"),
             "alerts": F.when(F.col("feed") == SYSTEM_ALERTS, F.col("alerts.elements")),
         }

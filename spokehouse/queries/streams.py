@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics import alerts, health
 from spokehouse.feeds import STATION_STATUS, SYSTEM_ALERTS
-from spokehouse.functions.clock import landing_hour
+from spokehouse.functions.clock import landing_hour, utc_date
 from spokehouse.operators.weather_documents import with_flat_names
 from spokehouse.queries import inputs
 from spokehouse.sources.raw import as_documents
@@ -68,7 +68,7 @@ def stream_hour_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = hours_of(job.stations, STATION_STATUS, "station_id").unionByName(
         hours_of(job.alerts, SYSTEM_ALERTS, "alert_id")
     )
-    closed = (F.col("landing_hour") < F.lit(job.first_open_hour())).alias("closed")
+    closed = (F.col("landing_hour") < F.lit(job.open_since())).alias("closed")
     return hours.select("feed", "landing_hour", closed, "records", "distinct_ids", "files")
 
 
@@ -89,6 +89,18 @@ def stream_weather_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_flat_names(job.weather.read())
 
 
+def stream_weather_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings and files of each day, from an ingest that compacts days as they close."""
+    job = WeatherIngest(spark, scratch_folder(spark, "weather-ingest"), PROMPTLY, TARGET_BYTES)
+    replay(job.start, _polls_as_stored(spark, data_dir, "weather_polls"))
+    closed = F.col("ingest_date") < utc_date(F.lit(job.open_since()).cast("timestamp"))
+    return job.weather.scan().groupBy("ingest_date", closed.alias("closed")).agg(
+        F.count("*").alias("records"),
+        F.count_distinct("dt").alias("distinct_times"),
+        F.count_distinct("_metadata.file_name").alias("files"),
+    )
+
+
 def stream_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly gold kept current from streamed readings; late ones restate their own hour."""
     job = GoldFromReadings(spark, scratch_folder(spark, "gold-stream"), PROMPTLY, by_day=True)

@@ -117,6 +117,7 @@ STREAMED_SYSTEM_ALERTS = record(
     members=VariantType(),
 )
 BRONZE_WEATHER = record(WEATHER_DOCUMENT, HOUR_FOLDERS, ingest_date=DATE)
+MENDED_WEATHER = record(DOCUMENT, lost=ArrayType(TEXT))
 STATION_INFO = record(record(info_id=WHOLE, snapshot_date=DATE), STATION_LISTING)
 LOAD_AUDIT = record(
     feed=TEXT,

@@ -50,6 +50,11 @@ def arrange_for_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *partition_by)
 
 
+def delivery_folder(log: str, once_as: str) -> str:
+    """Where below ``log`` a table remembers that it has taken the rows named ``once_as``."""
+    return f"{log}/{sha256(once_as.encode()).hexdigest()}"
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table with a declared schema. One that was never written reads as empty.
@@ -148,7 +153,7 @@ class Table:
         if once_as is None:
             self._write(rows, self.path, None, meter)
             return
-        attempts = f"{log or f'{self.path}/_appends'}/{sha256(once_as.encode()).hexdigest()}"
+        attempts = delivery_folder(log or f"{self.path}/_appends", once_as)
         built = filesystem.matching(self.spark, f"{attempts}/*/{BUILT_MARK}")
         if not built:
             attempt = f"{attempts}/{uuid.uuid4().hex}"

@@ -1,170 +1,107 @@
 """Moving documents into bronze as they arrive.
 
 A stream cannot know that an hour is complete, so it does not fail whole hours as the batch load
-does. It sets each invalid document aside and goes on.
+does. It sets each invalid document aside and goes on. A document with values of other types than
+declared is loaded as far as it can be converted, and is also kept as it came.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection
-from datetime import UTC, datetime, timedelta
-from functools import partial
-from posixpath import basename
+from datetime import datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse import schemas
 from spokehouse.feeds import DYNAMIC_FEEDS
-from spokehouse.functions.clock import DAY_KEYS, HOUR_KEYS, landing_hour
+from spokehouse.functions.clock import DAY_KEYS, HOUR_KEYS
 from spokehouse.operators import snapshots, weather_documents
-from spokehouse.plans.runs import side_by_side
-from spokehouse.sources import filesystem
-from spokehouse.sources.compaction import Compaction
-from spokehouse.sources.hours import ONE_HOUR, HourRange, hour_folder
-from spokehouse.sources.metering import Meter
-from spokehouse.sources.rewriting import Rewriter
-from spokehouse.sources.scratch import cached
+from spokehouse.sources.hours import ONE_HOUR, hour_folder
 from spokehouse.sources.tables import HourTable, Table
-from spokehouse.streaming.job import StreamJob
-
-# An hour closes once a poll has come that was fetched this long after its end.
-GRACE = timedelta(minutes=10)
-
-
-class SnapshotIngest(StreamJob):
-    """Station and alert records from the fast feeds, each in a table of hour folders.
-
-    One query reads the source and parses each payload once for all three tables. Each table takes
-    a batch exactly once, so a stop between them repeats nothing. Alerts keep every member, known
-    or not, in the variant column ``members``.
-
-    With ``target_bytes``, an hour's files are merged towards that size when the hour closes, and
-    again whenever late polls have joined it. No other hour is listed or touched.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        interval: str | None = None,
-        target_bytes: int | None = None,
-        grace: timedelta = GRACE,
-    ) -> None:
-        super().__init__(spark, root, interval)
-        self.target_bytes, self.grace = target_bytes, grace
-        self.stations = HourTable(spark, f"{root}/station_status", schemas.BRONZE_STATION_STATUS)
-        self.alerts = HourTable(spark, f"{root}/system_alerts", schemas.STREAMED_SYSTEM_ALERTS)
-        self.invalid = Table(spark, f"{root}/invalid", schemas.FEED_DOCUMENT, DAY_KEYS)
-        self._progress = f"{self.root}/progress/snapshots"
-
-    def start(self, documents: DataFrame) -> list[StreamingQuery]:
-        """Start on a stream of documents. One without a fetch time counts from its hour's start."""
-        if filesystem.exists(self.spark, f"{self.stations.path}/_spark_metadata"):
-            raise ValueError(f"A file sink's log would hide new files in {self.stations.path}")
-        defaults = {"poll_id": F.lit(None).cast("long"), "fetched_at": landing_hour()}
-        missing = {name: defaults[name] for name in defaults if name not in documents.columns}
-        parsed = snapshots.parsed_once(documents.withColumns(missing))
-        return [self._for_each_batch(parsed, "snapshots", self._handle)]
-
-    def first_open_hour(self) -> datetime | None:
-        """The hour before which all are closed; None until a poll has come."""
-        marks = filesystem.matching(self.spark, f"{self._progress}/newest/*")
-        newest = self._newest_after(max((int(basename(mark)) for mark in marks), default=-1))
-        return newest and self._first_open(newest)
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            counts, fetches = self._count(batch)
-            closing, first_open = self._advance(batch_id, fetches)
-            rows = {
-                self.stations: lambda: batch.select(F.inline("stations"), *HOUR_KEYS),
-                self.alerts: lambda: snapshots.whole_alert_rows(batch),
-                self.invalid: lambda: batch.where("NOT valid").select(*self.invalid.schema.names),
-            }
-
-            def store(table: Table) -> None:
-                # A stopped compaction must be mended before its folders take new rows.
-                Rewriter(table).repair()
-                if counts[table]:
-                    self._append(table, rows[table](), batch_id, sum(counts[table].values()))
-                if self.target_bytes and table is not self.invalid:
-                    late = {hour for hour in counts[table] if hour < first_open}
-                    self.compact(table, closing | late)
-
-            side_by_side(self.spark, *(partial(store, table) for table in rows))
-
-    def compact(self, table: Table, hours: Collection[datetime]) -> None:
-        """Merge the files of those closed ``hours`` that have more than they need."""
-        self.compaction(table, hours).run()
-
-    def compaction(self, table: Table, hours: Collection[datetime]) -> Compaction:
-        """The job that ``compact`` runs."""
-        return Compaction(table, target_bytes=self.target_bytes, only=list(map(hour_folder, hours)))
-
-    def _count(self, batch: DataFrame) -> tuple[dict[Table, dict[datetime, int]], list[datetime]]:
-        """The rows that each table gets per hour, and each hour's last fetch time."""
-        fetched = F.when(F.col("feed").isin(*DYNAMIC_FEEDS), F.unix_seconds("fetched_at"))
-        sizes = {
-            self.stations: F.sum(F.array_size("stations")),
-            self.alerts: F.sum(F.array_size("alerts")),
-            self.invalid: F.count_if(~F.col("valid")),
-        }
-        hours = batch.groupBy(F.unix_seconds(landing_hour())).agg(F.max(fetched), *sizes.values())
-        counts, fetches = defaultdict(dict), []
-        for start, last_fetch, *numbers in hours.collect():
-            if last_fetch is not None:
-                fetches.append(datetime.fromtimestamp(last_fetch, UTC))
-            for table, number in zip(sizes, numbers):
-                if number:
-                    counts[table][datetime.fromtimestamp(start, UTC)] = number
-        return counts, fetches
-
-    def _append(self, table: Table, rows: DataFrame, batch_id: int, expected: int) -> None:
-        meter, name = Meter(records=F.count("*")), basename(table.path)
-        table.append(rows, str(batch_id), meter, log=f"{self._progress}/appends/{name}")
-        meter.expect(f"batch {batch_id} of {name}", records=expected)
-
-    def _advance(
-        self, batch_id: int, fetches: list[datetime]
-    ) -> tuple[set[datetime], datetime | None]:
-        """Note the newest fetch so far; give the earlier hours it closes and the first open one."""
-        before = self._newest_after(batch_id - 1)
-        newest = max(filter(None, [before, *fetches]), default=None)
-        if newest is None:
-            return set(), None
-        second = int(newest.timestamp())
-        filesystem.mark(self.spark, f"{self._progress}/newest/{batch_id}/at{second}")
-        first_open, closing = self._first_open(newest), set()
-        hour = self._first_open(before or newest)
-        while hour < first_open and hour <= before:
-            closing.add(hour)
-            hour += ONE_HOUR
-        return closing, first_open
-
-    def _newest_after(self, batch_id: int) -> datetime | None:
-        marks = filesystem.matching(self.spark, f"{self._progress}/newest/{batch_id}/at*")
-        return datetime.fromtimestamp(int(basename(marks[0])[2:]), UTC) if marks else None
-
-    def _first_open(self, newest: datetime) -> datetime:
-        return HourRange.of_hour(newest - self.grace).start
-
-
-class WeatherIngest(StreamJob):
-    """Nested weather rows, in a table divided by the day they landed."""
-
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None) -> None:
-        super().__init__(spark, root, interval)
-        self.weather = Table(spark, f"{root}/weather", schemas.BRONZE_WEATHER, ("ingest_date",))
-        self.invalid = Table(spark, f"{root}/invalid", schemas.DOCUMENT, DAY_KEYS)
-
-    def start(self, answers: DataFrame) -> list[StreamingQuery]:
-        """Start on a stream of answers; each line is assessed by itself."""
-        lines = weather_documents.split_lines(answers)
-        rows = weather_documents.weather_rows(snapshots.valid_only(lines))
+from spokehouse.streaming.fan_out import FanOut, Sink
+
+
+class SnapshotIngest(FanOut):
+    """Station and alert records from the fast feeds, each in a table of hour folders."""
+
+    name, period = "snapshots", ONE_HOUR
+
+    @cached_property
+    def stations(self) -> HourTable:
+        """One row per station and poll."""
+        return HourTable(self.spark, f"{self.root}/station_status", schemas.BRONZE_STATION_STATUS)
+
+    @cached_property
+    def alerts(self) -> HourTable:
+        """One row per alert and poll, with every member, known or not, in ``members``."""
+        return HourTable(self.spark, f"{self.root}/system_alerts", schemas.STREAMED_SYSTEM_ALERTS)
+
+    @cached_property
+    def invalid(self) -> Table:
+        """The documents that are no JSON objects."""
+        return Table(self.spark, f"{self.root}/invalid", schemas.FEED_DOCUMENT, DAY_KEYS)
+
+    @cached_property
+    def mended(self) -> Table:
+        """The status documents that had to be converted."""
+        return Table(self.spark, f"{self.root}/mended", schemas.FEED_DOCUMENT, DAY_KEYS)
+
+    def _parse(self, documents: DataFrame) -> DataFrame:
+        # Polls of other feeds say nothing about how far these two have come.
+        fetched = F.when(F.col("feed").isin(*DYNAMIC_FEEDS), F.col("fetched_at"))
+        return snapshots.parsed_once(documents.withColumn("fetched_at", fetched))
+
+    def _sinks(self) -> list[Sink]:
+        def station_rows(batch: DataFrame) -> DataFrame:
+            return batch.select(F.inline("stations"), *HOUR_KEYS)
+
+        return [
+            Sink(self.stations, station_rows, F.array_size("stations")),
+            Sink(self.alerts, snapshots.whole_alert_rows, F.array_size("alerts")),
+            Sink.of_documents(self.invalid, ~F.col("valid")),
+            Sink.of_documents(self.mended, F.col("mended")),
+        ]
+
+    def _folder(self, start: datetime) -> str:
+        return hour_folder(start)
+
+
+class WeatherIngest(FanOut):
+    """Nested weather rows, in a table divided by the day they landed. Each line counts alone."""
+
+    name, period = "weather", timedelta(days=1)
+
+    @cached_property
+    def weather(self) -> Table:
+        """One row per valid line."""
+        return Table(self.spark, f"{self.root}/weather", schemas.BRONZE_WEATHER, ("ingest_date",))
+
+    @cached_property
+    def invalid(self) -> Table:
+        """The lines that are no JSON objects."""
+        return Table(self.spark, f"{self.root}/invalid", schemas.DOCUMENT, DAY_KEYS)
+
+    @cached_property
+    def mended(self) -> Table:
+        """The lines that had to be converted, each with the members that were ``lost`` in it."""
+        return Table(self.spark, f"{self.root}/mended", schemas.MENDED_WEATHER, DAY_KEYS)
+
+    def _parse(self, documents: DataFrame) -> DataFrame:
+        return weather_documents.parsed_lines(weather_documents.split_lines(documents))
+
+    def _sinks(self) -> list[Sink]:
+        def weather_rows(batch: DataFrame) -> DataFrame:
+            return weather_documents.rows_of_parsed(batch.where("valid"))
+
+        def losses(batch: DataFrame) -> DataFrame:
+            return weather_documents.losses_of_parsed(batch.where("mended"))
+
         return [
-            self._append_to(self.weather, rows, "weather"),
-            self._append_to(self.invalid, snapshots.invalid_only(lines), "invalid"),
+            Sink(self.weather, weather_rows, F.col("valid").cast("int")),
+            Sink.of_documents(self.invalid, ~F.col("valid")),
+            Sink(self.mended, losses, F.col("mended").cast("int"), compacted=False),
         ]
+
+    def _folder(self, start: datetime) -> str:
+        return f"ingest_date={start.date()}"

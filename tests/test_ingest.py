@@ -88,7 +88,7 @@ def test_an_hour_is_compacted_when_it_closes_and_after_late_polls(job, deliver,
     others = {path for path in data_files(job.stations.path) if "hour=09" not in path}
 
     deliver((SYSTEM_ALERTS, "02-08 10:10", "a made-up broken poll closes the hour too"))
-    assert files_per_hour(job.stations)["09"] == 1 and job.first_open_hour() == at("02-08 10:00")
+    assert files_per_hour(job.stations)["09"] == 1 and job.open_since() == at("02-08 10:00")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Rewriter, "_swap_in", lose_the_folder)
@@ -99,6 +99,14 @@ def test_an_hour_is_compacted_when_it_closes_and_after_late_polls(job, deliver,
     assert as_tuples(counts) == [("08", 1), ("09", 3), ("10", 2)]
 
 
+def test_a_snapshot_that_had_to_be_converted_is_also_kept_as_it_came(job, deliver):
+    mistyped = snapshot("stations", {"station_id": "b", "num_bikes_available": "4"})
+    deliver(*stations_at("09:00"), (STATION_STATUS, "02-08 09:01", mistyped))
+    bikes = job.stations.read().select("station_id", "num_bikes_available")
+    assert as_tuples(bikes) == [("a", None), ("b", 4)]
+    assert as_tuples(job.mended.read().select("payload")) == [(mistyped,)]
+
+
 def test_members_first_seen_in_mid_stream_survive_compaction(job, deliver):
     first = {"alert_id": 7, "summary": "old", "url": None}
     later = {"alert_id": "7", "scope": {"level": "2"}, "times": [{"start": 1}], "Summary": True}

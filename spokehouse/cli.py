@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spokehouse import queries, schemas
 from spokehouse.feeds import DYNAMIC_FEEDS
 from spokehouse.plans import bronze, build, incremental_gold, poller_files, static_feeds
-from spokehouse.plans.ledger import HourLedger
+from spokehouse.plans.ledger import HOURLY_FEEDS, HourLedger
 from spokehouse.plans.reconciliation import reconcile
 from spokehouse.plans.warehouse import GOLD_DAILY, GOLD_HOURLY, Warehouse
 from spokehouse.session import cluster_session, local_session
@@ -164,7 +164,8 @@ def build_day(warehouse: Warehouse, options: Options) -> int:
 
 def catch_up(warehouse: Warehouse, options: Options) -> int:
     """Reload the changed hours, and take their days into silver and gold."""
-    log.info("Days taken in: %s", ", ".join(map(str, incremental_gold.catch_up(warehouse))))
+    days = incremental_gold.catch_up(warehouse, options.feeds)
+    log.info("Days taken in: %s", ", ".join(map(str, days)))
     return 0
 
 
@@ -283,16 +284,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--feeds", nargs="+", choices=DYNAMIC_FEEDS, default=DYNAMIC_FEEDS)
     sub.add_argument("--repair", action="store_true", help="load failed hours from what is valid")
 
-    sub = command("reload", reload)
-    add_range(sub)
-    sub.add_argument("--feeds", nargs="+", choices=DYNAMIC_FEEDS, default=DYNAMIC_FEEDS)
+    reloading = command("reload", reload)
+    add_range(reloading)
+    for sub in (reloading, command("catch-up", catch_up)):
+        sub.add_argument("--feeds", nargs="+", choices=HOURLY_FEEDS, default=DYNAMIC_FEEDS)
 
     sub = command("migrate", migrate)
     add_range(sub)
     sub.add_argument("--folder", help="holds the year= folders; default: the warehouse's bronze")
     sub.add_argument("--census-only", action="store_true", help="show the schemas and stop")
 
-    command("catch-up", catch_up)
     command("roll-back", roll_back)
     command("declare", declare).add_argument("database")
 

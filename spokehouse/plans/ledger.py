@@ -4,6 +4,9 @@ Raw files are never changed once they have landed, so the names, sizes and times
 are a fingerprint of its documents. A run lists the folders in tasks, compares them with the ledger
 and opens only the hours that differ. It enters every few hours as soon as they are loaded, so a
 restart goes on where the stop was. Late documents need no one to name their hour.
+
+A changed hour of a fast feed is replaced. Weather is only ever appended, so its changed hours get
+the rows that they lack.
 """
 
 from __future__ import annotations
@@ -17,16 +20,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from spokehouse.feeds import DYNAMIC_FEEDS
+from spokehouse.feeds import DYNAMIC_FEEDS, WEATHER
 from spokehouse.functions.clock import landing_hour, utc_date
 from spokehouse.operators import snapshots
-from spokehouse.plans.bronze import HOURS_PER_STEP, HourLoad, compact_documents
+from spokehouse.plans.bronze import (
+    HOURS_PER_STEP,
+    HourLoad,
+    compact_documents,
+    stored_hours,
+    top_up_weather,
+)
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.schemas import TEXT, TIME, WHOLE, record
 from spokehouse.sources import filesystem, listing
 from spokehouse.sources.hours import ALL_HOURS, HourRange, merged
 from spokehouse.sources.tables import Table, small_table
 
+HOURLY_FEEDS = (*DYNAMIC_FEEDS, WEATHER)
 FEED_HOUR = ["feed", "landing_hour"]
 ENTRY = record(
     run_number=IntegerType(),
@@ -77,6 +87,9 @@ class HourLedger:
     def changes(self, ranges: Sequence[HourRange], feeds: Collection[str]) -> Changes:
         """The hours whose files differ from their last entry. No raw file is opened."""
         files = snapshots.of_feed(self.warehouse.raw_dynamic.files(ranges), *feeds)
+        if WEATHER in feeds:
+            answers = self.warehouse.raw_weather.files(ranges)
+            files = files.unionByName(answers.withColumn("feed", F.lit(WEATHER)))
         landed = files.groupBy("feed", landing_hour().alias("landing_hour")).agg(
             listing.fingerprint().alias("fingerprint")
         )
@@ -112,8 +125,11 @@ class HourLedger:
 
     def _load(self, changes: Changes, run_number: int) -> list[HourLoad]:
         by_feed, area = _ranges_by_feed(changes), self.warehouse.raw_dynamic
-        landed = (snapshots.of_feed(area.read(hours), feed) for feed, hours in by_feed.items())
-        loads = compact_documents(self.warehouse, reduce(DataFrame.unionByName, landed), by_feed)
+        loads = top_up_weather(self.warehouse, by_feed.pop(WEATHER)) if WEATHER in by_feed else []
+        if by_feed:
+            landed = (snapshots.of_feed(area.read(hours), feed) for feed, hours in by_feed.items())
+            documents = reduce(DataFrame.unionByName, landed)
+            loads += compact_documents(self.warehouse, documents, by_feed)
         kept = self._stored_rows([(one.feed, one.hour) for one in loads if one.status != "written"])
         entries = []
         for one in loads:
@@ -127,7 +143,7 @@ class HourLedger:
         """The rows that bronze holds for ``hours`` that were left as they were."""
         stored = {}
         for feed, ranges in _ranges_by_feed(hours).items():
-            rows = getattr(self.warehouse, f"bronze_{feed}").read_hours(ranges)
+            rows = stored_hours(self.warehouse, feed, ranges)
             for start, count in rows.groupBy(F.unix_seconds(landing_hour())).count().collect():
                 stored[feed, datetime.fromtimestamp(start, UTC)] = count
         return stored

@@ -14,6 +14,7 @@ from spokehouse.functions.clock import landing_day
 from spokehouse.operators import gold, silver
 from spokehouse.plans import build, merges, models, quality
 from spokehouse.plans.incremental_gold import IncrementalGold, catch_up
+from spokehouse.plans.ledger import HOURLY_FEEDS
 from spokehouse.plans.warehouse import GOLD_DAILY, GOLD_HOURLY, Warehouse
 from spokehouse.queries import inputs
 from spokehouse.schemas import SILVER_STATION_STATUS
@@ -218,6 +219,16 @@ def late_polls_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.gold_station_weather_hourly.read()
 
 
+def late_weather_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gold that is built before any weather has landed, and restated once it has."""
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.raw_dynamic.land(inputs.table(spark, data_dir, "feed_polls"))
+    catch_up(warehouse, HOURLY_FEEDS)
+    warehouse.raw_weather.land(inputs.table(spark, data_dir, "weather_polls"))
+    catch_up(warehouse, HOURLY_FEEDS)
+    return warehouse.gold_station_weather_hourly.read()
+
+
 def silver_weather_upsert(
     spark: SparkSession, data_dir: str, second_load_from: date = date(2026, 2, 20)
 ) -> DataFrame:

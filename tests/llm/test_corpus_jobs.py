@@ -50,7 +50,7 @@ def texts(sample_dir) -> dict[int, str]:
 def test_the_secret_report_digests_the_spans_of_the_rules(spark, sample_dir, texts):
     def expected(text: str) -> tuple:
         spans = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, (pattern, shortest)) in enumerate(RULES.items())
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest

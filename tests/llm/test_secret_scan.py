@@ -86,9 +86,9 @@ def test_costly_values_are_added_and_placeholders_are_not(spark):
         [("credential", "x9$Lq 2#vT"), ("credential", "Zr8!kw3Pq")],
         [],
         [
-            ("assign", "0123456789abcdef0"),
+            ("assign", 'TOKEN="0123456789abcdef0'),
             ("hex", "0123456789abcdef0"),
-            ("assign", "your_password_here"),
+            ("assign", "password=your_password_here"),
         ],
     ]
 
@@ -101,7 +101,7 @@ def test_rule_spans_are_the_long_enough_leftmost_matches(spark):
     rows = [(number, "".join(random.choices(parts, k=400))) for number in range(60)]
     rows += [*odd_rows(random), (61, "token=" + "ab1" * 20_000)]
     expected = [
-        (number, kind, *match.span(1))
+        (number, kind, *match.span())
         for number, text in rows
         for kind, (pattern, shortest) in RULES.items()
         for match in re.finditer(pattern, text or "")
@@ -114,5 +114,13 @@ def test_rule_spans_are_the_long_enough_leftmost_matches(spark):
     ) == bag(expected)
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark):
+    texts = ["𝄞 my_Api_Key' : 'AKIAABCDEFGHIJKLMN'", "password = aaaaaaaaaaa"]
+    assert found(spark, *texts) == [
+        [("assign", "Api_Key' : 'AKIAABCDEFGHIJKLMN"), ("access", "AKIAABCDEFGHIJKLMN")],
+        [],
+    ]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert found(spark) == []

@@ -34,7 +34,7 @@ SCHEMES = {"s3a": "s3", "s3n": "s3"}
 BATCH_BYTES = 16 * 2**20
 
 
-class _Stores:
+class Stores:
     """Opens paths as Hadoop writes them, with one connection per store."""
 
     def __init__(self) -> None:
@@ -70,7 +70,7 @@ class _Stores:
 def opens_in_tasks(path: str) -> bool:
     """Whether PyArrow finds the existing ``path`` by itself, without Hadoop's settings."""
     try:
-        store, place = _Stores().locate(path)
+        store, place = Stores().locate(path)
         return store.get_file_info(place).type != fs.FileType.NotFound
     except (OSError, pa.ArrowException):
         return False
@@ -87,7 +87,7 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     schema = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = _Stores()
+        stores = Stores()
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
             if columns := list(map(list, zip(*stores.walk(folder)))):
                 yield from pa.table(columns, schema=schema).to_batches(10_000)
@@ -142,7 +142,7 @@ def with_content(files: DataFrame) -> DataFrame:
         return files
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = _Stores()
+        stores = Stores()
         for batch in batches:
             held, held_bytes = [], 0
             for row in range(len(batch)):
@@ -164,7 +164,7 @@ def with_footer(files: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = _Stores()
+        stores = Stores()
         for batch in batches:
             layouts, counts = [], []
             for row in range(len(batch)):

@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from spokehouse.functions.clock import HOUR_KEYS, folder_keys
 from spokehouse.schemas import POLL, TEXT, TIME, WHOLE, record
-from spokehouse.sources import filesystem, listing
+from spokehouse.sources import filesystem, landing, listing
 from spokehouse.sources.clustering import NULL_FOLDER
 from spokehouse.sources.hours import ALL_HOURS, HourRange, hour_paths, in_any, lowest_folders
 from spokehouse.sources.tables import arrange_for_files, no_rows
@@ -147,9 +147,7 @@ class DocumentFiles(_LandingFolders):
 
     def land(self, polls: DataFrame) -> None:
         """Add each poll as a new, uniquely named file; nothing stored before is touched."""
-        documents = self._with_folders(polls).select("payload", *self.keys)
-        writer = documents.write.mode("append").partitionBy(*self.keys)
-        writer.option("maxRecordsPerFile", 1).text(self.path)
+        landing.write_files(self._with_folders(polls), self.path, self.keys)
 
     def read(self, ranges: Sequence[HourRange] = ALL_HOURS) -> DataFrame:
         """The documents that landed in ``ranges``."""
@@ -172,7 +170,7 @@ class DocumentFiles(_LandingFolders):
         return super()._listed(ranges).where(named & F.col("path").rlike(self.path_pattern or ""))
 
     def _payloads(self, files: DataFrame, *keep: str) -> DataFrame:
-        # Spark's text writer ends each of its files with a line feed that is not in the document.
+        # A file that was landed here ends with a line feed that is not in the document.
         added = F.col("path").rlike(r"/part-[^/]*\.txt\z").cast("int")
         content = F.substring("content", 1, (F.col("length") - added).cast("int"))
         return files.select(content.cast("string").alias("payload"), *self.keys, *keep)

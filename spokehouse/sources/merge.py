@@ -11,11 +11,14 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spokehouse.operators.overlap import combine_parts
+from spokehouse.session import small_scans
 from spokehouse.sources import filesystem
 from spokehouse.sources.tables import DerivedKeyTable
 
@@ -31,12 +34,22 @@ class Merger:
 
     ``log`` is where side copies and marks are kept. A stream keeps it beside its checkpoint, so
     that the marks and the batch numbers they stand for have the same lifetime.
+
+    Name the ``keys`` if the table and the changes each hold a key once and ``combine`` keeps a lone
+    row as it is. Rows whose key is on one side only are then mostly not shuffled.
     """
 
-    def __init__(self, table: DerivedKeyTable, combine: Combine, log: str | None = None) -> None:
+    def __init__(
+        self,
+        table: DerivedKeyTable,
+        combine: Combine,
+        log: str | None = None,
+        keys: Sequence[str] = (),
+    ) -> None:
         self.spark = table.spark
         self.table = table
         self.combine = combine
+        self.keys = keys
         self.log = log or f"{table.path}/_merges"
 
     def merge(
@@ -53,7 +66,8 @@ class Merger:
         if folders and not self._is_applied(merge_id):
             side_copy = f"{self.log}/pending/{merge_id}.{uuid.uuid4().hex}"
             stored = self.table.read_folders(folders)
-            self.combine(stored.unionByName(changes)).write.parquet(side_copy)
+            with small_scans(stored):
+                self._combined(stored, changes).write.parquet(side_copy)
             if also:
                 for folder in folders - self.table.folders_of(self._read(side_copy)):
                     filesystem.mark(self.spark, f"{side_copy}/_emptied/{folder}")
@@ -73,6 +87,15 @@ class Merger:
         """The ids of the merges that are done."""
         return [basename(mark) for mark in filesystem.matching(self.spark, f"{self.log}/applied/*")]
 
+    def _combined(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self.keys:
+            return self.combine(stored.unionByName(changes))
+        old, new = stored.withColumn("_new", F.lit(False)), changes.withColumn("_new", F.lit(True))
+        both, folder = old.unionByName(new), self.table.key_value
+        return combine_parts(
+            both, folder, F.col("_new"), self.keys, lambda rows: self.combine(rows.drop("_new"))
+        )
+
     def _apply(self, side_copy: str) -> None:
         self.table.replace_partitions(self._read(side_copy))
         emptied = filesystem.matching(self.spark, f"{side_copy}/_emptied/*")

@@ -42,7 +42,7 @@ class _HourlyGold(StreamJob):
 
     def _add_readings(self, bronze: DataFrame, batch_id: int) -> set[str]:
         totals = gold.hourly_totals(silver.station_readings(bronze))
-        return self._merge(self.totals, gold.add_up, totals, "gold", batch_id)
+        return self._merge(self.totals, gold.add_up, totals, "gold", batch_id, gold.HOURLY_KEYS)
 
     def _restate(self, folders: set[str], weather: DataFrame) -> None:
         availability = gold.hourly_availability(self.totals.read_folders(folders))

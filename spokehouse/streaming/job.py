@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +49,22 @@ class StreamJob:
         return self._writer(rows, name).outputMode(mode).foreachBatch(handle).start()
 
     def _merge(
-        self, table: DerivedKeyTable, combine: Combine, changes: DataFrame, name: str, batch_id: int
+        self,
+        table: DerivedKeyTable,
+        combine: Combine,
+        changes: DataFrame,
+        name: str,
+        batch_id: int,
+        keys: Sequence[str] = (),
     ) -> set[str]:
         """Merge the ``changes`` of one batch into ``table``, once."""
         with cached(changes):
-            return self._merger(table, combine, name).merge(changes, str(batch_id))
+            return self._merger(table, combine, name, keys).merge(changes, str(batch_id))
 
-    def _merger(self, table: DerivedKeyTable, combine: Combine, name: str) -> Merger:
-        return Merger(table, combine, log=f"{self.root}/progress/{name}/merges")
+    def _merger(
+        self, table: DerivedKeyTable, combine: Combine, name: str, keys: Sequence[str] = ()
+    ) -> Merger:
+        return Merger(table, combine, f"{self.root}/progress/{name}/merges", keys)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.analytics.grains import dated
 from spokehouse.functions.clock import DAY, HOUR, hour_start, period_number, shifted
 from spokehouse.operators import silver
+from spokehouse.operators.overlap import combine_parts
 from spokehouse.operators.ranking import top_row
 from spokehouse.operators.sequences import with_session_start
 from spokehouse.schemas import BOOL, TEXT, TIME, WHOLE, record
@@ -27,10 +28,9 @@ REPORT = record(
 )
 
 
-def _join_same(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on all columns of a report, with null counts equal to each other."""
-    same = [F.col(f"one.{name}").eqNullSafe(F.col(f"other.{name}")) for name in REPORT.names]
-    return left.alias("one").join(right.alias("other"), same, how)
+def _once_each(reports: DataFrame) -> DataFrame:
+    """Each distinct report, with null counts equal to each other, and whether it was ``seen``."""
+    return reports.groupBy(*REPORT.names).agg(F.bool_or("seen").alias("seen"))
 
 
 class ReportFeed(StreamJob):
@@ -64,10 +64,11 @@ class ReportFeed(StreamJob):
         compactor.finish_stopped()
         with cached(batch.distinct()) as reports:
             days = self.table.folders_of(reports)
-            # A batch is usually far smaller than the days it touches. Narrowing those to its own
-            # reports first lets Spark stream past them instead of shuffling them.
-            seen = _join_same(self.table.read_folders(days), reports, "left_semi")
-            self.table.append(_join_same(reports, seen, "left_anti"))
+            stored = self.table.read_folders(days).withColumn("seen", F.lit(True))
+            both = stored.unionByName(reports.withColumn("seen", F.lit(False)))
+            seen = F.col("seen")
+            known = combine_parts(both, self.table.key_value, seen, REPORT.names, _once_each)
+            self.table.append(known.where(~seen))
         if cluttered := [day for day in days if self._small_files(day) > self.max_small_files]:
             compactor.merge(no_rows(self.spark, REPORT), also=cluttered)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.session import small_scans, unsorted_writes
 from spokehouse.sources import filesystem
 from spokehouse.sources.raw import BATCH_BYTES
 from spokehouse.sources.scratch import scratch_folder
@@ -53,7 +55,8 @@ class _Inbox:
         span = 1.0 if first is None else last - first + 1
         share = F.least(F.floor((arrival - F.lit(first)) / span * spans), F.lit(spans - 1))
         numbered = rows.withColumn("due", F.when(held_back, spans).otherwise(share))
-        numbered.write.partitionBy("due").parquet(f"{self.folder}/waiting")
+        with small_scans(rows), unsorted_writes(rows):
+            numbered.write.partitionBy("due").parquet(f"{self.folder}/waiting")
         filesystem.make_folder(self.spark, f"{self.folder}/inbox")
 
     def deliver(self, number: int) -> None:
@@ -91,10 +94,13 @@ def replay(
                 raise
             run(while_running)
 
-    deliver(0)
-    run(while_running=iter(range(1, deliveries - 1)))
-    deliver(deliveries - 1)
-    run(while_running=iter(()))
+    with ExitStack() as stack:
+        for history in histories:
+            stack.enter_context(small_scans(history.rows))
+        deliver(0)
+        run(while_running=iter(range(1, deliveries - 1)))
+        deliver(deliveries - 1)
+        run(while_running=iter(()))
 
 
 def _catch_up(queries: list[StreamingQuery]) -> None:

@@ -22,6 +22,9 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Rows take about so many times the bytes in a shuffle that they take in a Parquet file.
 EXPANSION = 8
 FOLDERS_AT_ONCE = 64
+MAX_WIDTH = 20_000
+# The optimizer gives a source that it knows nothing about a size beyond this.
+UNKNOWN_BYTES = 2**62
 
 COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -139,6 +142,23 @@ def small_scans(rows: DataFrame, *readers: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_groupings(rows: DataFrame) -> Iterator[None]:
+    """If ``rows`` are large, the block's shuffles get as many partitions as their input calls for.
+
+    Adaptive execution never splits the partitions of a grouping. With a fixed number of them, the
+    groups that a task holds would grow with the input until they spill.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    share = max(task_bytes(spark) // EXPANSION, 1)
+    with ExitStack() as stack:
+        if share < size < UNKNOWN_BYTES:
+            width = max(shuffle_width(spark), min(size // share, MAX_WIDTH))
+            stack.enter_context(overridden(spark, INITIAL_PARTITIONS, width))
+            stack.enter_context(overridden(spark, TASK_SIZE, share))
+        yield
+
+
 @contextmanager
 def unsorted_writes(rows: DataFrame) -> Iterator[None]:
     """If ``rows`` are large, a task of the block keeps a file open per folder instead of sorting.

@@ -17,7 +17,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from spokehouse.functions.clock import HOUR_KEYS, hour_of_day, utc_date
 from spokehouse.functions.values import named
 from spokehouse.schemas import DATE, TEXT, record
-from spokehouse.session import input_bytes, is_large, small_scans, task_bytes, unsorted_writes
+from spokehouse.session import (
+    input_bytes,
+    is_large,
+    small_groupings,
+    small_scans,
+    task_bytes,
+    unsorted_writes,
+)
 from spokehouse.sources import clustering, filesystem, packing
 from spokehouse.sources.clustering import NULL_FOLDER, FileLimit, KeyRanges
 from spokehouse.sources.hours import HourRange, hour_paths, in_any
@@ -202,7 +209,7 @@ class Table:
             writer.partitionBy(*keys).parquet(path)
 
         if not (self.cluster_by and keys):
-            with small_scans(rows, self.spark), unsorted_writes(rows):
+            with small_scans(rows, self.spark), small_groupings(rows), unsorted_writes(rows):
                 save(arrange_for_files(rows, keys))
         elif self.file_limit is None and not is_large(rows):
             # No folder can need a second file, so there are no ranges to find.

@@ -45,6 +45,8 @@ def costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if task := event.get("Task Metrics"):
             found["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             found["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = task["Shuffle Read Metrics"]["Total Records Read"]
+            found["receiver_rows"] = max(found["receiver_rows"], received)
             if written := task["Output Metrics"]["Records Written"]:
                 found["written_rows"] += written
                 found["writer_rows"] = max(found["writer_rows"], written)

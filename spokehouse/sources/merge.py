@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.overlap import combine_parts
-from spokehouse.session import small_scans
+from spokehouse.session import small_groupings, small_scans
 from spokehouse.sources import filesystem
 from spokehouse.sources.tables import DerivedKeyTable
 
@@ -66,7 +66,7 @@ class Merger:
         if folders and not self._is_applied(merge_id):
             side_copy = f"{self.log}/pending/{merge_id}.{uuid.uuid4().hex}"
             stored = self.table.read_folders(folders)
-            with small_scans(stored):
+            with small_scans(stored), small_groupings(stored.unionByName(changes)):
                 self._combined(stored, changes).write.parquet(side_copy)
             if also:
                 for folder in folders - self.table.folders_of(self._read(side_copy)):

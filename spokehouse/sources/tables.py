@@ -215,7 +215,8 @@ class Table:
             # No folder can need a second file, so there are no ranges to find.
             save(rows.repartition(*keys))
         else:
-            with Workspace(self.spark, "clustering") as space, small_scans(rows, self.spark):
+            space = Workspace(self.spark, "clustering")
+            with space, small_scans(rows, self.spark), small_groupings(rows):
                 stored = space.keep(rows)
                 limit = self.file_limit or _task_sized(stored)
                 if overwrite == "static":

@@ -133,7 +133,9 @@ class Table:
             self._empty([dirname(mark) for mark in outdated])
         else:
             with Workspace(self.spark, "replacement") as space, small_scans(rows, self.spark):
-                self._write(space.keep(rows), self.path, "static")
+                with small_groupings(rows):
+                    stored = space.keep(rows)
+                self._write(stored, self.path, "static")
         filesystem.mark(self.spark, f"{self.path}/{BUILT_MARK}")
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -101,6 +101,23 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
+def is_whole_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are all rows of some Parquet files, with columns that Spark works out.
+
+    Reading such rows again gives the same ones at the same positions, for less than a copy costs.
+    """
+
+    def scans_below(plan, *steps: str) -> bool:
+        while plan.nodeName() in steps:
+            plan = plan.child()
+        return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+    plans = rows._jdf.queryExecution()
+    as_written = scans_below(plans.analyzed(), "Project", "Filter")
+    as_run = plans.optimizedPlan()
+    return as_written and as_run.deterministic() and scans_below(as_run, "Project")
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether ``rows`` may be more than one task's share once they are out of their files."""
     return input_bytes(rows) * EXPANSION > task_bytes(rows.sparkSession)

@@ -20,6 +20,7 @@ from spokehouse.schemas import DATE, TEXT, record
 from spokehouse.session import (
     input_bytes,
     is_large,
+    is_whole_scan,
     small_groupings,
     small_scans,
     task_bytes,
@@ -68,7 +69,8 @@ class Table:
 
     With ``cluster_by``, each write divides a folder into files by ranges of the first of those
     columns and sorts them by all. A ``file_limit`` bounds a file's rows; without one, a file gets
-    the rows that a task of the advised size can sort in memory. A write computes its input once.
+    the rows that a task of the advised size can sort in memory. A write computes its input once;
+    only a plain scan of other files is read again instead of being copied.
     """
 
     spark: SparkSession
@@ -196,6 +198,13 @@ class Table:
     def _with_folder_keys(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _scans_other_files(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` can be read again, also after this table has been emptied."""
+        if not is_whole_scan(rows):
+            return False
+        own = set(map(basename, self.scan().inputFiles()))
+        return own.isdisjoint(map(basename, rows.inputFiles()))
+
     def _write(
         self, rows: DataFrame, path: str, overwrite: str | None, meter: Meter | None = None
     ) -> None:
@@ -219,7 +228,8 @@ class Table:
         else:
             space = Workspace(self.spark, "clustering")
             with space, small_scans(rows, self.spark), small_groupings(rows):
-                stored = space.keep(rows)
+                in_place = overwrite == "static" and self._scans_other_files(rows)
+                stored = rows if in_place else space.keep(rows)
                 limit = self.file_limit or _task_sized(stored)
                 if overwrite == "static":
                     self._empty([path])

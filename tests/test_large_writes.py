@@ -59,3 +59,16 @@ def test_values_of_every_kind_survive_a_large_shuffle(spark, tmp_path):
     assert arrange_for_files(rows, ["folder"]).schema == rows.schema
     text = F.to_json(F.struct("*")).alias("row")
     assert_same_rows(table.read().select(text), rows.select(text))
+
+
+def test_a_rebuild_from_other_files_writes_each_row_once(rows, tmp_path):
+    spark = rows.sparkSession
+    rows.write.parquet(str(tmp_path / "source"))
+    source = spark.read.parquet(str(tmp_path / "source")).withColumn("station", F.upper("station"))
+    table = day_table(spark, str(tmp_path / "table"), rows.schema, "moment", ("station",))
+    with costs(spark, tmp_path) as cost:
+        table.overwrite(source)
+    assert cost["written_rows"] < 1.1 * ROWS
+    assert_same_rows(table.read(), source)
+    table.overwrite(table.read())
+    assert_same_rows(table.read(), source)

@@ -106,7 +106,15 @@ def is_whole_scan(rows: DataFrame) -> bool:
 
     Reading such rows again gives the same ones at the same positions, for less than a copy costs.
     """
+    return _is_scan(rows, "Project")
 
+
+def is_scan(rows: DataFrame) -> bool:
+    """Like ``is_whole_scan``, but the rows may be filtered. Such rows are cheap to count."""
+    return _is_scan(rows, "Project", "Filter")
+
+
+def _is_scan(rows: DataFrame, *steps_run: str) -> bool:
     def scans_below(plan, *steps: str) -> bool:
         while plan.nodeName() in steps:
             plan = plan.child()
@@ -115,7 +123,7 @@ def is_whole_scan(rows: DataFrame) -> bool:
     plans = rows._jdf.queryExecution()
     as_written = scans_below(plans.analyzed(), "Project", "Filter")
     as_run = plans.optimizedPlan()
-    return as_written and as_run.deterministic() and scans_below(as_run, "Project")
+    return as_written and as_run.deterministic() and scans_below(as_run, *steps_run)
 
 
 def is_large(rows: DataFrame) -> bool:

@@ -20,6 +20,7 @@ from spokehouse.schemas import DATE, TEXT, record
 from spokehouse.session import (
     input_bytes,
     is_large,
+    is_scan,
     is_whole_scan,
     small_groupings,
     small_scans,
@@ -222,7 +223,7 @@ class Table:
         if not (self.cluster_by and keys):
             with small_scans(rows, self.spark), small_groupings(rows), unsorted_writes(rows):
                 save(arrange_for_files(rows, keys))
-        elif self.file_limit is None and not is_large(rows):
+        elif self.file_limit is None and _fit_one_task(rows):
             # No folder can need a second file, so there are no ranges to find.
             save(rows.repartition(*keys))
         else:
@@ -239,6 +240,14 @@ class Table:
                         self.key_ranges.store(deal.folders)
 
 
+def _fit_one_task(rows: DataFrame) -> bool:
+    """Repeated polls take next to no room in a file, so the rows of small files are counted."""
+    if is_large(rows):
+        return False
+    most = task_bytes(rows.sparkSession) // (MIN_VALUE_BYTES * len(rows.columns))
+    return not is_scan(rows) or rows.count() <= most
+
+
 def _task_sized(stored: DataFrame) -> FileLimit:
     stored_bytes = input_bytes(stored) // max(stored.count(), 1)
     row_bytes = max(stored_bytes, MIN_VALUE_BYTES * len(stored.columns))

@@ -155,16 +155,12 @@ class KeyRanges:
         keys = reader.parquet(*paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"), named(self.key.name).alias("key")
         )
-        # Spark sorts the rows to find extremes of text, so they carry a number and not their path.
-        # Two files with the same number would share one wider range, which hides no row.
-        file = F.xxhash64("path").alias("file")
-        extremes = keys.select(file, "key").groupBy("file").agg(
+        # For extremes of text alone Spark sorts all rows. Beside a set it keeps one entry per file.
+        ranges = keys.groupBy("path").agg(
             F.min("key").alias("low"),
             F.max("key").alias("high"),
-            F.bool_or(F.isnull("key")).alias("has_null"),
+            F.array_contains(F.collect_set(F.isnull("key")), True).alias("has_null"),
         )
-        files = keys.select("path").distinct().select("path", file)
-        ranges = extremes.join(F.broadcast(files), "file").drop("file")
         writer = self._by_name(ranges).drop("path").repartition("folder").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             f"{self.path}/_ranges/files", "overwrite", partitionBy="folder"

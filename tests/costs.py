@@ -48,6 +48,8 @@ def costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             received = task["Shuffle Read Metrics"]["Total Records Read"]
             found["receiver_rows"] = max(found["receiver_rows"], received)
             found["task_memory"] = max(found["task_memory"], task["Peak Execution Memory"])
+            if task["Input Metrics"]["Records Read"]:
+                found["reader_memory"] = max(found["reader_memory"], task["Peak Execution Memory"])
             if written := task["Output Metrics"]["Records Written"]:
                 found["written_rows"] += written
                 found["writer_rows"] = max(found["writer_rows"], written)

@@ -22,3 +22,14 @@ def test_the_memory_of_a_task_does_not_follow_the_length_of_the_path(spark, tmp_
     (file,) = Path(path).glob("day=1/part-*")
     assert [Path(found).name for found in ranges.files_for("499")] == [file.name]
     assert ranges.files_for("500") == []
+
+
+def test_the_rows_of_many_small_files_are_not_sorted(spark, tmp_path):
+    path, number = str(tmp_path / "table"), F.col("id") % 500
+    station = F.when(F.col("id") > 0, F.format_string("%03d", number)).alias("station")
+    spark.range(ROWS, numPartitions=3).select(station).write.parquet(f"{path}/day=1")
+    ranges = KeyRanges(spark, path, ("day",), record(station=TEXT)["station"])
+    with costs(spark, tmp_path) as cost:
+        ranges.store(["day=1"])
+    assert cost["reader_memory"] == 0
+    assert [len(ranges.files_for(value)) for value in ("000", "499", None, "500")] == [3, 3, 1, 0]
